@@ -1,0 +1,221 @@
+"""Ordered computations per key that never put a hot key into one task.
+
+``Window.partitionBy(key)`` sorts all rows of a key in a single task, and one popular asset can
+hold a third of a table. A :class:`Timeline` first counts the rows per key. If no key exceeds its
+fair share of a shuffle, it is a plain window. Otherwise it cuts the hot keys into slices of about
+equal size along the sort order, runs the window within each slice, and corrects the results with
+a total carried over from the other slices. The answers are the same either way.
+"""
+
+import math
+import operator
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tickvault.session import MIN_SLICE_ROWS, setting, shuffle_partitions
+from tickvault.sources.scratch import materialize
+
+# However large the input, it has about this many cuts at most, which bounds what is broadcast.
+MAX_SLICES = 1 << 17
+_SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 16
+
+_SLICE = "_slice"
+_WHOLE_KEY = -1
+
+
+@dataclass(frozen=True)
+class Fold:
+    """A window computation that can be resumed across slices.
+
+    ``over`` computes it within a window. ``total`` reduces a slice, given its sort order, to the
+    one value that stands for it, so ``over`` applied to these totals is what a slice inherits.
+    ``merge`` combines the result within the slice with the inherited one.
+    """
+
+    value: Column
+    over: Callable[[Column, WindowSpec], Column]
+    total: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def previous(value: Column) -> Fold:
+    """The value of the row before, or null. Wrap a value that can be null in a struct."""
+    return Fold(value, lambda v, window: F.lag(v).over(window), F.max_by, F.coalesce)
+
+
+def following(value: Column) -> Fold:
+    """The value of the row after, or null. Wrap a value that can be null in a struct."""
+    return Fold(value, lambda v, window: F.lead(v).over(window), F.min_by, F.coalesce)
+
+
+def first_before(value: Column) -> Fold:
+    """The first non-null value among the earlier rows."""
+    return Fold(
+        value,
+        lambda v, window: F.first(v, ignorenulls=True).over(_before(window)),
+        lambda v, order: F.min_by(v, F.when(v.isNotNull(), order)),
+        lambda within, inherited: F.coalesce(inherited, within),
+    )
+
+
+def last_before(value: Column) -> Fold:
+    """The last non-null value among the earlier rows."""
+    return Fold(
+        value,
+        lambda v, window: F.last(v, ignorenulls=True).over(_before(window)),
+        lambda v, order: F.max_by(v, F.when(v.isNotNull(), order)),
+        F.coalesce,
+    )
+
+
+def max_before(value: Column) -> Fold:
+    """The greatest value among the earlier rows."""
+    return Fold(
+        value,
+        lambda v, window: F.max(v).over(_before(window)),
+        lambda v, _: F.max(v),
+        F.greatest,
+    )
+
+
+def sum_before(value: Column) -> Fold:
+    """The sum over the earlier rows; zero if there are none."""
+    return Fold(
+        value,
+        lambda v, window: F.coalesce(F.sum(v).over(_before(window)), F.lit(0)),
+        lambda v, _: F.sum(v),
+        operator.add,
+    )
+
+
+def count_before(condition: Column) -> Fold:
+    """The number of earlier rows that meet a condition."""
+    return sum_before(condition.cast("int"))
+
+
+def position() -> Fold:
+    """The place of the row within its key, from 0."""
+    return sum_before(F.lit(1))
+
+
+def _measure(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """Return how many rows the largest key has, and how many it may have before it is hot."""
+    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    fair_share = math.ceil((total or 0) / slices)
+    return largest or 0, max(setting(rows.sparkSession, MIN_SLICE_ROWS), fair_share)
+
+
+def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Choose, for each hot key, sorted places about ``size`` rows apart.
+
+    A sample of bounded size picks them. It only decides how even the slices are: any cuts give
+    the right answer as long as all tasks see the same ones, which is why they are written down.
+    """
+    stride = min(_SAMPLES_PER_SLICE, size)
+    sample = rows.select(*keys, F.struct(*order).alias("place")).sample(stride / size, seed=0)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("place"))
+    chosen = sample.withColumn("rank", rank).where(F.pmod("rank", F.lit(stride)) == 0)
+    return materialize(
+        chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
+    )
+
+
+def _with_slice(
+    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
+) -> DataFrame:
+    """Number each row's slice by a binary search among the cuts of its key."""
+    place, found = F.struct(*order), F.col(_SLICE)
+    searched = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(
+        _SLICE, F.when(F.col("_cuts").isNull(), _WHOLE_KEY).otherwise(0)
+    )
+    for bit in reversed(range(most_cuts.bit_length())):
+        ahead = found + (1 << bit)
+        passed = F.get("_cuts", ahead - 1) <= place
+        searched = searched.withColumn(_SLICE, F.when(passed, ahead).otherwise(found))
+    return searched.select(*rows.columns, _SLICE)
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Rows grouped by ``keys`` and sorted by ``order``. Chained scans share one shuffle."""
+
+    _frame: DataFrame
+    _keys: tuple[str, ...]
+    _order: tuple[str, ...]
+    _is_sliced: bool
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        gauge: DataFrame | None = None,
+    ) -> "Timeline":
+        """Measure the keys, which runs a job, and slice the hot ones.
+
+        ``order`` must tell the rows of a key apart. ``gauge`` is measured instead of ``rows`` if
+        given: a frame that is cheaper to compute and spread alike over the same key and order
+        columns.
+        """
+        gauge = rows if gauge is None else gauge
+        largest, size = _measure(gauge, keys)
+        is_sliced = largest > size
+        if is_sliced:
+            most_cuts = 2 * math.ceil(largest / size)
+            rows = _with_slice(rows, _cuts(gauge, keys, order, size), keys, order, most_cuts)
+        return cls(rows, tuple(keys), tuple(order), is_sliced)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with the columns that the scans have added."""
+        return self._frame.drop(_SLICE)
+
+    def cool_and_hot(self) -> tuple[DataFrame, DataFrame | None]:
+        """Return the rows of the keys that fit in a task, and those of the others, if any.
+
+        Each hot key has a cut, so there are about ``MAX_SLICES`` of them at most.
+        """
+        if not self._is_sliced:
+            return self.rows, None
+        is_cool = F.col(_SLICE) == _WHOLE_KEY
+        return self.where(is_cool).rows, self.where(~is_cool).rows
+
+    def where(self, condition: Column) -> "Timeline":
+        """Drop rows, so that later scans pass over them."""
+        return replace(self, _frame=self._frame.where(condition))
+
+    def scan(self, **folds: Fold) -> "Timeline":
+        """Add one column for each named fold."""
+        group = [*self._keys, _SLICE] if self._is_sliced else list(self._keys)
+        window = Window.partitionBy(*group).orderBy(*self._order)
+        scanned = self._frame.withColumns(
+            {name: fold.over(fold.value, window) for name, fold in folds.items()}
+        )
+        if self._is_sliced:
+            inherited = F.col("_inherited")
+            merged = {name: fold.merge(F.col(name), inherited[name]) for name, fold in folds.items()}
+            scanned = scanned.join(self._inheritance(folds), group, "left")
+            scanned = scanned.withColumns(merged).drop("_inherited")
+        return replace(self, _frame=scanned)
+
+    def _inheritance(self, folds: dict[str, Fold]) -> DataFrame:
+        """Return one row per slice of a hot key, with what it inherits from the other slices."""
+        place = F.struct(*self._order)
+        totals = (
+            self._frame.where(F.col(_SLICE) != _WHOLE_KEY)
+            .groupBy(*self._keys, _SLICE)
+            .agg(*[fold.total(fold.value, place).alias(name) for name, fold in folds.items()])
+        )
+        across = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        inherited = [fold.over(F.col(name), across).alias(name) for name, fold in folds.items()]
+        return totals.select(*self._keys, _SLICE, F.struct(*inherited).alias("_inherited"))

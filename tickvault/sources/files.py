@@ -1,0 +1,62 @@
+"""The few file operations that Spark's readers and writers don't offer.
+
+They go through the session's Hadoop file system, so they work wherever Spark can write.
+"""
+
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that the session can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path_of(str(path)).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(self._path_of(str(path))).toString()
+
+    def _child(self, name: str):
+        return self._path_of(self.path, name)
+
+    def has(self, name: str) -> bool:
+        """Tell whether the folder holds a file or folder of this name."""
+        return self._fs.exists(self._child(name))
+
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._child(name))
+
+    def make_temporary(self, prefix: str) -> str:
+        """Create a subfolder with a new, unique name that lasts until the application ends."""
+        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(child)
+        self._fs.deleteOnExit(child)
+        return child.toString()
+
+    def read_text(self, name: str) -> str:
+        """Return the content of a small file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a small file appear whole or not at all. Return False if the name is taken."""
+        draft = self._child(f".{name}.{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        try:
+            published = not self.has(name) and self._fs.rename(draft, self._child(name))
+        except Py4JJavaError:
+            if not self.has(name):
+                raise
+            published = False
+        if not published and not self.has(name):
+            raise OSError(f"cannot publish {self.path}/{name}")
+        return published

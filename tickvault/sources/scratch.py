@@ -1,0 +1,46 @@
+"""Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
+
+import functools
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickvault.sources.files import Folder
+
+_application_folders: dict[tuple[str, str], str] = {}
+
+
+@functools.cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tickvault-")
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _local_root()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path below ``spark.checkpoint.dir``, removed when the application ends."""
+    root = _shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        _application_folders[key] = Folder(spark, root).make_temporary("tickvault")
+    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, write them as Parquet and return a scan of the files.
+
+    This cuts the lineage like a checkpoint does, and unlike one it keeps column pruning, filter
+    pushdown and size statistics. ``reader`` is the session of the scan, if not that of ``rows``.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
