@@ -13,7 +13,7 @@ from tickvault.jobs.assets import store_changes
 from tickvault.jobs.points import store_points
 from tickvault.operators import payloads as parsing
 from tickvault.operators import registry, versioning
-from tickvault.operators.keyed import number_rows, pruned_to, stack
+from tickvault.operators.keyed import next_ids, pruned_to, sorted_by, stack
 from tickvault.sources.landing import Landing
 from tickvault.sources.scratch import materialize
 from tickvault.sources.tables import (
@@ -49,8 +49,8 @@ def store_records(tx: Transaction, inspected: DataFrame, marks: DataFrame | None
     if last_seq is None:
         last_seq = max(SNAPSHOT_SEQ_FLOOR, stored.agg(F.max("seq")).first()[0] or 0)
     assets = pruned_to(stored, records, ["asset_id"])
-    screened = versioning.screen_records(records, assets, marks)
-    screened = materialize(number_rows(screened, "version_seq", _ARRIVAL, after=last_seq))
+    in_turn = sorted_by(versioning.screen_records(records, assets, marks), _ARRIVAL)
+    screened = materialize(in_turn.withColumn("version_seq", next_ids(after=last_seq)))
 
     is_late = F.col("is_late")
     tx.append(REJECTED_PAYLOADS, parsing.records_as_rejects(screened.where(is_late), versioning.LATE))

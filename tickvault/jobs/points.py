@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.times import Instant
 from tickvault.operators import points
-from tickvault.operators.keyed import matching, number_rows
+from tickvault.operators.keyed import matching, next_ids
 from tickvault.operators.series import visible
 from tickvault.schemas import POINT_KEY
 from tickvault.sources.scratch import materialize
@@ -26,7 +26,7 @@ def store_points(
     if last_id is None:
         last_id = stored.agg(F.max("point_id")).first()[0] or 0
     fresh = points.points_to_append(batch, stored, batch_time, arrival)
-    numbered = number_rows(fresh, "point_id", TIMESERIES.sort_order(fresh), after=last_id)
+    numbered = TIMESERIES.arrange(fresh).withColumn("point_id", next_ids(after=last_id))
     written = tx.append(TIMESERIES, numbered, is_arranged=True)
     tx.record(TIMESERIES, _LAST_ID, written.agg(F.max("point_id")).first()[0] or last_id)
     return written

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.session import MAX_BROADCAST_BYTES, setting
+from tickvault.session import MAX_BROADCAST_BYTES, is_small, setting
 
+# What a key costs in a broadcast hash table, besides its text.
 _BYTES_PER_KEY = 64
 
 
@@ -22,13 +23,21 @@ def look_up(
     rebalance restores that.
     """
     on = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(lookup.hint("rebalance"), on, how)
+    return rows.join(lookup if is_small(rows, lookup) else lookup.hint("rebalance"), on, how)
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """Put frames below each other by column name, with nulls where one lacks a column.
+
+    Aggregating a stack does the work of a full outer join without meeting a hot key in one task.
+    """
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
 def _pick(
-    rows: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column], totals: Sequence[Column]
+    rows: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column], *totals: Column
 ) -> DataFrame:
-    others = F.struct(*[rows[f"`{name}`"] for name in rows.columns if name not in keys])
+    others = F.struct(*[f"`{name}`" for name in rows.columns if name not in keys])
     picked = rows.groupBy(*keys).agg(choose(others).alias("_row"), *totals)
     return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])
 
@@ -41,66 +50,64 @@ def first_per_key(
     Unlike ``dropDuplicates`` the choice is defined, and unlike a window it is made before the
     shuffle too, so a key sends at most one row per input partition.
     """
-    return _pick(rows, keys, lambda row: F.min_by(row, F.struct(*order)), totals)
+    return _pick(rows, keys, lambda row: F.min_by(row, F.struct(*order)), *totals)
 
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
 ) -> DataFrame:
     """Keep the whole last row of each key by ``order``; see :func:`first_per_key`."""
-    return _pick(rows, keys, lambda row: F.max_by(row, F.struct(*order)), totals)
+    return _pick(rows, keys, lambda row: F.max_by(row, F.struct(*order)), *totals)
 
 
-def _within_span(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Measure a batch: limit ``stored`` to the range of its keys, and tell if the keys are small."""
+def _narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Narrow ``stored`` as far as needs no shuffle, and tell if only the batch's keys remain."""
+    if is_small(stored):
+        return stored, False
     types = dict(batch.dtypes)
-    is_time = {key: types[key] == "timestamp" for key in keys}
-    plain = {key: F.unix_micros(key) if is_time[key] else F.col(key) for key in keys}
+    plain = [F.unix_micros(key) if types[key] == "timestamp" else F.col(key) for key in keys]
     texts = [F.zeroifnull(F.octet_length(key)) for key in keys if types[key] == "string"]
     size, *spans = batch.agg(
         F.zeroifnull(F.sum(sum(texts, F.lit(_BYTES_PER_KEY)))),
-        *[F.array(F.min(plain[key]), F.max(plain[key])) for key in keys],
+        *[F.array(F.min(value), F.max(value)) for value in plain],
     ).first()
     for key, span in zip(keys, spans):
-        low, high = (F.timestamp_micros(F.lit(end)) if is_time[key] else F.lit(end) for end in span)
-        stored = stored.where(F.col(key).between(low, high))
-    return stored, size <= setting(stored.sparkSession, MAX_BROADCAST_BYTES)
+        ends = [F.lit(end) for end in span]
+        if types[key] == "timestamp":
+            ends = [F.timestamp_micros(end.cast("bigint")) for end in ends]
+        stored = stored.where(F.col(key).between(*ends))
+    if size > setting(stored.sparkSession, MAX_BROADCAST_BYTES):
+        return stored, False
+    return stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi"), True
 
 
 def pruned_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows of a large ``stored`` table that a ``batch`` has no key for, without a shuffle.
 
     One job measures the batch. The range of each key column is pushed to the scan, where it skips
-    row groups, and keys that prove small are broadcast to filter the rest. For a larger batch
-    other rows remain, so this narrows the input of a join and does not replace it.
+    row groups, and keys that prove small are broadcast to filter the rest. Other rows can remain,
+    so this narrows the input of a join and does not replace it.
     """
-    stored, is_small = _within_span(stored, batch, keys)
-    wanted = batch.select(*keys)
-    return stored.join(F.broadcast(wanted), list(keys), "left_semi") if is_small else stored
+    return _narrow(stored, batch, keys)[0]
 
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return exactly the ``stored`` rows whose key is in ``batch``; see :func:`pruned_to`."""
-    stored, is_small = _within_span(stored, batch, keys)
-    wanted = batch.select(*keys)
-    if is_small:
-        return stored.join(F.broadcast(wanted), list(keys), "left_semi")
-    return look_up(stored, wanted.distinct(), keys, "left_semi")
-
+    stored, is_exact = _narrow(stored, batch, keys)
+    if is_exact:
+        return stored
+    return look_up(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """Put frames below each other by column name, with nulls where one lacks a column.
 
-    Aggregating a stack does the work of a full outer join without meeting a hot key in one task.
-    """
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+def sorted_by(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into consecutive ranges. Unlike hashes, ranges spread a hot key over many tasks."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], after: int) -> DataFrame:
-    """Sort the rows by a unique ``order`` and give them rising numbers above ``after``.
+def next_ids(after: int) -> Column:
+    """Give rows rising numbers above ``after``, with gaps that spare counting each partition.
 
-    The numbers have gaps, which spares a pass to count each partition. Write the result straight
-    away: within one write a retried task gets the same sorted range and repeats its numbers.
+    Use it on rows sorted by a unique order and write them straight away: a retried task then gets
+    the same rows in the same order, and repeats their numbers.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumn(name, F.monotonically_increasing_id() + (after + 1))
+    return F.monotonically_increasing_id() + (after + 1)

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickvault.session import MIN_SLICE_ROWS, setting, shuffle_partitions
+from tickvault.session import MIN_SLICE_ROWS, is_small, setting, shuffle_partitions
 from tickvault.sources.scratch import materialize
 
 # However large the input, it has about this many cuts at most, which bounds what is broadcast.
@@ -167,13 +167,16 @@ class Timeline:
         given: a frame that is cheaper to compute and spread alike over the same key and order
         columns.
         """
+        whole = cls(rows, tuple(keys), tuple(order), _is_sliced=False)
         gauge = rows if gauge is None else gauge
+        if is_small(gauge):
+            return whole
         largest, size = _measure(gauge, keys)
-        is_sliced = largest > size
-        if is_sliced:
-            most_cuts = 2 * math.ceil(largest / size)
-            rows = _with_slice(rows, _cuts(gauge, keys, order, size), keys, order, most_cuts)
-        return cls(rows, tuple(keys), tuple(order), is_sliced)
+        if largest <= size:
+            return whole
+        cuts, most_cuts = _cuts(gauge, keys, order, size), 2 * math.ceil(largest / size)
+        sliced = _with_slice(rows, cuts, keys, order, most_cuts)
+        return replace(whole, _frame=sliced, _is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:

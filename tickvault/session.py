@@ -1,6 +1,6 @@
 """Spark session set-up and the library's own tuning settings."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED_SETTINGS = {
     # The default, INT96, has no usable statistics, so time filters could not skip row groups.
@@ -11,12 +11,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Input files up to this size in all are not worth a job to find hot keys or to narrow a scan.
+SMALL_INPUT_BYTES = "spark.tickvault.smallInputBytes"
 # A key with at most this many rows is never split over several tasks.
 MIN_SLICE_ROWS = "spark.tickvault.minSliceRows"
 # The keys of a batch are broadcast to the scan of a stored table up to this measured size.
 MAX_BROADCAST_BYTES = "spark.tickvault.maxBroadcastBytes"
 
-_DEFAULTS = {MIN_SLICE_ROWS: 100_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024}
+_DEFAULTS = {SMALL_INPUT_BYTES: 16 << 20, MIN_SLICE_ROWS: 100_000, MAX_BROADCAST_BYTES: 64 << 20}
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -24,6 +26,18 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def is_small(*frames: DataFrame) -> bool:
+    """Tell, without running a job, whether the files behind the frames are small.
+
+    A source of unknown size, such as an RDD, counts as large.
+    """
+    size = 0
+    for frame in frames:
+        sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+        size += sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return size <= setting(frames[0].sparkSession, SMALL_INPUT_BYTES)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

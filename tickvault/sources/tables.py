@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.functions.times import utc_month
+from tickvault.operators.keyed import sorted_by
 from tickvault.schemas import POINT_KEY, SERIES, VERSION_ORDER
+from tickvault.session import is_small
 
 
 @dataclass(frozen=True)
@@ -25,17 +27,13 @@ class Table:
     section: Callable[[], Column] | None = None
     is_sorted: bool = True
 
-    def sort_order(self, rows: DataFrame) -> list[Column | str]:
-        """Return the sort columns of the table, as far as ``rows`` has them."""
-        leading = [self.section()] if self.section else []
-        return [*leading, *[column for column in self.key if column in rows.columns]]
-
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out for writing. Ranges, unlike hashes, spread a hot key over many files."""
+        """Sort rows for writing, by as much of the key as they have."""
         if not self.is_sorted:
             return rows
-        order = self.sort_order(rows)
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        order = [self.section()] if self.section else []
+        order += [column for column in self.key if column in rows.columns]
+        return rows.sortWithinPartitions(*order) if is_small(rows) else sorted_by(rows, order)
 
 
 def _history(name: str) -> Table:

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickvault.operators.keyed import matching, pruned_to
-from tickvault.session import configure
+from tickvault.operators.keyed import matching, pruned_to, stack
+from tickvault.session import configure, is_small
 from tickvault.sources.files import Folder
 from tickvault.sources.tables import CORE_TABLES, Table
 
@@ -181,13 +181,17 @@ class Transaction(Snapshot):
         keys = rows.select(*table.key)
         if dropping is not None:
             keys = keys.unionByName(dropping.select(*table.key))
-        self.rewrite(
-            table,
-            lambda stored: matching(stored, keys, table.key),
-            lambda stored: stored.join(keys, list(table.key), "left_anti").unionByName(
-                rows, allowMissingColumns=True
-            ),
-        )
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return stack(stored.join(keys, list(table.key), "left_anti"), rows)
+
+        if keys.isEmpty():
+            return
+        whole = self.read(table)
+        if is_small(whole):
+            self.overwrite(table, merged(whole))
+        else:
+            self.rewrite(table, lambda stored: matching(stored, keys, table.key), merged)
 
 
 class Warehouse:
