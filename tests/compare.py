@@ -6,6 +6,7 @@ from datetime import datetime
 import duckdb
 from pyspark.sql import DataFrame
 
+from tests.helpers import rows_of
 from tickvault import schemas
 
 # The engines may round a half in different directions, which moves the last kept decimal.
@@ -31,11 +32,6 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[dict]]:
     return table.column_names, table.to_pylist()
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
-    """Collect a frame as dicts, with times that know they are UTC."""
-    return frame.toArrow().to_pylist()
-
-
 def _exact_part(row: dict) -> list:
     values = [value.timestamp() if isinstance(value, datetime) else value for value in row.values()]
     return [repr(value) for value, raw in zip(values, row.values()) if not isinstance(raw, float)]

@@ -1,4 +1,4 @@
-"""Aligned power-of-two blocks of whole numbers, which turn range conditions into equi-joins.
+"""Aligned power-of-two blocks of positive numbers, which turn range conditions into equi-joins.
 
 Block ``(level, index)`` holds the numbers ``n`` with ``n >> level == index``. Any range is the
 disjoint union of at most two blocks per level, and a number lies in one block per level. So a
@@ -19,19 +19,19 @@ def _block(level: Column, index: Column) -> Column:
     return F.struct(level.alias("level"), index.alias("index"))
 
 
-def top_level(length: Column) -> Column:
+def _top_level(length: Column) -> Column:
     """Return the level of the largest block that fits into ``length`` numbers."""
     return F.length(F.bin(length)) - 1
 
 
-def blocks_around(number: Column, highest_level: Column) -> Column:
-    """Return the blocks that contain ``number``, one for each level up to ``highest_level``."""
-    levels = F.sequence(F.lit(0), highest_level)
+def blocks_around(number: Column) -> Column:
+    """Return the blocks of positive numbers that contain ``number``, one for each level."""
+    levels = F.sequence(F.lit(0), _top_level(number))
     return F.transform(levels, lambda level: _block(level, _shifted(number, level)))
 
 
 def blocks_within(start: Column, stop: Column) -> Column:
-    """Return the fewest blocks that tile the range ``[start, stop)``."""
+    """Return the fewest blocks that tile ``[start, stop)``, where ``0 < start < stop``."""
 
     def edge_blocks(level: Column) -> Column:
         first, end = -_shifted(-start, level), _shifted(stop, level)
@@ -40,5 +40,5 @@ def blocks_within(start: Column, stop: Column) -> Column:
             F.when((first < end) & (end.bitwiseAND(1) == 1), _block(level, end - 1)),
         )
 
-    levels = F.sequence(F.lit(0), top_level(stop - start))
+    levels = F.sequence(F.lit(0), _top_level(stop - start))
     return F.array_compact(F.flatten(F.transform(levels, edge_blocks)))

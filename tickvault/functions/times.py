@@ -12,14 +12,19 @@ Instant = str | datetime
 MICROS_PER_DAY = 86_400_000_000
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# A date, optionally followed by a time with a fraction and a zone. Groups: date, time, offset.
-_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+# A date, optionally followed by a time with a fraction and a zone.
+_HOUR_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
 _ISO_INSTANT = (
-    r"\A(?!0000)(\d{4}-\d\d-\d\d)"
-    rf"(?:T({_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?)(?:Z|([+-]{_HOUR_MINUTE}))?)?\z"
+    r"\A(?!0000)\d{4}-\d\d-\d\d"
+    rf"(T{_HOUR_MINUTE}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_HOUR_MINUTE})?)?\z"
 )
 
 
+def or_now(moment: Instant | None) -> Instant:
+    """Return the given instant, or the present one."""
+    return moment or datetime.now(UTC)
+
+
 def epoch_micros(moment: Instant) -> int:
     """Convert a datetime or ISO 8601 text to epoch microseconds. No zone means UTC."""
     parsed = datetime.fromisoformat(moment) if isinstance(moment, str) else moment
@@ -64,11 +69,17 @@ def parse_instant(text: Column) -> Column:
 
     Spark's own cast is too forgiving for requests: it takes a lone year or time, and zone names.
     """
-    date, time, offset = (F.regexp_extract(text, _ISO_INSTANT, group) for group in (1, 2, 3))
-    wall_clock = F.concat(date, F.lit("T"), F.when(time == "", "00:00:00").otherwise(time))
+    length = F.length(text)
+    has_offset = (length > 10) & F.substring(text, -6, 1).isin("+", "-")
+    wall_clock = (
+        F.when(length == 10, F.concat(text, F.lit("T00:00:00")))
+        .when(has_offset, F.left(text, length - 6))
+        .otherwise(F.rtrim(text, F.lit("Z")))
+    )
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
     as_if_utc = F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
-    ahead = F.when(offset == "", "00:00").otherwise(offset).cast("interval hour to minute")
-    return F.when(date != "", as_if_utc - ahead)
+    parsed = F.when(has_offset, as_if_utc - offset).otherwise(as_if_utc)
+    return F.when(text.rlike(_ISO_INSTANT), parsed)
 
 
 def iso_text(ts: Column) -> Column:

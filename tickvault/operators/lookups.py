@@ -8,19 +8,12 @@ versions whose interval ``[valid_from, valid_to)`` contains the instant, the one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.blocks import blocks_around, blocks_within
 from tickvault.functions.times import Instant, instant
 from tickvault.functions.versions import asset_state, covers, market_cap
-from tickvault.operators.keyed import last_per_key, look_up, pruned_to
-from tickvault.operators.timeline import Timeline, following, last_before
+from tickvault.operators.handovers import NEVER, handovers
+from tickvault.operators.keyed import last_per_key, pruned_to, stack
+from tickvault.operators.timeline import Timeline, last_before
 from tickvault.schemas import VERSION_ORDER
-from tickvault.sources.scratch import materialize
-
-# Times are epoch microseconds here. Open versions end beyond any timestamp in use, and the current
-# state is the state just before that.
-_TOP_LEVEL = 62
-_NEVER = 1 << _TOP_LEVEL
-_NOW = _NEVER - 1
 
 
 def available_assets(assets: DataFrame, instrument_class: str | None = None) -> DataFrame:
@@ -53,79 +46,31 @@ def live_assets(assets: DataFrame, moment: Instant | None = None) -> DataFrame:
     return versions.where(~F.col("is_deleted"))
 
 
-def _spans(assets: DataFrame) -> DataFrame:
-    """Return the versions that cover any time at all, with their interval in microseconds."""
-    version = F.struct(*[name for name in assets.columns if name != "asset_id"])
-    return assets.select(
-        "asset_id",
-        F.unix_micros("valid_from").alias("start"),
-        F.coalesce(F.unix_micros("valid_to"), F.lit(_NEVER)).alias("stop"),
-        "seq",
-        version.alias("version"),
-    ).where(F.col("start") < F.col("stop"))
-
-
-def _understudies(spans: DataFrame) -> DataFrame:
-    """Tell which overtaken version answers, from each ``start`` on, when no later one does.
-
-    A version is overtaken if the next one starts before it stops; a sound history has none. The
-    best of them can only change where one starts or stops. Those instants meet the intervals
-    around them through aligned blocks, so deeply nested intervals are never paired with each other.
-    """
-    rank = ("start", "seq")
-    timeline = Timeline.of(spans, ["asset_id"], rank).scan(next_start=following(F.col("start")))
-    overtaken = materialize(timeline.rows.where(F.col("stop") > F.col("next_start")))
-
-    tiles = F.explode(blocks_within(F.col("start"), F.col("stop"))).alias("block")
-    best_in_block = (
-        overtaken.select("asset_id", F.struct(*rank).alias("rank"), tiles)
-        .groupBy("asset_id", "block")
-        .agg(F.max("rank").alias("rank"))
-    )
-    edges = overtaken.select("asset_id", F.explode(F.array("start", "stop")).alias("start"))
-    around = F.explode(blocks_around(F.col("start"), F.lit(_TOP_LEVEL))).alias("block")
-    candidates = edges.where(F.col("start") < _NEVER).select("*", around)
-    winners = (
-        look_up(candidates, best_in_block, ["asset_id", "block"])
-        .groupBy("asset_id", "start")
-        .agg(F.max("rank").alias("rank"))
-    )
-    versions = overtaken.select("asset_id", F.struct(*rank).alias("rank"), "version")
-    return winners.join(versions, ["asset_id", "rank"], "left").drop("rank")
-
-
 def asof_join(rows: DataFrame, assets: DataFrame, time: str, row_id: str) -> DataFrame:
     """Add to each row the ``version`` struct that its asset had at the row's ``time``, or null.
 
     A null time asks for the current version. ``row_id`` is a whole number that tells rows apart.
 
     A join on the asset with a range condition would compare each row with every version of its
-    asset. Instead rows and versions are sorted into one timeline, where each row picks up the
-    version that started last, and if that one has stopped, the understudy.
+    asset. Instead the rows are sorted in among the handovers, and each picks up the last one.
     """
-    order = ("_at", "_turn", "_id")
-
-    def placed(at: Column, turn: int, tie_break: Column) -> list[Column]:
-        return [at.alias("_at"), F.lit(turn).alias("_turn"), tie_break.cast("bigint").alias("_id")]
-
-    spans, start = _spans(assets), F.col("start")
-    starts = spans.select(
-        "asset_id", *placed(start, 0, F.col("seq")), F.struct("stop", "version").alias("_lead")
-    )
-    stand_ins = _understudies(spans).select(
-        "asset_id", *placed(start, 1, F.lit(0)), F.struct("version").alias("_understudy")
+    answers = handovers(assets).select(
+        "asset_id",
+        F.col("at").alias("_at"),
+        F.lit(False).alias("_asks"),
+        F.col("turn").alias("_turn"),
+        F.struct("version").alias("_answer"),
     )
-    asked_at = F.coalesce(F.unix_micros(time), F.lit(_NOW))
-    questions = rows.select("*", *placed(asked_at, 2, F.col(row_id)))
-
-    bulk = questions.unionByName(starts, allowMissingColumns=True)
-    timeline = Timeline.of(
-        bulk.unionByName(stand_ins, allowMissingColumns=True), ["asset_id"], order, gauge=bulk
-    ).scan(_lead=last_before(F.col("_lead")), _understudy=last_before(F.col("_understudy")))
-    version = F.when(F.col("_lead.stop") > F.col("_at"), F.col("_lead.version")).otherwise(
-        F.col("_understudy.version")
+    questions = rows.withColumns(
+        {
+            "_at": F.coalesce(F.unix_micros(time), F.lit(NEVER - 1)),
+            "_asks": F.lit(True),
+            "_turn": F.col(row_id),
+        }
     )
-    return timeline.rows.where(F.col("_turn") == 2).select(*rows.columns, version.alias("version"))
+    timeline = Timeline.of(stack(questions, answers), ["asset_id"], ["_at", "_asks", "_turn"])
+    answered = timeline.scan(_answer=last_before(F.col("_answer"))).rows
+    return answered.where("_asks").select(*rows.columns, "_answer.version")
 
 
 def probe_versions(probes: DataFrame, assets: DataFrame) -> DataFrame:

@@ -8,15 +8,16 @@ stretch of the series each request wants.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.blocks import blocks_around, blocks_within, top_level
+from tickvault.functions.blocks import blocks_around, blocks_within
 from tickvault.functions.summaries import merge_summaries, summarize
 from tickvault.functions.times import parse_instant
 from tickvault.operators.keyed import look_up, pruned_to
 from tickvault.operators.series import visible
-from tickvault.operators.timeline import Timeline, count_before
+from tickvault.operators.timeline import Timeline, count_before, sum_before
 from tickvault.operators.trends import as_trends
 from tickvault.schemas import SERIES
 from tickvault.session import shuffle_partitions
+from tickvault.sources.scratch import materialize
 
 # At equal times a lower bound sorts before the points and an upper bound after: both are inclusive.
 _LOWER, _POINT, _UPPER = 0, 1, 2
@@ -75,7 +76,11 @@ def _stretches(bounds: DataFrame, counter: Column) -> DataFrame:
 def points_in_ranges(requests: DataFrame, points: DataFrame) -> DataFrame:
     """Return the visible points that each request asks for, numbered by ``pos`` from the oldest."""
     is_point, place = F.col("_kind") == _POINT, F.col("_place")
-    counted = _interleave(requests, points).scan(_place=count_before(is_point)).rows
+    timeline = _interleave(requests, points).scan(
+        _place=count_before(is_point), _open_ranges=sum_before(_POINT - F.col("_kind"))
+    )
+    needed = timeline.rows.where(~is_point | (F.col("_open_ranges") > 0))
+    counted = materialize(needed.drop("_at", "_open_ranges"))
 
     first, last = F.shiftright("start", _RUN_BITS), F.shiftright(F.col("stop") - 1, _RUN_BITS)
     bundle_end = F.least(F.col("bundle") + ((1 << _BUNDLE_BITS) - 1), last)
@@ -86,8 +91,9 @@ def points_in_ranges(requests: DataFrame, points: DataFrame) -> DataFrame:
         .withColumn("_run", F.explode(F.sequence("bundle", bundle_end)))
     )
     runs = counted.where(is_point).withColumn("_run", F.shiftright(place, _RUN_BITS))
+    # Spark's size estimate ignores the explosions, and could have `wanted` broadcast.
     return (
-        runs.join(wanted, [*SERIES, "_run"])
+        runs.join(wanted.hint("merge"), [*SERIES, "_run"])
         .where((place >= F.col("start")) & (place < F.col("stop")))
         .select("request_id", (place - F.col("start")).alias("pos"), *points.columns)
     )
@@ -100,16 +106,20 @@ def range_trends(requests: DataFrame, points: DataFrame) -> DataFrame:
     into aligned blocks, and a request merges the few blocks between its two bounds.
     """
     is_bound, segment, summary = F.col("_kind") != _POINT, F.col("segment"), F.col("summary")
-    counted = _interleave(requests, points).scan(segment=count_before(is_bound)).rows
-    blocks = (
-        counted.where(~is_bound & (segment > 0))
+    counted = _interleave(requests, points).scan(earlier=count_before(is_bound)).rows
+    opened = counted.withColumn("segment", F.col("earlier") + is_bound.cast("int"))
+    segments = materialize(
+        opened.where(segment > 0)
         .groupBy(*SERIES, "segment")
-        .agg(summarize().alias("summary"))
-        .withColumn("block", F.explode(blocks_around(segment, top_level(segment))))
+        .agg(F.max_by("_id", is_bound).alias("_id"), summarize(~is_bound).alias("summary"))
+    )
+    blocks = (
+        segments.where(summary["points"] > 0)
+        .withColumn("block", F.explode(blocks_around(segment)))
         .groupBy(*SERIES, "block")
         .agg(merge_summaries(summary).alias("summary"))
     )
-    tiles = _stretches(counted.where(is_bound), segment + 1).withColumn(
+    tiles = _stretches(segments, segment).withColumn(
         "block", F.explode(blocks_within(F.col("start"), F.col("stop")))
     )
     found = look_up(tiles, blocks, [*SERIES, "block"], "inner")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickvault.functions.numbers import is_finite
-from tickvault.functions.times import utc_date, weekdays_between
-from tickvault.operators.keyed import last_per_key, look_up, pruned_to
+from tickvault.functions.times import Instant, instant, utc_date, weekdays_between
+from tickvault.operators.keyed import last_per_key, look_up, pruned_to, stack
 from tickvault.operators.timeline import Timeline, last_before, position
 from tickvault.schemas import POINT_ORDER, SERIES
+from tickvault.sources.scratch import reusable
 
 
 def visible(points: DataFrame) -> DataFrame:
@@ -30,6 +31,15 @@ def of_series(
     return points
 
 
+def between(points: DataFrame, start: Instant | None, end: Instant | None) -> DataFrame:
+    """Keep the visible points within two optional, inclusive bounds. These reach the scan too."""
+    if start:
+        points = points.where(F.col("ts") >= instant(start))
+    if end:
+        points = points.where(F.col("ts") <= instant(end))
+    return visible(points)
+
+
 def in_order(points: DataFrame) -> Timeline:
     """Sort each series by time, and equal times by load order."""
     return Timeline.of(points, SERIES, POINT_ORDER)
@@ -62,7 +72,7 @@ def prices_as_of(probes: DataFrame, points: DataFrame) -> DataFrame:
     usable = pruned_to(priced(points), probes, ["asset_id"])
     extents = usable.groupBy(*SERIES).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     questions = (
-        look_up(probes, extents, "asset_id", "inner")
+        probes.join(reusable(extents), "asset_id")
         .withColumn("ts", F.coalesce("t", "last"))
         .where(F.col("ts") >= F.col("first"))
         .select(*SERIES, "ts", F.lit(True).alias("is_probe"), F.col("probe_id").alias("id"))
@@ -70,7 +80,7 @@ def prices_as_of(probes: DataFrame, points: DataFrame) -> DataFrame:
     prices = usable.select(
         *SERIES, "ts", F.lit(False).alias("is_probe"), F.col("point_id").alias("id"), "close"
     )
-    merged = prices.unionByName(questions, allowMissingColumns=True)
+    merged = stack(prices, questions)
     price = F.when(~F.col("is_probe"), F.struct(F.col("id").alias("point_id"), "ts", "close"))
     answered = Timeline.of(merged, SERIES, ["ts", "is_probe", "id"]).scan(price=last_before(price))
     return answered.rows.where("is_probe").select(

@@ -1,7 +1,7 @@
 """Ordered computations per key that never put a hot key into one task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in a single task, and one popular asset can
-hold a third of a table. A :class:`Timeline` first counts the rows per key. If no key exceeds its
+hold a third of a table. A :class:`Timeline` first takes a thin sample. If no key exceeds its
 fair share of a shuffle, it is a plain window. Otherwise it cuts the hot keys into slices of about
 equal size along the sort order, runs the window within each slice, and corrects the results with
 a total carried over from the other slices. The answers are the same either way.
@@ -11,17 +11,19 @@ import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickvault.operators.keyed import stack
 from tickvault.session import MIN_SLICE_ROWS, is_small, setting, shuffle_partitions
 from tickvault.sources.scratch import materialize
 
 # However large the input, it has about this many cuts at most, which bounds what is broadcast.
 MAX_SLICES = 1 << 17
 _SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 24
 
 _SLICE = "_slice"
 _WHOLE_KEY = -1
@@ -33,13 +35,15 @@ class Fold:
 
     ``over`` computes it within a window. ``total`` reduces a slice, given its sort order, to the
     one value that stands for it, so ``over`` applied to these totals is what a slice inherits.
-    ``merge`` combines the result within the slice with the inherited one.
+    ``merge`` combines the result within the slice with the inherited one, which is null for a key
+    that was not cut. If the fold ``skips_nulls``, the totals need not read rows without a value.
     """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
     total: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
+    skips_nulls: bool = True
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -48,19 +52,19 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 def previous(value: Column) -> Fold:
     """The value of the row before, or null. Wrap a value that can be null in a struct."""
-    return Fold(value, lambda v, window: F.lag(v).over(window), F.max_by, F.coalesce)
+    return Fold(value, lambda v, w: F.lag(v).over(w), F.max_by, F.coalesce, skips_nulls=False)
 
 
 def following(value: Column) -> Fold:
     """The value of the row after, or null. Wrap a value that can be null in a struct."""
-    return Fold(value, lambda v, window: F.lead(v).over(window), F.min_by, F.coalesce)
+    return Fold(value, lambda v, w: F.lead(v).over(w), F.min_by, F.coalesce, skips_nulls=False)
 
 
 def first_before(value: Column) -> Fold:
     """The first non-null value among the earlier rows."""
     return Fold(
         value,
-        lambda v, window: F.first(v, ignorenulls=True).over(_before(window)),
+        lambda v, w: F.first(v, ignorenulls=True).over(_before(w)),
         lambda v, order: F.min_by(v, F.when(v.isNotNull(), order)),
         lambda within, inherited: F.coalesce(inherited, within),
     )
@@ -70,7 +74,7 @@ def last_before(value: Column) -> Fold:
     """The last non-null value among the earlier rows."""
     return Fold(
         value,
-        lambda v, window: F.last(v, ignorenulls=True).over(_before(window)),
+        lambda v, w: F.last(v, ignorenulls=True).over(_before(w)),
         lambda v, order: F.max_by(v, F.when(v.isNotNull(), order)),
         F.coalesce,
     )
@@ -80,7 +84,7 @@ def max_before(value: Column) -> Fold:
     """The greatest value among the earlier rows."""
     return Fold(
         value,
-        lambda v, window: F.max(v).over(_before(window)),
+        lambda v, w: F.max(v).over(_before(w)),
         lambda v, _: F.max(v),
         F.greatest,
     )
@@ -90,9 +94,9 @@ def sum_before(value: Column) -> Fold:
     """The sum over the earlier rows; zero if there are none."""
     return Fold(
         value,
-        lambda v, window: F.coalesce(F.sum(v).over(_before(window)), F.lit(0)),
+        lambda v, w: F.coalesce(F.sum(v).over(_before(w)), F.lit(0)),
         lambda v, _: F.sum(v),
-        operator.add,
+        lambda within, inherited: within + F.zeroifnull(inherited),
     )
 
 
@@ -106,31 +110,36 @@ def position() -> Fold:
     return sum_before(F.lit(1))
 
 
-def _measure(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """Return how many rows the largest key has, and how many it may have before it is hot."""
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    fair_share = math.ceil((total or 0) / slices)
-    return largest or 0, max(setting(rows.sparkSession, MIN_SLICE_ROWS), fair_share)
+def _choose_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, int] | None:
+    """Return sorted ``_cuts`` for each hot key and a limit on their number; None if no key is hot.
 
-
-def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-    """Choose, for each hot key, sorted places about ``size`` rows apart.
-
-    A sample of bounded size picks them. It only decides how even the slices are: any cuts give
-    the right answer as long as all tasks see the same ones, which is why they are written down.
+    The sample only decides how even the slices are. Any cuts give the right answer as long as all
+    tasks see the same ones, which is why they are written down.
     """
-    stride = min(_SAMPLES_PER_SLICE, size)
-    sample = rows.select(*keys, F.struct(*order).alias("place")).sample(stride / size, seed=0)
+    spark = rows.sparkSession
+    min_rows = setting(spark, MIN_SLICE_ROWS)
+    stride = min(_SAMPLES_PER_SLICE, min_rows)
+    places = rows.select(*keys, *order).sample(stride / min_rows, seed=0)
+    sample = materialize(places.select(*keys, F.struct(*order).alias("place")))
+
+    total, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+    fair_share = max(stride, (total or 0) / slices)
+    if (largest or 0) <= fair_share:
+        return None
+
+    # Thinned to `stride` rows per slice, the sample has a bounded size and can be ranked per key.
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("place"))
-    chosen = sample.withColumn("rank", rank).where(F.pmod("rank", F.lit(stride)) == 0)
-    return materialize(
-        chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
-    )
+    ranked = sample.sample(stride / fair_share, seed=1).withColumn("rank", rank)
+    chosen = ranked.where(F.pmod("rank", F.lit(stride)) == 0)
+    cuts = chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
+    return materialize(cuts), 2 * math.ceil(largest / fair_share)
 
 
 def _with_slice(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
     """Number each row's slice by a binary search among the cuts of its key."""
     place, found = F.struct(*order), F.col(_SLICE)
@@ -149,9 +158,9 @@ class Timeline:
     """Rows grouped by ``keys`` and sorted by ``order``. Chained scans share one shuffle."""
 
     _frame: DataFrame
-    _keys: tuple[str, ...]
-    _order: tuple[str, ...]
-    _is_sliced: bool
+    _keys: Sequence[str]
+    _order: Sequence[str]
+    _cuts: DataFrame | None = None
 
     @classmethod
     def of(
@@ -161,22 +170,18 @@ class Timeline:
         order: Sequence[str],
         gauge: DataFrame | None = None,
     ) -> "Timeline":
-        """Measure the keys, which runs a job, and slice the hot ones.
+        """Find the hot keys, which runs a job unless the input is small, and slice them.
 
-        ``order`` must tell the rows of a key apart. ``gauge`` is measured instead of ``rows`` if
+        ``order`` must tell the rows of a key apart. ``gauge`` is sampled instead of ``rows`` if
         given: a frame that is cheaper to compute and spread alike over the same key and order
         columns.
         """
-        whole = cls(rows, tuple(keys), tuple(order), _is_sliced=False)
         gauge = rows if gauge is None else gauge
-        if is_small(gauge):
-            return whole
-        largest, size = _measure(gauge, keys)
-        if largest <= size:
-            return whole
-        cuts, most_cuts = _cuts(gauge, keys, order, size), 2 * math.ceil(largest / size)
-        sliced = _with_slice(rows, cuts, keys, order, most_cuts)
-        return replace(whole, _frame=sliced, _is_sliced=True)
+        chosen = None if is_small(gauge) else _choose_cuts(gauge, keys, order)
+        if chosen is None:
+            return cls(rows, keys, order)
+        cuts, most_cuts = chosen
+        return cls(_with_slice(rows, keys, order, cuts, most_cuts), keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -188,7 +193,7 @@ class Timeline:
 
         Each hot key has a cut, so there are about ``MAX_SLICES`` of them at most.
         """
-        if not self._is_sliced:
+        if self._cuts is None:
             return self.rows, None
         is_cool = F.col(_SLICE) == _WHOLE_KEY
         return self.where(is_cool).rows, self.where(~is_cool).rows
@@ -199,25 +204,33 @@ class Timeline:
 
     def scan(self, **folds: Fold) -> "Timeline":
         """Add one column for each named fold."""
-        group = [*self._keys, _SLICE] if self._is_sliced else list(self._keys)
+        group = list(self._keys) if self._cuts is None else [*self._keys, _SLICE]
         window = Window.partitionBy(*group).orderBy(*self._order)
         scanned = self._frame.withColumns(
             {name: fold.over(fold.value, window) for name, fold in folds.items()}
         )
-        if self._is_sliced:
-            inherited = F.col("_inherited")
-            merged = {name: fold.merge(F.col(name), inherited[name]) for name, fold in folds.items()}
+        if self._cuts is not None:
+            carry = F.col("_inherited")
+            merged = {name: fold.merge(F.col(name), carry[name]) for name, fold in folds.items()}
             scanned = scanned.join(self._inheritance(folds), group, "left")
             scanned = scanned.withColumns(merged).drop("_inherited")
         return replace(self, _frame=scanned)
 
     def _inheritance(self, folds: dict[str, Fold]) -> DataFrame:
         """Return one row per slice of a hot key, with what it inherits from the other slices."""
-        place = F.struct(*self._order)
-        totals = (
-            self._frame.where(F.col(_SLICE) != _WHOLE_KEY)
-            .groupBy(*self._keys, _SLICE)
-            .agg(*[fold.total(fold.value, place).alias(name) for name, fold in folds.items()])
+        values = self._frame.where(F.col(_SLICE) != _WHOLE_KEY).select(
+            *self._keys,
+            _SLICE,
+            F.struct(*self._order).alias("_order"),
+            *[fold.value.alias(name) for name, fold in folds.items()],
+        )
+        if all(fold.skips_nulls for fold in folds.values()):
+            # In an as-of join this spares the scan of the asking side, which has no values.
+            numbers = F.explode(F.sequence(F.lit(0), F.array_size("_cuts"))).alias(_SLICE)
+            has_value = reduce(operator.or_, map(F.isnotnull, folds))
+            values = stack(values.where(has_value), self._cuts.select(*self._keys, numbers))
+        totals = values.groupBy(*self._keys, _SLICE).agg(
+            *[fold.total(F.col(name), F.col("_order")).alias(name) for name, fold in folds.items()]
         )
         across = Window.partitionBy(*self._keys).orderBy(_SLICE)
         inherited = [fold.over(F.col(name), across).alias(name) for name, fold in folds.items()]

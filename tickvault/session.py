@@ -55,8 +55,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing come from ``settings`` or from spark-submit."""
     builder = (
         SparkSession.builder.appName("tickvault")
-        # Recording the Python call site of every expression doubles the time to build a plan.
+        # Recording the Python call site of every expression slows the building of plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One micro-batch generates more classes than the default cache of 100 holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=settings or {})
     )
     return configure(builder.getOrCreate())

@@ -21,16 +21,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """Open a temporary warehouse that starts from the dataset's ``tables``, without copying them."""
-    source = Folder(spark, data_dir).path
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+def adopt(warehouse: Warehouse, data_dir: str, *tables: Table) -> Warehouse:
+    """Start those ``tables`` that a warehouse lacks from a dataset's files, without copying them."""
+    source = Folder(warehouse.spark, data_dir).path
     with warehouse.transaction() as tx:
         for table in tables:
-            tx.create(table, [f"{source}/{table.name}.parquet"])
+            path = f"{source}/{table.name}.parquet"
+            tx.create(table, [path], warehouse.spark.read.parquet(path).schema)
     return warehouse
 
 
+def scratch_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+    """Open a temporary warehouse that starts from the dataset's ``tables``."""
+    return adopt(Warehouse(spark, scratch_folder(spark, "warehouse")), data_dir, *tables)
+
+
 def scratch_landing(spark: SparkSession, data_dir: str, *feeds: str) -> Landing:
     """Open a temporary landing folder and deliver the dataset's ``feeds`` to it unchanged."""
     landing = Landing(spark, scratch_folder(spark, "landing"))

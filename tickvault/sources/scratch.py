@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvault.session import is_small
 from tickvault.sources.files import Folder
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -44,3 +45,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Materialize a result that will be read several times, unless it is cheap to compute again."""
+    return rows if is_small(rows) else materialize(rows)

@@ -5,13 +5,11 @@ What has been seen is therefore looked up in sorted tables, committed with each
 being held in a state store that could never forget anything.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickvault.functions.times import Instant
+from tickvault.functions.times import Instant, or_now
 from tickvault.jobs import ingestion
 from tickvault.jobs.points import take_points
 from tickvault.operators import versioning
@@ -22,17 +20,13 @@ from tickvault.sources.warehouse import Transaction
 from tickvault.streaming.runner import Route
 
 
-def _or_now(batch_time: Instant | None) -> Instant:
-    return batch_time or datetime.now(UTC)
-
-
 def follow_points(
     route: Route, batch_time: Instant | None = None, schema: str | None = None
 ) -> StreamingQuery:
     """Append a feed of points, each key once. ``feed_seq`` records the delivery that wrote it."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        take_points(tx, batch.withColumn("feed_seq", F.col("seq")), _or_now(batch_time))
+        take_points(tx, batch.withColumn("feed_seq", F.col("seq")), or_now(batch_time))
 
     return route.start("points", route.read("new_points", schema), apply)
 
@@ -48,7 +42,7 @@ def follow_payloads(route: Route, batch_time: Instant | None = None) -> Streamin
         inspected = ingestion.take_payloads(tx, batch)
         screened = ingestion.store_records(tx, inspected, tx.read(FETCH_MARKS))
         tx.upsert(FETCH_MARKS, materialize(versioning.fetch_marks(screened)))
-        ingestion.store_charts(tx, inspected, _or_now(batch_time))
+        ingestion.store_charts(tx, inspected, or_now(batch_time))
 
     return route.start("payloads", route.read("payloads"), apply)
 
@@ -60,7 +54,7 @@ def follow_asset_changes(route: Route, batch_time: Instant | None = None) -> Str
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        changes = versioning.distinct_changes(batch, _or_now(batch_time))
+        changes = versioning.distinct_changes(batch, or_now(batch_time))
         unknown = changes.where(~versioning.is_known_op())
         tx.append_missing(REJECTED_CHANGES, unknown.withColumn("reason", F.lit(versioning.INVALID)))
 
