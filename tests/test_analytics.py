@@ -28,7 +28,8 @@ def points_of(spark, closes, extra=()):
 
 @pytest.fixture(scope="module")
 def points(spark):
-    rising = [("rising", day(on), False, close) for on, close in {8: 130, 1: 100, 2: 110, 3: 105, 4: 120}.items()]
+    closes = {8: 130, 1: 100, 2: 110, 3: 105, 4: 120}
+    rising = [("rising", day(on), False, close) for on, close in closes.items()]
     return points_of(spark, CLOSES, [*rising, ("rising", day(5), True, 999)])
 
 
@@ -46,7 +47,8 @@ def test_trends(points):
 
 
 def test_a_forecast_ignores_gaps_in_time_and_is_null_with_a_missing_close(points):
-    found = values(forecasts.forecasts(points), "asset_id", "points_used", "last_close", "predicted_next_close")
+    columns = ("asset_id", "points_used", "last_close", "predicted_next_close")
+    found = values(forecasts.forecasts(points), *columns)
     assert found == [("hole", 5, 5, None), ("rising", 5, 130, 134)]
 
 
@@ -60,7 +62,8 @@ def test_either_side_of_a_comparison_can_be_missing(spark, points):
 def test_both_bounds_of_a_range_are_inclusive_instants(spark, points):
     bounds = [("2024-01-02", "2024-01-04"), ("2024-01-04T01:00:00+01:00", ""), ("2024-01-05", "2024-01-07")]
     bounds += [("2024-01-04", "2024-01-02"), (None, "soon")]
-    requests = frame(spark, schemas.SERIES_REQUESTS, [(i, "rising", "feed", *b) for i, b in enumerate(bounds)])
+    asked = [(i, "rising", "feed", *ends) for i, ends in enumerate(bounds)]
+    requests = frame(spark, schemas.SERIES_REQUESTS, asked)
     found = values(ranges.points_in_ranges(requests, points), "request_id", "pos", "close")
     assert found == [(0, 0, 110), (0, 1, 105), (0, 2, 120), (1, 0, 120), (1, 1, 130)]
 

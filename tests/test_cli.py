@@ -27,13 +27,13 @@ def folder(warehouse, awkward_dir):
 
 def test_reading_one_asset_or_series(run, folder, awkward_dir):
     found = run("asset", folder, "hot", "--as-of", "2024-05-01T02:00:00+02:00").select("seq")
-    expected = f"SELECT seq FROM ({assets_sql.VERSIONS_ON_MAY_FIRST}) WHERE asset_id = 'hot' AND NOT is_deleted"
-    assert_matches_sql(found, expected, awkward_dir)
+    expected = f"SELECT seq FROM ({assets_sql.VERSIONS_ON_MAY_FIRST}) WHERE asset_id = 'hot'"
+    assert_matches_sql(found, f"{expected} AND NOT is_deleted", awkward_dir)
 
     one = "asset_id = 'hot' AND data_source_id = 'big'"
     found = run("series", folder, "hot", "big", "--to-date", "2024-05-01").select("point_id")
-    expected = f"SELECT point_id FROM timeseries WHERE {one} AND NOT is_deleted AND ts <= '2024-05-01 00:00:00Z'"
-    assert_matches_sql(found, expected, awkward_dir)
+    expected = f"SELECT point_id FROM timeseries WHERE {one} AND ts <= '2024-05-01 00:00:00Z'"
+    assert_matches_sql(found, f"{expected} AND NOT is_deleted", awkward_dir)
 
     expected = f"SELECT avg_close FROM ({trends_sql.TRENDS}) WHERE {one}"
     found = run("trend", folder, "--asset-id", "hot", "--data-source-id", "big")
@@ -56,5 +56,5 @@ def test_exporting_the_registry(folder, tmp_path):
 
 def test_a_bad_argument_is_explained(folder, capsys):
     with pytest.raises(SystemExit):
-        cli.main(["table", folder, "nothing"])
+        cli.main(["table", folder, "trends"])
     assert "assets, datasources, timeseries" in capsys.readouterr().err

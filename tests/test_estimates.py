@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tests.helpers import day, frame, rows_of, values
 from tickvault import schemas
 from tickvault.functions.times import instant
+from tickvault.jobs.reports import publish_directions
 from tickvault.operators import models
 from tickvault.plans import forecasts, providers
 from tickvault.plans.points import approx_close_quantiles
-from tickvault.sources.dataset import read_table
+from tickvault.sources.dataset import adopt, read_table
+from tickvault.sources.tables import DIRECTION_ERRORS, TIMESERIES
 
 SPLIT = date(2024, 6, 1)
 
@@ -98,22 +100,22 @@ def test_the_direction_model_scores_exactly_the_later_days(spark, data_dir, poin
         for today, tomorrow in pairwise(sorted(closes)[1:])
         if today >= SPLIT
     ]
-    found = values(forecasts.next_direction_model(spark, data_dir), *schemas.SERIES, "trade_date", "went_up", "p_up")
+    scored = forecasts.next_direction_model(spark, data_dir)
+    found = values(scored, *schemas.SERIES, "trade_date", "went_up", "p_up")
     assert [row[:4] for row in found] == sorted(expected)
     assert all(0 <= row[4] <= 1 for row in found)
 
 
-def test_the_direction_model_beats_the_base_rate_without_looking_ahead(spark, sample_dir):
-    stored = read_table(spark, sample_dir, "timeseries")
-    result = models.predict_direction(stored, SPLIT.isoformat())
-    errors = result.errors().first()
+def test_the_direction_model_beats_the_base_rate_without_looking_ahead(warehouse, sample_dir):
+    published = publish_directions(adopt(warehouse, sample_dir, TIMESERIES), "2024-06-01")
+    errors = warehouse.read(DIRECTION_ERRORS).first()
     assert errors.model_error < errors.baseline_error
 
-    scrambled = F.when(F.col("ts") >= instant("2024-06-11"), F.col("close") * (1.5 + F.sin("point_id")))
-    other = models.predict_direction(stored.withColumn("close", scrambled.otherwise(F.col("close"))), "2024-06-01")
+    noise = F.when(F.col("ts") >= instant("2024-06-11"), 1.5 + F.sin("point_id")).otherwise(1)
+    other_future = warehouse.read(TIMESERIES).withColumn("close", F.col("close") * noise)
     known, other_known = (
-        values(each.predictions.where("trade_date <= '2024-06-10'"), *schemas.SERIES, "trade_date", "p_up")
-        for each in (result, other)
+        values(each.where("trade_date <= '2024-06-10'"), *schemas.SERIES, "trade_date", "p_up")
+        for each in (published, models.predict_direction(other_future, "2024-06-01")[0])
     )
     assert [row[3] for row in known] == pytest.approx([row[3] for row in other_known])
 
@@ -121,8 +123,8 @@ def test_the_direction_model_beats_the_base_rate_without_looking_ahead(spark, sa
 def test_models_cope_with_nothing_to_learn(spark):
     rows = [(i, "a", "feed", day(i), day(i), False, 5.0) for i in range(1, 9)]
     constant = frame(spark, schemas.TIMESERIES, rows)
-    assert values(models.predict_direction(constant, day(1)).predictions, "p_up") == [0.5] * 6
-    assert values(models.predict_direction(constant, day(6)).predictions, "p_up") == [0.0] * 2
+    assert values(models.predict_direction(constant, day(1))[0], "p_up") == [0.5] * 6
+    assert values(models.predict_direction(constant, day(6))[0], "p_up") == [0.0] * 2
     assert values(models.cluster_series(constant), "return_count", "drift", "cluster_id") == [(7, 0, 0)]
 
 

@@ -3,12 +3,15 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.helpers import FailingWarehouse, Outage, day, frame, rows_of, values
 from tickvault import schemas
 from tickvault.jobs import answers
 from tickvault.jobs import assets as jobs
-from tickvault.operators import history, lineage, lookups
+from tickvault.operators import history, lineage, lookups, versioning
+from tickvault.scaling.scratch import materialize
 from tickvault.sources import tables
 from tickvault.sources.warehouse import Warehouse
 
@@ -16,7 +19,8 @@ INTERVALS = ("seq", "source_id", "valid_from", "valid_to", "is_deleted")
 
 
 def upsert(seq, asset, on, attributes, source):
-    return seq, "upsert", day(on), asset, "S", "bond" if asset == "d" else "crypto", "D", "R", attributes, source
+    kind = "bond" if asset == "d" else "crypto"
+    return seq, "upsert", day(on), asset, "S", kind, "D", "R", attributes, source
 
 
 def delete(seq, asset, on):
@@ -86,7 +90,8 @@ def test_batches_in_time_order_equal_one_batch_and_a_replay_changes_nothing(ware
 
 
 def test_late_changes_and_unknown_ops_are_quarantined(filled):
-    opened = apply(filled, [upsert(13, "a", 6, {}, "one"), (14, "DELETE", day(9), "a"), (15, "delete", None, "d")])
+    changes = [upsert(13, "a", 6, {}, "one"), (14, "DELETE", day(9), "a"), (15, "delete", None, "d")]
+    opened = apply(filled, changes)
     assert values(opened, "seq", "valid_from", "replaced_seq") == [(15, day(30), 12)]
     assert values(filled.read(tables.REJECTED_CHANGES), "seq", "reason") == [(13, "late"), (14, "invalid")]
 
@@ -98,6 +103,30 @@ def test_a_stopped_merge_leaves_no_trace_and_can_be_repeated(filled):
     assert values(apply(filled, [delete(13, "a", 8)]), "seq") == [13]
 
 
+def test_attributes_may_be_text(spark):
+    ratings = [{"rating": "AA", "agency": "x"}, {"agency": "x", "rating": "AA"}, {"rating": "A"}]
+    changes = [upsert(seq, "d", seq, rating, "one") for seq, rating in enumerate(ratings, 1)]
+    schema = schemas.ASSET_CHANGES.replace("string, double", "string, string")
+    assert values(versioning.chain_versions(frame(spark, schema, changes)), "seq") == [1, 3]
+
+
+steps = st.lists(st.tuples(st.integers(1, 4), st.sampled_from([None, 1.0, 2.0])), max_size=10)
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(st.lists(steps, min_size=20, max_size=30))
+def test_any_changes_make_a_sound_history_that_a_rebuild_leaves_alone(spark, logs):
+    listed = [(f"a{number}", *step) for number, log in enumerate(logs) for step in log]
+    changes = [
+        delete(seq, asset, on) if price is None else upsert(seq, asset, on, {"p": price}, "one")
+        for seq, (asset, on, price) in enumerate(listed)
+    ]
+    sent = frame(spark, schemas.ASSET_CHANGES, changes)
+    built = materialize(versioning.chain_versions(sent))
+    assert all(values(history.audit(built), "is_sound"))
+    assert values(versioning.rebuild_history(sent, built), *INTERVALS) == values(built, *INTERVALS)
+
+
 def test_listings_hide_tombstones_and_version_reads_show_them(assets):
     assert values(lookups.available_assets(assets, ""), "asset_id") == ["a", "d"]
     assert values(lookups.available_assets(assets, "crypto"), "asset_id") == ["a"]
@@ -118,7 +147,8 @@ def broken_history():
     draw = random.Random(3)
     nested = [version(i, "nested", 1 + i, 90 - i) for i in range(40)]
     starts = [(100 + i, f"x{draw.randrange(6)}", draw.randrange(5, 80)) for i in range(120)]
-    stops = [draw.choice([None, *[start + gap for gap in (-2, 0, 1, 1, 2, 3, 9, 30)] * 4]) for *_, start in starts]
+    lengths = (-2, 0, 1, 1, 2, 3, 9, 30) * 4
+    stops = [draw.choice([None, *[start + length for length in lengths]]) for *_, start in starts]
     return nested + [version(*start, stop) for start, stop in zip(starts, stops)]
 
 
@@ -154,6 +184,7 @@ def test_a_long_chain_of_handed_over_symbols_is_one_group(spark):
     uses += [(f"p{i}", "POPULAR") for i in range(40)] + [("x", ""), ("y", ""), ("y", None), ("z", "popular")]
     stored = [version(seq, asset, 1, None, symbol) for seq, (asset, symbol) in enumerate(uses)]
     groups = rows_of(lineage.symbol_groups(frame(spark, schemas.ASSETS, stored)))
-    expected = {"c": ("c000", 150, 151), "p": ("p0", 40, 1), "x": ("x", 1, 0), "y": ("y", 1, 0), "z": ("z", 1, 1)}
+    expected = {"c": ("c000", 150, 151), "p": ("p0", 40, 1)}
+    expected |= {"x": ("x", 1, 0), "y": ("y", 1, 0), "z": ("z", 1, 1)}
     assert len(groups) == 193
     assert all(tuple(row.values())[1:] == expected[row["asset_id"][0]] for row in groups)

@@ -21,7 +21,8 @@ def snapshot(seq, on, **prices):
 
 
 def chart(seq, asset, *days):
-    return seq, "feed", asset, day(20), json.dumps({"prices": [[day(on).timestamp() * 1000, seq] for on in days]})
+    prices = [[day(on).timestamp() * 1000, seq] for on in days]
+    return seq, "feed", asset, day(20), json.dumps({"prices": prices})
 
 
 def deliver(landing, feed, *rows):
@@ -29,9 +30,11 @@ def deliver(landing, feed, *rows):
 
 
 def test_a_run_that_stopped_in_its_last_stage_is_finished_by_the_next(landing, warehouse):
-    deliver(landing, "source_registrations", *[(seq, "feed", f"N{seq}", None, None, day(9 - seq)) for seq in (1, 2)])
-    deliver(landing, "payloads", snapshot(1, 5, a=1), snapshot(2, 6, a=2), chart(3, "a", 1, 2), chart(4, "a", 2, 3))
+    announcements = [(seq, "feed", f"N{seq}", None, None, day(9 - seq)) for seq in (1, 2)]
+    deliver(landing, "source_registrations", *announcements)
+    deliver(landing, "payloads", snapshot(1, 5, a=1), snapshot(2, 6, a=2), chart(3, "a", 1, 2))
     deliver(landing, "payloads", (5, "feed", "a", day(7), "<html>"), chart(3, "a", 1, 2))
+    deliver(landing, "payloads", chart(4, "a", 2, 3))
 
     def held():
         counts = holdings(warehouse.read(tables.ASSETS), warehouse.read(tables.TIMESERIES))
@@ -43,7 +46,8 @@ def test_a_run_that_stopped_in_its_last_stage_is_finished_by_the_next(landing, w
     ingestion.run_ingestion(landing, warehouse, day(30))
     assert held() == [(2, 1, 3, 3)]
     assert values(warehouse.read(tables.DATASOURCES), "name", "registered_at") == [("N1", day(8))]
-    assert values(warehouse.read(tables.REJECTED_PAYLOADS), "reason", "raw_text") == [("invalid_json", "<html>")]
+    quarantined = warehouse.read(tables.REJECTED_PAYLOADS)
+    assert values(quarantined, "reason", "raw_text") == [("invalid_json", "<html>")]
     assert values(warehouse.read(tables.CHART_LOADS), "asset_id", "points") == [("a", 3)]
 
     commit = warehouse.snapshot().number
@@ -67,7 +71,8 @@ def test_a_later_run_quarantines_records_that_are_not_newer(spark, warehouse):
 
 def test_a_landed_line_without_its_number_stops_the_job(tmp_path, landing, warehouse):
     deliver(landing, "payloads", snapshot(1, 5, a=1))
-    (tmp_path / "landing/payloads/cut.jsonl").write_text('{"data_source_id": "feed", "fetched_at": "2024-01-01"}')
+    line = '{"data_source_id": "feed", "fetched_at": "2024-01-01"}'
+    (tmp_path / "landing/payloads/cut.jsonl").write_text(line)
     with pytest.raises(PySparkException, match="has no seq"):
         ingestion.ingest_snapshots(warehouse, landing.read("payloads"))
     assert warehouse.snapshot().number == 0
@@ -123,13 +128,16 @@ def test_each_delivered_point_is_labelled_once(feed_to):
 
 
 def test_an_old_point_becomes_the_first_of_a_live_trend(feed_to):
-    first, second = ([(i, "a", "feed", day(on), day(400), False, close)] for i, on, close in [(1, 300, 3), (2, 1, 2)])
-    trends = reports.read_trends(feed_to(views.follow_trends, "timeseries", first, second), tables.LIVE_TRENDS)
+    first = [(1, "a", "feed", day(300), day(400), False, 3)]
+    second = [(2, "a", "feed", day(1), day(401), False, 2)]
+    after = feed_to(views.follow_trends, "timeseries", first, second)
+    trends = reports.read_trends(after, tables.LIVE_TRENDS)
     assert values(trends, "point_count", "pct_change") == [(2, 50)]
 
 
 def test_an_older_snapshot_is_counted_but_does_not_replace_a_quote(feed_to):
-    after = feed_to(views.follow_quotes, "payloads", [snapshot(1, 9, a=1)], [snapshot(1, 9, a=1), snapshot(2, 8, a=2)])
+    newer, older = snapshot(1, 9, a=1), snapshot(2, 8, a=2)
+    after = feed_to(views.follow_quotes, "payloads", [newer], [newer, older])
     assert values(after.read(tables.LIVE_QUOTES), "sightings", "current_price") == [(2, 1)]
 
 

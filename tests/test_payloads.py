@@ -74,9 +74,10 @@ def test_an_entry_needs_to_be_a_pair_with_whole_milliseconds(spark):
 
 
 def test_a_body_needs_to_be_json_as_a_whole(spark):
+    with_trailing_text = ["{} x", "{}{}", "{},{}", "{}]", "{}, 1]"]
     reasons = {
         "empty_body": [None, ""],
-        "invalid_json": [" ", "{} x", "{}{}", "{},{}", "{}]", "{}, 1]", "{", "{'a': 1}", '{"a": NaN}', "[1,]"],
+        "invalid_json": [*with_trailing_text, " ", "{", "{'a': 1}", '{"a": NaN}', "[1,]"],
         "wrong_shape": ["null", "[]", "7", '"{}"', '{"prices": {}}', '{"prices": "[]"}'],
         None: ["{}", ' {"prices": null}\n', '{"prices": []}', '{"error": {"code": 429}}'],
     }

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import settings
-from tickvault.operators import keyed, series, trends
+from tests.helpers import settings, values
+from tickvault.operators import series, trends
 from tickvault.plans.catalog import QUERIES
+from tickvault.scaling import keyed
 from tickvault.session import MAX_BROADCAST_BYTES
 from tickvault.sources.dataset import read_table, read_tables
 
@@ -55,7 +56,9 @@ def test_chained_scans_share_one_shuffle(spark, sample_dir, plan_of, name):
     assert plan_of(QUERIES[name](spark, sample_dir)).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["asof_join", "price_as_of", "range_trend", "daily_universe", "market_breadth"])
+@pytest.mark.parametrize(
+    "name", ["asof_join", "price_as_of", "range_trend", "daily_universe", "market_breadth"]
+)
 def test_no_nested_loop_single_partition_or_python(spark, sample_dir, plan_of, name):
     with settings(spark, NO_BROADCAST):
         plan = plan_of(QUERIES[name](spark, sample_dir))
@@ -76,6 +79,14 @@ def test_batch_keys_are_broadcast_only_below_the_limit(spark, sample_dir, as_if_
     assert "Exchange" not in plan and "LessThanOrEqual(asset_id" in pushed(plan)
 
 
+def test_a_batch_too_large_to_broadcast_still_narrows_a_table_to_its_days(spark, as_if_large):
+    stored = spark.range(24 * 10).select("id", F.timestamp_seconds(F.col("id") * 3600).alias("ts"))
+    batch = stored.where("id BETWEEN 0 AND 9 OR id BETWEEN 230 AND 239")
+    with settings(spark, {MAX_BROADCAST_BYTES: "200"}):
+        assert values(keyed.pruned_to(stored, batch, ["ts"]), "id") == [*range(24), *range(216, 240)]
+        assert values(keyed.matching(stored, batch, ["ts"]), "id") == values(batch, "id")
+
+
 def test_the_hot_partition_of_a_lookup_is_split(spark, as_if_large, plan_of):
     rows = spark.range(0, 90_000, 1, 8).withColumn("k", F.when(F.rand(0) < 0.5, 0).otherwise(F.col("id")))
     low_thresholds = {

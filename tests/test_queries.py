@@ -1,8 +1,11 @@
 """Every query with an exact result equals its DuckDB statement, on realistic and on awkward rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.helpers import AS_IF_LARGE
 from tickvault.plans import (
     assets,
     assets_sql,
@@ -68,6 +71,7 @@ STATEMENTS = {
     points.points_with_asset_version: points_sql.LABELLED_POINTS,
     points.daily_bars: points_sql.DAILY_BARS,
     points.series_gaps: points_sql.SERIES_GAPS,
+    points.suspect_ticks: points_sql.SPIKES,
     points.orphan_series: points_sql.ORPHAN_SERIES,
     trends.trend: trends_sql.TRENDS,
     trends.refresh_trends: trends_sql.TRENDS_AFTER_APPEND,
@@ -96,14 +100,26 @@ STATEMENTS = {
     streams.stream_points_with_version: streams_sql.LABELLED_FEED,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir):
+    """Start the selected checks side by side: on small data, one alone leaves most cores idle."""
+    datasets = {"sample": (sample_dir, {}), "awkward_as_if_large": (awkward_dir, AS_IF_LARGE)}
+
+    def check(query, dataset):
+        data_dir, settings = datasets[dataset]
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
 
-@each_query
-def test_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["query"], case["dataset"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_awkward_data_as_if_large(spark, awkward_dir, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+@pytest.mark.parametrize("dataset", ["sample", "awkward_as_if_large"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_equals_its_statement(checks, query, dataset):
+    checks[query, dataset].result()

@@ -3,13 +3,14 @@
 import json
 import math
 from collections import defaultdict
+from itertools import chain
 
 import pytest
 
 from tests.compare import run_sql
 from tests.helpers import rows_of, values
 from tickvault.operators import responses
-from tickvault.plans import assets_sql, exports, points_sql, trends_sql
+from tickvault.plans import assets_sql, exports, forecasts_sql, points_sql, trends_sql
 from tickvault.sources.dataset import read_table, read_tables
 
 
@@ -24,7 +25,8 @@ def as_written(number):
 @pytest.fixture(scope="module")
 def answered(spark, awkward_dir):
     by_kind = defaultdict(dict)
-    for row in rows_of(exports.export_responses(spark, awkward_dir)):
+    queries = (exports.export_responses, exports.export_analytics_responses)
+    for row in chain.from_iterable(rows_of(query(spark, awkward_dir)) for query in queries):
         assert row["page"] == 0 and row["request_id"] not in by_kind[row["request_kind"]]
         by_kind[row["request_kind"]][row["request_id"]] = (row["status"], strict_json(row["body"]))
     return by_kind
@@ -78,3 +80,29 @@ def test_comparison_responses(awkward_dir, answered):
                 assert trend["assetId"] == pair[f"asset_id_{side}"]
                 assert trend["periodEnd"] == pair[f"{side}_period_end"].isoformat()
                 assert trend["pctChange"] == pytest.approx(pair[f"{side}_pct_change"])
+
+
+@pytest.mark.parametrize(
+    ("kind", "rows", "column", "key", "error"),
+    [
+        ("source", "FROM datasources", "name", "name", responses.SOURCE_NOT_FOUND),
+        ("trend", trends_sql.TRENDS, "avg_close", "avg", responses.NO_TREND),
+        (
+            "forecast",
+            forecasts_sql.FORECASTS,
+            "predicted_next_close",
+            "predictedNextClose",
+            responses.NO_FORECAST,
+        ),
+    ],
+    ids=["source", "trend", "forecast"],
+)
+def test_responses_about_whole_series(awkward_dir, answered, kind, rows, column, key, error):
+    asked = f"FROM series_requests NATURAL LEFT JOIN (SELECT *, true AS found FROM ({rows}))"
+    for request in run_sql(asked, awkward_dir)[1]:
+        status, body = answered[kind][request["request_id"]]
+        if request["found"]:
+            assert (status, body["dataSourceId"]) == (200, request["data_source_id"])
+            assert body[key] == pytest.approx(request[column])
+        else:
+            assert (status, body) == (404, {"detail": error})

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of, settings
-from tickvault.operators import timeline as t
+from tickvault.scaling import timeline as t
 from tickvault.session import MIN_SLICE_ROWS
 
 

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import Outage, frame, settings, values
+from tickvault.scaling import scratch
 from tickvault.session import MAX_BROADCAST_BYTES
-from tickvault.sources import scratch
 from tickvault.sources.tables import ASSETS, Table
 from tickvault.sources.warehouse import ConcurrentWrite
 

@@ -19,7 +19,7 @@ from tickvault.plans.catalog import QUERIES
 from tickvault.session import build_session
 from tickvault.sources.dataset import adopt
 from tickvault.sources.landing import Landing
-from tickvault.sources.tables import ASSETS, CORE_TABLES, DATASOURCES, TIMESERIES, Table
+from tickvault.sources.tables import ASSETS, BY_NAME, CORE_TABLES, DATASOURCES, TIMESERIES
 from tickvault.sources.warehouse import Warehouse
 from tickvault.streaming import loads, views
 from tickvault.streaming.runner import Route
@@ -40,6 +40,8 @@ EXPORTS = {
 }
 COMMANDS: dict[str, Callable] = {}
 
+_NUMBER_TYPES = {int: int, int | None: int, float: float}
+
 
 def command(function: Callable) -> Callable:
     """Offer a function as a command. Parameters with a default become options."""
@@ -141,12 +143,18 @@ def compare(warehouse: Warehouse, asset_id_a: str, asset_id_b: str, data_source_
 
 
 @command
-def table(warehouse: Warehouse, name: str, commit: int | None = None) -> DataFrame:
+def table(warehouse: Warehouse, name: Literal[*BY_NAME], commit: int | None = None) -> DataFrame:
     """Show any table, such as quarantine/payloads, as of the latest or an earlier commit."""
     tables = warehouse.snapshot(commit)
     if name not in tables.table_names:
-        raise ValueError(f"no table {name}; there are: {', '.join(tables.table_names)}")
-    return tables.read(Table(name, key=()))
+        raise ValueError(f"no table {name} yet; there are: {', '.join(tables.table_names)}")
+    return tables.read(BY_NAME[name])
+
+
+@command
+def consolidate(warehouse: Warehouse, name: Literal[*BY_NAME]) -> None:
+    """Merge the many small files that a stream leaves in a table."""
+    warehouse.consolidate(BY_NAME[name])
 
 
 @command
@@ -159,6 +167,7 @@ def export(what: Literal[*EXPORTS], warehouse: Warehouse, folder: str) -> None:
 COMMANDS |= {
     "trend": reports.publish_trends,
     "forecast": reports.publish_forecasts,
+    "predict-direction": reports.publish_directions,
     "refresh-trends": reports.refresh_trends,
     "repair-history": asset_jobs.repair_history,
     "compact": point_jobs.compact_points,
@@ -171,7 +180,7 @@ def _add_command(commands, name: str, function: Callable) -> None:
     parser.set_defaults(function=function)
     for parameter in inspect.signature(function).parameters.values():
         kind = parameter.annotation
-        options = {"type": int if kind in (int, int | None) else str}
+        options = {"type": _NUMBER_TYPES.get(kind, str)}
         if get_origin(kind) is Literal:
             options["choices"] = get_args(kind)
         if parameter.default is not parameter.empty:

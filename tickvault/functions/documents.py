@@ -93,6 +93,18 @@ def trend_document(asset_id: Column, data_source_id: Column, trend: Column) -> C
     return F.when(trend.isNotNull(), document)
 
 
+def forecast_document(asset_id: Column, data_source_id: Column, forecast: Column) -> Column:
+    """Shape the forecast of a series."""
+    return _document(
+        assetId=asset_id,
+        dataSourceId=data_source_id,
+        method=forecast["method"],
+        pointsUsed=forecast["points_used"],
+        lastClose=finite(forecast["last_close"]),
+        predictedNextClose=finite(forecast["predicted_next_close"]),
+    )
+
+
 def error_document(detail: Column | str) -> Column:
     """Shape the answer to a request that failed."""
     return _document(detail=F.lit(detail))

@@ -8,13 +8,7 @@ the stored trend table (new points merge into old results).
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tickvault.functions.numbers import (
-    PERCENT_DECIMALS,
-    PRICE_DECIMALS,
-    direction,
-    finite,
-    percent_change,
-)
+from tickvault.functions.numbers import PERCENT_DECIMALS, PRICE_DECIMALS, direction, finite, percent_change
 from tickvault.schemas import POINT_ORDER
 
 MIN_TREND_POINTS = 2

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickvault.functions.versions import asset_state
 from tickvault.operators.lookups import probe_versions
 from tickvault.operators.ranges import points_in_ranges, with_bounds
-from tickvault.sources.scratch import materialize
+from tickvault.scaling.scratch import materialize
 from tickvault.sources.tables import (
     ASSET_ANSWERS,
     ASSET_MISSES,

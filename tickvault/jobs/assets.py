@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.times import Instant
 from tickvault.operators import history, versioning
-from tickvault.operators.keyed import pruned_to
+from tickvault.scaling.keyed import pruned_to
+from tickvault.scaling.scratch import materialize
 from tickvault.schemas import VERSION_COLUMNS
-from tickvault.sources.scratch import materialize
-from tickvault.sources.tables import (
-    ASSETS,
-    REBUILT_ASSETS,
-    REJECTED_CHANGES,
-    REPAIRED_ASSETS,
-    SEEN_CHANGES,
-)
+from tickvault.sources.tables import ASSETS, REBUILT_ASSETS, REJECTED_CHANGES, REPAIRED_ASSETS, SEEN_CHANGES
 from tickvault.sources.warehouse import Transaction, Warehouse
 
 

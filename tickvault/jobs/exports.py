@@ -1,12 +1,13 @@
 """Jobs that export the warehouse, or answers from it, as JSON Lines for other systems."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions import documents
-from tickvault.operators import responses
-from tickvault.operators.keyed import stack
 from tickvault.operators.series import visible
+from tickvault.scaling.keyed import stack
 from tickvault.sources.json_lines import read_documents, write_documents
 
 
@@ -29,19 +30,8 @@ def export_sources(datasources: DataFrame, folder: str) -> DataFrame:
     return read_documents(datasources.sparkSession, folder, documents.SOURCE_DOCUMENT)
 
 
-def export_responses(
-    probes: DataFrame,
-    requests: DataFrame,
-    pairs: DataFrame,
-    assets: DataFrame,
-    points: DataFrame,
-    folder: str,
-) -> DataFrame:
-    """Export the response to each asset, range and comparison request; return them as read back."""
-    answered = stack(
-        responses.asset_responses(probes, assets),
-        responses.range_responses(requests, points),
-        responses.comparison_responses(pairs, points),
-    )
+def export_responses(answers: Sequence[DataFrame], folder: str) -> DataFrame:
+    """Export responses of any kinds to one folder, a line for each, and return them as read back."""
+    answered = stack(*answers)
     write_documents(answered, F.struct(*answered.columns), folder)
     return answered.sparkSession.read.schema(answered.schema).json(folder)

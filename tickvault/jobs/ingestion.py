@@ -13,9 +13,9 @@ from tickvault.jobs.assets import store_changes
 from tickvault.jobs.points import store_points
 from tickvault.operators import payloads as parsing
 from tickvault.operators import registry, versioning
-from tickvault.operators.keyed import next_ids, pruned_to, sorted_by, stack
+from tickvault.scaling.keyed import next_ids, pruned_to, sorted_by, stack
+from tickvault.scaling.scratch import materialize
 from tickvault.sources.landing import Landing
-from tickvault.sources.scratch import materialize
 from tickvault.sources.tables import (
     ASSETS,
     CHART_LOADS,

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.times import Instant
 from tickvault.operators import points
-from tickvault.operators.keyed import matching, next_ids
 from tickvault.operators.series import visible
+from tickvault.scaling.keyed import matching, next_ids
+from tickvault.scaling.scratch import materialize
 from tickvault.schemas import POINT_KEY
-from tickvault.sources.scratch import materialize
 from tickvault.sources.tables import REJECTED_POINTS, TIMESERIES
 from tickvault.sources.warehouse import Transaction, Warehouse
 

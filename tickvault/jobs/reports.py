@@ -1,19 +1,32 @@
 """Jobs that keep trends and forecasts as tables."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.summaries import MIN_TREND_POINTS, has_trend, trend_figures
 from tickvault.functions.times import Instant
 from tickvault.jobs.ingestion import ingest_charts
-from tickvault.operators import forecasts, trends
-from tickvault.operators.keyed import matching
+from tickvault.operators import forecasts, models, trends
 from tickvault.operators.series import of_series
+from tickvault.scaling.keyed import matching
+from tickvault.scaling.scratch import materialize
 from tickvault.schemas import SERIES
-from tickvault.sources.scratch import materialize
-from tickvault.sources.tables import FORECASTS, SERIES_REPORT, TIMESERIES, TRENDS, Table
+from tickvault.sources.tables import (
+    DIRECTION_ERRORS,
+    DIRECTION_FORECASTS,
+    FORECASTS,
+    SERIES_REPORT,
+    TIMESERIES,
+    TRENDS,
+    Table,
+)
 from tickvault.sources.warehouse import Snapshot, Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
+# The commit whose points the trend table reflects.
 _BASIS = "points_commit"
 
 
@@ -76,6 +89,19 @@ def publish_forecasts(
     return of_series(warehouse.read(FORECASTS), *series)
 
 
+def publish_directions(warehouse: Warehouse, split: Instant) -> DataFrame:
+    """Write and return the chance of a rise for the days from ``split`` on, learned before it.
+
+    The errors of the model and of the base rate on those days go to ``direction_errors``.
+    """
+    with warehouse.transaction() as tx:
+        predictions, base_rate = models.predict_direction(tx.read(TIMESERIES), split)
+        written = tx.overwrite(DIRECTION_FORECASTS, predictions)
+        errors = tx.overwrite(DIRECTION_ERRORS, models.direction_errors(written, base_rate))
+    log.info("direction model on held-out days: %s", errors.first().asDict())
+    return written
+
+
 def ingest_and_report(warehouse: Warehouse, payloads: DataFrame, batch_time: Instant) -> DataFrame:
     """Append the chart points, then write and return every series' change and forecast."""
     first_new_id = ingest_charts(warehouse, payloads, batch_time).agg(F.min("point_id")).first()[0]

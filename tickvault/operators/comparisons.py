@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.numbers import percent_change
 from tickvault.functions.summaries import MIN_TREND_POINTS, TREND_COLUMNS
-from tickvault.operators.keyed import look_up, pruned_to
 from tickvault.operators.series import daily_closes
 from tickvault.operators.trends import trends
+from tickvault.scaling.keyed import look_up, pruned_to
 from tickvault.schemas import SERIES
 
 SIDES = ("a", "b")

@@ -9,19 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.numbers import (
-    PERCENT_DECIMALS,
-    PRICE_DECIMALS,
-    direction,
-    finite,
-    percent_change,
-)
+from tickvault.functions.numbers import PERCENT_DECIMALS, PRICE_DECIMALS, direction, finite, percent_change
 from tickvault.functions.summaries import MIN_TREND_POINTS
 from tickvault.functions.times import MICROS_PER_DAY
 from tickvault.operators.series import in_order, load_series, priced
-from tickvault.operators.timeline import Timeline, first_before, position, previous, sum_before
+from tickvault.scaling.scratch import materialize
+from tickvault.scaling.timeline import Timeline, first_before, position, previous, sum_before
 from tickvault.schemas import SERIES
-from tickvault.sources.scratch import materialize
 
 # The label under which consumers know the forecast, and the shortest series that gets one.
 METHOD = "linear_regression_on_recent_closes"

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.blocks import blocks_around, blocks_within
-from tickvault.operators.keyed import look_up
-from tickvault.operators.timeline import Timeline, count_before, following, last_before
-from tickvault.sources.scratch import materialize, reusable
+from tickvault.scaling.keyed import look_up
+from tickvault.scaling.scratch import materialize, reusable
+from tickvault.scaling.timeline import Timeline, count_before, following, last_before
 
 # Where an open version stops: beyond any timestamp in use.
 NEVER = 1 << 62

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.versions import version_rank
-from tickvault.operators.timeline import Timeline, count_before, following, position, previous
+from tickvault.scaling.timeline import Timeline, count_before, following, position, previous
 from tickvault.schemas import TRACKED_TEXT, VERSION_ORDER
 
 _COMPARED_AS_TEXT = (*TRACKED_TEXT, "is_deleted")

@@ -8,8 +8,8 @@ chain of n assets takes about log n passes rather than n.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.operators.keyed import look_up
-from tickvault.sources.scratch import materialize
+from tickvault.scaling.keyed import look_up
+from tickvault.scaling.scratch import materialize
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

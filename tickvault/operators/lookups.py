@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tickvault.functions.times import Instant, instant
 from tickvault.functions.versions import asset_state, covers, market_cap
 from tickvault.operators.handovers import NEVER, handovers
-from tickvault.operators.keyed import last_per_key, pruned_to, stack
-from tickvault.operators.timeline import Timeline, last_before
+from tickvault.scaling.keyed import last_per_key, pruned_to, stack
+from tickvault.scaling.timeline import Timeline, last_before
 from tickvault.schemas import VERSION_ORDER
 
 

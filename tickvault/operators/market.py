@@ -10,14 +10,14 @@ from tickvault.functions.numbers import direction
 from tickvault.functions.times import Instant, instant
 from tickvault.functions.versions import version_rank
 from tickvault.operators.forecasts import outlook
-from tickvault.operators.keyed import look_up, stack
 from tickvault.operators.lookups import live_assets, narrowed
 from tickvault.operators.registry import with_registration
 from tickvault.operators.series import visible
-from tickvault.operators.timeline import Timeline, position
 from tickvault.operators.trends import as_trends, series_summaries, trends
+from tickvault.scaling.keyed import look_up, stack
+from tickvault.scaling.scratch import materialize
+from tickvault.scaling.timeline import Timeline, position
 from tickvault.schemas import POINT_KEY, SERIES
-from tickvault.sources.scratch import materialize
 
 
 def overview(assets: DataFrame, points: DataFrame, datasources: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def top_movers(
     moves = trends(in_period).where(change != 0).withColumn("direction", direction(change))
     race = Window.partitionBy("data_source_id", "direction").orderBy(F.abs(change).desc(), "asset_id")
     return (
-        moves.join(live_assets(narrowed(assets, "symbol")), "asset_id")
+        look_up(moves, live_assets(narrowed(assets, "symbol")), "asset_id", "inner")
         .withColumn("place", F.row_number().over(race))
         .where(F.col("place") <= places)
         .select("data_source_id", "direction", "place", "asset_id", "symbol", "pct_change")
@@ -77,7 +77,7 @@ def breadth(assets: DataFrame, points: DataFrame) -> DataFrame:
     of one task, so the changes are ranked on a timeline and the middle ones picked out.
     """
     listed = live_assets(narrowed(assets, "instrument_class", "region"))
-    moves = as_trends(series_summaries(points), rounded=False).join(listed, "asset_id")
+    moves = look_up(as_trends(series_summaries(points), rounded=False), listed, "asset_id", "inner")
     moves = materialize(moves.select(*SERIES, "pct_change", "instrument_class", "region"))
     members = moves.select(F.explode(_rollup_groups()).alias("group"), "pct_change", *SERIES)
 
@@ -107,7 +107,7 @@ def orphan_series(assets: DataFrame, points: DataFrame, datasources: DataFrame)
         F.count("*").alias("point_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     return (
-        with_registration(extents.join(states, "asset_id", "left"), datasources)
+        with_registration(look_up(extents, states, "asset_id"), datasources)
         .fillna({"asset_state": "unknown"})
         .where((F.col("asset_state") != "live") | ~F.col("source_registered"))
         .select(*SERIES, "asset_state", "source_registered", "point_count", "first_ts", "last_ts")

@@ -1,7 +1,5 @@
 """Models learned across all series from their daily returns, with MLlib."""
 
-from dataclasses import dataclass
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.times import Instant, instant, utc_date
 from tickvault.operators.series import by_day, daily_closes
+from tickvault.scaling.scratch import materialize
 from tickvault.schemas import SERIES
-from tickvault.sources.scratch import materialize
 
 # Larger daily moves are clipped, so that a tick that is off by a factor of 100 carries no weight.
 _MAX_MOVE = 0.1
@@ -27,23 +25,6 @@ def daily_returns(points: DataFrame) -> DataFrame:
     return closes.withColumn("move", log_close - F.lag(log_close).over(by_day()))
 
 
-@dataclass(frozen=True)
-class DirectionForecast:
-    """Predictions for held-out days, and the share of rises among the training days."""
-
-    predictions: DataFrame
-    base_rate: float
-
-    def errors(self) -> DataFrame:
-        """Return the mean squared error of the model and of always predicting the base rate."""
-        truth = F.col("went_up").cast("double")
-        return self.predictions.agg(
-            F.count("*").alias("examples"),
-            F.avg(F.pow(F.col("p_up") - truth, 2)).alias("model_error"),
-            F.avg(F.pow(self.base_rate - truth, 2)).alias("baseline_error"),
-        )
-
-
 def _direction_examples(points: DataFrame) -> DataFrame:
     """Label each daily close with the next move. The features look only backwards."""
     close, move, days = F.col("close"), F.col("move"), by_day()
@@ -65,11 +46,11 @@ def _direction_examples(points: DataFrame) -> DataFrame:
     return examples.dropna(subset=["move", "next_date"])
 
 
-def predict_direction(points: DataFrame, split: Instant) -> DirectionForecast:
+def predict_direction(points: DataFrame, split: Instant) -> tuple[DataFrame, float]:
     """Learn the chance of a higher next daily close before ``split``, and score the days after.
 
     One logistic regression serves all series. An example is only trained on if its outcome, too,
-    is dated before the split.
+    is dated before the split. Returns the predictions and the share of rises in training.
     """
     examples = materialize(_direction_examples(points)).withColumns(
         {"features": array_to_vector(F.col("features")), "label": F.col("went_up").cast("double")}
@@ -85,8 +66,17 @@ def predict_direction(points: DataFrame, split: Instant) -> DirectionForecast:
     else:
         scored = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).transform(scored)
         p_up = vector_to_array(F.col("probability"))[1]
-    predictions = scored.select(*SERIES, "trade_date", "went_up", p_up.alias("p_up"))
-    return DirectionForecast(predictions, base_rate)
+    return scored.select(*SERIES, "trade_date", "went_up", p_up.alias("p_up")), base_rate
+
+
+def direction_errors(predictions: DataFrame, base_rate: float) -> DataFrame:
+    """Return the mean squared error of the predictions, and of always predicting the base rate."""
+    truth = F.col("went_up").cast("double")
+    return predictions.agg(
+        F.count("*").alias("examples"),
+        F.avg(F.pow(F.col("p_up") - truth, 2)).alias("model_error"),
+        F.avg(F.pow(base_rate - truth, 2)).alias("baseline_error"),
+    )
 
 
 def return_profiles(points: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions import json_values as js
 from tickvault.functions.versions import CIRCULATING_SUPPLY, CURRENT_PRICE, MARKET_CAP
-from tickvault.operators.keyed import last_per_key
+from tickvault.scaling.keyed import last_per_key
 from tickvault.schemas import SERIES
 
 # What every asset of a snapshot is, and which attribute each of its figures becomes.

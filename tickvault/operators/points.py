@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.numbers import finite
 from tickvault.functions.times import Instant, instant
-from tickvault.operators.keyed import first_per_key, look_up, pruned_to
+from tickvault.scaling.keyed import first_per_key, look_up, pruned_to
 from tickvault.schemas import POINT_KEY
 
 # Columns that the warehouse fills in, which a feed must not send as measures.

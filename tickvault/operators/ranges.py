@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tickvault.functions.blocks import blocks_around, blocks_within
 from tickvault.functions.summaries import merge_summaries, summarize
 from tickvault.functions.times import parse_instant
-from tickvault.operators.keyed import look_up, pruned_to
 from tickvault.operators.series import visible
-from tickvault.operators.timeline import Timeline, count_before, sum_before
 from tickvault.operators.trends import as_trends
+from tickvault.scaling.keyed import look_up, pruned_to
+from tickvault.scaling.scratch import materialize
+from tickvault.scaling.timeline import Timeline, count_before, sum_before
 from tickvault.schemas import SERIES
-from tickvault.session import shuffle_partitions
-from tickvault.sources.scratch import materialize
+from tickvault.session import is_small, shuffle_partitions
 
 # At equal times a lower bound sorts before the points and an upper bound after: both are inclusive.
 _LOWER, _POINT, _UPPER = 0, 1, 2
@@ -84,12 +84,12 @@ def points_in_ranges(requests: DataFrame, points: DataFrame) -> DataFrame:
 
     first, last = F.shiftright("start", _RUN_BITS), F.shiftright(F.col("stop") - 1, _RUN_BITS)
     bundle_end = F.least(F.col("bundle") + ((1 << _BUNDLE_BITS) - 1), last)
-    wanted = (
-        _stretches(counted.where(~is_point), place)
-        .withColumn("bundle", F.explode(F.sequence(first, last, F.lit(1 << _BUNDLE_BITS))))
-        .repartition(shuffle_partitions(points.sparkSession), "request_id", "bundle")
-        .withColumn("_run", F.explode(F.sequence("bundle", bundle_end)))
+    bundles = _stretches(counted.where(~is_point), place).withColumn(
+        "bundle", F.explode(F.sequence(first, last, F.lit(1 << _BUNDLE_BITS)))
     )
+    if not is_small(counted):
+        bundles = bundles.repartition(shuffle_partitions(points.sparkSession), "request_id", "bundle")
+    wanted = bundles.withColumn("_run", F.explode(F.sequence("bundle", bundle_end)))
     runs = counted.where(is_point).withColumn("_run", F.shiftright(place, _RUN_BITS))
     # Spark's size estimate ignores the explosions, and could have `wanted` broadcast.
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.operators.keyed import first_per_key, stack
+from tickvault.scaling.keyed import first_per_key, stack
 from tickvault.schemas import SERIES
 
 

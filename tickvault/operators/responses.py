@@ -5,6 +5,7 @@ request gets at least one row. Only a range can get more: it comes whole, in num
 no row has to hold a series of any length.
 """
 
+from collections.abc import Sequence
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,19 @@ from tickvault.functions import documents
 from tickvault.functions.json_values import to_document
 from tickvault.functions.numbers import floor_div
 from tickvault.operators.comparisons import SIDES, paired_trends
+from tickvault.operators.forecasts import forecasts
 from tickvault.operators.lookups import probe_versions
 from tickvault.operators.ranges import points_in_ranges, with_bounds
+from tickvault.operators.trends import trends
+from tickvault.scaling.keyed import look_up, pruned_to
+from tickvault.schemas import SERIES
 
 # The error messages that callers know.
 ASSET_NOT_FOUND = "Asset not found"
+SOURCE_NOT_FOUND = "Data source not found"
 NO_POINTS_FOUND = "No timeseries data found for that asset/source"
+NO_TREND = "Not enough data to compute trend"
+NO_FORECAST = "Not enough data to forecast"
 BAD_BOUND = "fromDate and toDate must be ISO 8601 dates or times"
 
 
@@ -76,3 +84,32 @@ def comparison_responses(pairs: DataFrame, points: DataFrame) -> DataFrame:
     ]
     status, body = F.lit(HTTPStatus.OK.value), to_document(F.struct(*sides))
     return paired_trends(pairs, points).select(_response("comparison", "pair_id", F.lit(0), status, body))
+
+
+def _found_or_not(
+    kind: str, requests: DataFrame, rows: DataFrame, keys: Sequence[str], document: Column, error: str
+) -> DataFrame:
+    """Answer each request with the ``document`` of the row that has its keys, or with an error."""
+    answered = look_up(requests, rows.select(*keys, to_document(document).alias("body")), keys)
+    status = F.when(F.isnull("body"), HTTPStatus.NOT_FOUND.value).otherwise(HTTPStatus.OK.value)
+    return answered.select(_response(kind, "request_id", F.lit(0), status, F.coalesce("body", _error(error))))
+
+
+def source_responses(requests: DataFrame, datasources: DataFrame) -> DataFrame:
+    """Answer each request with the registry entry of its provider."""
+    document = documents.source_document(F.struct(*datasources.columns))
+    return _found_or_not("source", requests, datasources, ["data_source_id"], document, SOURCE_NOT_FOUND)
+
+
+def trend_responses(requests: DataFrame, points: DataFrame) -> DataFrame:
+    """Answer each request with the trend of its whole series."""
+    found = trends(pruned_to(points, requests, SERIES))
+    document = documents.trend_document(*map(F.col, SERIES), F.struct(*found.columns))
+    return _found_or_not("trend", requests, found, SERIES, document, NO_TREND)
+
+
+def forecast_responses(requests: DataFrame, points: DataFrame) -> DataFrame:
+    """Answer each request with the forecast from its whole series."""
+    found = forecasts(pruned_to(points, requests, SERIES))
+    document = documents.forecast_document(*map(F.col, SERIES), F.struct(*found.columns))
+    return _found_or_not("forecast", requests, found, SERIES, document, NO_FORECAST)

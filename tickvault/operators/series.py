@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.numbers import is_finite
 from tickvault.functions.times import Instant, instant, utc_date, weekdays_between
-from tickvault.operators.keyed import last_per_key, look_up, pruned_to, stack
-from tickvault.operators.timeline import Timeline, last_before, position
+from tickvault.scaling.keyed import last_per_key, look_up, pruned_to, stack
+from tickvault.scaling.scratch import reusable
+from tickvault.scaling.timeline import Timeline, following, last_before, position, previous
 from tickvault.schemas import POINT_ORDER, SERIES
-from tickvault.sources.scratch import reusable
 
 
 def visible(points: DataFrame) -> DataFrame:
@@ -139,3 +139,19 @@ def gaps(points: DataFrame) -> DataFrame:
     return runs.where(start <= end).withColumns(
         {"missing_days": F.date_diff(end, start) + 1, "missing_weekdays": weekdays_between(start, end)}
     )
+
+
+def spikes(points: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Find the closes that are ``factor`` times above or below both neighbours, which agree.
+
+    That is the mark of a slipped decimal point, whereas a real jump stays at its new level. The
+    rows carry the point's key, so they can be passed on as retractions.
+    """
+    close = F.col("close")
+    low, high = F.least("previous_close", "next_close"), F.greatest("previous_close", "next_close")
+    flanked = in_order(priced(points)).scan(previous_close=previous(close), next_close=following(close))
+    return (
+        flanked.rows.dropna(subset=["previous_close", "next_close"])
+        .where((low > 0) & (high < factor * low) & ((close >= factor * high) | (close * factor <= low)))
+        .select("point_id", *SERIES, "ts", "close", "previous_close", "next_close")
+    )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.summaries import has_trend, merge_summaries, summarize, trend_figures
 from tickvault.functions.times import Instant, instant, utc_date, utc_month
-from tickvault.operators.keyed import pruned_to
 from tickvault.operators.points import mark_retractions
 from tickvault.operators.series import by_day, visible
+from tickvault.scaling.keyed import pruned_to
 from tickvault.schemas import SERIES
 
 

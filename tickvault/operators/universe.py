@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickvault.functions.numbers import finite, floor_div
 from tickvault.functions.times import MICROS_PER_DAY, Instant, epoch_micros
 from tickvault.functions.versions import market_cap, tracked_state
-from tickvault.operators.keyed import last_per_key
 from tickvault.operators.lookups import live_assets
+from tickvault.scaling.keyed import last_per_key
 from tickvault.schemas import VERSION_ORDER
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.times import Instant, instant
 from tickvault.functions.versions import comparable, tracked_state, version_rank
-from tickvault.operators.keyed import last_per_key, look_up
 from tickvault.operators.lookups import current_versions
-from tickvault.operators.timeline import Timeline, following, max_before, previous
+from tickvault.scaling.keyed import last_per_key, look_up
+from tickvault.scaling.timeline import Timeline, following, max_before, previous
 from tickvault.schemas import TRACKED, VERSION_COLUMNS, VERSION_FIELDS, VERSION_ORDER
 
 UPSERT = "upsert"

@@ -5,17 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickvault.plans import (
-    assets,
-    changes,
-    exports,
-    forecasts,
-    ingestion,
-    points,
-    providers,
-    streams,
-    trends,
-)
+from tickvault.plans import assets, changes, exports, forecasts, ingestion, points, providers, streams, trends
 
 _MODULES = (ingestion, providers, changes, assets, points, trends, forecasts, exports, streams)
 

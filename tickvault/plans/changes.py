@@ -8,9 +8,9 @@ from tickvault.functions.versions import current_price
 from tickvault.jobs import assets as jobs
 from tickvault.operators import versioning
 from tickvault.plans import BATCH_TIME
+from tickvault.scaling.scratch import materialize
 from tickvault.schemas import TRACKED_TEXT
 from tickvault.sources.dataset import read_table, read_tables, scratch_warehouse
-from tickvault.sources.scratch import materialize
 from tickvault.sources.tables import ASSETS
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.versions import attribute_count, current_price
 from tickvault.jobs import exports
+from tickvault.operators import responses
+from tickvault.scaling.scratch import scratch_folder
 from tickvault.sources.dataset import read_table, read_tables
-from tickvault.sources.scratch import scratch_folder
 
 
 def export_assets_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,5 +47,22 @@ def export_timeseries_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all asset, range and comparison requests with a status and a JSON body."""
-    inputs = read_tables(spark, data_dir, "probes", "series_requests", "pairs", "assets", "timeseries")
-    return exports.export_responses(*inputs, scratch_folder(spark, "responses"))
+    probes, requests, pairs = read_tables(spark, data_dir, "probes", "series_requests", "pairs")
+    assets, points = read_tables(spark, data_dir, "assets", "timeseries")
+    answers = [
+        responses.asset_responses(probes, assets),
+        responses.range_responses(requests, points),
+        responses.comparison_responses(pairs, points),
+    ]
+    return exports.export_responses(answers, scratch_folder(spark, "responses"))
+
+
+def export_analytics_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each series request with the documents of its provider, its trend and its forecast."""
+    requests, sources, points = read_tables(spark, data_dir, "series_requests", "datasources", "timeseries")
+    answers = [
+        responses.source_responses(requests, sources),
+        responses.trend_responses(requests, points),
+        responses.forecast_responses(requests, points),
+    ]
+    return exports.export_responses(answers, scratch_folder(spark, "responses"))

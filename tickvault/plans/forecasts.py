@@ -1,17 +1,13 @@
 """Queries that predict prices or learn from them."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault.functions.times import Instant
-from tickvault.jobs.reports import publish_forecasts
+from tickvault.jobs.reports import publish_directions, publish_forecasts
 from tickvault.operators import forecasts, market, models
 from tickvault.sources.dataset import read_table, read_tables, scratch_warehouse
 from tickvault.sources.tables import TIMESERIES
 
-log = logging.getLogger(__name__)
-
 
 def forecast(
     spark: SparkSession, data_dir: str, asset_id: str | None = None, data_source_id: str | None = None
@@ -43,10 +39,8 @@ def asset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_direction_model(
     spark: SparkSession, data_dir: str, split: Instant = "2024-06-01"
 ) -> DataFrame:
-    """Learn the chance of a higher next close, score the later days, and log the model's error."""
-    result = models.predict_direction(read_table(spark, data_dir, "timeseries"), split)
-    log.info("direction model on held-out days: %s", result.errors().first().asDict())
-    return result.predictions
+    """Learn the chance of a higher next close, score the later days, and report the model's error."""
+    return publish_directions(scratch_warehouse(spark, data_dir, TIMESERIES), split)
 
 
 def series_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:

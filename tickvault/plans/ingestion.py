@@ -8,8 +8,8 @@ from tickvault.functions.versions import current_price, version_rank
 from tickvault.jobs import ingestion, reports
 from tickvault.operators import payloads
 from tickvault.operators.history import number_versions
-from tickvault.operators.keyed import stack
 from tickvault.plans import BATCH_TIME
+from tickvault.scaling.keyed import stack
 from tickvault.schemas import POINT_KEY, TRACKED_TEXT
 from tickvault.sources.dataset import read_table, scratch_landing, scratch_warehouse
 from tickvault.sources.tables import ASSETS, CORE_TABLES, REJECTED_PAYLOADS, TIMESERIES

@@ -85,6 +85,11 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.gaps(read_table(spark, data_dir, "timeseries"))
 
 
+def suspect_ticks(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Propose points for retraction: single closes far off two neighbours that agree."""
+    return series.spikes(read_table(spark, data_dir, "timeseries"), factor)
+
+
 def orphan_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find series whose asset is not live or whose provider is unregistered; no write checks this."""
     return market.orphan_series(*read_tables(spark, data_dir, "assets", "timeseries", "datasources"))

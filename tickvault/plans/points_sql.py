@@ -86,7 +86,8 @@ QUALIFY row_number() OVER (PARTITION BY asset_id, data_source_id ORDER BY ts DES
 """
 
 PROBED_PRICES = f"""
-SELECT probe_id, data_source_id, asset_id, unnest(arg_max({{point_id: point_id, ts: ts, close: close}}, (ts, point_id)))
+SELECT probe_id, data_source_id, asset_id,
+       unnest(arg_max({{point_id: point_id, ts: ts, close: close}}, (ts, point_id)))
 FROM probes JOIN {PRICED} USING (asset_id) WHERE t IS NULL OR ts <= t
 GROUP BY probe_id, data_source_id, asset_id
 """
@@ -118,6 +119,14 @@ FROM (SELECT *, unnest(generate_series(gap_start, gap_end, INTERVAL 1 DAY)) AS m
 GROUP BY ALL
 """
 
+SPIKES = f"""
+SELECT point_id, {_KEY}, close, lag(close) OVER w AS previous_close, lead(close) OVER w AS next_close
+FROM {PRICED} WINDOW w AS (PARTITION BY asset_id, data_source_id ORDER BY ts, point_id)
+QUALIFY previous_close > 0 AND previous_close < 5 * next_close AND next_close < 5 * previous_close
+    AND (close >= 5 * previous_close AND close >= 5 * next_close
+         OR 5 * close <= previous_close AND 5 * close <= next_close)
+"""
+
 ORPHAN_SERIES = f"""
 SELECT asset_id, data_source_id,
        CASE WHEN asset_id NOT IN (SELECT asset_id FROM assets) THEN 'unknown'

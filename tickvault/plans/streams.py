@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickvault.functions.summaries import TREND_COLUMNS
 from tickvault.functions.times import Instant
 from tickvault.jobs.reports import read_trends
-from tickvault.operators.keyed import stack
 from tickvault.operators.versioning import LATE
 from tickvault.plans import BATCH_TIME
 from tickvault.plans.changes import history_outline
+from tickvault.scaling.keyed import stack
 from tickvault.schemas import POINT_KEY, SERIES
 from tickvault.sources import tables
 from tickvault.sources.dataset import read_table, scratch_landing, scratch_warehouse

@@ -1,15 +1,7 @@
 """The results of the trend queries, stated in DuckDB SQL."""
 
 from tickvault.plans.points_sql import requested
-from tickvault.plans.shared_sql import (
-    APPENDED,
-    CHANGE,
-    DAILY_CLOSES,
-    DIRECTION,
-    LIVE,
-    TREND_FIGURES,
-    series,
-)
+from tickvault.plans.shared_sql import APPENDED, CHANGE, DAILY_CLOSES, DIRECTION, LIVE, TREND_FIGURES, series
 
 _PER_SERIES = "GROUP BY asset_id, data_source_id HAVING count(*) >= 2"
 

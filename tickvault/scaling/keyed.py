@@ -6,10 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.functions.times import epoch_day
+from tickvault.scaling.scratch import materialize
 from tickvault.session import MAX_BROADCAST_BYTES, is_small, setting
 
-# What a key costs in a broadcast hash table, besides its text.
+# What an entry costs in a broadcast hash table: a key besides its text, and a 64-bit hash.
 _BYTES_PER_KEY = 64
+_BYTES_PER_HASH = 48
 
 
 def look_up(
@@ -60,6 +63,16 @@ def last_per_key(
     return _pick(rows, keys, lambda row: F.max_by(row, F.struct(*order)), *totals)
 
 
+def _near(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Filter ``stored`` by the hashes of a batch's keys, with times cut to days, if they are few."""
+    types = dict(batch.dtypes)
+    mark = F.xxhash64(*[epoch_day(F.col(key)) if types[key] == "timestamp" else key for key in keys])
+    marks = materialize(batch.select(mark.alias("_mark")).distinct())
+    if marks.count() * _BYTES_PER_HASH > setting(stored.sparkSession, MAX_BROADCAST_BYTES):
+        return stored
+    return stored.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi")
+
+
 def _narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
     """Narrow ``stored`` as far as needs no shuffle, and tell if only the batch's keys remain."""
     if is_small(stored):
@@ -77,7 +90,7 @@ def _narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[D
             ends = [F.timestamp_micros(end.cast("bigint")) for end in ends]
         stored = stored.where(F.col(key).between(*ends))
     if size > setting(stored.sparkSession, MAX_BROADCAST_BYTES):
-        return stored, False
+        return _near(stored, batch, keys), False
     return stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi"), True
 
 
@@ -85,8 +98,9 @@ def pruned_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     """Drop rows of a large ``stored`` table that a ``batch`` has no key for, without a shuffle.
 
     One job measures the batch. The range of each key column is pushed to the scan, where it skips
-    row groups, and keys that prove small are broadcast to filter the rest. Other rows can remain,
-    so this narrows the input of a join and does not replace it.
+    row groups. The rest is filtered by a broadcast of the keys if they prove small, or else of
+    their coarser hashes if those do. Other rows can remain, so this narrows the input of a join
+    and does not replace it. Key columns must have the same types on both sides.
     """
     return _narrow(stored, batch, keys)[0]
 

@@ -7,8 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickvault.files import Folder
 from tickvault.session import is_small
-from tickvault.sources.files import Folder
 
 _application_folders: dict[tuple[str, str], str] = {}
 

@@ -16,9 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickvault.operators.keyed import stack
+from tickvault.scaling.keyed import stack
+from tickvault.scaling.scratch import materialize
 from tickvault.session import MIN_SLICE_ROWS, is_small, setting, shuffle_partitions
-from tickvault.sources.scratch import materialize
 
 # However large the input, it has about this many cuts at most, which bounds what is broadcast.
 MAX_SLICES = 1 << 17

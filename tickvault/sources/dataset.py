@@ -1,12 +1,13 @@
 """A dataset: a read-only folder with one ``<table>.parquet`` for each stored table and feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickvault import schemas
+from tickvault.files import Folder
+from tickvault.scaling.scratch import scratch_folder
 from tickvault.session import configure
-from tickvault.sources.files import Folder
 from tickvault.sources.landing import Landing
-from tickvault.sources.scratch import scratch_folder
 from tickvault.sources.tables import Table
 from tickvault.sources.warehouse import Warehouse
 
@@ -22,12 +23,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def adopt(warehouse: Warehouse, data_dir: str, *tables: Table) -> Warehouse:
-    """Start those ``tables`` that a warehouse lacks from a dataset's files, without copying them."""
+    """Start those ``tables`` that a warehouse lacks from a dataset's files, without copying them.
+
+    Declared columns get their declared types, so zoneless times read as UTC. Others are kept.
+    """
     source = Folder(warehouse.spark, data_dir).path
     with warehouse.transaction() as tx:
         for table in tables:
             path = f"{source}/{table.name}.parquet"
-            tx.create(table, [path], warehouse.spark.read.parquet(path).schema)
+            declared = StructType.fromDDL(table.schema)
+            found = warehouse.spark.read.parquet(path).schema
+            extra = [column for column in found if column.name not in declared.names]
+            tx.create(table, [path], StructType([*declared, *extra]))
     return warehouse
 
 

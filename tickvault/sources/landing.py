@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import schemas
+from tickvault.files import Folder
 from tickvault.session import configure
-from tickvault.sources.files import Folder
 
 # Feeds that land as JSON Lines, with the fields that each line must have. The others are Parquet.
 _JSON_FEEDS = {

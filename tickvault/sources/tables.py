@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.functions.times import utc_month
-from tickvault.operators.keyed import sorted_by
+from tickvault.scaling.keyed import sorted_by
 from tickvault.schemas import POINT_KEY, SERIES, VERSION_ORDER
 from tickvault.session import is_small
 
@@ -76,6 +76,8 @@ CHART_LOADS = _log("chart_loads", "ingested_at", "asset_id")
 TRENDS = Table("trends", SERIES)
 FORECASTS = Table("forecasts", SERIES)
 SERIES_REPORT = Table("series_report", SERIES)
+DIRECTION_FORECASTS = Table("direction_forecasts", (*SERIES, "trade_date"))
+DIRECTION_ERRORS = _log("direction_errors")
 LIVE_TRENDS = Table("trends_live", SERIES)
 LIVE_BARS = Table("daily_bars_live", ("trade_date", *SERIES))
 LIVE_QUOTES = Table("quotes_live", SERIES)
@@ -84,3 +86,5 @@ ASSET_ANSWERS = _log("answers/assets", "probe_id")
 ASSET_MISSES = _log("answers/assets_not_found", "probe_id")
 RANGE_ANSWERS = _log("answers/ranges", "request_id", "pos")
 RANGE_MISSES = _log("answers/ranges_not_found", "request_id")
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickvault.operators.keyed import matching, pruned_to, stack
+from tickvault.files import Folder
+from tickvault.scaling.keyed import matching, pruned_to, stack
 from tickvault.session import configure, is_small
-from tickvault.sources.files import Folder
 from tickvault.sources.tables import CORE_TABLES, Table
 
 # Streams of one application commit in turn, whatever the file system promises about renames.
@@ -228,6 +228,11 @@ class Warehouse:
         if tx._contents != base._contents:
             self._commit(base, tx)
 
+    def consolidate(self, table: Table) -> None:
+        """Rewrite a table that many small commits have scattered as one sorted folder."""
+        with self.transaction() as tx:
+            tx.overwrite(table, tx.read(table))
+
     def write_files(self, table: Table, rows: DataFrame) -> str:
         """Write rows to a new folder that no commit lists yet, and return its path."""
         path = f"{self.folder}/{table.name}/{uuid.uuid4().hex}"

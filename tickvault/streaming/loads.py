@@ -13,8 +13,8 @@ from tickvault.functions.times import Instant, or_now
 from tickvault.jobs import ingestion
 from tickvault.jobs.points import take_points
 from tickvault.operators import versioning
-from tickvault.operators.keyed import pruned_to
-from tickvault.sources.scratch import materialize
+from tickvault.scaling.keyed import pruned_to
+from tickvault.scaling.scratch import materialize
 from tickvault.sources.tables import CHANGE_LOG, FETCH_MARKS, LIVE_ASSETS, REJECTED_CHANGES
 from tickvault.sources.warehouse import Transaction
 from tickvault.streaming.runner import Route

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickvault.scaling.scratch import materialize
 from tickvault.sources.landing import Landing
-from tickvault.sources.scratch import materialize
-from tickvault.sources.warehouse import Transaction, Warehouse
+from tickvault.sources.warehouse import ConcurrentWrite, Transaction, Warehouse
+
+# A batch is applied again if another job changes one of its tables in the meantime.
+_COMMIT_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -45,8 +48,15 @@ class Route:
 
         def commit(batch: DataFrame, _: int) -> None:
             # Stateful streams hand over their batches in a session without adaptive execution.
-            with self.warehouse.transaction() as tx:
-                apply(tx, materialize(batch, self.warehouse.spark))
+            batch = materialize(batch, self.warehouse.spark)
+            for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
+                try:
+                    with self.warehouse.transaction() as tx:
+                        apply(tx, batch)
+                    return
+                except ConcurrentWrite:
+                    if not attempts_left:
+                        raise
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickvault.jobs.reports import as_trend_rows
 from tickvault.operators import payloads, points, series
-from tickvault.operators.keyed import first_per_key, matching, pruned_to
 from tickvault.operators.lookups import label_points
 from tickvault.operators.registry import with_registration
 from tickvault.operators.trends import series_summaries
+from tickvault.scaling.keyed import first_per_key, matching, pruned_to
+from tickvault.scaling.scratch import materialize
 from tickvault.schemas import POINT_KEY
 from tickvault.sources import tables
-from tickvault.sources.scratch import materialize
 from tickvault.sources.warehouse import Transaction
 from tickvault.streaming.runner import Route
 
