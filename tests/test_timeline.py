@@ -72,3 +72,10 @@ def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread_over_the_tasks(
         tasks = rows_of(hot.groupBy("task").agg(F.count_if(F.col("pos") == F.col("id")).alias("right")))
     assert sum(task["right"] for task in tasks) == 20_000
     assert max(task["right"] for task in tasks) < 10_000
+
+
+def test_as_many_slices_as_a_large_cluster_asks_for(spark, as_if_large):
+    rows = spark.range(40_000).withColumn("key", F.col("id") < 30_000)
+    with settings(spark, {MIN_SLICE_ROWS: "1", "spark.sql.shuffle.partitions": "4000"}):
+        numbered = t.Timeline.of(rows, ["key"], ["id"]).scan(pos=t.position()).rows
+        assert numbered.where("key AND pos = id").count() == 30_000

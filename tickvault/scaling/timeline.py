@@ -102,7 +102,7 @@ def sum_before(value: Column) -> Fold:
 
 def count_before(condition: Column) -> Fold:
     """The number of earlier rows that meet a condition."""
-    return sum_before(condition.cast("int"))
+    return sum_before(F.when(condition, 1))
 
 
 def position() -> Fold:
@@ -142,15 +142,17 @@ def _with_slice(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
     """Number each row's slice by a binary search among the cuts of its key."""
-    place, found = F.struct(*order), F.col(_SLICE)
-    searched = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(
-        _SLICE, F.when(F.col("_cuts").isNull(), _WHOLE_KEY).otherwise(0)
+    is_cut, found = F.isnotnull("_cuts"), F.col("_found")
+    searched = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(
+        {"_sought": F.when(is_cut, F.struct(*order)), "_found": F.when(is_cut, 0).otherwise(_WHOLE_KEY)}
     )
     for bit in reversed(range(most_cuts.bit_length())):
         ahead = found + (1 << bit)
-        passed = F.get("_cuts", ahead - 1) <= place
-        searched = searched.withColumn(_SLICE, F.when(passed, ahead).otherwise(found))
-    return searched.select(*rows.columns, _SLICE)
+        passed = F.get("_cuts", ahead - 1) <= F.col("_sought")
+        searched = searched.withColumn("_found", F.when(passed, ahead).otherwise(found))
+    # The optimizer does not look through a generator. Without one it would substitute the steps
+    # into each other for any filter or join on the slice, tripling the expression with each step.
+    return searched.select(*rows.columns, F.explode(F.array(found)).alias(_SLICE))
 
 
 @dataclass(frozen=True)
