@@ -71,6 +71,9 @@ def test_columns_can_be_added_but_not_retyped(spark, warehouse):
     with warehouse.transaction() as tx:
         tx.append(LEFT, frame(spark, "k int, extra double", [(2, 0.5)]))
     assert values(warehouse.read(LEFT), "k", "v", "extra") == [(1, "a", None), (2, None, 0.5)]
+    with warehouse.transaction() as tx:
+        tx.append(LEFT, frame(spark, "k int, announced double", []))
+    assert warehouse.read(LEFT).columns == ["k", "v", "extra", "announced"]
     with pytest.raises(ValueError, match="extra"), warehouse.transaction() as tx:
         tx.append(LEFT, frame(spark, "k int, extra string", [(3, "x")]))
 

@@ -141,8 +141,8 @@ class Transaction(Snapshot):
         self.create(table, schema=None if table.schema else rows.schema)
         path = self._warehouse.write_files(table, rows if is_arranged else table.arrange(rows))
         written = self._scan(rows.schema.jsonValue(), [path])
-        if not written.isEmpty():
-            self._set(table, rows.schema, [*self._content(table).paths, path])
+        added = [] if written.isEmpty() else [path]
+        self._set(table, rows.schema, self._content(table).paths + added)
         return written
 
     def append_missing(self, table: Table, rows: DataFrame) -> DataFrame:
