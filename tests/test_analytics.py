@@ -4,9 +4,9 @@ import math
 
 import pytest
 
-from tests.helpers import day, frame, values
+from tests.helpers import day, frame, settings, values
 from tickvault import schemas
-from tickvault.operators import comparisons, forecasts, ranges, trends
+from tickvault.operators import comparisons, forecasts, ranges, series, trends
 
 CLOSES = {
     "falling": [50, 40],
@@ -59,6 +59,23 @@ def test_either_side_of_a_comparison_can_be_missing(spark, points):
     assert found == [(1, 30, "down"), (2, 30, None), (3, None, None)]
 
 
+def test_a_constant_side_has_no_correlation_however_its_days_are_partitioned(spark):
+    pegs = {f"peg{tenths}": [tenths / 10] * 45 for tenths in range(1, 10)}
+    points = points_of(spark, pegs | {"line": range(45)})
+    pairs = frame(spark, schemas.PAIRS, [(i, "line", b, "feed") for i, b in enumerate([*pegs, "line"])])
+    scattered = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, scattered):
+        assert values(comparisons.compare_aligned(pairs, points), "correlation") == [None] * 9 + [1]
+
+
+def test_a_spike_comes_back_and_a_jump_does_not(spark):
+    points = points_of(spark, {"spikes": [10, 100, 11, 1.1, 12], "jump": [10, 10, 100, 100], "end": [1, 99]})
+    assert values(series.spikes(points), "asset_id", "close") == [("spikes", 1.1), ("spikes", 100)]
+
+
 def test_both_bounds_of_a_range_are_inclusive_instants(spark, points):
     bounds = [("2024-01-02", "2024-01-04"), ("2024-01-04T01:00:00+01:00", ""), ("2024-01-05", "2024-01-07")]
     bounds += [("2024-01-04", "2024-01-02"), (None, "soon")]

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from tests.helpers import FailingWarehouse, Outage, day, frame, values
 from tickvault import schemas
 from tickvault.jobs import ingestion, reports
+from tickvault.jobs.points import append_points, take_points
 from tickvault.operators.market import holdings
 from tickvault.sources import tables
 from tickvault.sources.warehouse import Warehouse
@@ -48,7 +49,6 @@ def test_a_run_that_stopped_in_its_last_stage_is_finished_by_the_next(landing, w
     assert values(warehouse.read(tables.DATASOURCES), "name", "registered_at") == [("N1", day(8))]
     quarantined = warehouse.read(tables.REJECTED_PAYLOADS)
     assert values(quarantined, "reason", "raw_text") == [("invalid_json", "<html>")]
-    assert values(warehouse.read(tables.CHART_LOADS), "asset_id", "points") == [("a", 3)]
 
     commit = warehouse.snapshot().number
     report = ingestion.run_ingestion(landing, warehouse, day(31))
@@ -56,6 +56,12 @@ def test_a_run_that_stopped_in_its_last_stage_is_finished_by_the_next(landing, w
     assert values(report, "rows_before") == values(report, "rows_after") == [1, 2, 3]
 
 
+def test_a_chart_load_reports_the_new_points_of_each_asset(spark, warehouse):
+    charts = frame(spark, schemas.PAYLOADS, [chart(1, "a", 1, 2), chart(2, "a", 2, 3), chart(3, "b", 1)])
+    ingestion.ingest_charts(warehouse, charts, day(30))
+    assert values(warehouse.read(tables.CHART_LOADS), "asset_id", "points") == [("a", 3), ("b", 1)]
+
+
 def test_a_later_run_quarantines_records_that_are_not_newer(spark, warehouse):
     for batch in [snapshot(1, 5, a=1)], [snapshot(2, 5, a=2, b=1), snapshot(3, 6, a=3)]:
         ingestion.ingest_snapshots(warehouse, frame(spark, schemas.PAYLOADS, batch))
@@ -81,8 +87,8 @@ def test_a_landed_line_without_its_number_stops_the_job(tmp_path, landing, wareh
 class LostAcknowledgement(Warehouse):
     """Commits and then fails, so that Spark does not learn of the commit and repeats the batch."""
 
-    def _commit(self, *states) -> None:
-        super()._commit(*states)
+    def _publish(self, changed, expected) -> None:
+        super()._publish(changed, expected)
         raise Outage
 
 
@@ -116,6 +122,22 @@ def test_streamed_points_are_written_once_however_late(feed_to):
     assert values(after.read(tables.REJECTED_POINTS), "seq") == [3]
 
 
+def test_a_running_stream_applies_a_batch_again_after_a_conflict(landing, warehouse):
+    rivals = [frame(landing.spark, schemas.NEW_POINTS, [tick(9, 300.5, 7)])]
+
+    def apply(tx, batch):
+        take_points(tx, batch, day(400))
+        if rivals:
+            append_points(warehouse, rivals.pop(), day(400))
+
+    route = Route(landing, warehouse, interval="1 second")
+    deliver(landing, "new_points", *EARLY_TICKS)
+    stream = route.start("points", route.read("new_points"), apply)
+    stream.processAllAvailable()
+    stream.stop()
+    assert values(warehouse.read(tables.TIMESERIES), "point_id", "close") == [(1, 7), (2, None)]
+
+
 def test_a_late_point_corrects_its_bar(feed_to):
     bars = feed_to(views.follow_daily_bars, "new_points", EARLY_TICKS, LATE_TICKS).read(tables.LIVE_BARS)
     assert values(bars, "point_count", "first_close", "last_close") == [(1, 2, 2), (2, 4, 5)]

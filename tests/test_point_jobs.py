@@ -55,15 +55,15 @@ def test_reruns_commit_nothing(filled):
 
 
 def test_extra_measures_are_kept_and_older_points_read_them_as_null(spark, filled):
-    schema = "seq bigint, asset_id string, data_source_id string, ts timestamp, `bid.size` int"
+    schema = "seq bigint, asset_id string, data_source_id string, ts timestamp, bid_size int"
     jobs.append_points(filled, frame(spark, schema, [(1, "b", "feed", day(9), 7)]), day(30))
     newest = filled.read(tables.TIMESERIES).where("point_id >= 109")
-    assert values(newest, "ingested_at", "close", "`bid.size`") == [(day(9), 10, None), (day(30), None, 7)]
+    assert values(newest, "ingested_at", "close", "bid_size") == [(day(9), 10, None), (day(30), None, 7)]
 
 
-@pytest.mark.parametrize("name", ["is_deleted", "Ingested_At", "point_id", "TS"])
+@pytest.mark.parametrize("name", ["is_deleted", "Ingested_At", "point_id", "TS", "bid.size", "_slice"])
 def test_a_measure_must_not_take_a_reserved_name(spark, warehouse, name):
-    batch = frame(spark, schemas.NEW_POINTS, []).selectExpr("*", f"1 AS {name}")
+    batch = frame(spark, schemas.NEW_POINTS, []).selectExpr("*", f"1 AS `{name}`")
     with pytest.raises(ValueError, match=name.lower()):
         jobs.append_points(warehouse, batch, day(30))
 

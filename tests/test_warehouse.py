@@ -45,14 +45,15 @@ def test_earlier_states_stay_readable(spark, warehouse):
     assert warehouse.snapshot(6).appended_since(warehouse.snapshot(3), LEFT) is None
 
 
-def test_writers_conflict_only_over_tables_they_both_use(spark, warehouse):
+def test_writers_conflict_only_over_a_table_that_both_change(warehouse):
+    append(warehouse, RIGHT, (1, "a"))
     with warehouse.transaction() as tx:
-        tx.append(LEFT, frame(spark, LEFT.schema, [(1, "a")]))
         append(warehouse, RIGHT, (2, "b"))
+        tx.append(LEFT, tx.read(RIGHT))
     with pytest.raises(ConcurrentWrite), warehouse.transaction() as tx:
         tx.append(LEFT, tx.read(RIGHT))
-        append(warehouse, RIGHT, (3, "c"))
-    assert (values(warehouse.read(LEFT), "k"), values(warehouse.read(RIGHT), "k")) == ([1], [2, 3])
+        append(warehouse, LEFT, (3, "c"))
+    assert (values(warehouse.read(LEFT), "k"), values(warehouse.read(RIGHT), "k")) == ([1, 3], [1, 2])
 
 
 @pytest.mark.parametrize("broadcast_limit", ["0", "1000"])
@@ -78,9 +79,22 @@ def test_columns_can_be_added_but_not_retyped(spark, warehouse):
         tx.append(LEFT, frame(spark, "k int, extra string", [(3, "x")]))
 
 
+def files_of(rows):
+    return [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]
+
+
 def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             written = scratch.materialize(spark.range(3))
-    assert all(Path(uri.removeprefix("file://")).is_relative_to(tmp_path) for uri in written.inputFiles())
+    assert all(file.is_relative_to(tmp_path) for file in files_of(written))
     assert values(written, "id") == [0, 1, 2]
+
+
+def test_a_scope_removes_only_its_own_intermediate_results(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(before)
+    after = scratch.materialize(before)
+    assert not any(file.exists() for file in files_of(inside))
+    assert values(before, "id") == values(after, "id") == [0, 1, 2]

@@ -4,6 +4,8 @@ They go through the session's Hadoop file system, so they work wherever Spark ca
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -20,6 +22,11 @@ class Folder:
     def _child(self, name: str):
         return self._path_of(self.path, name)
 
+    def _make_new(self, prefix: str):
+        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(child)
+        return child
+
     def has(self, name: str) -> bool:
         """Tell whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._child(name))
@@ -30,11 +37,19 @@ class Folder:
 
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder with a new, unique name that lasts until the application ends."""
-        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
+        child = self._make_new(prefix)
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def borrow(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a new, unique name that lasts for a ``with`` block."""
+        child = self._make_new(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
     def read_text(self, name: str) -> str:
         """Return the content of a small file."""
         stream = self._fs.open(self._child(name))

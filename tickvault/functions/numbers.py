@@ -29,6 +29,14 @@ def direction(change: Column) -> Column:
     return F.when(change > 0, "up").when(change < 0, "down").otherwise("flat")
 
 
+def spread(value: Column | str) -> Column:
+    """Aggregate into the population standard deviation, or null if all values are equal.
+
+    Merging partial aggregates can leave equal values a tiny deviation, so zero is no sign of that.
+    """
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Divide whole numbers towards minus infinity, without passing through a double."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -35,7 +35,7 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame, batch_time: Instant)
         )
         is_refused = F.col("reason").isNotNull()
         tx.append(SEEN_CHANGES, screened.select("seq"))
-        tx.append(REJECTED_CHANGES, screened.where(is_refused))
+        tx.append_missing(REJECTED_CHANGES, screened.where(is_refused))
         delta = store_changes(tx, screened.where(~is_refused), assets)
     return delta.where(~F.col("is_seed")).drop("is_seed")
 

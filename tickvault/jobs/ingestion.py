@@ -34,16 +34,19 @@ _LAST_SEQ = "last_snapshot_seq"
 _ARRIVAL = ("seq", "pos")
 
 
-def take_payloads(tx: Transaction, payloads: DataFrame) -> DataFrame:
-    """Parse the payloads that are new to the warehouse, and quarantine what is malformed."""
-    inspected = materialize(parsing.inspect_payloads(tx.missing_from(SEEN_PAYLOADS, payloads)))
+def inspect_unseen(tx: Transaction, payloads: DataFrame) -> DataFrame:
+    """Parse, once, the payloads that the warehouse has not taken yet."""
+    return materialize(parsing.inspect_payloads(tx.missing_from(SEEN_PAYLOADS, payloads)))
+
+
+def _account_for(tx: Transaction, inspected: DataFrame, *further_rejects: DataFrame) -> None:
+    """Mark payloads as taken, by the first row that each has, and quarantine what was refused."""
     tx.append(SEEN_PAYLOADS, inspected.where(F.col("pos") <= 0).select("seq"))
-    tx.append(REJECTED_PAYLOADS, parsing.rejects(inspected))
-    return inspected
+    tx.append(REJECTED_PAYLOADS, stack(parsing.rejects(inspected), *further_rejects))
 
 
-def store_records(tx: Transaction, inspected: DataFrame, marks: DataFrame | None = None) -> DataFrame:
-    """Merge snapshot records into the history, quarantine the late ones, and return all screened."""
+def store_snapshots(tx: Transaction, inspected: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """Merge the snapshot records into the history unless they are late, and return them screened."""
     records, stored = parsing.snapshot_records(inspected), tx.read(ASSETS)
     last_seq = tx.note(ASSETS, _LAST_SEQ)
     if last_seq is None:
@@ -53,16 +56,19 @@ def store_records(tx: Transaction, inspected: DataFrame, marks: DataFrame | None
     screened = materialize(in_turn.withColumn("version_seq", next_ids(after=last_seq)))
 
     is_late = F.col("is_late")
-    tx.append(REJECTED_PAYLOADS, parsing.records_as_rejects(screened.where(is_late), versioning.LATE))
     upserts = parsing.records_as_upserts(screened.where(~is_late))
     store_changes(tx, upserts.withColumn("seq", F.col("version_seq")), assets)
     tx.record(ASSETS, _LAST_SEQ, screened.agg(F.max("version_seq")).first()[0] or last_seq)
+    late = parsing.records_as_rejects(screened.where(is_late), versioning.LATE)
+    _account_for(tx, inspected.where(parsing.is_snapshot()), late)
     return screened
 
 
 def store_charts(tx: Transaction, inspected: DataFrame, batch_time: Instant) -> DataFrame:
     """Append the chart points that the warehouse lacks, and return them."""
-    return store_points(tx, parsing.chart_points(inspected), batch_time, _ARRIVAL)
+    appended = store_points(tx, parsing.chart_points(inspected), batch_time, _ARRIVAL)
+    _account_for(tx, inspected.where(~parsing.is_snapshot()))
+    return appended
 
 
 def register_sources(warehouse: Warehouse, registrations: DataFrame) -> DataFrame:
@@ -74,14 +80,16 @@ def register_sources(warehouse: Warehouse, registrations: DataFrame) -> DataFram
 def ingest_snapshots(warehouse: Warehouse, payloads: DataFrame) -> None:
     """Turn the market snapshots among ``payloads`` into asset versions."""
     with warehouse.transaction() as tx:
-        store_records(tx, take_payloads(tx, payloads.where(parsing.is_snapshot())))
+        store_snapshots(tx, inspect_unseen(tx, payloads.where(parsing.is_snapshot())))
 
 
 def ingest_charts(warehouse: Warehouse, payloads: DataFrame, batch_time: Instant) -> DataFrame:
-    """Turn the price charts among ``payloads`` into points, and return the points that were new."""
+    """Turn the price charts among ``payloads`` into points, and return the points that were new.
+
+    The table ``chart_loads`` gets their number per asset.
+    """
     with warehouse.transaction() as tx:
-        inspected = take_payloads(tx, payloads.where(~parsing.is_snapshot()))
-        appended = store_charts(tx, inspected, batch_time)
+        appended = store_charts(tx, inspect_unseen(tx, payloads.where(~parsing.is_snapshot())), batch_time)
         tx.append(CHART_LOADS, appended.groupBy(*CHART_LOADS.key).agg(F.count("*").alias("points")))
     return appended
 
@@ -113,8 +121,10 @@ def load_report(before: Snapshot, after: Snapshot) -> DataFrame:
 def run_ingestion(landing: Landing, warehouse: Warehouse, batch_time: Instant) -> DataFrame:
     """Run all three stages over a landing folder, and return the :func:`load_report`."""
     before = warehouse.set_up().snapshot()
-    payloads = landing.read("payloads")
     register_sources(warehouse, landing.read("source_registrations"))
-    ingest_snapshots(warehouse, payloads)
-    ingest_charts(warehouse, payloads, batch_time)
+    with warehouse.transaction() as tx:
+        inspected = inspect_unseen(tx, landing.read("payloads"))
+        store_snapshots(tx, inspected)
+        tx.commit()
+        store_charts(tx, inspected, batch_time)
     return load_report(before, warehouse.snapshot())

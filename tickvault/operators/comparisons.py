@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.numbers import percent_change
+from tickvault.functions.numbers import percent_change, spread
 from tickvault.functions.summaries import MIN_TREND_POINTS, TREND_COLUMNS
 from tickvault.operators.series import daily_closes
 from tickvault.operators.trends import trends
@@ -62,7 +62,7 @@ def compare_aligned(pairs: DataFrame, points: DataFrame) -> DataFrame:
     days = look_up(asked, closes_of("a"), ["asset_id_a", "data_source_id"], "inner")
     days = look_up(days, closes_of("b"), ["asset_id_b", "data_source_id", "trade_date"], "inner")
     # `corr` raises on a constant side, so the division is spelled out.
-    pearson = F.try_divide(F.covar_pop(*SIDES), F.stddev_pop("a") * F.stddev_pop("b"))
+    pearson = F.try_divide(F.covar_pop(*SIDES), spread("a") * spread("b"))
     correlation = F.when(F.count("*") >= _MIN_CORRELATION_DAYS, pearson)
     compared = days.groupBy(*_PAIR).agg(
         F.count("*").alias("common_days"),

@@ -3,9 +3,10 @@
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.functions.numbers import spread
 from tickvault.functions.times import Instant, instant, utc_date
 from tickvault.operators.series import by_day, daily_closes
 from tickvault.scaling.scratch import materialize
@@ -16,6 +17,8 @@ _MAX_MOVE = 0.1
 _MIN_RETURNS = 5
 _RETURN_DECIMALS = 9
 _CLUSTERING_ATTEMPTS = 5
+# A distance, in standard deviations, that counts as none.
+_SETTLED = 1e-6
 
 
 def daily_returns(points: DataFrame) -> DataFrame:
@@ -97,16 +100,17 @@ def cluster_series(points: DataFrame, clusters: int = 5) -> DataFrame:
     """Group the series by k-means on drift and volatility, each in units of its own spread."""
     profiles = materialize(return_profiles(points))
     axes = ("drift", "volatility")
-    spreads = profiles.agg(*[F.stddev_pop(axis) for axis in axes]).first()
-    scaled: list[Column] = [F.col(axis) / spread for axis, spread in zip(axes, spreads) if spread]
+    units = profiles.agg(*[spread(axis) for axis in axes]).first()
+    scaled = [F.col(axis) / unit for axis, unit in zip(axes, units) if unit]
     if not scaled:
         return profiles.withColumn("cluster_id", F.lit(0))
 
     placed = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     # A few extreme series can take all the starting centres; more seeding steps reach the rest.
     for attempt in range(_CLUSTERING_ATTEMPTS):
-        learner = KMeans(k=clusters, seed=attempt, initSteps=2 << attempt, maxIter=200, tol=1e-4)
+        learner = KMeans(k=clusters, seed=attempt, initSteps=2 << attempt, maxIter=200, tol=_SETTLED)
         model = learner.setPredictionCol("cluster_id").fit(placed)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used == clusters or model.summary.trainingCost < _SETTLED**2:
             break
     return model.transform(placed).drop("features")

@@ -1,5 +1,6 @@
 """Write rules of the point table: the first write of a key wins, and nothing is ever removed."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from tickvault.schemas import POINT_KEY
 
 # Columns that the warehouse fills in, which a feed must not send as measures.
 _STAMPED = ("point_id", "ingested_at", "is_deleted")
+_PLAIN_NAME = re.compile(r"[a-z]\w*")
 
 
 def has_time() -> Column:
@@ -20,9 +22,10 @@ def has_time() -> Column:
 
 
 def check_measures(batch: DataFrame) -> None:
-    """Refuse a batch with a measure that is named like a key, load-time or flag column."""
+    """Refuse a measure that is named like a key, load-time or flag column, or not by a plain word."""
     names = [name.lower() for name in batch.columns]
-    refused = sorted({name for name in names if name in _STAMPED or names.count(name) > 1})
+    taken = {name for name in names if name in _STAMPED or names.count(name) > 1}
+    refused = sorted(taken | {name for name in names if not _PLAIN_NAME.fullmatch(name)})
     if refused:
         raise ValueError(f"measures must not be named {', '.join(refused)}")
 

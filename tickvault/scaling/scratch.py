@@ -4,6 +4,9 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from tickvault.files import Folder
 from tickvault.session import is_small
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 @functools.cache
@@ -27,13 +31,28 @@ def _shared_root(spark: SparkSession) -> str:
     return _local_root()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path below ``spark.checkpoint.dir``, removed when the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
         _application_folders[key] = Folder(spark, root).make_temporary("tickvault")
-    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex}"
+    return _application_folders[key]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path below ``spark.checkpoint.dir``, removed when the application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files of a ``with`` block when it ends, for applications that never do."""
+    with Folder(spark, _application_folder(spark)).borrow("scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

@@ -26,16 +26,18 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def is_small(*frames: DataFrame) -> bool:
-    """Tell, without running a job, whether the files behind the frames are small.
+def input_bytes(rows: DataFrame) -> int:
+    """Return the size of the files behind a frame, without running a job.
 
-    A source of unknown size, such as an RDD, counts as large.
+    Spark takes a source of unknown size, such as an RDD, to be huge.
     """
-    size = 0
-    for frame in frames:
-        sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-        size += sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return size <= setting(frames[0].sparkSession, SMALL_INPUT_BYTES)
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
+def is_small(*frames: DataFrame) -> bool:
+    """Tell whether the files behind the frames are, in all, far less than one task can take."""
+    return sum(map(input_bytes, frames)) <= setting(frames[0].sparkSession, SMALL_INPUT_BYTES)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tickvault.files import Folder
 from tickvault.scaling.keyed import matching, pruned_to, stack
-from tickvault.session import configure, is_small
+from tickvault.session import configure, input_bytes, is_small
 from tickvault.sources.tables import CORE_TABLES, Table
 
 # Streams of one application commit in turn, whatever the file system promises about renames.
@@ -29,7 +29,7 @@ _PUBLISHING = threading.Lock()
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another writer changed a table that a transaction used. Nothing was committed; run again."""
+    """Another writer changed the same table first. The commit was refused; run the job again."""
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,10 @@ class Snapshot:
         """Return those of ``rows`` whose key the table does not hold."""
         if not self.has(table):
             return rows
-        return rows.join(pruned_to(self.read(table), rows, table.key), list(table.key), "left_anti")
+        known = self.read(table)
+        if input_bytes(known) > input_bytes(rows):
+            known = pruned_to(known, rows, table.key)
+        return rows.join(known, list(table.key), "left_anti")
 
     def note(self, table: Table, name: str) -> int | None:
         """Return a number that a job has recorded with a table."""
@@ -111,22 +114,25 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Changes that become visible together. Its own reads see them at once."""
+    """Changes that become visible together. It reads the snapshot it began with, plus these."""
 
     def __init__(self, warehouse: "Warehouse", base: Snapshot):
         super().__init__(base.spark, base.number, dict(base._contents))
         self._warehouse = warehouse
-        self._used: set[str] = set()
+        self._committed = base._contents
 
-    def _content(self, table: Table) -> _Content | None:
-        self._used.add(table.name)
-        return super()._content(table)
+    def commit(self) -> None:
+        """Publish the changes made so far, if there are any. The transaction can go on."""
+        changed = {name: now for name, now in self._contents.items() if now != self._committed.get(name)}
+        if changed:
+            self._warehouse._publish(changed, expected=self._committed)
+            self._committed = dict(self._contents)
 
     def _set(self, table: Table, schema: StructType, paths: list[str]) -> None:
         content = self._content(table) or _Content(schema.jsonValue())
         self._contents[table.name] = _Content(_widened(content.schema, schema), paths, content.notes)
 
-    def create(self, table: Table, paths: list[str] | None = None, schema: StructType | None = None):
+    def create(self, table: Table, paths: list[str] | None = None, schema: StructType | None = None) -> None:
         """Create a table unless it exists: empty, or over Parquet ``paths`` that stay in place."""
         if not self.has(table):
             self._set(table, schema or StructType.fromDDL(table.schema), paths or [])
@@ -222,11 +228,9 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes of a ``with`` block when it ends, or none of them if it raises."""
-        base = self.snapshot()
-        tx = Transaction(self, base)
+        tx = Transaction(self, self.snapshot())
         yield tx
-        if tx._contents != base._contents:
-            self._commit(base, tx)
+        tx.commit()
 
     def consolidate(self, table: Table) -> None:
         """Rewrite a table that many small commits have scattered as one sorted folder."""
@@ -250,14 +254,14 @@ class Warehouse:
             free *= 2
         return bisect_left(range(1, free), True, key=is_free)
 
-    def _commit(self, base: Snapshot, tx: Transaction) -> None:
-        own = {name: tx._contents[name] for name in tx._used if name in tx._contents}
+    def _publish(self, changed: dict[str, _Content], expected: dict[str, _Content]) -> None:
+        """Commit on top of whatever other writers have done to other tables."""
         with _PUBLISHING:
             published = False
             while not published:
                 latest = self.snapshot()
-                for name in tx._used:
-                    if latest._contents.get(name) != base._contents.get(name):
+                for name in changed:
+                    if latest._contents.get(name) != expected.get(name):
                         raise ConcurrentWrite(f"table {name} was changed by another writer")
-                listed = {name: asdict(entry) for name, entry in (latest._contents | own).items()}
+                listed = {name: asdict(entry) for name, entry in (latest._contents | changed).items()}
                 published = self._commits.publish_text(f"{latest.number + 1}.json", json.dumps(listed))

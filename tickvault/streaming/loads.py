@@ -39,8 +39,8 @@ def follow_payloads(route: Route, batch_time: Instant | None = None) -> Streamin
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        inspected = ingestion.take_payloads(tx, batch)
-        screened = ingestion.store_records(tx, inspected, tx.read(FETCH_MARKS))
+        inspected = ingestion.inspect_unseen(tx, batch)
+        screened = ingestion.store_snapshots(tx, inspected, tx.read(FETCH_MARKS))
         tx.upsert(FETCH_MARKS, materialize(versioning.fetch_marks(screened)))
         ingestion.store_charts(tx, inspected, or_now(batch_time))
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickvault.scaling.scratch import materialize
+from tickvault.scaling.scratch import materialize, scratch_scope
 from tickvault.sources.landing import Landing
 from tickvault.sources.warehouse import ConcurrentWrite, Transaction, Warehouse
 
+ApplyBatch = Callable[[Transaction, DataFrame], None]
+
 # A batch is applied again if another job changes one of its tables in the meantime.
 _COMMIT_ATTEMPTS = 3
 
@@ -37,7 +39,7 @@ class Route:
         self,
         name: str,
         rows: DataFrame,
-        apply: Callable[[Transaction, DataFrame], object],
+        apply: ApplyBatch,
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Start or resume the stream ``name``, passing each batch of ``rows`` to ``apply``.
@@ -45,28 +47,28 @@ class Route:
         Spark repeats a batch if the stream stopped between the warehouse's commit and its own, so
         applying a batch twice must change nothing.
         """
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return (
+            rows.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{self.warehouse.folder}/_streams/{name}")
+            .trigger(**trigger)
+            .foreachBatch(lambda batch, _: self._commit(batch, apply))
+            .start()
+        )
 
-        def commit(batch: DataFrame, _: int) -> None:
+    def _commit(self, batch: DataFrame, apply: ApplyBatch) -> None:
+        spark = self.warehouse.spark
+        with scratch_scope(spark):
             # Stateful streams hand over their batches in a session without adaptive execution.
-            batch = materialize(batch, self.warehouse.spark)
+            batch = materialize(batch, reader=spark)
             for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
                 try:
                     with self.warehouse.transaction() as tx:
-                        apply(tx, batch)
-                    return
+                        return apply(tx, batch)
                 except ConcurrentWrite:
                     if not attempts_left:
                         raise
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.warehouse.folder}/_streams/{name}")
-            .trigger(**trigger)
-            .foreachBatch(commit)
-            .start()
-        )
-
 
 def replay(
     archive: DataFrame,
