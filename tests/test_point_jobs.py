@@ -8,6 +8,7 @@ from tickvault.jobs import answers, reports
 from tickvault.jobs import points as jobs
 from tickvault.operators.series import visible
 from tickvault.sources import tables
+from tickvault.sources.dataset import adopt
 
 
 def append(warehouse, *closes):
@@ -77,6 +78,23 @@ def test_a_stopped_rewrite_leaves_the_table_as_it_was(filled):
     assert shown(filled) == before
 
 
+def test_an_adopted_partitioned_table_keeps_its_columns_and_its_files(spark, tmp_path, warehouse):
+    rows = [(i, asset, "feed", day(1), day(9), False, 1.0) for i, asset in enumerate("abc")]
+    source = frame(spark, schemas.TIMESERIES, rows).selectExpr("*", "'x' AS venue")
+    source.write.partitionBy("asset_id").parquet(str(tmp_path / "timeseries.parquet"))
+    adopt(warehouse, str(tmp_path), tables.TIMESERIES)
+    append(warehouse, (1, "d", 2, 2))
+    retract(warehouse, "a", 1)
+    retract(warehouse, "b", 1)
+    assert values(warehouse.read(tables.TIMESERIES), "asset_id", "is_deleted", "venue") == [
+        ("a", True, "x"),
+        ("b", True, "x"),
+        ("c", False, "x"),
+        ("d", False, None),
+    ]
+    assert values(warehouse.snapshot(1).read(tables.TIMESERIES), "is_deleted") == [False] * 3
+
+
 def test_compacting_again_drops_nothing(filled):
     assert sum(values(jobs.compact_points(filled), "copies_dropped")) == 2
     assert values(jobs.compact_points(filled), "copies_dropped") == [0] * 8

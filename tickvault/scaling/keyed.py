@@ -22,11 +22,13 @@ def look_up(
 
     Adaptive execution broadcasts the lookup if it proves small and otherwise splits the hot
     partitions of ``rows``. It can only split them when both sides come straight from a shuffle of
-    the join's own, which a lookup that was just aggregated by the same keys does not. The
-    rebalance restores that.
+    the join's own, which a lookup that was just aggregated by the same keys does not. So the lookup
+    is scattered first: by a hash, because a round robin over recomputed sums might not repeat.
     """
     on = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(lookup if is_small(rows, lookup) else lookup.hint("rebalance"), on, how)
+    if not is_small(rows, lookup):
+        lookup = lookup.repartition(F.xxhash64(*on))
+    return rows.join(lookup, on, how)
 
 
 def stack(*frames: DataFrame) -> DataFrame:

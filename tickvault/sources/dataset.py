@@ -34,7 +34,7 @@ def adopt(warehouse: Warehouse, data_dir: str, *tables: Table) -> Warehouse:
             declared = StructType.fromDDL(table.schema)
             found = warehouse.spark.read.parquet(path).schema
             extra = [column for column in found if column.name not in declared.names]
-            tx.create(table, [path], StructType([*declared, *extra]))
+            tx.create(table, StructType([*declared, *extra]), origin=path)
     return warehouse
 
 

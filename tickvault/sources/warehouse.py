@@ -13,9 +13,10 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,9 +35,12 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class _Content:
+    """What a table consists of. ``origin`` is the outside path that it started from, if any."""
+
     schema: dict
     paths: list[str] = field(default_factory=list)
     notes: dict[str, int | None] = field(default_factory=dict)
+    origin: str | None = None
 
 
 def _plain_path(uri: str) -> str:
@@ -44,6 +48,11 @@ def _plain_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def _ancestors(path: str) -> list[str]:
+    """Return a path and all folders above it."""
+    return list(accumulate(path.split("/"), lambda folder, name: f"{folder}/{name}"))
+
+
 def _widened(stored: dict, incoming: StructType) -> dict:
     """Add new columns to a stored schema. A stored column must keep its type."""
     fields = {column.name.lower(): column for column in StructType.fromJson(stored)}
@@ -70,12 +79,19 @@ class Snapshot:
     def _content(self, table: Table) -> _Content | None:
         return self._contents.get(table.name)
 
-    def _scan(self, schema: dict, paths: list[str]) -> DataFrame:
-        columns = StructType.fromJson(schema)
-        if paths:
-            return self.spark.read.schema(columns).parquet(*paths)
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
-        return self.spark.range(0).select(*nulls).limit(0)
+    def _scan(self, content: _Content, *extra: Column) -> DataFrame:
+        columns = StructType.fromJson(content.schema)
+        adopted = {path for path in content.paths if content.origin in _ancestors(path)}
+        own = [path for path in content.paths if path not in adopted]
+        scans = [self.spark.read.schema(columns).parquet(*own)] if own else []
+        if adopted:
+            # The origin may keep columns in the names of partition folders.
+            options = {} if adopted == {content.origin} else {"basePath": content.origin}
+            scans.append(self.spark.read.schema(columns).options(**options).parquet(*sorted(adopted)))
+        if not scans:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
+            return self.spark.range(0).select(*nulls).limit(0)
+        return stack(*[scan.select(*columns.names, *extra) for scan in scans])
 
     def has(self, table: Table) -> bool:
         """Tell whether a table exists."""
@@ -85,10 +101,10 @@ class Snapshot:
         """Read a table. One that has a declared schema reads as empty until it is written."""
         content = self._content(table)
         if content is not None:
-            return self._scan(content.schema, content.paths)
+            return self._scan(content)
         if table.schema is None:
             raise KeyError(f"table {table.name} has not been written")
-        return self._scan(StructType.fromDDL(table.schema).jsonValue(), [])
+        return self._scan(_Content(StructType.fromDDL(table.schema).jsonValue()))
 
     def missing_from(self, table: Table, rows: DataFrame) -> DataFrame:
         """Return those of ``rows`` whose key the table does not hold."""
@@ -110,7 +126,7 @@ class Snapshot:
         known = set(then.paths if then else [])
         if now is None or not known.issubset(now.paths):
             return None
-        return self._scan(now.schema, [path for path in now.paths if path not in known])
+        return self._scan(replace(now, paths=[path for path in now.paths if path not in known]))
 
 
 class Transaction(Snapshot):
@@ -130,12 +146,13 @@ class Transaction(Snapshot):
 
     def _set(self, table: Table, schema: StructType, paths: list[str]) -> None:
         content = self._content(table) or _Content(schema.jsonValue())
-        self._contents[table.name] = _Content(_widened(content.schema, schema), paths, content.notes)
+        self._contents[table.name] = replace(content, schema=_widened(content.schema, schema), paths=paths)
 
-    def create(self, table: Table, paths: list[str] | None = None, schema: StructType | None = None) -> None:
-        """Create a table unless it exists: empty, or over Parquet ``paths`` that stay in place."""
+    def create(self, table: Table, schema: StructType | None = None, origin: str | None = None) -> None:
+        """Create a table unless it exists: empty, or over the Parquet at ``origin``, left in place."""
         if not self.has(table):
-            self._set(table, schema or StructType.fromDDL(table.schema), paths or [])
+            columns = (schema or StructType.fromDDL(table.schema)).jsonValue()
+            self._contents[table.name] = _Content(columns, [origin] if origin else [], origin=origin)
 
     def record(self, table: Table, name: str, value: int | None) -> None:
         """Record a number with a table, such as the last id handed out."""
@@ -146,7 +163,7 @@ class Transaction(Snapshot):
         """Add rows and return them as written. Older rows read any new column as null."""
         self.create(table, schema=None if table.schema else rows.schema)
         path = self._warehouse.write_files(table, rows if is_arranged else table.arrange(rows))
-        written = self._scan(rows.schema.jsonValue(), [path])
+        written = self.spark.read.schema(rows.schema).parquet(path)
         added = [] if written.isEmpty() else [path]
         self._set(table, rows.schema, self._content(table).paths + added)
         return written
@@ -167,16 +184,18 @@ class Transaction(Snapshot):
         change: Callable[[DataFrame], DataFrame],
     ) -> None:
         """Rewrite only the files that hold an ``affected`` row, passing their rows to ``change``."""
-        stored = self.read(table)
-        touched: set[str] = set()
-        if self.has(table) and self._content(table).paths:
-            located = affected(stored.withColumn("_file", F.col("_metadata.file_path")))
+        self.create(table)
+        content, touched = self._content(table), set()
+        if content.paths:
+            located = affected(self._scan(content, F.col("_metadata.file_path").alias("_file")))
             touched = {_plain_path(row[0]) for row in located.select("_file").distinct().collect()}
-        rows = change(self._scan(stored.schema.jsonValue(), sorted(touched)))
+        # A folder with a touched file is listed by its other files from now on.
+        broken_up = {folder for file in touched for folder in _ancestors(file)} & set(content.paths)
+        their_files = map(_plain_path, self._scan(replace(content, paths=list(broken_up))).inputFiles())
+        kept = (set(content.paths) - broken_up).union(their_files) - touched
         if touched:
-            files = {_plain_path(uri) for uri in stored.inputFiles()}
-            self._set(table, stored.schema, sorted(files - touched))
-        self.append(table, rows)
+            self._contents[table.name] = replace(content, paths=sorted(kept))
+        self.append(table, change(self._scan(replace(content, paths=sorted(touched)))))
 
     def upsert(self, table: Table, rows: DataFrame, dropping: DataFrame | None = None) -> None:
         """Replace or add ``rows`` by the table's key, and drop the other keys in ``dropping``.
