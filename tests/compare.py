@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from tests.helpers import rows_of
 from tickvault import schemas
 
-# The engines may round a half in different directions, which moves the last kept decimal.
+# Numbers must be equal, except in these computed columns. The engines add in different orders, and
+# may round a half in different directions, which moves the last kept decimal by the given unit.
 _LAST_DECIMAL = {
     "pct_change": 1e-4,
     "min_close": 1e-6,
@@ -20,6 +21,9 @@ _LAST_DECIMAL = {
     "correlation": 1e-6,
     "mae": 1e-9,
     "rmse": 1e-9,
+    "gap_pct": 0,
+    "avg_value": 0,
+    "total_market_cap": 0,
 }
 
 
@@ -42,10 +46,11 @@ def _agree(column: str, actual, expected) -> bool:
         return actual == expected
     if math.isnan(actual) or math.isnan(expected):
         return math.isnan(actual) and math.isnan(expected)
-    if math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12):
-        return True
     unit = next((unit for part, unit in _LAST_DECIMAL.items() if part in column), None)
-    return unit is not None and math.isclose(abs(actual - expected), unit, rel_tol=1e-3)
+    if unit is None:
+        return actual == expected
+    is_near = math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
+    return is_near or math.isclose(abs(actual - expected), unit, rel_tol=1e-3)
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:

@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import day, frame, settings, values
 from tickvault import schemas
-from tickvault.operators import comparisons, forecasts, ranges, series, trends
+from tickvault.operators import comparisons, forecasts, outliers, ranges, series, trends
 
 CLOSES = {
     "falling": [50, 40],
@@ -95,6 +95,6 @@ def test_a_large_outlier_hides_a_smaller_one_until_it_is_discarded(spark, at_bot
     spoiled = [0.1 * i + {20: 1e6, 50: 1e3, 70: 1}.get(i, 0) for i in range(100)]
     points = points_of(spark, {"spoiled": spoiled, "clean": [0.1 * i for i in range(15)]})
     columns = ("asset_id", "rounds", "points_dropped", "predicted_next_close")
-    found = values(forecasts.robust_forecasts(points, passes=4), *columns)
+    found = values(outliers.robust_forecasts(points, passes=4), *columns)
     assert found == [("clean", 0, 0, 1.5), ("spoiled", 3, 3, 10)]
-    assert values(forecasts.robust_forecasts(points, passes=1), "points_dropped") == [0, 1]
+    assert values(outliers.robust_forecasts(points, passes=1), "points_dropped") == [0, 1]

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tickvault import cli
-from tickvault.plans import assets_sql, trends_sql
+from tickvault.plans import assets_sql, changes_sql, trends_sql
 
 
 @pytest.fixture
@@ -47,6 +47,14 @@ def test_a_query_takes_its_parameters_as_options(run, awkward_dir):
     assert_matches_sql(found, f"{assets_sql.ASSET_LIST} AND instrument_class = 'crypto'", awkward_dir)
 
 
+def test_repairing_in_place_keeps_the_earlier_commit(run, folder, awkward_dir):
+    run("repair-history", folder, "--in-place")
+    repaired = run("table", folder, "assets").select("seq", "valid_to")
+    assert_matches_sql(repaired, f"SELECT seq, valid_to FROM ({changes_sql.REPAIRED_HISTORY})", awkward_dir)
+    earlier = run("table", folder, "assets", "--commit", "1").select("seq", "valid_to")
+    assert_matches_sql(earlier, "SELECT seq, valid_to FROM assets", awkward_dir)
+
+
 def test_exporting_the_registry(folder, tmp_path):
     cli.main(["export", "sources", folder, str(tmp_path / "out")])
     lines = [line for part in (tmp_path / "out").glob("part-*") for line in part.read_text().splitlines()]

@@ -67,6 +67,18 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, warehouse, as_if
     assert untouched < set(warehouse.read(LEFT).inputFiles())
 
 
+def test_consolidating_merges_the_small_files_and_leaves_the_large(spark, warehouse):
+    with warehouse.transaction() as tx:
+        tx.append(LEFT, spark.range(0, 2000, 1, 1).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
+    (large,) = warehouse.read(LEFT).inputFiles()
+    for k in range(2000, 2003):
+        append(warehouse, LEFT, (k, "small"))
+    warehouse.consolidate(LEFT, below_bytes=10_000)
+    merged = warehouse.read(LEFT)
+    assert len(merged.inputFiles()) == 2 and large in merged.inputFiles()
+    assert values(merged, "k") == list(range(2003))
+
+
 def test_columns_can_be_added_but_not_retyped(spark, warehouse):
     append(warehouse, LEFT, (1, "a"))
     with warehouse.transaction() as tx:

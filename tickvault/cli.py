@@ -97,9 +97,11 @@ def stream(
 
 
 @command
-def rebuild_history(landing: Landing, warehouse: Warehouse, batch_time: str | None = None) -> DataFrame:
-    """Write assets_rebuilt, in which the landed changes take their place however late."""
-    return asset_jobs.rebuild_history(warehouse, landing.read("asset_changes"), or_now(batch_time))
+def rebuild_history(
+    landing: Landing, warehouse: Warehouse, batch_time: str | None = None, in_place: bool = False
+) -> DataFrame:
+    """Rebuild the history with the landed changes, however late: as assets_rebuilt, or in place."""
+    return asset_jobs.rebuild_history(warehouse, landing.read("asset_changes"), or_now(batch_time), in_place)
 
 
 @command
@@ -180,7 +182,7 @@ def _add_command(commands, name: str, function: Callable) -> None:
     parser.set_defaults(function=function)
     for parameter in inspect.signature(function).parameters.values():
         kind = parameter.annotation
-        options = {"type": _NUMBER_TYPES.get(kind, str)}
+        options = {"action": "store_true"} if kind is bool else {"type": _NUMBER_TYPES.get(kind, str)}
         if get_origin(kind) is Literal:
             options["choices"] = get_args(kind)
         if parameter.default is not parameter.empty:

@@ -40,15 +40,27 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame, batch_time: Instant)
     return delta.where(~F.col("is_seed")).drop("is_seed")
 
 
-def rebuild_history(warehouse: Warehouse, changes: DataFrame, batch_time: Instant) -> DataFrame:
-    """Write, beside the history, the one that results when ``changes`` of any age take their place."""
+def rebuild_history(
+    warehouse: Warehouse, changes: DataFrame, batch_time: Instant, in_place: bool = False
+) -> DataFrame:
+    """Write the history in which ``changes`` of any age take their place in time.
+
+    It goes to ``assets_rebuilt`` for inspection, or ``in_place`` becomes the next state of ``assets``.
+    """
     with warehouse.transaction() as tx:
         distinct = versioning.distinct_changes(changes, batch_time)
-        return tx.overwrite(REBUILT_ASSETS, versioning.rebuild_history(distinct, tx.read(ASSETS)))
+        rebuilt = versioning.rebuild_history(distinct, tx.read(ASSETS))
+        return tx.overwrite(ASSETS if in_place else REBUILT_ASSETS, rebuilt)
 
 
-def repair_history(warehouse: Warehouse) -> DataFrame:
-    """Write, beside the history, a copy with mended intervals that keeps each ``old_valid_to``."""
+def repair_history(warehouse: Warehouse, in_place: bool = False) -> DataFrame:
+    """Write the history with each version ending where the next begins.
+
+    It goes to ``assets_repaired`` for inspection, with each ``old_valid_to``, or ``in_place``
+    becomes the next state of ``assets``.
+    """
     with warehouse.transaction() as tx:
-        stored = tx.read(ASSETS).withColumn("old_valid_to", F.col("valid_to"))
-        return tx.overwrite(REPAIRED_ASSETS, history.repair(stored))
+        repaired = history.repair(tx.read(ASSETS).withColumn("old_valid_to", F.col("valid_to")))
+        if in_place:
+            return tx.overwrite(ASSETS, repaired.drop("old_valid_to"))
+        return tx.overwrite(REPAIRED_ASSETS, repaired)

@@ -57,7 +57,7 @@ def retract_points(warehouse: Warehouse, retractions: DataFrame) -> None:
 
 
 def compact_points(warehouse: Warehouse) -> DataFrame:
-    """Rewrite the table as one sorted set of files without double writes.
+    """Rewrite the point table as one sorted set of files without double writes.
 
     Returns the kept points with their ``copies_dropped``.
     """

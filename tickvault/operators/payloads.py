@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions import json_values as js
+from tickvault.functions.barriers import computed_once
 from tickvault.functions.versions import CIRCULATING_SUPPLY, CURRENT_PRICE, MARKET_CAP
 from tickvault.scaling.keyed import last_per_key
 from tickvault.schemas import SERIES
@@ -82,8 +83,8 @@ def inspect_payloads(payloads: DataFrame) -> DataFrame:
         js.number_at(item, "$[1]").alias("close"),
         js.number_at(F.col("entry.volumes"), "$[1]").alias("volume"),
     )
-    typed = _elements(_bodies(payloads)).withColumns(
-        {"record": F.when(is_snapshot(), record), "point": F.when(~is_snapshot(), point)}
+    typed = _elements(_bodies(payloads)).select(
+        "*", computed_once(record=F.when(is_snapshot(), record), point=F.when(~is_snapshot(), point))
     )
 
     ms = F.col("point.epoch_ms")

@@ -8,6 +8,7 @@ stretch of the series each request wants.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.functions.barriers import computed_once
 from tickvault.functions.blocks import blocks_around, blocks_within
 from tickvault.functions.summaries import merge_summaries, summarize
 from tickvault.functions.times import parse_instant
@@ -37,8 +38,8 @@ def with_bounds(requests: DataFrame) -> DataFrame:
     def is_unreadable(text: str, bound: str) -> Column:
         return (F.col(text) != "") & F.col(bound).isNull()
 
-    parsed = requests.withColumns(
-        {"lower": parse_instant(F.col("from_date")), "upper": parse_instant(F.col("to_date"))}
+    parsed = requests.select(
+        "*", computed_once(lower=parse_instant(F.col("from_date")), upper=parse_instant(F.col("to_date")))
     )
     reason = F.when(is_unreadable("from_date", "lower"), "bad_from_date").when(
         is_unreadable("to_date", "upper"), "bad_to_date"

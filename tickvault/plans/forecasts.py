@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickvault.functions.times import Instant
 from tickvault.jobs.reports import publish_directions, publish_forecasts
-from tickvault.operators import forecasts, market, models
+from tickvault.operators import forecasts, market, models, outliers
 from tickvault.sources.dataset import read_table, read_tables, scratch_warehouse
 from tickvault.sources.tables import TIMESERIES
 
@@ -28,7 +28,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next close after discarding the bad ticks that distort the line."""
-    return forecasts.robust_forecasts(read_table(spark, data_dir, "timeseries"))
+    return outliers.robust_forecasts(read_table(spark, data_dir, "timeseries"))
 
 
 def asset_overview(spark: SparkSession, data_dir: str) -> DataFrame:

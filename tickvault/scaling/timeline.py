@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickvault.functions.barriers import computed_once
 from tickvault.scaling.keyed import stack
 from tickvault.scaling.scratch import materialize
 from tickvault.session import MIN_SLICE_ROWS, is_small, setting, shuffle_partitions
@@ -150,9 +151,8 @@ def _with_slice(
         ahead = found + (1 << bit)
         passed = F.get("_cuts", ahead - 1) <= F.col("_sought")
         searched = searched.withColumn("_found", F.when(passed, ahead).otherwise(found))
-    # The optimizer does not look through a generator. Without one it would substitute the steps
-    # into each other for any filter or join on the slice, tripling the expression with each step.
-    return searched.select(*rows.columns, F.explode(F.array(found)).alias(_SLICE))
+    # Copied into a condition, the steps would be substituted into each other and triple with each.
+    return searched.select(*rows.columns, computed_once(**{_SLICE: found}))
 
 
 @dataclass(frozen=True)

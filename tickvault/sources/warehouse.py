@@ -183,17 +183,22 @@ class Transaction(Snapshot):
         affected: Callable[[DataFrame], DataFrame],
         change: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Rewrite only the files that hold an ``affected`` row, passing their rows to ``change``."""
+        """Rewrite only the files that hold an ``affected`` row, passing their rows to ``change``.
+
+        ``affected`` selects among the stored rows, which have their file's metadata in ``_file``.
+        """
         self.create(table)
         content, touched = self._content(table), set()
         if content.paths:
-            located = affected(self._scan(content, F.col("_metadata.file_path").alias("_file")))
-            touched = {_plain_path(row[0]) for row in located.select("_file").distinct().collect()}
-        # A folder with a touched file is listed by its other files from now on.
-        broken_up = {folder for file in touched for folder in _ancestors(file)} & set(content.paths)
-        their_files = map(_plain_path, self._scan(replace(content, paths=list(broken_up))).inputFiles())
-        kept = (set(content.paths) - broken_up).union(their_files) - touched
+            located = affected(self._scan(content, F.col("_metadata").alias("_file")))
+            touched = {_plain_path(uri) for (uri,) in located.select("_file.file_path").distinct().collect()}
         if touched:
+            # A folder with a touched file is listed by its other files from now on.
+            broken_up = {folder for file in touched for folder in _ancestors(file)} & set(content.paths)
+            files = set(map(_plain_path, self._scan(replace(content, paths=list(broken_up))).inputFiles()))
+            if not touched <= files:
+                raise RuntimeError(f"{min(touched - files)} is not among the files of {table.name}")
+            kept = (set(content.paths) - broken_up) | (files - touched)
             self._contents[table.name] = replace(content, paths=sorted(kept))
         self.append(table, change(self._scan(replace(content, paths=sorted(touched)))))
 
@@ -251,10 +256,12 @@ class Warehouse:
         yield tx
         tx.commit()
 
-    def consolidate(self, table: Table) -> None:
-        """Rewrite a table that many small commits have scattered as one sorted folder."""
+    def consolidate(self, table: Table, below_bytes: int = 8 << 20) -> None:
+        """Merge and sort the small files that many small commits have left in a table."""
+        is_fragment = F.col("_file.file_size") < below_bytes
         with self.transaction() as tx:
-            tx.overwrite(table, tx.read(table))
+            if tx.has(table):
+                tx.rewrite(table, lambda rows: rows.where(is_fragment), lambda rows: rows.hint("rebalance"))
 
     def write_files(self, table: Table, rows: DataFrame) -> str:
         """Write rows to a new folder that no commit lists yet, and return its path."""
