@@ -1,7 +1,7 @@
 """Strictly typed access to JSON text through Spark's VARIANT type.
 
 ``from_json`` coerces (the number 5 becomes the text "5"), accepts more than JSON, and gives up a
-whole array for one odd element. Here every value keeps its JSON type and is judged on its own.
+whole array for one odd element. Here every value keeps its JSON type and is checked on its own.
 """
 
 from pyspark.sql import Column

@@ -54,8 +54,8 @@ def _elements(bodies: DataFrame) -> DataFrame:
     )
     # A volume belongs to the price at its position; zipping would pad the prices to a surplus.
     volumes = F.coalesce(js.elements(body, "$.total_volumes"), F.array())
-    judged = listed.withColumns({"fault": fault, "volumes": F.slice(volumes, 1, F.array_size(items))})
-    return judged.select(
+    classified = listed.withColumns({"fault": fault, "volumes": F.slice(volumes, 1, F.array_size(items))})
+    return classified.select(
         "seq",
         *SERIES,
         "fetched_at",
@@ -66,7 +66,7 @@ def _elements(bodies: DataFrame) -> DataFrame:
 
 
 def inspect_payloads(payloads: DataFrame) -> DataFrame:
-    """Split payloads into typed elements and judge each one.
+    """Split payloads into typed elements and check each one.
 
     There is a row for each snapshot ``record`` or chart ``point`` at its place ``pos``, and one at
     ``pos`` -1 for a body without elements. A bad body or element has a ``reason`` and its

@@ -2,7 +2,7 @@
 
 Whether a change takes effect depends only on the change just before it: after any upsert the
 asset has that upsert's fields, and after any delete it is not live. So there is no loop over
-changes. One scan in time order judges them all, and a second links those that count.
+changes. One scan in time order classifies them all, and a second links those that count.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -80,7 +80,7 @@ def fetch_marks(screened: DataFrame) -> DataFrame:
     return screened.groupBy("asset_id").agg(reached.alias("not_before"))
 
 
-def _judged(changes: DataFrame, seeds: DataFrame | None) -> Timeline:
+def _classified(changes: DataFrame, seeds: DataFrame | None) -> Timeline:
     """Give each change its ``outcome``. A seed is the version that an asset starts from."""
     steps = changes.select(
         "asset_id",
@@ -114,8 +114,8 @@ def _outcome() -> Column:
 def change_outcomes(screened: DataFrame, assets: DataFrame) -> DataFrame:
     """Tell what a merge would do with each change that :func:`screen_changes` has screened."""
     reason = F.col("reason")
-    judged = _judged(screened.where(reason.isNull()), current_versions(assets)).rows
-    accepted = judged.where(~F.col("is_seed")).select(
+    classified = _classified(screened.where(reason.isNull()), current_versions(assets)).rows
+    accepted = classified.where(~F.col("is_seed")).select(
         "seq", "asset_id", F.col("valid_from").alias("effective_at"), _outcome().alias("outcome")
     )
     refused = screened.where(reason.isNotNull()).withColumnRenamed("reason", "outcome")
@@ -131,7 +131,7 @@ def chain_versions(changes: DataFrame, seeds: DataFrame | None = None) -> DataFr
     """
     is_seed = F.col("is_seed")
     linked = (
-        _judged(changes, seeds)
+        _classified(changes, seeds)
         .where(is_seed | _outcome().isin(*_EFFECTIVE))
         .scan(
             replaced=previous(F.struct("seq", *VERSION_FIELDS)),

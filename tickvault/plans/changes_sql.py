@@ -44,7 +44,7 @@ CHANGE_OUTCOMES = f"""
 {_applying("'upsert', 'delete'")}
 SELECT seq, c.asset_id, c.effective_at,
        coalesce(outcome, if(c.op IN ('upsert', 'delete'), 'late', 'invalid')) AS outcome
-FROM {DISTINCT_CHANGES} c LEFT JOIN judged USING (seq)
+FROM {DISTINCT_CHANGES} c LEFT JOIN classified USING (seq)
 """
 
 

@@ -86,7 +86,7 @@ def labelled(points: str, row_id: str) -> str:
 def applied_one_by_one(changes: str, seeds: str = CURRENT) -> str:
     """Tables for ``WITH RECURSIVE`` that apply valid changes in time order, one at a time.
 
-    ``judged`` has each change's outcome, ``opened`` the new versions, and ``merged`` the stored
+    ``classified`` has each change's outcome, ``opened`` the new versions, and ``merged`` the stored
     history with these added.
     """
     return f"""
@@ -109,13 +109,13 @@ def applied_one_by_one(changes: str, seeds: str = CURRENT) -> str:
                     ELSE 'changed' END
         FROM walk w JOIN steps s ON s.asset_id = w.asset_id AND s.step = w.step + 1
     ),
-    judged AS (SELECT steps.*, outcome FROM steps JOIN walk USING (asset_id, step)),
+    classified AS (SELECT steps.*, outcome FROM steps JOIN walk USING (asset_id, step)),
     chain AS (
         SELECT asset_id, 0 AS step, seq, valid_from, is_deleted, struct_pack({FIELDS}) AS fields
         FROM seeds
         UNION ALL
         SELECT asset_id, step, seq, effective_at, op = 'delete', struct_pack({FIELDS})
-        FROM judged WHERE outcome NOT IN ('ignored', 'unchanged')
+        FROM classified WHERE outcome NOT IN ('ignored', 'unchanged')
     ),
     opened AS (
         SELECT * EXCLUDE (fields), unnest(fields) FROM (

@@ -18,7 +18,7 @@ MIN_SLICE_ROWS = "spark.tickvault.minSliceRows"
 # The keys of a batch are broadcast to the scan of a stored table up to this measured size.
 MAX_BROADCAST_BYTES = "spark.tickvault.maxBroadcastBytes"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 16 << 20, MIN_SLICE_ROWS: 100_000, MAX_BROADCAST_BYTES: 64 << 20}
+_DEFAULTS = {SMALL_INPUT_BYTES: 8 << 20, MIN_SLICE_ROWS: 100_000, MAX_BROADCAST_BYTES: 64 << 20}
 
 
 def setting(spark: SparkSession, name: str) -> int:
