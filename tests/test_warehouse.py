@@ -1,6 +1,7 @@
 """Commits are all or nothing, and an update rewrites no more than it must."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -103,6 +104,12 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark, tmp_
     assert values(written, "id") == [0, 1, 2]
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
 def test_a_scope_removes_only_its_own_intermediate_results(spark):
     before = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
