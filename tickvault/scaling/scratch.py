@@ -31,7 +31,8 @@ def _shared_root(spark: SparkSession) -> str:
     return _local_root()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """Return this application's own folder below ``spark.checkpoint.dir``, removed when it ends."""
     root = _shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
@@ -41,13 +42,13 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path below ``spark.checkpoint.dir``, removed when the application ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch files of a ``with`` block when it ends, for applications that never do."""
-    with Folder(spark, _application_folder(spark)).borrow("scope") as folder:
+    with Folder(spark, application_folder(spark)).borrow("scope") as folder:
         token = _scope_folder.set(folder)
         try:
             yield

@@ -290,4 +290,4 @@ class Warehouse:
                     if latest._contents.get(name) != expected.get(name):
                         raise ConcurrentWrite(f"table {name} was changed by another writer")
                 listed = {name: asdict(entry) for name, entry in (latest._contents | changed).items()}
-                published = self._commits.publish_text(f"{latest.number + 1}.json", json.dumps(listed))
+                published = self._commits.publish(f"{latest.number + 1}.json", json.dumps(listed).encode())
