@@ -20,7 +20,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.llm.tasks import map_slices, strings, whole_text
+from tickvault.llm.columns import whole_text
+from tickvault.llm.tasks import map_slices, strings
 from tickvault.llm.token_ids import ID, WordCache, id_count, joined, share_vocabulary
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickvault.llm.tasks import map_slices, strings, whole_text
+from tickvault.llm.columns import whole_text
+from tickvault.llm.tasks import map_slices, strings
 from tickvault.llm.token_ids import ID, WordCache, id_count, share_vocabulary
 from tickvault.scaling.scratch import materialize
 from tickvault.session import shuffle_partitions

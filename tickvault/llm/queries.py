@@ -4,11 +4,72 @@
 operator's output is bulky or sensitive, the report gives a digest of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import bpe, host_rules, packing, simhash
-from tickvault.llm.corpus import read_table
+from tickvault.llm import (
+    bpe,
+    embedding_dedup,
+    host_rules,
+    line_quality,
+    packing,
+    page_differencing,
+    sanitisation,
+    simhash,
+    toxicity,
+)
+from tickvault.llm.corpus import QUALITY, TOXICITY, Split, read_table
+from tickvault.llm.personal_data import KINDS
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _verdicts(scored: DataFrame, split: Split, *more: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", split.is_held_out().alias("held_out"), "score", predicted, *more)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate each document's personal data, and the terms that would give it away."""
+    return sanitisation.find_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(_of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(_listed(_of_kinds(*KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, having learned from four fifths of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(documents, TOXICITY.training_labels(spark, data_dir))
+    return _verdicts(toxicity.score_documents(documents, model), TOXICITY)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by the quality of its lines, having learned from two thirds of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = line_quality.fit_line_model(documents, QUALITY.training_labels(spark, data_dir))
+    bad_lines = F.size(F.filter("line_scores", lambda score: score < 0.5)).alias("n_bad_lines")
+    scored = line_quality.score_documents(documents, model)
+    return _verdicts(scored, QUALITY, F.size("line_scores").alias("n_lines"), bad_lines)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is at least 0.98."""
+    return embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page."""
+    extracted = page_differencing.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_shared_lines")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:

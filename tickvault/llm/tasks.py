@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tickvault.files import Folder
+from tickvault.llm.columns import whole_text
 from tickvault.scaling.scratch import application_folder
 
 # Helpers need many times the memory of their input, so they get about this much text at a time.
@@ -45,11 +46,6 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def whole_text(text: Column | str) -> Column:
-    """A text as operators see it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
-
-
 def slices(values: pa.Array) -> Iterator[slice]:
     """Cut an array of strings or bytes into runs of about ``SLICE_BYTES``, never within a value."""
     sizes = pc.binary_length(values).to_numpy()
@@ -75,5 +71,5 @@ def map_slices(helper: Callable[[pa.Array], pa.Array], result: pa.DataType, valu
 
 
 def map_texts(helper: Callable[[str], object], result: pa.DataType, text: Column | str) -> Column:
-    """Apply a ``helper`` to each :func:`whole_text`."""
+    """Apply a ``helper`` to each whole text."""
     return map_slices(lambda texts: pa.array(map(helper, strings(texts)), result), result, whole_text(text))
