@@ -58,16 +58,31 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, content: bytes) -> bool:
-        """Make a small file appear whole or not at all. Return False if the name is taken."""
-        draft = self._child(f".{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def names(self) -> list[str]:
+        """Return the names of the files and subfolders."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path_of(self.path)))
+
+    def is_file(self, name: str) -> bool:
+        """Tell whether the folder holds a file of this name."""
+        return self._fs.isFile(self._child(name))
+
+    def write(self, name: str, content: bytes) -> None:
+        """Write a small new file."""
+        stream = self._fs.create(self._child(name), False)
         try:
             stream.write(content)
         finally:
             stream.close()
+
+    def publish(self, name: str, content: bytes) -> bool:
+        """Make a small file appear whole or not at all. Return False if the name is taken."""
+        self.write(draft := f".{name}.{uuid.uuid4().hex}", content)
+        return self.reveal(draft, name)
+
+    def reveal(self, draft: str, name: str) -> bool:
+        """Give a finished file or subfolder its real name. Return False if that is taken."""
         try:
-            published = not self.has(name) and self._fs.rename(draft, self._child(name))
+            published = not self.has(name) and self._fs.rename(self._child(draft), self._child(name))
         except Py4JJavaError:
             if not self.has(name):
                 raise

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.times import epoch_day
-from tickvault.scaling.scratch import materialize
+from tickvault.scaling.scratch import measured
 from tickvault.session import MAX_BROADCAST_BYTES, is_small, setting
 
 # What an entry costs in a broadcast hash table: a key besides its text, and a 64-bit hash.
@@ -65,12 +65,17 @@ def last_per_key(
     return _pick(rows, keys, lambda row: F.max_by(row, F.struct(*order)), *totals)
 
 
+def may_broadcast(spark: SparkSession, numbers: int, text_bytes: int = 0) -> bool:
+    """Tell whether a hash table of so many 64-bit numbers, and so much text besides, is within the limit."""
+    return numbers * _BYTES_PER_HASH + text_bytes <= setting(spark, MAX_BROADCAST_BYTES)
+
+
 def _near(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Filter ``stored`` by the hashes of a batch's keys, with times cut to days, if they are few."""
     types = dict(batch.dtypes)
     mark = F.xxhash64(*[epoch_day(F.col(key)) if types[key] == "timestamp" else key for key in keys])
-    marks = materialize(batch.select(mark.alias("_mark")).distinct())
-    if marks.count() * _BYTES_PER_HASH > setting(stored.sparkSession, MAX_BROADCAST_BYTES):
+    marks, (count,) = measured(batch.select(mark.alias("_mark")).distinct(), F.count("*"))
+    if not may_broadcast(stored.sparkSession, count):
         return stored
     return stored.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi")
 
@@ -115,15 +120,7 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     return look_up(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 
-def sorted_by(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows into consecutive ranges. Unlike hashes, ranges spread a hot key over many tasks."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def next_ids(after: int) -> Column:
-    """Give rows rising numbers above ``after``, with gaps that spare counting each partition.
-
-    Use it on rows sorted by a unique order and write them straight away: a retried task then gets
-    the same rows in the same order, and repeats their numbers.
-    """
-    return F.monotonically_increasing_id() + (after + 1)
+def highest(rows: DataFrame, column: str) -> int | None:
+    """Return the greatest value of a column, in one job without a shuffle."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top[0] if top else None

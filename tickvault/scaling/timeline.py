@@ -3,22 +3,20 @@
 ``Window.partitionBy(key)`` sorts all rows of a key in a single task, and one popular asset can
 hold a third of a table. A :class:`Timeline` first takes a thin sample. If no key exceeds its
 fair share of a shuffle, it is a plain window. Otherwise it cuts the hot keys into slices of about
-equal size along the sort order, runs the window within each slice, and corrects the results with
-a total carried over from the other slices. The answers are the same either way.
+equal size along the sort order and writes their rows aside, runs the window within each slice, and
+corrects the results with a total carried over from the other slices. The answers are the same
+either way. However many scans follow, the source is read twice besides the sample.
 """
 
 import math
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickvault.functions.barriers import computed_once
-from tickvault.scaling.keyed import stack
-from tickvault.scaling.scratch import materialize
+from tickvault.scaling.scratch import materialize, measured, reusable
 from tickvault.session import MIN_SLICE_ROWS, is_small, setting, shuffle_partitions
 
 # However large the input, it has about this many cuts at most, which bounds what is broadcast.
@@ -27,7 +25,6 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 24
 
 _SLICE = "_slice"
-_WHOLE_KEY = -1
 
 
 @dataclass(frozen=True)
@@ -36,15 +33,13 @@ class Fold:
 
     ``over`` computes it within a window. ``total`` reduces a slice, given its sort order, to the
     one value that stands for it, so ``over`` applied to these totals is what a slice inherits.
-    ``merge`` combines the result within the slice with the inherited one, which is null for a key
-    that was not cut. If the fold ``skips_nulls``, the totals need not read rows without a value.
+    ``merge`` combines the result within the slice with the inherited one, which may be null.
     """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
     total: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
-    skips_nulls: bool = True
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -53,12 +48,12 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 def previous(value: Column) -> Fold:
     """The value of the row before, or null. Wrap a value that can be null in a struct."""
-    return Fold(value, lambda v, w: F.lag(v).over(w), F.max_by, F.coalesce, skips_nulls=False)
+    return Fold(value, lambda v, w: F.lag(v).over(w), F.max_by, F.coalesce)
 
 
 def following(value: Column) -> Fold:
     """The value of the row after, or null. Wrap a value that can be null in a struct."""
-    return Fold(value, lambda v, w: F.lead(v).over(w), F.min_by, F.coalesce, skips_nulls=False)
+    return Fold(value, lambda v, w: F.lead(v).over(w), F.min_by, F.coalesce)
 
 
 def first_before(value: Column) -> Fold:
@@ -112,7 +107,7 @@ def position() -> Fold:
 
 
 def _choose_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int
 ) -> tuple[DataFrame, int] | None:
     """Return sorted ``_cuts`` for each hot key and a limit on their number; None if no key is hot.
 
@@ -120,15 +115,14 @@ def _choose_cuts(
     tasks see the same ones, which is why they are written down.
     """
     spark = rows.sparkSession
-    min_rows = setting(spark, MIN_SLICE_ROWS)
     stride = min(_SAMPLES_PER_SLICE, min_rows)
     places = rows.select(*keys, *order).sample(stride / min_rows, seed=0)
-    sample = materialize(places.select(*keys, F.struct(*order).alias("place")))
+    sample, (total,) = measured(places.select(*keys, F.struct(*order).alias("place")), F.count("*"))
 
-    total, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    fair_share = max(stride, (total or 0) / slices)
-    if (largest or 0) <= fair_share:
+    fair_share = max(stride, total / slices)
+    largest = total if total <= fair_share else sample.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if largest <= fair_share:
         return None
 
     # Thinned to `stride` rows per slice, the sample has a bounded size and can be ranked per key.
@@ -142,11 +136,9 @@ def _choose_cuts(
 def _with_slice(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
-    """Number each row's slice by a binary search among the cuts of its key."""
-    is_cut, found = F.isnotnull("_cuts"), F.col("_found")
-    searched = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(
-        {"_sought": F.when(is_cut, F.struct(*order)), "_found": F.when(is_cut, 0).otherwise(_WHOLE_KEY)}
-    )
+    """Keep the rows of the hot keys, and number each one's slice by a binary search among its key's cuts."""
+    found = F.col("_found")
+    searched = rows.join(F.broadcast(cuts), list(keys)).withColumns({"_sought": F.struct(*order), "_found": F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         ahead = found + (1 << bit)
         passed = F.get("_cuts", ahead - 1) <= F.col("_sought")
@@ -157,12 +149,15 @@ def _with_slice(
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys`` and sorted by ``order``. Chained scans share one shuffle."""
+    """Rows grouped by ``keys`` and sorted by ``order``.
+
+    Chained scans share one shuffle of the cool keys. The copy of the hot ones is shuffled once per scan.
+    """
 
-    _frame: DataFrame
+    _cool: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
-    _cuts: DataFrame | None = None
+    _hot: DataFrame | None = None
 
     @classmethod
     def of(
@@ -171,69 +166,71 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str],
         gauge: DataFrame | None = None,
+        min_slice_rows: int | None = None,
     ) -> "Timeline":
         """Find the hot keys, which runs a job unless the input is small, and slice them.
 
         ``order`` must tell the rows of a key apart. ``gauge`` is sampled instead of ``rows`` if
         given: a frame that is cheaper to compute and spread alike over the same key and order
-        columns.
+        columns. Rows that are costly to process can ask for ``min_slice_rows`` at any input size.
         """
         gauge = rows if gauge is None else gauge
-        chosen = None if is_small(gauge) else _choose_cuts(gauge, keys, order)
+        if min_slice_rows is None and is_small(gauge):
+            return cls(rows, keys, order)
+        chosen = _choose_cuts(gauge, keys, order, min_slice_rows or setting(rows.sparkSession, MIN_SLICE_ROWS))
         if chosen is None:
             return cls(rows, keys, order)
         cuts, most_cuts = chosen
-        return cls(_with_slice(rows, keys, order, cuts, most_cuts), keys, order, cuts)
+        cool = rows.join(F.broadcast(cuts.select(*keys)), list(keys), "left_anti").select(*rows.columns)
+        return cls(cool, keys, order, materialize(_with_slice(rows, keys, order, cuts, most_cuts)))
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that the scans have added."""
-        return self._frame.drop(_SLICE)
+        cool, hot = self.cool_and_hot()
+        return cool if hot is None else cool.unionByName(hot)
 
     def cool_and_hot(self) -> tuple[DataFrame, DataFrame | None]:
         """Return the rows of the keys that fit in a task, and those of the others, if any.
 
         Each hot key has a cut, so there are about ``MAX_SLICES`` of them at most.
         """
-        if self._cuts is None:
-            return self.rows, None
-        is_cool = F.col(_SLICE) == _WHOLE_KEY
-        return self.where(is_cool).rows, self.where(~is_cool).rows
+        return self._cool, None if self._hot is None else self._hot.drop(_SLICE)
 
     def where(self, condition: Column) -> "Timeline":
         """Drop rows, so that later scans pass over them."""
-        return replace(self, _frame=self._frame.where(condition))
+        hot = None if self._hot is None else self._hot.where(condition)
+        return replace(self, _cool=self._cool.where(condition), _hot=hot)
 
     def scan(self, **folds: Fold) -> "Timeline":
         """Add one column for each named fold."""
-        group = list(self._keys) if self._cuts is None else [*self._keys, _SLICE]
-        window = Window.partitionBy(*group).orderBy(*self._order)
-        scanned = self._frame.withColumns(
-            {name: fold.over(fold.value, window) for name, fold in folds.items()}
-        )
-        if self._cuts is not None:
-            carry = F.col("_inherited")
-            merged = {name: fold.merge(F.col(name), carry[name]) for name, fold in folds.items()}
-            scanned = scanned.join(self._inheritance(folds), group, "left")
-            scanned = scanned.withColumns(merged).drop("_inherited")
-        return replace(self, _frame=scanned)
+
+        def within(rows: DataFrame, *group: str) -> DataFrame:
+            window = Window.partitionBy(*group).orderBy(*self._order)
+            return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
+
+        hot, group = self._hot, [*self._keys, _SLICE]
+        if hot is not None:
+            merged = {name: fold.merge(F.col(name), F.col("_inherited")[name]) for name, fold in folds.items()}
+            hot = within(hot, *group).join(materialize(self._inheritance(folds)), group, "left")
+            hot = hot.withColumns(merged).drop("_inherited")
+        return replace(self, _cool=within(self._cool, *self._keys), _hot=hot)
 
     def _inheritance(self, folds: dict[str, Fold]) -> DataFrame:
         """Return one row per slice of a hot key, with what it inherits from the other slices."""
-        values = self._frame.where(F.col(_SLICE) != _WHOLE_KEY).select(
-            *self._keys,
-            _SLICE,
-            F.struct(*self._order).alias("_order"),
-            *[fold.value.alias(name) for name, fold in folds.items()],
-        )
-        if all(fold.skips_nulls for fold in folds.values()):
-            # In an as-of join this spares the scan of the asking side, which has no values.
-            numbers = F.explode(F.sequence(F.lit(0), F.array_size("_cuts"))).alias(_SLICE)
-            has_value = reduce(operator.or_, map(F.isnotnull, folds))
-            values = stack(values.where(has_value), self._cuts.select(*self._keys, numbers))
-        totals = values.groupBy(*self._keys, _SLICE).agg(
-            *[fold.total(F.col(name), F.col("_order")).alias(name) for name, fold in folds.items()]
+        totals = self._hot.groupBy(*self._keys, _SLICE).agg(
+            *[fold.total(fold.value, F.struct(*self._order)).alias(name) for name, fold in folds.items()]
         )
         across = Window.partitionBy(*self._keys).orderBy(_SLICE)
         inherited = [fold.over(F.col(name), across).alias(name) for name, fold in folds.items()]
         return totals.select(*self._keys, _SLICE, F.struct(*inherited).alias("_inherited"))
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str, after: int) -> DataFrame:
+    """Number all rows consecutively above ``after`` by their rank in ``order``, whatever their partitioning.
+
+    The whole frame is one key, so it is ranked in slices, with offsets, as soon as it outgrows a task.
+    """
+    whole = reusable(rows).withColumn("_whole", F.lit(0))
+    ranked = Timeline.of(whole, ["_whole"], order).scan(_rank=position()).rows
+    return ranked.withColumn(name, F.col("_rank") + (after + 1)).drop("_whole", "_rank")

@@ -3,8 +3,15 @@
 SERIES = ("asset_id", "data_source_id")
 POINT_KEY = (*SERIES, "ts")
 POINT_ORDER = ("ts", "point_id")
+POINT_COLUMNS = ("point_id", *POINT_KEY, "ingested_at", "is_deleted", "close", "volume")
 VERSION_ORDER = ("valid_from", "seq")
 
+# A streamed point keeps the number of the delivery that wrote it. That is bookkeeping, not a measure.
+FEED_SEQ = "feed_seq"
+# Versions that no change made are numbered within this range, below the change feed's own numbers,
+# so that a change at the same instant comes after them.
+OWN_SEQS = range(-(1 << 62), -(1 << 61))
+
 # A change to one of these fields makes a new version. The provider is recorded but not tracked.
 TRACKED_TEXT = ("symbol", "instrument_class", "description", "region")
 TRACKED = (*TRACKED_TEXT, "attributes")
@@ -43,6 +50,7 @@ PAIRS = "pair_id bigint, asset_id_a string, asset_id_b string, data_source_id st
 SERIES_REQUESTS = (
     "request_id bigint, asset_id string, data_source_id string, from_date string, to_date string"
 )
+TOOL_CALLS = "tool string, asset_id string, data_source_id string"
 
 BY_NAME = {
     "datasources": DATASOURCES,

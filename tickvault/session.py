@@ -17,8 +17,10 @@ SMALL_INPUT_BYTES = "spark.tickvault.smallInputBytes"
 MIN_SLICE_ROWS = "spark.tickvault.minSliceRows"
 # The keys of a batch are broadcast to the scan of a stored table up to this measured size.
 MAX_BROADCAST_BYTES = "spark.tickvault.maxBroadcastBytes"
+# A new warehouse table spreads its assets over this many partitions per section.
+BUCKETS = "spark.tickvault.buckets"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 8 << 20, MIN_SLICE_ROWS: 100_000, MAX_BROADCAST_BYTES: 64 << 20}
+_DEFAULTS = {SMALL_INPUT_BYTES: 8 << 20, MIN_SLICE_ROWS: 100_000, MAX_BROADCAST_BYTES: 64 << 20, BUCKETS: 2}
 
 
 def setting(spark: SparkSession, name: str) -> int:
