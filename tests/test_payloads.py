@@ -3,9 +3,13 @@
 import json
 from datetime import UTC, datetime, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.helpers import day, frame, rows_of, values
 from tickvault import schemas
 from tickvault.operators import payloads
+from tickvault.sources.dataset import read_table
 
 
 def inspected(spark, asset_id, *bodies):
@@ -86,3 +90,34 @@ def test_a_body_needs_to_be_json_as_a_whole(spark):
     assert values(found, "seq", "pos", "reason", "raw_text") == [
         (seq, -1, reason, body if reason else None) for seq, (body, reason) in enumerate(bodies)
     ]
+
+
+def test_a_fraction_too_fine_for_a_double_is_still_a_fraction(spark):
+    times = ["1704067200000.00001", "1704067200000.000", "1704067200001.0", "0.0"]
+    prices = '"prices": [' + ",".join(f"[{ms}, 1]" for ms in times) + "]"
+    found = inspected(spark, "a", f"{{{prices}}}", f'{{{prices}, "x": {"9" * 1002}}}')
+    assert values(payloads.rejects(found), "seq", "pos", "reason") == [(0, 0, "bad_entry"), (1, 0, "bad_entry")]
+    assert payloads.chart_points(found).count() == 6
+
+
+@pytest.mark.parametrize(
+    "member",
+    ['"x": ' + "[" * 1000 + "]" * 1000, '"x": ' + '{"]":[' * 50_000 + "]}" * 50_000, '"x": ' + "9" * 5000, f'"{"k" * 50_001}": 1'],
+    ids=["deep", "very deep", "long number", "long key"],
+)
+def test_an_ignored_field_beyond_the_limits_of_the_parser_voids_no_body(spark, member):
+    invalid = [f'{{"prices": [[0, 1]], {member},}}', f'{{"prices": [[0, NaN]], {member}}}', f"{{{member}}}{{}}"]
+    invalid.append("{" + (member.replace("[]", "[1 2]") if "[]" in member else f"{member} 3") + "}")
+    found = inspected(spark, "a", f'{{{member}, "prices": [[0, 2.5]]}}', *invalid)
+    assert values(payloads.chart_points(found), "seq", "close") == [(0, 2.5)]
+    assert values(payloads.rejects(found), "reason") == ["invalid_json"] * len(invalid)
+
+
+def test_the_second_reading_agrees_with_the_first(spark, awkward_dir):
+    def elements(bodies):
+        found = payloads.inspect_payloads(bodies)
+        return sorted(map(str, rows_of(found.select("seq", "pos", "reason", "record.*", "point.*"))))
+
+    bodies = read_table(spark, awkward_dir, "payloads")
+    padded = F.regexp_replace("payload", r'\{"', '{"ignored": ' + "9" * 1002 + ', "')
+    assert elements(bodies.withColumn("payload", padded)) == elements(bodies)

@@ -56,6 +56,12 @@ def number_at(value: Column, path: str) -> Column:
     return F.when(~kind.isin("STRING", "BOOLEAN"), F.try_variant_get(value, path, "double"))
 
 
+def whole_number_at(value: Column, path: str) -> Column:
+    """Return the JSON number at ``path`` as a double, unless it has a fraction, even one too fine for a double."""
+    kind, number = F.schema_of_variant(member(value, path)), F.try_variant_get(value, path, "double")
+    return F.when(kind.rlike(r"^(BIGINT|DOUBLE|DECIMAL\(\d+,0\))$") & (number == F.rint(number)), number)
+
+
 def to_document(value: Column) -> Column:
     """Render a struct or an array as one line of JSON, with nulls written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -6,13 +6,22 @@ A payload without an ``asset_id`` is a market snapshot: an array of coin records
 from its result.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickvault.functions import json_values as js
 from tickvault.functions.barriers import computed_once
 from tickvault.functions.versions import CIRCULATING_SUPPLY, CURRENT_PRICE, MARKET_CAP
+from tickvault.operators.outsized import read_elements
 from tickvault.scaling.keyed import last_per_key
+from tickvault.scaling.scratch import materialize, measured
+from tickvault.scaling.shipping import ship_library
 from tickvault.schemas import SERIES
 
 # What every asset of a snapshot is, and which attribute each of its figures becomes.
@@ -25,6 +34,9 @@ FIGURES = {
 }
 
 WHOLE_BODY = -1
+_NAMES = ("id", "symbol", "name")
+_HEAD = ("seq", *SERIES, "fetched_at")
+_ELEMENTS_PER_BATCH = 10_000
 _LAST_EPOCH_MS = 253_402_300_799_999  # The end of the year 9999.
 
 
@@ -56,57 +68,87 @@ def _elements(bodies: DataFrame) -> DataFrame:
     volumes = F.coalesce(js.elements(body, "$.total_volumes"), F.array())
     classified = listed.withColumns({"fault": fault, "volumes": F.slice(volumes, 1, F.array_size(items))})
     return classified.select(
-        "seq",
-        *SERIES,
-        "fetched_at",
+        *_HEAD,
         "fault",
         F.when(F.col("fault").isNotNull(), F.col("payload")).alias("bad_body"),
         F.arrays_zip("items", "volumes").alias("entries"),
     ).select("*", F.posexplode_outer("entries").alias("pos", "entry"))
 
 
-def inspect_payloads(payloads: DataFrame) -> DataFrame:
-    """Split payloads into typed elements and check each one.
+def _judged(typed: DataFrame, raw_text: Column) -> DataFrame:
+    is_named = F.isnotnull("record.id") & F.isnotnull("record.symbol") & F.isnotnull("record.name")
+    reason = (
+        F.when(F.col("pos").isNull(), F.col("fault"))
+        .when(is_named | F.col("point.epoch_ms").between(0, _LAST_EPOCH_MS), None)
+        .when(is_snapshot(), "bad_record")
+        .otherwise("bad_entry")
+    )
+    return typed.withColumn("reason", reason).select(
+        *_HEAD,
+        F.coalesce("pos", F.lit(WHOLE_BODY)).alias("pos"),
+        "record",
+        "point",
+        "reason",
+        F.when(F.isnotnull("reason"), raw_text).alias("raw_text"),
+    )
 
-    There is a row for each snapshot ``record`` or chart ``point`` at its place ``pos``, and one at
-    ``pos`` -1 for a body without elements. A bad body or element has a ``reason`` and its
-    ``raw_text``. Copies of a payload count once.
-    """
+
+def first_reading(payloads: DataFrame) -> DataFrame:
+    """The rows of :func:`inspect_payloads`, as far as Spark's own parser gets."""
     item = F.col("entry.items")
     record = F.struct(
-        *[js.text_at(item, f"$.{name}").alias(name) for name in ("id", "symbol", "name")],
+        *[js.text_at(item, f"$.{name}").alias(name) for name in _NAMES],
         *[js.number_at(item, f"$.{name}").alias(name) for name in FIGURES],
     )
     is_pair = js.member(item, "$[1]").isNotNull() & js.member(item, "$[2]").isNull()
     point = F.struct(
-        F.when(is_pair, js.number_at(item, "$[0]")).alias("epoch_ms"),
+        F.when(is_pair, js.whole_number_at(item, "$[0]")).alias("epoch_ms"),
         js.number_at(item, "$[1]").alias("close"),
         js.number_at(F.col("entry.volumes"), "$[1]").alias("volume"),
     )
     typed = _elements(_bodies(payloads)).select(
         "*", computed_once(record=F.when(is_snapshot(), record), point=F.when(~is_snapshot(), point))
     )
+    return _judged(typed, F.coalesce("bad_body", F.to_json(item)))
 
-    ms = F.col("point.epoch_ms")
-    is_named = F.isnotnull("record.id") & F.isnotnull("record.symbol") & F.isnotnull("record.name")
-    is_timed = ms.between(0, _LAST_EPOCH_MS) & (ms == F.rint(ms))
-    reason = (
-        F.when(F.col("pos").isNull(), F.col("fault"))
-        .when(is_named | is_timed, None)
-        .when(is_snapshot(), "bad_record")
-        .otherwise("bad_entry")
-    )
-    raw_text = F.when(F.col("reason").isNotNull(), F.coalesce("bad_body", F.to_json(item)))
-    return typed.withColumn("reason", reason).select(
-        "seq",
-        F.coalesce("pos", F.lit(WHOLE_BODY)).alias("pos"),
-        *SERIES,
-        "fetched_at",
-        "record",
-        "point",
-        "reason",
-        raw_text.alias("raw_text"),
-    )
+
+def _may_be_outsized() -> Column:
+    """Tell whether a refused body could have met a limit of the parser, rather than be invalid."""
+    text = F.col("raw_text")
+    is_long, has_long_number = F.length(text) > 16_000, text.rlike("(?<![0-9])[0-9]{300}")
+    is_deep = F.regexp_count(text, F.lit(r"[\[{]")) > 990
+    ends = F.concat(*[F.substring(F.btrim(text, F.lit(" \t\r\n")), at, 1) for at in (1, -1)])
+    is_closed = ends.rlike(r'\[]|\{}|""|[-0-9][0-9]')
+    return F.col("reason").eqNullSafe("invalid_json") & is_closed & (is_long | is_deep | has_long_number)
+
+
+def _second_reading(refused: DataFrame) -> DataFrame:
+    kinds = dict(refused.withColumnRenamed("reason", "fault").dtypes)
+    columns = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    layout = to_arrow_schema(columns)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for head in (row for batch in batches for row in batch.to_pylist()):
+            elements = read_elements(head.pop("raw_text"), head["asset_id"] is None, _NAMES, list(FIGURES))
+            for some in batched(elements, _ELEMENTS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist([head | element for element in some], layout)
+
+    ship_library(refused.sparkSession)
+    return _judged(refused.select(*_HEAD, "raw_text").mapInArrow(read, columns), F.col("raw_text"))
+
+
+def inspect_payloads(payloads: DataFrame) -> DataFrame:
+    """Split payloads into typed elements, check each one, and materialize the result.
+
+    There is a row for each snapshot ``record`` or chart ``point`` at its place ``pos``, and one at
+    ``pos`` -1 for a body without elements. A bad body or element has a ``reason`` and its
+    ``raw_text``. Copies of a payload count once. Valid JSON is read whatever its size or depth.
+    """
+    is_doubtful = _may_be_outsized()
+    inspected, (doubtful,) = measured(first_reading(payloads), F.count(F.when(is_doubtful, True)))
+    if not doubtful:
+        return inspected
+    return inspected.where(~is_doubtful).unionByName(materialize(_second_reading(inspected.where(is_doubtful))))
 
 
 def _good(inspected: DataFrame) -> DataFrame:
