@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import settings, values
-from tickvault.operators import series, trends
+from tests.helpers import frame, settings, values
+from tickvault import schemas
+from tickvault.operators import payloads, ranges, series, trends
 from tickvault.plans.catalog import QUERIES
 from tickvault.scaling import keyed
 from tickvault.session import MAX_BROADCAST_BYTES
@@ -65,9 +66,32 @@ def test_no_nested_loop_single_partition_or_python(spark, sample_dir, plan_of, n
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Python|Broadcast", plan)
 
 
-@pytest.mark.parametrize("name", ["parse_market_snapshots", "parse_market_charts"])
-def test_a_body_is_parsed_once(spark, sample_dir, plan_of, name):
-    assert plan_of(QUERIES[name](spark, sample_dir)).count("parseJson") == 1
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("forecast_recent", "timeseries"), ("forecast_backtest", "timeseries"), ("listing_periods", "assets")],
+)
+def test_chained_scans_do_not_multiply_once_keys_are_sliced(spark, awkward_dir, as_if_large, plan_of, name, table):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert "_slice" in plan and plan.count(f"{table}.parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize("select", [payloads.snapshot_records, payloads.chart_points])
+def test_a_body_is_parsed_once(spark, sample_dir, plan_of, select):
+    plan = plan_of(select(payloads.first_reading(read_table(spark, sample_dir, "payloads"))))
+    assert plan.count("parseJson") == 1
+
+
+def test_ordinary_broken_bodies_need_no_second_reading(spark, sample_dir, plan_of):
+    assert "Union" not in plan_of(payloads.inspect_payloads(read_table(spark, sample_dir, "payloads")))
+
+
+def test_range_requests_read_and_sort_only_the_days_they_touch(spark, awkward_dir, at_both_sizes, plan_of):
+    asked = [(1, "hot", "big", "2024-05-01", "2024-05-01T09:00:00"), (2, "hot", "big", "2024-06-02", "2024-06-02")]
+    points = read_table(spark, awkward_dir, "timeseries")
+    merged = ranges.interleave(frame(spark, schemas.SERIES_REQUESTS, asked), points).rows
+    assert "GreaterThanOrEqual(ts" in pushed(plan_of(merged)) and "LessThan(ts" in pushed(plan_of(merged))
+    assert {ts.date().isoformat() for ts in values(merged, "ts") if ts} == {"2024-05-01", "2024-06-02"}
 
 
 def test_batch_keys_are_broadcast_only_below_the_limit(spark, sample_dir, as_if_large, plan_of):

@@ -2,7 +2,7 @@
 
 A join on the series with a range condition would test every request against every point of its
 series. Instead the bounds are sorted in among the points, where counting tells exactly which
-stretch of the series each request wants.
+stretch of the series each request wants. Points on days that no request touches never reach that sort.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.barriers import computed_once
 from tickvault.functions.blocks import blocks_around, blocks_within
+from tickvault.functions.numbers import floor_div
 from tickvault.functions.summaries import merge_summaries, summarize
-from tickvault.functions.times import parse_instant
+from tickvault.functions.times import MICROS_PER_DAY, epoch_day, parse_instant
 from tickvault.operators.series import visible
 from tickvault.operators.trends import as_trends
-from tickvault.scaling.keyed import look_up, pruned_to
-from tickvault.scaling.scratch import materialize
+from tickvault.scaling.keyed import look_up, may_broadcast, pruned_to
+from tickvault.scaling.scratch import materialize, measured
 from tickvault.scaling.timeline import Timeline, count_before, sum_before
 from tickvault.schemas import SERIES
 from tickvault.session import is_small, shuffle_partitions
@@ -47,20 +48,68 @@ def with_bounds(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def _interleave(requests: DataFrame, points: DataFrame) -> Timeline:
-    """Sort the two bounds of each answerable request in among the points of its series."""
-    lower = F.coalesce(F.unix_micros("lower"), F.lit(-_UNBOUNDED))
-    upper = F.coalesce(F.unix_micros("upper"), F.lit(_UNBOUNDED))
-    ends = F.array(
-        F.struct(lower.alias("_at"), F.lit(_LOWER).alias("_kind")),
-        F.struct(upper.alias("_at"), F.lit(_UPPER).alias("_kind")),
+def _joined_up(spans: Column) -> Column:
+    """Merge the sorted spans of days that overlap or touch."""
+
+    def extend(merged: Column, span: Column) -> Column:
+        latest = merged[0]
+        longer = latest.withField("last", F.greatest(latest["last"], span["last"]))
+        touches = span["first"] <= latest["last"] + 1
+        return F.when(touches, F.array_prepend(F.slice(merged, 2, F.size(merged)), longer)).otherwise(
+            F.array_prepend(merged, span)
+        )
+
+    return F.aggregate(spans, F.array(F.get(spans, 0)), extend)
+
+
+def _points_wanted(points: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Narrow the points, without a shuffle, to the series and days that ``ranges`` touch.
+
+    The batch's overall span goes to the scan. Each series' spans of days, which the calendar bounds,
+    are broadcast if they prove small.
+    """
+    first, last = (floor_div(F.col(end), MICROS_PER_DAY) for end in ("start", "stop"))
+    days = ranges.groupBy(*SERIES, first.alias("first")).agg(F.max(last).alias("last"))
+    spans = days.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_spans"))
+    spans, (count, text_bytes, first_day, last_day, *assets) = measured(
+        spans.withColumn("_spans", _joined_up(F.col("_spans"))),
+        F.sum(F.size("_spans") + 1),
+        F.sum(F.octet_length(F.concat(*SERIES))),
+        F.min(F.array_min("_spans.first")),
+        F.max(F.array_max("_spans.last")),
+        F.min("asset_id"),
+        F.max("asset_id"),
     )
-    bounds = (
+    if count is None:
+        return points.limit(0)
+    points = points.where(F.col("asset_id").between(*assets))
+    start, stop = first_day * MICROS_PER_DAY, (last_day + 1) * MICROS_PER_DAY
+    if start > -_UNBOUNDED:
+        points = points.where(F.col("ts") >= F.timestamp_micros(F.lit(start)))
+    if stop < _UNBOUNDED:
+        points = points.where(F.col("ts") < F.timestamp_micros(F.lit(stop)))
+    if not may_broadcast(points.sparkSession, count, text_bytes or 0):
+        return pruned_to(points, spans, SERIES)
+    day = epoch_day(F.col("ts"))
+    is_wanted = F.exists("_spans", lambda span: day.between(span["first"], span["last"]))
+    return points.join(F.broadcast(spans), list(SERIES)).where(is_wanted).drop("_spans")
+
+
+def interleave(requests: DataFrame, points: DataFrame) -> Timeline:
+    """Sort the two bounds of each answerable request in among the points that it may want."""
+    start, stop = F.col("start"), F.col("stop")
+    ranges = (
         with_bounds(requests)
-        .where(F.col("reason").isNull() & (lower <= upper))
-        .select(*SERIES, F.col("request_id").alias("_id"), F.inline(ends))
+        .withColumn("start", F.coalesce(F.unix_micros("lower"), F.lit(-_UNBOUNDED)))
+        .withColumn("stop", F.coalesce(F.unix_micros("upper"), F.lit(_UNBOUNDED)))
+        .where(F.isnull("reason") & (start <= stop))
+    )
+    ends = F.array(
+        F.struct(start.alias("_at"), F.lit(_LOWER).alias("_kind")),
+        F.struct(stop.alias("_at"), F.lit(_UPPER).alias("_kind")),
     )
-    placed = pruned_to(visible(points), requests, SERIES).withColumns(
+    bounds = ranges.select(*SERIES, F.col("request_id").alias("_id"), F.inline(ends))
+    placed = _points_wanted(visible(points), ranges).withColumns(
         {"_at": F.unix_micros("ts"), "_kind": F.lit(_POINT), "_id": F.col("point_id")}
     )
     merged = placed.unionByName(bounds, allowMissingColumns=True)
@@ -77,7 +126,7 @@ def _stretches(bounds: DataFrame, counter: Column) -> DataFrame:
 def points_in_ranges(requests: DataFrame, points: DataFrame) -> DataFrame:
     """Return the visible points that each request asks for, numbered by ``pos`` from the oldest."""
     is_point, place = F.col("_kind") == _POINT, F.col("_place")
-    timeline = _interleave(requests, points).scan(
+    timeline = interleave(requests, points).scan(
         _place=count_before(is_point), _open_ranges=sum_before(_POINT - F.col("_kind"))
     )
     needed = timeline.rows.where(~is_point | (F.col("_open_ranges") > 0))
@@ -107,7 +156,7 @@ def range_trends(requests: DataFrame, points: DataFrame) -> DataFrame:
     into aligned blocks, and a request merges the few blocks between its two bounds.
     """
     is_bound, segment, summary = F.col("_kind") != _POINT, F.col("segment"), F.col("summary")
-    counted = _interleave(requests, points).scan(earlier=count_before(is_bound)).rows
+    counted = interleave(requests, points).scan(earlier=count_before(is_bound)).rows
     opened = counted.withColumn("segment", F.col("earlier") + is_bound.cast("int"))
     segments = materialize(
         opened.where(segment > 0)
