@@ -141,3 +141,9 @@ def test_each_series_is_nearest_to_its_own_cluster(spark, data_dir, points):
     centres = np.array([places[labels == label].mean(axis=0) for label in range(5)])
     nearest = np.linalg.norm(places[:, None] - centres, axis=2).argmin(axis=1)
     assert (nearest == labels).mean() >= 0.98
+
+
+def test_an_empty_cluster_is_reseeded_for_as_long_as_there_are_distinct_places(spark):
+    placed = frame(spark, "place array<double>", [([x],) for x in (0.0, 0.0, 1.0, 5.0, 100.0)])
+    assert sorted(models.fill_clusters(placed, [[1.0], [100.0], [100.0]], 3)) == [[pytest.approx(1 / 3)], [5], [100]]
+    assert len(models.fill_clusters(placed, [[1.0]], 5)) == 4

@@ -1,9 +1,11 @@
 """Models learned across all series from their daily returns, with MLlib."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.numbers import spread
@@ -16,7 +18,7 @@ from tickvault.schemas import SERIES
 _MAX_MOVE = 0.1
 _MIN_RETURNS = 5
 _RETURN_DECIMALS = 9
-_CLUSTERING_ATTEMPTS = 5
+_MAX_ITERATIONS = 200
 # A distance, in standard deviations, that counts as none.
 _SETTLED = 1e-6
 
@@ -96,6 +98,32 @@ def return_profiles(points: DataFrame) -> DataFrame:
     return profiles.where(F.col("return_count") >= _MIN_RETURNS)
 
 
+def _nearest(centres: list[list[float]]) -> Column:
+    def distance(centre: list[float]) -> Column:
+        return F.sqrt(sum((F.col("place")[axis] - value) ** 2 for axis, value in enumerate(centre)))
+
+    offers = [F.struct(distance(at).alias("distance"), F.lit(i).alias("id")) for i, at in enumerate(centres)]
+    return F.array_min(F.array(*offers))
+
+
+def fill_clusters(placed: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """Go on with k-means on the column ``place``, reseeding an empty cluster at the row farthest from its centre.
+
+    Fewer than ``clusters`` centres remain only if there are fewer distinct places.
+    """
+    for _ in range(_MAX_ITERATIONS):
+        mean = F.array(*[F.avg(F.col("place")[axis]) for axis in range(len(centres[0]))])
+        assigned = placed.select("place", _nearest(centres).alias("nearest")).groupBy("nearest.id")
+        found = sorted(assigned.agg(mean, F.max(F.struct("nearest.distance", "place"))).collect())
+        moved, farthest = [row[1] for row in found], max(row[2] for row in found)
+        if len(moved) < clusters and farthest.distance > _SETTLED:
+            moved.append(farthest.place)
+        if len(moved) == len(centres) and max(map(math.dist, moved, centres)) <= _SETTLED:
+            break
+        centres = moved
+    return centres
+
+
 def cluster_series(points: DataFrame, clusters: int = 5) -> DataFrame:
     """Group the series by k-means on drift and volatility, each in units of its own spread."""
     profiles = materialize(return_profiles(points))
@@ -105,12 +133,9 @@ def cluster_series(points: DataFrame, clusters: int = 5) -> DataFrame:
     if not scaled:
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    placed = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    # A few extreme series can take all the starting centres; more seeding steps reach the rest.
-    for attempt in range(_CLUSTERING_ATTEMPTS):
-        learner = KMeans(k=clusters, seed=attempt, initSteps=2 << attempt, maxIter=200, tol=_SETTLED)
-        model = learner.setPredictionCol("cluster_id").fit(placed)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == clusters or model.summary.trainingCost < _SETTLED**2:
-            break
-    return model.transform(placed).drop("features")
+    placed = profiles.withColumn("place", F.array(*scaled))
+    learner = KMeans(k=clusters, seed=0, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
+    model = learner.fit(placed.withColumn("features", array_to_vector(F.col("place"))))
+    # A few extreme series can take all the starting centres and leave clusters unused.
+    centres = fill_clusters(placed, [centre.tolist() for centre in model.clusterCenters()], clusters)
+    return placed.withColumn("cluster_id", _nearest(centres)["id"]).drop("place")
