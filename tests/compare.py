@@ -24,6 +24,8 @@ _LAST_DECIMAL = {
     "gap_pct": 0,
     "avg_value": 0,
     "total_market_cap": 0,
+    "growth": 0,
+    "index_level": 0,
 }
 
 

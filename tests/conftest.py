@@ -33,6 +33,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -45,7 +47,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Treat a few rows like a large table: slice hot keys, prune scans, rewrite single files."""
+    """Treat a few rows like a large table: slice hot keys and prune scans."""
     with settings(spark, AS_IF_LARGE):
         yield
 

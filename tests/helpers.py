@@ -66,8 +66,8 @@ class FailingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.folder)
         self._doomed = doomed
 
-    def write_files(self, table: Table, rows: DataFrame) -> str:
-        path = super().write_files(table, rows)
+    def write_files(self, table: Table, rows: DataFrame) -> list[str]:
+        folders = super().write_files(table, rows)
         if table == self._doomed:
             raise Outage(table.name)
-        return path
+        return folders

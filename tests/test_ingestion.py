@@ -7,8 +7,10 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from tests.helpers import FailingWarehouse, Outage, day, frame, values
 from tickvault import schemas
-from tickvault.jobs import ingestion, reports
+from tickvault.jobs import exports, ingestion, reports
+from tickvault.jobs.assets import apply_changes
 from tickvault.jobs.points import append_points, take_points
+from tickvault.jobs.update import update_warehouse
 from tickvault.operators.market import holdings
 from tickvault.sources import tables
 from tickvault.sources.warehouse import Warehouse
@@ -84,6 +86,67 @@ def test_a_landed_line_without_its_number_stops_the_job(tmp_path, landing, wareh
     assert warehouse.snapshot().number == 0
 
 
+def test_a_second_run_opens_no_old_delivery(tmp_path, landing, warehouse):
+    deliver(landing, "payloads", snapshot(1, 5, a=1), chart(2, "a", 1))
+    loose = {"seq": 3, "data_source_id": "feed", "fetched_at": "2024-01-06T00:00:00Z", "payload": "<html>"}
+    (tmp_path / "landing/payloads/loose[1].jsonl").write_text(json.dumps(loose))
+    ingestion.run_ingestion(landing, warehouse, day(30))
+    for old in (tmp_path / "landing").rglob("[pl]*.json*"):
+        old.write_text("corrupted on purpose")
+    deliver(landing, "payloads", snapshot(1, 5, a=1), (3, "feed", None, day(6), "<html>"), chart(4, "a", 1, 2))
+    ingestion.run_ingestion(landing, warehouse, day(31))
+    assert values(warehouse.read(tables.TIMESERIES), "ts", "close") == [(day(1), 2), (day(2), 4)]
+    assert values(warehouse.read(tables.SEEN_PAYLOADS), "seq") == [1, 2, 3, 4]
+    assert values(warehouse.read(tables.REJECTED_PAYLOADS), "seq") == [3]
+
+
+def test_a_folder_still_being_delivered_waits_for_its_marker(tmp_path, landing):
+    (folder := tmp_path / "landing/payloads/today").mkdir(parents=True)
+    assert landing.deliveries("payloads") == []
+    (folder / "_SUCCESS").touch()
+    assert landing.deliveries("payloads") == ["today"]
+
+
+@pytest.mark.parametrize("is_stream", [False, True])
+def test_bodies_of_25_megabytes_are_loaded(tmp_path, landing, warehouse, is_stream):
+    filler = "x" * 25_000_000
+    bodies = {"a": {"prices": [[0, 2.5]], "notes": filler}, None: [{"id": "a", "symbol": "a", "name": "A", "x": filler}]}
+    head = {"data_source_id": "feed", "fetched_at": "2024-01-06T00:00:00Z"}
+    (folder := tmp_path / "landing/payloads").mkdir(parents=True)
+    for seq, (asset, body) in enumerate(bodies.items()):
+        (folder / f"{seq}.jsonl").write_text(json.dumps(head | {"seq": seq, "asset_id": asset, "payload": json.dumps(body)}))
+    if is_stream:
+        loads.follow_payloads(Route(landing, warehouse)).awaitTermination()
+    else:
+        ingestion.run_ingestion(landing, warehouse, day(30))
+    assert values(warehouse.read(tables.TIMESERIES), "close") == [2.5]
+    assert values(warehouse.read(tables.ASSETS), "symbol") == ["A"]
+
+
+def test_a_delete_at_the_instant_of_a_snapshot_comes_after_it(spark, warehouse):
+    ingestion.ingest_snapshots(warehouse, frame(spark, schemas.PAYLOADS, [snapshot(9, 5, a=1)]))
+    apply_changes(warehouse, frame(spark, schemas.ASSET_CHANGES, [(1, "delete", day(5), "a")]), day(30))
+    assert values(warehouse.read(tables.ASSETS), "is_deleted", "valid_to") == [(False, day(5)), (True, None)]
+
+
+def test_one_update_applies_all_feeds_in_their_order_or_none(landing, warehouse):
+    deliver(landing, "payloads", snapshot(7, 5, a=1), snapshot(8, 9, a=3), chart(9, "a", 1, 2))
+    deliver(landing, "asset_changes", (1, "delete", day(5), "a"), (2, "merge", day(5), "a"))
+    deliver(landing, "new_points", tick(1, 2, 50), tick(2, 3, 3), tick(3, None, 1))
+    deliver(landing, "retractions", (1, "a", "feed", day(1)))
+    with pytest.raises(Outage):
+        update_warehouse(landing, FailingWarehouse(warehouse, tables.REJECTED_POINTS), day(30))
+    assert warehouse.read(tables.ASSETS).isEmpty()
+
+    report = update_warehouse(landing, warehouse, day(30))
+    assert values(report, *report.columns) == [("a", 3, 3, 1, False, "A", "feed", 3, 6)]
+    ordered = values(warehouse.read(tables.ASSETS), "valid_from", "seq", "is_deleted")
+    assert [is_deleted for *_, is_deleted in ordered] == [False, True, False]
+    commit = warehouse.snapshot().number
+    assert values(update_warehouse(landing, warehouse, day(31)), "versions_added", "points_added") == [(0, 0)]
+    assert warehouse.snapshot().number == commit
+
+
 class LostAcknowledgement(Warehouse):
     """Commits and then fails, so that Spark does not learn of the commit and repeats the batch."""
 
@@ -122,6 +185,44 @@ def test_streamed_points_are_written_once_however_late(feed_to):
     assert values(after.read(tables.REJECTED_POINTS), "seq") == [3]
 
 
+def test_no_export_shows_which_delivery_wrote_a_point(tmp_path, landing, warehouse):
+    deliver(landing, "new_points", tick(1, 1, 5))
+    loads.follow_points(Route(landing, warehouse)).awaitTermination()
+    (keys,) = values(exports.export_points(warehouse.read(tables.TIMESERIES), str(tmp_path / "out")), "keys")
+    assert "high" in keys and "feed_seq" not in keys
+
+
+def test_loaded_points_reach_the_live_trend_once(landing, warehouse):
+    route = Route(landing, warehouse)
+
+    def live_trend():
+        views.follow_trends(route).awaitTermination()
+        return values(reports.read_trends(warehouse.snapshot(), tables.LIVE_TRENDS), "point_count", "pct_change")
+
+    append_points(warehouse, frame(landing.spark, schemas.NEW_POINTS, [tick(1, 1, 2), tick(2, 2, 3)]), day(30))
+    assert live_trend() == [(2, 50)]
+    deliver(landing, "new_points", tick(3, 3, 4))
+    loads.follow_points(route).awaitTermination()
+    deliver(landing, "payloads", chart(8, "a", 4))
+    ingestion.run_ingestion(landing, warehouse, day(30))
+    assert len(landing.deliveries("timeseries")) == 3
+    assert live_trend() == [(4, 300)]
+
+
+def test_handovers_are_computed_once_per_state_of_the_history(spark, landing, warehouse):
+    def label(seq):
+        deliver(landing, "new_points", tick(seq, 9, 1))
+        views.follow_labelled_points(Route(landing, warehouse)).awaitTermination()
+        return warehouse.snapshot().states[tables.LABEL_HANDOVERS.name]
+
+    first = label(1)
+    assert label(2) == first
+    ingestion.ingest_snapshots(warehouse, frame(spark, schemas.PAYLOADS, [snapshot(1, 5, a=1)]))
+    assert label(3) != first
+    states = values(warehouse.read(tables.LABELLED_POINTS), "seq", "asset_state")
+    assert states == [(1, "unknown"), (2, "unknown"), (3, "live")]
+
+
 def test_a_running_stream_applies_a_batch_again_after_a_conflict(landing, warehouse):
     rivals = [frame(landing.spark, schemas.NEW_POINTS, [tick(9, 300.5, 7)])]
 

@@ -2,13 +2,14 @@
 
 import pytest
 
-from tests.helpers import FailingWarehouse, Outage, day, frame, values
+from tests.helpers import AS_IF_LARGE, FailingWarehouse, Outage, day, frame, settings, values
 from tickvault import schemas
 from tickvault.jobs import answers, reports
 from tickvault.jobs import points as jobs
 from tickvault.operators.series import visible
 from tickvault.sources import tables
 from tickvault.sources.dataset import adopt
+from tickvault.sources.warehouse import Warehouse
 
 
 def append(warehouse, *closes):
@@ -45,6 +46,28 @@ def test_the_first_write_wins_even_once_it_is_retracted(warehouse, at_both_sizes
     assert len(set(values(warehouse.read(tables.TIMESERIES), "point_id"))) == 3
 
 
+@pytest.mark.parametrize("tuning", [{}, AS_IF_LARGE, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "3"}])
+def test_point_ids_follow_the_keys_at_any_size_and_partitioning(spark, warehouse, tuning):
+    keys = sorted((asset, on) for asset in "abc" for on in range(1, 100))
+    with settings(spark, tuning):
+        written = append(warehouse, *[(-seq, *key, 1) for seq, key in enumerate(keys)])
+    assert values(written, "point_id", "asset_id", "ts") == [(i, a, day(on)) for i, (a, on) in enumerate(keys, 1)]
+
+
+def test_a_retraction_rewrites_one_partition_without_a_shuffle(filled, capsys, at_both_sizes):
+    class Explaining(Warehouse):
+        def write_files(self, table, rows):
+            rows.explain()
+            return super().write_files(table, rows)
+
+    other_month = set(append(filled, (1, "a", 45, 1)).inputFiles())
+    retract(Explaining(filled.spark, filled.folder), "a", 5)
+    plan = capsys.readouterr().out
+    assert "Sort" in plan and plan.count("Exchange") == plan.count("BroadcastExchange")
+    assert other_month < set(filled.read(tables.TIMESERIES).inputFiles())
+    assert values(filled.read(tables.TIMESERIES).where("is_deleted"), "point_id") == [103, 104]
+
+
 def test_reruns_commit_nothing(filled):
     def run():
         append(filled, (1, "a", 9, 1), (2, "a", None, 2), (2, "a", None, 2))
@@ -62,7 +85,7 @@ def test_extra_measures_are_kept_and_older_points_read_them_as_null(spark, fille
     assert values(newest, "ingested_at", "close", "bid_size") == [(day(9), 10, None), (day(30), None, 7)]
 
 
-@pytest.mark.parametrize("name", ["is_deleted", "Ingested_At", "point_id", "TS", "bid.size", "_slice"])
+@pytest.mark.parametrize("name", ["is_deleted", "Ingested_At", "point_id", "TS", "bid.size", "_slice", "feed_seq"])
 def test_a_measure_must_not_take_a_reserved_name(spark, warehouse, name):
     batch = frame(spark, schemas.NEW_POINTS, []).selectExpr("*", f"1 AS `{name}`")
     with pytest.raises(ValueError, match=name.lower()):

@@ -1,18 +1,21 @@
 """Commits are all or nothing, and an update rewrites no more than it must."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import Outage, frame, settings, values
 from tickvault.scaling import scratch
-from tickvault.session import MAX_BROADCAST_BYTES
+from tickvault.session import BUCKETS
 from tickvault.sources.tables import ASSETS, Table
-from tickvault.sources.warehouse import ConcurrentWrite
+from tickvault.sources.warehouse import ConcurrentWrite, Warehouse
 
-LEFT = Table("left", ("k",), "k int, v string")
-RIGHT = Table("right", ("k",), "k int, v string")
+LEFT = Table("left", ("k",), "k int, v string", bucketed_by="k")
+RIGHT = Table("right", ("k",), "k int, v string", bucketed_by=None)
+TENS = Table("tens", ("k",), "k int, v string", section=lambda: F.expr("k div 10"), bucketed_by=None)
 
 
 def append(warehouse, table, *rows):
@@ -57,27 +60,61 @@ def test_writers_conflict_only_over_a_table_that_both_change(warehouse):
     assert (values(warehouse.read(LEFT), "k"), values(warehouse.read(RIGHT), "k")) == ([1, 3], [1, 2])
 
 
-@pytest.mark.parametrize("broadcast_limit", ["0", "1000"])
-def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, warehouse, as_if_large, broadcast_limit):
-    append(warehouse, LEFT, (3, "kept"))
-    untouched = set(warehouse.read(LEFT).inputFiles())
-    append(warehouse, LEFT, (1, "old"), (2, "dropped"), (4, "beside"))
-    with settings(spark, {MAX_BROADCAST_BYTES: broadcast_limit}), warehouse.transaction() as tx:
-        tx.upsert(LEFT, frame(spark, LEFT.schema, [(1, "new"), (5, "added")]), frame(spark, "k int", [(2,)]))
-    assert values(warehouse.read(LEFT), "k", "v") == [(1, "new"), (3, "kept"), (4, "beside"), (5, "added")]
-    assert untouched < set(warehouse.read(LEFT).inputFiles())
+def test_a_swap_rewrites_only_the_partitions_that_lose_a_row(spark, warehouse, at_both_sizes):
+    append(warehouse, TENS, (30, "kept"))
+    untouched = set(warehouse.read(TENS).inputFiles())
+    append(warehouse, TENS, (1, "old"), (2, "dropped"), (4, "beside"))
+    with warehouse.transaction() as tx:
+        tx.swap(TENS, frame(spark, "k int", [(1,), (2,)]), frame(spark, TENS.schema, [(1, "new"), (35, "added")]))
+    assert values(warehouse.read(TENS), "k", "v") == [(1, "new"), (4, "beside"), (30, "kept"), (35, "added")]
+    assert untouched < set(warehouse.read(TENS).inputFiles())
+
+
+def test_an_upsert_leaves_the_other_buckets_alone(spark, warehouse):
+    with settings(spark, {BUCKETS: "5"}):
+        append(warehouse, LEFT, *[(k, "old") for k in range(40)])
+    before = set(warehouse.read(LEFT).inputFiles())
+    with warehouse.transaction() as tx:
+        tx.upsert(LEFT, frame(spark, LEFT.schema, [(7, "new")]))
+    assert len(before) == 5 and len(before - set(warehouse.read(LEFT).inputFiles())) == 1
+    assert values(warehouse.read(LEFT), "k", "v") == [(k, "new" if k == 7 else "old") for k in range(40)]
+
+
+def test_the_size_of_a_commit_does_not_depend_on_the_number_of_files(spark, tmp_path):
+    def metadata_bytes(rows_per_file):
+        warehouse = Warehouse(spark, str(tmp_path / rows_per_file))
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": rows_per_file}):
+            append(warehouse, TENS, *[(k, "old") for k in range(20)])
+            with warehouse.transaction() as tx:
+                tx.upsert(TENS, frame(spark, TENS.schema, [(7, "new")]))
+        assert len(warehouse.read(TENS).inputFiles()) == 20 // int(rows_per_file)
+        return sum(file.stat().st_size for file in (tmp_path / rows_per_file / "_commits").glob("*.json"))
+
+    assert metadata_bytes("1") == metadata_bytes("10")
 
 
-def test_consolidating_merges_the_small_files_and_leaves_the_large(spark, warehouse):
+def test_consolidating_merges_the_scattered_partitions_and_leaves_the_others(warehouse):
+    append(warehouse, TENS, (30, "alone"))
+    (alone,) = warehouse.read(TENS).inputFiles()
+    for k in range(3):
+        append(warehouse, TENS, (k, "scattered"))
     with warehouse.transaction() as tx:
-        tx.append(LEFT, spark.range(0, 2000, 1, 1).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
-    (large,) = warehouse.read(LEFT).inputFiles()
-    for k in range(2000, 2003):
-        append(warehouse, LEFT, (k, "small"))
-    warehouse.consolidate(LEFT, below_bytes=10_000)
-    merged = warehouse.read(LEFT)
-    assert len(merged.inputFiles()) == 2 and large in merged.inputFiles()
-    assert values(merged, "k") == list(range(2003))
+        tx.consolidate(TENS, max_folders=2)
+    merged = warehouse.read(TENS)
+    assert len(merged.inputFiles()) == 2 and alone in merged.inputFiles()
+    assert values(merged, "k") == [0, 1, 2, 30]
+
+
+def test_kept_states_outlive_the_expired_folders(spark, warehouse):
+    append(warehouse, TENS, (1, "first"), (30, "kept"))
+    for value in ("second", "third"):
+        with warehouse.transaction() as tx:
+            tx.upsert(TENS, frame(spark, TENS.schema, [(1, value)]))
+    (expired,) = warehouse.expired_folders(keep_commits=2)
+    shutil.rmtree(expired.removeprefix("file:"))
+    assert [values(warehouse.snapshot(n).read(TENS), "v") for n in (2, 3)] == [["kept", "second"], ["kept", "third"]]
+    (next_one,) = warehouse.expired_folders(keep_commits=1, after_commit=1)
+    assert next_one != expired
 
 
 def test_columns_can_be_added_but_not_retyped(spark, warehouse):

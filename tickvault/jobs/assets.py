@@ -1,24 +1,51 @@
 """Jobs that write the version history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.times import Instant
 from tickvault.operators import history, versioning
-from tickvault.scaling.keyed import pruned_to
-from tickvault.scaling.scratch import materialize
-from tickvault.schemas import VERSION_COLUMNS
+from tickvault.scaling.keyed import highest, pruned_to
+from tickvault.scaling.scratch import materialize, measured
+from tickvault.scaling.timeline import numbered
+from tickvault.schemas import OWN_SEQS, VERSION_COLUMNS
 from tickvault.sources.tables import ASSETS, REBUILT_ASSETS, REJECTED_CHANGES, REPAIRED_ASSETS, SEEN_CHANGES
 from tickvault.sources.warehouse import Transaction, Warehouse
 
+_LAST_SEQ = "last_own_seq"
+
+
+def with_own_seqs(tx: Transaction, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Materialize rows with the next numbers, in ``order``, for versions that no change made."""
+    tx.create(ASSETS)
+    last_seq = tx.note(ASSETS, _LAST_SEQ)
+    if last_seq is None:
+        own = tx.read(ASSETS).where(F.col("seq").between(OWN_SEQS[0], OWN_SEQS[-1]))
+        last_seq = highest(own, "seq") or OWN_SEQS[0]
+    written, (count,) = measured(numbered(rows, order, name, last_seq), F.count("*"))
+    tx.record(ASSETS, _LAST_SEQ, last_seq + count)
+    return written
+
+
+def accept_changes(tx: Transaction, changes: DataFrame, assets: DataFrame, batch_time: Instant) -> DataFrame:
+    """Mark changes as taken, quarantine the late ones and unknown ops, and return the others."""
+    unseen = versioning.distinct_changes(tx.missing_from(SEEN_CHANGES, changes), batch_time)
+    screened, is_refused = materialize(versioning.screen_changes(unseen, assets)), F.isnotnull("reason")
+    tx.append(SEEN_CHANGES, screened.select("seq"))
+    tx.append_missing(REJECTED_CHANGES, screened.where(is_refused))
+    return screened.where(~is_refused)
+
 
 def store_changes(tx: Transaction, accepted: DataFrame, assets: DataFrame) -> DataFrame:
-    """Merge screened changes into the history, given the stored versions of their assets.
+    """Merge accepted changes into the history, given the stored versions of their assets.
 
-    Only files with a version to close are rewritten. Returns the closed and the opened versions.
+    Only open partitions with a version to close are rewritten. Returns the closed and the opened versions.
     """
     delta = materialize(versioning.history_delta(accepted, assets))
-    tx.upsert(ASSETS, delta.select(*VERSION_COLUMNS))
+    as_stored = delta.where("is_seed").withColumn("valid_to", F.lit(None))
+    tx.swap(ASSETS, as_stored, delta.select(*VERSION_COLUMNS))
     return delta
 
 
@@ -28,15 +55,8 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame, batch_time: Instant)
     Returns the versions opened, each with the ``replaced_seq`` of the version that it closed.
     """
     with warehouse.transaction() as tx:
-        unseen = tx.missing_from(SEEN_CHANGES, changes)
         assets = pruned_to(tx.read(ASSETS), changes, ["asset_id"])
-        screened = materialize(
-            versioning.screen_changes(versioning.distinct_changes(unseen, batch_time), assets)
-        )
-        is_refused = F.col("reason").isNotNull()
-        tx.append(SEEN_CHANGES, screened.select("seq"))
-        tx.append_missing(REJECTED_CHANGES, screened.where(is_refused))
-        delta = store_changes(tx, screened.where(~is_refused), assets)
+        delta = store_changes(tx, accept_changes(tx, changes, assets, batch_time), assets)
     return delta.where(~F.col("is_seed")).drop("is_seed")
 
 

@@ -2,19 +2,19 @@
 
 Each stage commits its table, its rejects and the list of payloads it has taken in one step. A run
 that stopped is therefore finished by starting it again, and a run over a growing landing folder
-parses only what is new.
+opens only the new deliveries.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.times import Instant
-from tickvault.jobs.assets import store_changes
+from tickvault.jobs.assets import store_changes, with_own_seqs
+from tickvault.jobs.deliveries import hand_over_points, new_deliveries
 from tickvault.jobs.points import store_points
 from tickvault.operators import payloads as parsing
 from tickvault.operators import registry, versioning
-from tickvault.scaling.keyed import next_ids, pruned_to, sorted_by, stack
-from tickvault.scaling.scratch import materialize
+from tickvault.scaling.keyed import pruned_to, stack
 from tickvault.sources.landing import Landing
 from tickvault.sources.tables import (
     ASSETS,
@@ -27,16 +27,12 @@ from tickvault.sources.tables import (
 )
 from tickvault.sources.warehouse import Snapshot, Transaction, Warehouse
 
-# Versions made from snapshots are numbered above this, clear of the change feed's own numbers.
-SNAPSHOT_SEQ_FLOOR = 1 << 62
-
-_LAST_SEQ = "last_snapshot_seq"
 _ARRIVAL = ("seq", "pos")
 
 
 def inspect_unseen(tx: Transaction, payloads: DataFrame) -> DataFrame:
     """Parse, once, the payloads that the warehouse has not taken yet."""
-    return materialize(parsing.inspect_payloads(tx.missing_from(SEEN_PAYLOADS, payloads)))
+    return parsing.inspect_payloads(tx.missing_from(SEEN_PAYLOADS, payloads))
 
 
 def _account_for(tx: Transaction, inspected: DataFrame, *further_rejects: DataFrame) -> None:
@@ -45,22 +41,27 @@ def _account_for(tx: Transaction, inspected: DataFrame, *further_rejects: DataFr
     tx.append(REJECTED_PAYLOADS, stack(parsing.rejects(inspected), *further_rejects))
 
 
+def accept_records(
+    tx: Transaction, inspected: DataFrame, assets: DataFrame, marks: DataFrame | None = None
+) -> DataFrame:
+    """Mark the snapshots as taken, quarantine their late records, and return all records screened."""
+    screened = versioning.screen_records(parsing.snapshot_records(inspected), assets, marks)
+    screened = with_own_seqs(tx, screened, _ARRIVAL, "version_seq")
+    late = parsing.records_as_rejects(screened.where("is_late"), versioning.LATE)
+    _account_for(tx, inspected.where(parsing.is_snapshot()), late)
+    return screened
+
+
+def timely_upserts(screened: DataFrame) -> DataFrame:
+    """Restate the records from :func:`accept_records` that are not late as asset changes."""
+    return parsing.records_as_upserts(screened.where(~F.col("is_late"))).withColumn("seq", F.col("version_seq"))
+
+
 def store_snapshots(tx: Transaction, inspected: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Merge the snapshot records into the history unless they are late, and return them screened."""
-    records, stored = parsing.snapshot_records(inspected), tx.read(ASSETS)
-    last_seq = tx.note(ASSETS, _LAST_SEQ)
-    if last_seq is None:
-        last_seq = max(SNAPSHOT_SEQ_FLOOR, stored.agg(F.max("seq")).first()[0] or 0)
-    assets = pruned_to(stored, records, ["asset_id"])
-    in_turn = sorted_by(versioning.screen_records(records, assets, marks), _ARRIVAL)
-    screened = materialize(in_turn.withColumn("version_seq", next_ids(after=last_seq)))
-
-    is_late = F.col("is_late")
-    upserts = parsing.records_as_upserts(screened.where(~is_late))
-    store_changes(tx, upserts.withColumn("seq", F.col("version_seq")), assets)
-    tx.record(ASSETS, _LAST_SEQ, screened.agg(F.max("version_seq")).first()[0] or last_seq)
-    late = parsing.records_as_rejects(screened.where(is_late), versioning.LATE)
-    _account_for(tx, inspected.where(parsing.is_snapshot()), late)
+    assets = pruned_to(tx.read(ASSETS), parsing.snapshot_records(inspected), ["asset_id"])
+    screened = accept_records(tx, inspected, assets, marks)
+    store_changes(tx, timely_upserts(screened), assets)
     return screened
 
 
@@ -71,10 +72,15 @@ def store_charts(tx: Transaction, inspected: DataFrame, batch_time: Instant) ->
     return appended
 
 
+def store_sources(tx: Transaction, registrations: DataFrame) -> DataFrame:
+    """Append the providers that the registry lacks, and return them."""
+    return tx.append(DATASOURCES, registry.new_sources(registrations, tx.read(DATASOURCES)))
+
+
 def register_sources(warehouse: Warehouse, registrations: DataFrame) -> DataFrame:
     """Add the providers that the registry lacks, and return them. No stored entry changes."""
     with warehouse.transaction() as tx:
-        return tx.append(DATASOURCES, registry.new_sources(registrations, tx.read(DATASOURCES)))
+        return store_sources(tx, registrations)
 
 
 def ingest_snapshots(warehouse: Warehouse, payloads: DataFrame) -> None:
@@ -119,12 +125,14 @@ def load_report(before: Snapshot, after: Snapshot) -> DataFrame:
 
 
 def run_ingestion(landing: Landing, warehouse: Warehouse, batch_time: Instant) -> DataFrame:
-    """Run all three stages over a landing folder, and return the :func:`load_report`."""
+    """Run all three stages over the new deliveries in a landing folder, and return the :func:`load_report`."""
     before = warehouse.set_up().snapshot()
-    register_sources(warehouse, landing.read("source_registrations"))
-    with warehouse.transaction() as tx:
-        inspected = inspect_unseen(tx, landing.read("payloads"))
-        store_snapshots(tx, inspected)
-        tx.commit()
-        store_charts(tx, inspected, batch_time)
+    with new_deliveries(landing, warehouse, "source_registrations", "payloads") as (registrations, payloads):
+        register_sources(warehouse, registrations)
+        with warehouse.transaction() as tx:
+            inspected = inspect_unseen(tx, payloads)
+            store_snapshots(tx, inspected)
+            tx.commit()
+            store_charts(tx, inspected, batch_time)
+    hand_over_points(warehouse, landing)
     return load_report(before, warehouse.snapshot())

@@ -8,33 +8,40 @@ from pyspark.sql import functions as F
 from tickvault.functions.times import Instant
 from tickvault.operators import points
 from tickvault.operators.series import visible
-from tickvault.scaling.keyed import matching, next_ids
-from tickvault.scaling.scratch import materialize
-from tickvault.schemas import POINT_KEY
+from tickvault.scaling.keyed import highest, matching, may_broadcast
+from tickvault.scaling.scratch import materialize, measured, observed
+from tickvault.scaling.timeline import numbered
+from tickvault.schemas import FEED_SEQ, POINT_KEY
 from tickvault.sources.tables import REJECTED_POINTS, TIMESERIES
 from tickvault.sources.warehouse import Transaction, Warehouse
 
 _LAST_ID = "last_point_id"
 
 
-def store_points(
-    tx: Transaction, batch: DataFrame, batch_time: Instant, arrival: Sequence[str] = ("seq",)
-) -> DataFrame:
-    """Append the first write of each new key under a new point id, and return those points."""
-    stored = tx.read(TIMESERIES)
+def append_numbered(tx: Transaction, rows: DataFrame, order: Sequence[str], dropping: Sequence[str]) -> DataFrame:
+    """Append points under the next ids, by their rank in ``order``, and return them as written."""
     last_id = tx.note(TIMESERIES, _LAST_ID)
     if last_id is None:
-        last_id = stored.agg(F.max("point_id")).first()[0] or 0
-    fresh = points.points_to_append(batch, stored, batch_time, arrival)
-    numbered = TIMESERIES.arrange(fresh).withColumn("point_id", next_ids(after=last_id))
-    written = tx.append(TIMESERIES, numbered, is_arranged=True)
-    tx.record(TIMESERIES, _LAST_ID, written.agg(F.max("point_id")).first()[0] or last_id)
+        last_id = highest(tx.read(TIMESERIES), "point_id") or 0
+    counted, fetch_count = observed(numbered(rows, order, "point_id", last_id).drop(*dropping), F.count("*"))
+    written = tx.append(TIMESERIES, counted)
+    tx.record(TIMESERIES, _LAST_ID, last_id + (fetch_count()[0] or 0))
     return written
 
 
-def take_points(tx: Transaction, batch: DataFrame, batch_time: Instant) -> DataFrame:
+def store_points(
+    tx: Transaction, batch: DataFrame, batch_time: Instant, arrival: Sequence[str], keeps_seq: bool = False
+) -> DataFrame:
+    """Append the first write of each new key, and return those points. Their ids follow their keys."""
+    fresh = points.points_to_append(batch, tx.read(TIMESERIES), batch_time, arrival)
+    if keeps_seq:
+        fresh = fresh.withColumn(FEED_SEQ, F.col("seq"))
+    return append_numbered(tx, fresh, POINT_KEY, dropping=arrival)
+
+
+def take_points(tx: Transaction, batch: DataFrame, batch_time: Instant, keeps_seq: bool = False) -> DataFrame:
     """Store a batch of a point feed and quarantine its rows without a time."""
-    written = store_points(tx, batch, batch_time)
+    written = store_points(tx, batch, batch_time, ["seq"], keeps_seq)
     untimed = batch.where(~points.has_time()).dropDuplicates(["seq"])
     tx.append_missing(REJECTED_POINTS, untimed.withColumn("reason", F.lit("no_time")))
     return written
@@ -46,14 +53,25 @@ def append_points(warehouse: Warehouse, batch: DataFrame, batch_time: Instant) -
         return take_points(tx, batch, batch_time)
 
 
-def retract_points(warehouse: Warehouse, retractions: DataFrame) -> None:
-    """Hide the points that ``retractions`` name, rewriting only the files that hold one."""
+def store_retractions(tx: Transaction, retractions: DataFrame) -> DataFrame:
+    """Hide the visible points that ``retractions`` name, and return their ids and keys.
+
+    No point changes its partition, so the touched partitions are rewritten with a local sort only,
+    unless the ids are too many to broadcast.
+    """
+    matched = matching(visible(tx.read(TIMESERIES)), retractions, POINT_KEY)
+    hidden, (count,) = measured(matched.select("point_id", *POINT_KEY), F.count("*"))
+    flags, are_few = hidden.select("point_id", F.lit(True).alias("_hidden")), may_broadcast(tx.spark, count)
+    rows = tx.take_partitions(TIMESERIES, hidden).join(F.broadcast(flags) if are_few else flags, "point_id", "left")
+    marked = rows.withColumn("is_deleted", F.col("is_deleted") | F.isnotnull("_hidden")).drop("_hidden")
+    tx.append(TIMESERIES, marked, is_grouped=are_few)
+    return hidden
+
+
+def retract_points(warehouse: Warehouse, retractions: DataFrame) -> DataFrame:
+    """Hide the points that ``retractions`` name, and return the ids and keys of those that were visible."""
     with warehouse.transaction() as tx:
-        tx.rewrite(
-            TIMESERIES,
-            affected=lambda stored: matching(visible(stored), retractions, POINT_KEY),
-            change=lambda rows: points.mark_retractions(rows, retractions).drop("newly_retracted"),
-        )
+        return store_retractions(tx, retractions)
 
 
 def compact_points(warehouse: Warehouse) -> DataFrame:

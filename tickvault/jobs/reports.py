@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tickvault.functions.summaries import MIN_TREND_POINTS, has_trend, trend_figures
 from tickvault.functions.times import Instant
 from tickvault.jobs.ingestion import ingest_charts
-from tickvault.operators import forecasts, models, trends
+from tickvault.operators import consolidation, forecasts, models, trends
 from tickvault.operators.series import of_series
 from tickvault.scaling.keyed import matching
 from tickvault.scaling.scratch import materialize
 from tickvault.schemas import SERIES
 from tickvault.sources.tables import (
+    ASSETS,
+    DAILY_PRICES,
     DIRECTION_ERRORS,
     DIRECTION_FORECASTS,
     FORECASTS,
@@ -43,7 +45,7 @@ def read_trends(tables: Snapshot, table: Table = TRENDS) -> DataFrame:
 def _renew(tx: Transaction, table: Table, fresh: DataFrame, *series: str | None) -> None:
     """Replace a whole report, or only its rows for the asset or provider in ``series``."""
     if tx.has(table) and series != (None, None):
-        tx.upsert(table, materialize(fresh), dropping=of_series(tx.read(table), *series))
+        tx.swap(table, of_series(tx.read(table), *series), fresh)
     else:
         tx.overwrite(table, fresh)
 
@@ -89,6 +91,13 @@ def publish_forecasts(
     return of_series(warehouse.read(FORECASTS), *series)
 
 
+def publish_daily_prices(warehouse: Warehouse, first_date: str, last_date: str) -> DataFrame:
+    """Write and return one price, across providers, for each live instrument and date of a period."""
+    with warehouse.transaction() as tx:
+        prices = consolidation.consolidated_prices(tx.read(TIMESERIES), tx.read(ASSETS), first_date, last_date)
+        return tx.overwrite(DAILY_PRICES, prices)
+
+
 def publish_directions(warehouse: Warehouse, split: Instant) -> DataFrame:
     """Write and return the chance of a rise for the days from ``split`` on, learned before it.
 

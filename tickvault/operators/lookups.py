@@ -46,15 +46,8 @@ def live_assets(assets: DataFrame, moment: Instant | None = None) -> DataFrame:
     return versions.where(~F.col("is_deleted"))
 
 
-def asof_join(rows: DataFrame, assets: DataFrame, time: str, row_id: str) -> DataFrame:
-    """Add to each row the ``version`` struct that its asset had at the row's ``time``, or null.
-
-    A null time asks for the current version. ``row_id`` is a whole number that tells rows apart.
-
-    A join on the asset with a range condition would compare each row with every version of its
-    asset. Instead the rows are sorted in among the handovers, and each picks up the last one.
-    """
-    answers = handovers(assets).select(
+def _pick_up(rows: DataFrame, turns: DataFrame, time: str, row_id: str) -> DataFrame:
+    answers = turns.select(
         "asset_id",
         F.col("at").alias("_at"),
         F.lit(False).alias("_asks"),
@@ -73,15 +66,35 @@ def asof_join(rows: DataFrame, assets: DataFrame, time: str, row_id: str) -> Dat
     return answered.where("_asks").select(*rows.columns, "_answer.version")
 
 
+def asof_join(rows: DataFrame, assets: DataFrame, time: str, row_id: str) -> DataFrame:
+    """Add to each row the ``version`` struct that its asset had at the row's ``time``, or null.
+
+    A null time asks for the current version. ``row_id`` is a whole number that tells rows apart.
+
+    A join on the asset with a range condition would compare each row with every version of its
+    asset. Instead the rows are sorted in among the handovers, and each picks up the last one.
+    """
+    return _pick_up(rows, handovers(assets), time, row_id)
+
+
 def probe_versions(probes: DataFrame, assets: DataFrame) -> DataFrame:
     """Give each ``(probe_id, asset_id, t)`` its ``version``, reading only the assets asked for."""
     return asof_join(probes, pruned_to(assets, probes, ["asset_id"]), "t", "probe_id")
 
 
+def label_handovers(assets: DataFrame) -> DataFrame:
+    """Return the handovers that labelling needs. They can be stored for as long as the history stands."""
+    return handovers(narrowed(assets, "symbol", "instrument_class", market_cap()))
+
+
 def label_points(points: DataFrame, assets: DataFrame, row_id: str = "point_id") -> DataFrame:
     """Label each point with its asset as it was at the point's own time, free of hindsight."""
-    labels = narrowed(assets, "symbol", "instrument_class", market_cap())
-    return asof_join(points, labels, "ts", row_id).select(
+    return label_points_from(points, label_handovers(assets), row_id)
+
+
+def label_points_from(points: DataFrame, turns: DataFrame, row_id: str) -> DataFrame:
+    """Label points as :func:`label_points` does, given the :func:`label_handovers` of their assets."""
+    return _pick_up(points, turns, "ts", row_id).select(
         *points.columns,
         asset_state(F.col("version.is_deleted")).alias("asset_state"),
         F.col("version.seq").alias("version_seq"),

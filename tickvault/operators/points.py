@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tickvault.functions.numbers import finite
 from tickvault.functions.times import Instant, instant
 from tickvault.scaling.keyed import first_per_key, look_up, pruned_to
-from tickvault.schemas import POINT_KEY
+from tickvault.schemas import FEED_SEQ, POINT_KEY
 
 # Columns that the warehouse fills in, which a feed must not send as measures.
-_STAMPED = ("point_id", "ingested_at", "is_deleted")
+_STAMPED = ("point_id", "ingested_at", "is_deleted", FEED_SEQ)
 _PLAIN_NAME = re.compile(r"[a-z]\w*")
 
 
@@ -43,9 +43,9 @@ def first_writes(batch: DataFrame, stored: DataFrame, arrival: Sequence[str] = (
 def points_to_append(
     batch: DataFrame, stored: DataFrame, batch_time: Instant, arrival: Sequence[str] = ("seq",)
 ) -> DataFrame:
-    """Return the :func:`first_writes` as points loaded at ``batch_time``, with all their measures."""
+    """Return the :func:`first_writes` as points loaded at ``batch_time``, with all their columns."""
     check_measures(batch)
-    fresh = first_writes(batch, stored, arrival).drop(*arrival)
+    fresh = first_writes(batch, stored, arrival)
     return fresh.withColumns({"ingested_at": instant(batch_time), "is_deleted": F.lit(False)})
 
 

@@ -34,36 +34,35 @@ def universe_diff(assets: DataFrame, old: Instant, new: Instant) -> DataFrame:
     )
 
 
-def daily_universe(assets: DataFrame, first_date: Instant, last_date: Instant) -> DataFrame:
-    """Count the live assets and add up their market value, by class, at each midnight UTC.
+def live_each_day(
+    assets: DataFrame, first_date: Instant, last_date: Instant, *fields: Column | str, micros_into_day: int = 0
+) -> DataFrame:
+    """Return ``seq`` and ``fields`` of each asset's live version at one time of each UTC ``date``.
 
-    Each version is expanded to the midnights it covers rather than joined to a calendar. The many
+    Each version is expanded to the dates it covers rather than joined to a calendar. The many
     short versions of a busy asset cover none and never reach the shuffle.
     """
 
-    def next_midnight(ts: str) -> Column:
-        return -floor_div(-F.unix_micros(ts), MICROS_PER_DAY)
+    def next_day(ts: str) -> Column:
+        return -floor_div(micros_into_day - F.unix_micros(ts), MICROS_PER_DAY)
 
     first_day, last_day = (epoch_micros(date) // MICROS_PER_DAY for date in (first_date, last_date))
-    start = F.greatest(next_midnight("valid_from"), F.lit(first_day)).cast("int")
-    end = F.least(next_midnight("valid_to") - 1, F.lit(last_day)).cast("int")
+    start = F.greatest(next_day("valid_from"), F.lit(first_day)).cast("int")
+    end = F.least(next_day("valid_to") - 1, F.lit(last_day)).cast("int")
     covering = assets.where(start <= end).select(
-        "asset_id",
-        *VERSION_ORDER,
-        "is_deleted",
-        "instrument_class",
-        finite(market_cap()).alias("market_cap"),
-        F.explode(F.sequence(start, end)).alias("day"),
+        "asset_id", *VERSION_ORDER, "is_deleted", *fields, F.explode(F.sequence(start, end)).alias("day")
     )
-    return (
-        last_per_key(covering, ["asset_id", "day"], VERSION_ORDER)
-        .where(~F.col("is_deleted"))
-        .groupBy(F.date_from_unix_date("day").alias("as_of_date"), "instrument_class")
-        .agg(
-            F.count("*").alias("asset_count"),
-            F.count("market_cap").alias("valued_count"),
-            F.sum("market_cap").alias("total_market_cap"),
-        )
+    live = last_per_key(covering, ["asset_id", "day"], VERSION_ORDER).where(~F.col("is_deleted"))
+    return live.withColumn("date", F.date_from_unix_date("day")).drop("day", "valid_from", "is_deleted")
+
+
+def daily_universe(assets: DataFrame, first_date: Instant, last_date: Instant) -> DataFrame:
+    """Count the live assets and add up their market value, by class, at each midnight UTC."""
+    live = live_each_day(assets, first_date, last_date, "instrument_class", finite(market_cap()).alias("market_cap"))
+    return live.groupBy(F.col("date").alias("as_of_date"), "instrument_class").agg(
+        F.count("*").alias("asset_count"),
+        F.count("market_cap").alias("valued_count"),
+        F.sum("market_cap").alias("total_market_cap"),
     )
 
 

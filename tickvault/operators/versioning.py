@@ -13,7 +13,7 @@ from tickvault.functions.versions import comparable, tracked_state, version_rank
 from tickvault.operators.lookups import current_versions
 from tickvault.scaling.keyed import last_per_key, look_up
 from tickvault.scaling.timeline import Timeline, following, max_before, previous
-from tickvault.schemas import TRACKED, VERSION_COLUMNS, VERSION_FIELDS, VERSION_ORDER
+from tickvault.schemas import OWN_SEQS, TRACKED, VERSION_COLUMNS, VERSION_FIELDS, VERSION_ORDER
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -58,13 +58,16 @@ def screen_records(records: DataFrame, assets: DataFrame, marks: DataFrame | Non
     ``marks`` it has kept, each asset's ``not_before`` after its last record. Then records count in
     arrival order: one is late if an earlier one was fetched after it, in this batch or any other.
     """
-    newest = assets.groupBy("asset_id").agg(F.max("valid_from").alias("newest"))
-    just_after = F.timestamp_micros(F.unix_micros("newest") + 1)
+    micros = F.unix_micros("valid_from")
+    # A version made by a change ranks above any that a record could open at the same instant.
+    earliest = F.timestamp_micros(F.max(micros + (F.col("seq") > OWN_SEQS[-1]).cast("int")))
+    newest = assets.groupBy("asset_id").agg(F.max(micros).alias("newest"), earliest.alias("earliest"))
+    just_after = F.timestamp_micros(F.col("newest") + 1)
     if marks is None:
         limits = newest.select("asset_id", just_after.alias("not_before"))
         screened = look_up(records, limits, "asset_id")
     else:
-        limit = F.greatest(F.coalesce("not_before", just_after), "newest")
+        limit = F.greatest(F.coalesce("not_before", just_after), "earliest")
         limits = newest.join(marks, "asset_id", "full").select("asset_id", limit.alias("not_before"))
         arrivals = Timeline.of(records, ["asset_id"], ["seq", "pos"])
         raced = arrivals.scan(ahead=max_before(F.col("fetched_at"))).rows
@@ -175,7 +178,7 @@ def revise_history(
 
     ``log`` holds all changes including those that just ``arrived``; ``history`` was built without
     them. Returns the versions from each asset's last undisturbed one on, and the stored versions
-    that these supersede.
+    that these replace.
     """
     earliest = F.col("earliest")
     reach = arrived.groupBy("asset_id").agg(F.min(_change_rank()).alias("earliest"))
@@ -183,7 +186,7 @@ def revise_history(
     seeds = last_per_key(stored.where(version_rank() < earliest), ["asset_id"], VERSION_ORDER)
     replayed = look_up(log, reach, "asset_id", "inner").where(_change_rank() >= earliest)
     revised = chain_versions(replayed, seeds).select(*VERSION_COLUMNS)
-    return revised, stored.where(version_rank() >= earliest).select(*VERSION_COLUMNS)
+    return revised, seeds.unionByName(stored.where(version_rank() >= earliest)).select(*VERSION_COLUMNS)
 
 
 def preview_upserts(changes: DataFrame, assets: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.times import Instant
 from tickvault.functions.versions import current_price, version_rank
-from tickvault.jobs import ingestion, reports
+from tickvault.jobs import ingestion, reports, update
 from tickvault.operators import payloads
 from tickvault.operators.history import number_versions
 from tickvault.plans import BATCH_TIME
@@ -67,6 +67,12 @@ def ingest_run(spark: SparkSession, data_dir: str, batch_time: Instant = BATCH_T
     return ingestion.run_ingestion(landing, warehouse, batch_time)
 
 
+def update_warehouse(spark: SparkSession, data_dir: str, batch_time: Instant = BATCH_TIME) -> DataFrame:
+    """Apply all five feeds in one run, and tell what each asset gained and where it stands."""
+    landing = scratch_landing(spark, data_dir, *update.FEEDS)
+    return update.update_warehouse(landing, scratch_warehouse(spark, data_dir, *CORE_TABLES), batch_time)
+
+
 def ingest_first_load(
     spark: SparkSession, data_dir: str, batch_time: Instant = BATCH_TIME
 ) -> DataFrame:

@@ -4,6 +4,10 @@ from tickvault.plans.shared_sql import (
     BATCH_TIME,
     CHANGE,
     DIRECTION,
+    DISTINCT_CHANGES,
+    FIELDS,
+    FIRST_WRITES,
+    NEWEST_FIRST,
     NEXT_CLOSE,
     PRICE,
     applied_one_by_one,
@@ -167,3 +171,36 @@ SELECT asset_id, data_source_id, count(*) AS point_count,
        round({CHANGE}, 4) AS pct_change, {DIRECTION} AS direction, {NEXT_CLOSE} AS predicted_next_close
 FROM {series("loaded_points")} GROUP BY asset_id, data_source_id HAVING count(*) >= 2
 """
+
+_ALL_CHANGES = f"""(
+    SELECT seq - (1::BIGINT << 62) AS seq, op, effective_at, asset_id, {FIELDS} FROM {as_upserts("timely")}
+    UNION ALL BY NAME
+    FROM {DISTINCT_CHANGES} c
+    ANTI JOIN assets a ON a.asset_id = c.asset_id AND (a.valid_from, a.seq) >= (effective_at, c.seq)
+    WHERE op IN ('upsert', 'delete')
+)"""
+
+UPDATE_REPORT = f"""
+WITH RECURSIVE {PARSED}, {applied_one_by_one(_ALL_CHANGES)},
+flagged AS (
+    SELECT p.*, r.ts IS NOT NULL AND NOT coalesce(is_deleted, false) AS is_hit
+    FROM (
+        FROM loaded_points UNION ALL BY NAME
+        FROM {FIRST_WRITES} ANTI JOIN loaded_points USING (asset_id, data_source_id, ts)
+    ) p
+    LEFT JOIN (SELECT DISTINCT * EXCLUDE (seq) FROM retractions) r USING (asset_id, data_source_id, ts)
+),
+held AS (
+    SELECT asset_id, count(*) FILTER (point_id IS NULL) AS added, count(*) FILTER (is_hit) AS retracted,
+           avg(close) FILTER (isfinite(close) AND NOT is_hit AND is_deleted IS NOT true) AS avg_close
+    FROM flagged GROUP BY asset_id
+)
+SELECT asset_id, coalesce(versions, 0) AS versions_added, coalesce(added, 0) AS points_added,
+       coalesce(retracted, 0) AS points_retracted, is_deleted, symbol, source_id,
+       {PRICE} AS current_price, avg_close
+FROM (SELECT DISTINCT asset_id FROM merged) FULL JOIN held USING (asset_id)
+LEFT JOIN (SELECT asset_id, count(*) AS versions FROM opened GROUP BY ALL) USING (asset_id)
+LEFT JOIN (
+    FROM merged WHERE valid_to IS NULL QUALIFY row_number() OVER (PARTITION BY asset_id {NEWEST_FIRST}) = 1
+) USING (asset_id)
+"""

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tickvault.functions.times import Instant
 from tickvault.jobs import points as jobs
 from tickvault.jobs.answers import answer_ranges
+from tickvault.jobs.reports import publish_daily_prices
 from tickvault.operators import lookups, market, points, series, sketches
 from tickvault.plans import BATCH_TIME
 from tickvault.schemas import POINT_KEY, SERIES
 from tickvault.sources.dataset import read_table, read_tables, scratch_warehouse
-from tickvault.sources.tables import TIMESERIES
+from tickvault.sources.tables import ASSETS, TIMESERIES
 
 _NUMBERED_POINT = ("point_id", *SERIES, "pos", "ts", "close", "volume", "ingested_at")
 
@@ -25,12 +26,9 @@ def append_points(spark: SparkSession, data_dir: str, batch_time: Instant = BATC
 def retract_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hide the retracted points, and return the table afterwards with the newly hidden flagged."""
     warehouse = scratch_warehouse(spark, data_dir, TIMESERIES)
-    hidden_before = warehouse.read(TIMESERIES).where("is_deleted")
-    jobs.retract_points(warehouse, read_table(spark, data_dir, "retractions"))
-    flags = hidden_before.select("point_id", F.lit(False).alias("newly_retracted"))
-    newly_retracted = F.coalesce("newly_retracted", "is_deleted").alias("newly_retracted")
-    after = warehouse.read(TIMESERIES).join(flags, "point_id", "left")
-    return after.select("point_id", *POINT_KEY, "close", "is_deleted", newly_retracted)
+    hidden = jobs.retract_points(warehouse, read_table(spark, data_dir, "retractions"))
+    after = warehouse.read(TIMESERIES).join(hidden.select("point_id", F.lit(True).alias("hit")), "point_id", "left")
+    return after.select("point_id", *POINT_KEY, "close", "is_deleted", F.isnotnull("hit").alias("newly_retracted"))
 
 
 def compact_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +78,13 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_bars(read_table(spark, data_dir, "timeseries")).drop("first_ts")
 
 
+def consolidated_prices(
+    spark: SparkSession, data_dir: str, first_date: str = "2024-01-01", last_date: str = "2024-06-30"
+) -> DataFrame:
+    """Write and return one price per live instrument and day, merged over providers and carried over gaps."""
+    return publish_daily_prices(scratch_warehouse(spark, data_dir, TIMESERIES, ASSETS), first_date, last_date)
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of days that are missing inside each series, to plan backfills."""
     return series.gaps(read_table(spark, data_dir, "timeseries"))

@@ -5,8 +5,10 @@ from tickvault.plans.shared_sql import (
     BATCH_TIME,
     CURRENT,
     DAILY_CLOSES,
+    MEDIAN_CLOSES,
     POSITION,
     PRICED,
+    evening_versions,
     finite,
     labelled,
 )
@@ -140,3 +142,10 @@ FROM (
 ) LEFT JOIN {CURRENT} c USING (asset_id)
 WHERE c.is_deleted IS NOT false OR data_source_id NOT IN (SELECT data_source_id FROM datasources)
 """
+
+CONSOLIDATED_PRICES = f"""
+SELECT v.asset_id, trade_date, seq AS version_seq, price_date, close,
+       coalesce(source_count, 0) AS source_count
+FROM {evening_versions("2024-01-01", "2024-06-30")} v
+ASOF LEFT JOIN {MEDIAN_CLOSES} p ON v.asset_id = p.asset_id AND trade_date >= price_date
+"""

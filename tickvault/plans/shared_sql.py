@@ -27,6 +27,12 @@ DAILY_CLOSES = f"""(
     SELECT asset_id, data_source_id, trade_date, last(close ORDER BY ts, point_id) AS close
     FROM {PRICED} GROUP BY ALL
 )"""
+MEDIAN_CLOSES = f"""(
+    SELECT asset_id, trade_date AS price_date, count(*) AS source_count,
+           list(close ORDER BY close)[(count(*) + 1) // 2] / 2
+           + list(close ORDER BY close)[count(*) // 2 + 1] / 2 AS close
+    FROM {DAILY_CLOSES} GROUP BY asset_id, trade_date
+)"""
 POSITION = "row_number() OVER (PARTITION BY asset_id, data_source_id ORDER BY ts, point_id) - 1"
 
 FIRST_WRITES = """(
@@ -72,6 +78,17 @@ def covering(moment: str) -> str:
     return f"(valid_from <= {moment} AND coalesce(valid_to > {moment}, true))"
 
 
+def evening_versions(first_date: str, last_date: str) -> str:
+    """The undeleted version of each asset at the last microsecond of each ``trade_date``."""
+    evening = "timezone('UTC', trade_date + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND)"
+    return f"""(
+        FROM (SELECT unnest(generate_series(DATE '{first_date}', DATE '{last_date}', INTERVAL 1 DAY))::DATE
+                  AS trade_date)
+        JOIN assets ON {covering(evening)}
+        QUALIFY row_number() OVER (PARTITION BY asset_id, trade_date {NEWEST_FIRST}) = 1 AND NOT is_deleted
+    )"""
+
+
 def labelled(points: str, row_id: str) -> str:
     """The points with the state, number and fields of the version that covers their time."""
     return f"""(

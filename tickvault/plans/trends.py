@@ -7,7 +7,7 @@ from tickvault.functions.summaries import TREND_COLUMNS
 from tickvault.functions.times import Instant
 from tickvault.jobs import reports
 from tickvault.jobs.points import append_points
-from tickvault.operators import comparisons, market, ranges, trends
+from tickvault.operators import comparisons, consolidation, market, ranges, trends
 from tickvault.plans import BATCH_TIME
 from tickvault.schemas import SERIES
 from tickvault.sources.dataset import read_table, read_tables, scratch_warehouse
@@ -86,3 +86,10 @@ def top_movers(
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rising, falling and flat series by class and region, with the median change."""
     return market.breadth(*read_tables(spark, data_dir, "assets", "timeseries"))
+
+
+def market_index(
+    spark: SparkSession, data_dir: str, first_date: str = "2024-01-02", last_date: str = "2024-06-30"
+) -> DataFrame:
+    """Compute a daily price index per class, weighted by the market values known at the time."""
+    return consolidation.market_index(*read_tables(spark, data_dir, "timeseries", "assets"), first_date, last_date)

@@ -1,7 +1,17 @@
 """The results of the trend queries, stated in DuckDB SQL."""
 
 from tickvault.plans.points_sql import requested
-from tickvault.plans.shared_sql import APPENDED, CHANGE, DAILY_CLOSES, DIRECTION, LIVE, TREND_FIGURES, series
+from tickvault.plans.shared_sql import (
+    APPENDED,
+    CHANGE,
+    DAILY_CLOSES,
+    DIRECTION,
+    LIVE,
+    MEDIAN_CLOSES,
+    TREND_FIGURES,
+    evening_versions,
+    series,
+)
 
 _PER_SERIES = "GROUP BY asset_id, data_source_id HAVING count(*) >= 2"
 
@@ -129,3 +139,21 @@ SELECT CASE grouping(instrument_class, region) WHEN 0 THEN 'region' WHEN 1 THEN
 FROM moves JOIN {LIVE} USING (asset_id)
 GROUP BY ROLLUP (instrument_class, region) HAVING count(*) > 0
 """
+
+MARKET_INDEX = f"""
+WITH prices AS MATERIALIZED {MEDIAN_CLOSES},
+members AS (
+    SELECT eve + 1 AS trade_date, instrument_class, attributes['marketCap'] AS weight,
+           earlier.close AS first_close, later.close AS next_close
+    FROM (SELECT *, trade_date AS eve FROM {evening_versions("2024-01-01", "2024-06-29")}) v
+    ASOF JOIN prices earlier ON v.asset_id = earlier.asset_id AND eve >= earlier.price_date
+    ASOF JOIN prices later ON v.asset_id = later.asset_id AND eve + 1 >= later.price_date
+)
+SELECT *, 100 * product(growth) OVER (PARTITION BY instrument_class ORDER BY trade_date) AS index_level
+FROM (
+    SELECT trade_date, instrument_class, count(*) AS member_count, sum(weight) AS total_market_cap,
+           exp(sum(weight * ln(next_close / first_close)) / sum(weight)) AS growth
+    FROM members WHERE isfinite(weight) AND weight > 0 AND first_close > 0 AND next_close > 0
+    GROUP BY ALL
+)
+"""

@@ -1,5 +1,9 @@
 """The landing folder, where fetchers and feeds drop files for the warehouse to pick up."""
 
+import re
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +16,8 @@ _JSON_FEEDS = {
     "payloads": ("seq", "data_source_id", "fetched_at"),
     "source_registrations": ("seq", "data_source_id", "name", "requested_at"),
 }
-_READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
+# A line holds a whole body as one string, which may be as long as the JVM allows.
+_READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "maxStringLen": 2**31 - 1, "recursiveFileLookup": True}
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -20,6 +25,11 @@ def _file_format(feed: str) -> str:
     return "json" if feed in _JSON_FEEDS else "parquet"
 
 
+def _literal(name: str) -> str:
+    """Keep Spark from reading a file's name as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
+
+
 def _checked(rows: DataFrame, feed: str) -> DataFrame:
     return rows.withColumns(
         {
@@ -32,6 +42,9 @@ def _checked(rows: DataFrame, feed: str) -> DataFrame:
 class Landing:
     """One subfolder per feed, read with the feed's declared schema.
 
+    A delivery is a file in there, or a folder of files with a ``_SUCCESS`` marker. It must have a new
+    name, appear whole and never change; names that begin with ``_`` or ``.`` are drafts.
+
     A provider's body may be anything and is quarantined if bad. The line around it is the
     fetcher's own, so a broken one means a broken file and stops the job before it commits.
     """
@@ -46,22 +59,37 @@ class Landing:
             self._folder.make(feed)
         return f"{self._folder.path}/{feed}"
 
-    def deliver(self, feed: str, rows: DataFrame) -> None:
-        """Land rows as new files, for instance to replay an archive."""
-        writer = rows.write.format(_file_format(feed)).options(**_WRITE_OPTIONS)
-        writer.mode("append").save(self.path(feed))
-
-    def read(self, feed: str, schema: str | None = None) -> DataFrame:
-        """Read all that has landed. Pass a ``schema`` for a feed with further columns."""
-        return self._load(self.spark.read, feed, schema)
+    def has(self, feed: str) -> bool:
+        """Tell whether a feed has been delivered to or followed."""
+        return self._folder.has(feed)
+
+    def deliveries(self, feed: str) -> list[str]:
+        """Name the complete deliveries of a feed."""
+        folder = Folder(self.spark, self.path(feed))
+        names = [name for name in folder.names() if not name.startswith(("_", "."))]
+        return [name for name in names if folder.is_file(name) or folder.has(f"{name}/_SUCCESS")]
+
+    def deliver(self, feed: str, rows: DataFrame, name: str | None = None) -> None:
+        """Land rows as one delivery, for instance to replay an archive, unless one of that ``name`` exists."""
+        unique, folder = uuid.uuid4().hex, Folder(self.spark, self.path(feed))
+        rows.write.format(_file_format(feed)).options(**_WRITE_OPTIONS).save(f"{folder.path}/_{unique}")
+        if not folder.has(f"_{unique}/_SUCCESS"):
+            folder.write(f"_{unique}/_SUCCESS", b"")
+        folder.reveal(f"_{unique}", name or unique)
+
+    def read(self, feed: str, schema: str | None = None, deliveries: Sequence[str] | None = None) -> DataFrame:
+        """Read some ``deliveries``, or all that has landed. Pass a ``schema`` for a feed with further columns."""
+        folder = self.path(feed)
+        paths = [folder] if deliveries is None else [f"{folder}/{_literal(name)}" for name in deliveries]
+        return self._load(self.spark.read, feed, schema, paths)
 
     def stream(self, feed: str, schema: str | None = None, max_files: int | None = None) -> DataFrame:
         """Read files as they land, oldest first, at most ``max_files`` in a batch."""
         reader = self.spark.readStream
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return self._load(reader, feed, schema)
+        return self._load(reader, feed, schema, self.path(feed))
 
-    def _load(self, reader, feed: str, schema: str | None) -> DataFrame:
+    def _load(self, reader, feed: str, schema: str | None, paths: str | list[str]) -> DataFrame:
         reader = reader.format(_file_format(feed)).options(**_READ_OPTIONS)
-        return _checked(reader.schema(schema or schemas.BY_NAME[feed]).load(self.path(feed)), feed)
+        return _checked(reader.schema(schema or schemas.BY_NAME[feed]).load(paths), feed)

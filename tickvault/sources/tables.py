@@ -1,4 +1,4 @@
-"""The tables of a warehouse: their keys, and the sort order that stands in for an index."""
+"""The tables of a warehouse: their keys, and the partitions and sort order that stand in for an index."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,48 +8,55 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.functions.times import utc_month
-from tickvault.scaling.keyed import sorted_by
 from tickvault.schemas import POINT_KEY, SERIES, VERSION_ORDER
-from tickvault.session import is_small
 
 
 @dataclass(frozen=True)
 class Table:
     """A warehouse table.
 
-    Files are sorted by ``section`` and then by ``key``, so Parquet statistics let a filter on
-    either skip most of them. A table without a ``schema`` takes that of its first write.
+    A partition is one ``section``, such as a month, and one bucket of a hash of ``bucketed_by``. Its
+    files are sorted by ``key``, so Parquet statistics let a filter skip most of them. A table with
+    neither is a plain log. One without a ``schema`` takes that of its first write.
     """
 
     name: str
     key: tuple[str, ...]
     schema: str | None = None
     section: Callable[[], Column] | None = None
-    is_sorted: bool = True
+    bucketed_by: str | None = "asset_id"
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Sort rows for writing, by as much of the key as they have."""
-        if not self.is_sorted:
-            return rows
-        order = [self.section()] if self.section else []
-        order += [column for column in self.key if column in rows.columns]
-        return rows.sortWithinPartitions(*order) if is_small(rows) else sorted_by(rows, order)
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether the table can have more than one partition."""
+        return bool(self.section or self.bucketed_by)
+
+    def partition(self, buckets: int) -> Column:
+        """The name of a row's partition."""
+        section = self.section().cast("string") if self.section else F.lit("all")
+        bucket = [F.pmod(F.xxhash64(self.bucketed_by), F.lit(buckets))] if self.bucketed_by else []
+        return F.concat_ws(".", section, *bucket)
+
+
+def _month_of(ts: str) -> Callable[[], Column]:
+    return lambda: utc_month(F.col(ts))
 
 
 def _history(name: str) -> Table:
-    # Open versions gather in files of their own: current-state reads and merges skip the rest.
-    return Table(name, ("asset_id", *VERSION_ORDER), schemas.ASSETS, lambda: F.isnull("valid_to"))
+    # Open versions have partitions of their own: current-state reads and merges skip the rest.
+    def section() -> Column:
+        return F.when(F.isnull("valid_to"), "open").otherwise("closed")
+
+    return Table(name, ("asset_id", *VERSION_ORDER), schemas.ASSETS, section)
 
 
 def _log(name: str, *key: str) -> Table:
-    return Table(name, key, is_sorted=False)
+    return Table(name, key, bucketed_by=None)
 
 
-DATASOURCES = Table("datasources", ("data_source_id",), schemas.DATASOURCES, is_sorted=False)
+DATASOURCES = Table("datasources", ("data_source_id",), schemas.DATASOURCES, bucketed_by=None)
 ASSETS = _history("assets")
-TIMESERIES = Table(
-    "timeseries", (*POINT_KEY, "point_id"), schemas.TIMESERIES, lambda: utc_month(F.col("ts"))
-)
+TIMESERIES = Table("timeseries", (*POINT_KEY, "point_id"), schemas.TIMESERIES, _month_of("ts"))
 CORE_TABLES = (DATASOURCES, ASSETS, TIMESERIES)
 
 # Other takes on the history, written beside `assets`.
@@ -57,18 +64,21 @@ REBUILT_ASSETS = _history("assets_rebuilt")
 REPAIRED_ASSETS = _history("assets_repaired")
 LIVE_ASSETS = _history("assets_live")
 CHANGE_LOG = Table("asset_change_log", ("asset_id", "effective_at", "seq"), schemas.ASSET_CHANGES)
+LABEL_HANDOVERS = Table("label_handovers", ("asset_id", "at", "turn"))
 
 # Input that was set aside, with the reason.
 REJECTED_PAYLOADS = _log("quarantine/payloads", "seq", "pos")
 REJECTED_CHANGES = _log("quarantine/asset_changes", "seq")
 REJECTED_POINTS = _log("quarantine/new_points", "seq")
 REJECTED_REQUESTS = _log("quarantine/series_requests", "request_id")
+REJECTED_DOCUMENTS = _log("quarantine/documents")
 
 # Deliveries that have taken effect, so that a copy or a rerun is passed over.
+SEEN_DELIVERIES = _log("seen/deliveries", "delivery")
 SEEN_PAYLOADS = _log("seen/payloads", "seq")
 SEEN_CHANGES = _log("seen/asset_changes", "seq")
 SEEN_QUOTE_PAYLOADS = _log("seen/quote_payloads", "seq")
-SEEN_BAR_POINTS = Table("seen/bar_points", POINT_KEY, section=TIMESERIES.section)
+SEEN_BAR_POINTS = Table("seen/bar_points", POINT_KEY, section=_month_of("ts"))
 FETCH_MARKS = Table("seen/fetch_marks", ("asset_id",), "asset_id string, not_before timestamp")
 
 # Reports and answers.
@@ -76,10 +86,11 @@ CHART_LOADS = _log("chart_loads", "ingested_at", "asset_id")
 TRENDS = Table("trends", SERIES)
 FORECASTS = Table("forecasts", SERIES)
 SERIES_REPORT = Table("series_report", SERIES)
+DAILY_PRICES = Table("daily_prices", ("asset_id", "trade_date"))
 DIRECTION_FORECASTS = Table("direction_forecasts", (*SERIES, "trade_date"))
 DIRECTION_ERRORS = _log("direction_errors")
 LIVE_TRENDS = Table("trends_live", SERIES)
-LIVE_BARS = Table("daily_bars_live", ("trade_date", *SERIES))
+LIVE_BARS = Table("daily_bars_live", ("trade_date", *SERIES), section=lambda: F.trunc("trade_date", "month"))
 LIVE_QUOTES = Table("quotes_live", SERIES)
 LABELLED_POINTS = Table("labelled_points", ("seq",))
 ASSET_ANSWERS = _log("answers/assets", "probe_id")

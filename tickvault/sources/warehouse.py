@@ -1,30 +1,29 @@
-"""Parquet tables that change together or not at all.
+"""Partitioned Parquet tables that change together or not at all.
 
-Spark writes every change to a new folder. A small numbered JSON file then lists the folders that
-make up each table, and readers follow the highest number. Until that file appears nothing has
-changed, so a job can stop at any moment. Nothing is overwritten or removed, and earlier states
-stay readable.
+Spark writes every change to a new folder, with a subfolder per partition. A table's pointer lists
+its partition folders, and a small numbered commit names one pointer per table. Readers follow the
+highest commit. Until that appears nothing has changed, so a job can stop at any moment. An update
+replaces the partitions it touches whole; nothing here knows about single files.
 """
 
 import json
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickvault.files import Folder
-from tickvault.scaling.keyed import matching, pruned_to, stack
-from tickvault.session import configure, input_bytes, is_small
+from tickvault.scaling.keyed import pruned_to, stack
+from tickvault.session import BUCKETS, configure, input_bytes, setting
 from tickvault.sources.tables import CORE_TABLES, Table
 
+_PARTITION = "_part"
 # Streams of one application commit in turn, whatever the file system promises about renames.
 _PUBLISHING = threading.Lock()
 
@@ -34,23 +33,23 @@ class ConcurrentWrite(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Content:
-    """What a table consists of. ``origin`` is the outside path that it started from, if any."""
+class _Pointer:
+    """One state of a table.
+
+    ``folders`` are relative to the table's own. ``origin`` is the outside path that it started
+    from, if any; that still serves the partitions which have not been ``rewritten``.
+    """
 
     schema: dict
-    paths: list[str] = field(default_factory=list)
-    notes: dict[str, int | None] = field(default_factory=dict)
+    buckets: int
+    folders: list[str] = field(default_factory=list)
+    notes: dict[str, int | str | None] = field(default_factory=dict)
     origin: str | None = None
+    rewritten: list[str] = field(default_factory=list)
 
 
-def _plain_path(uri: str) -> str:
-    """Spell a file's URI the one way that readers take; Spark reports it in several."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
-def _ancestors(path: str) -> list[str]:
-    """Return a path and all folders above it."""
-    return list(accumulate(path.split("/"), lambda folder, name: f"{folder}/{name}"))
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _widened(stored: dict, incoming: StructType) -> dict:
@@ -66,45 +65,43 @@ def _widened(stored: dict, incoming: StructType) -> dict:
 class Snapshot:
     """All tables as one commit left them."""
 
-    def __init__(self, spark: SparkSession, number: int, contents: dict[str, _Content]):
-        self.spark = spark
+    def __init__(self, warehouse: "Warehouse", number: int, states: dict[str, str]):
+        self.spark = warehouse.spark
         self.number = number
-        self._contents = contents
+        self.states = states
+        self._warehouse = warehouse
 
     @property
     def table_names(self) -> list[str]:
         """The names of the tables that exist."""
-        return sorted(self._contents)
-
-    def _content(self, table: Table) -> _Content | None:
-        return self._contents.get(table.name)
-
-    def _scan(self, content: _Content, *extra: Column) -> DataFrame:
-        columns = StructType.fromJson(content.schema)
-        adopted = {path for path in content.paths if content.origin in _ancestors(path)}
-        own = [path for path in content.paths if path not in adopted]
-        scans = [self.spark.read.schema(columns).parquet(*own)] if own else []
-        if adopted:
-            # The origin may keep columns in the names of partition folders.
-            options = {} if adopted == {content.origin} else {"basePath": content.origin}
-            scans.append(self.spark.read.schema(columns).options(**options).parquet(*sorted(adopted)))
+        return sorted(self.states)
+
+    def _pointer(self, table: Table) -> _Pointer | None:
+        return self._warehouse._pointer(self.states.get(table.name))
+
+    def _scan(self, table: Table, pointer: _Pointer) -> DataFrame:
+        columns, scans = StructType.fromJson(pointer.schema), []
+        if pointer.folders:
+            paths = [f"{self._warehouse.folder}/{table.name}/{folder}" for folder in pointer.folders]
+            scans.append(self.spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True))
+        if pointer.origin:
+            adopted = self.spark.read.schema(columns).parquet(pointer.origin).select(*columns.names)
+            is_current = ~table.partition(pointer.buckets).isin(pointer.rewritten)
+            scans.append(adopted.where(is_current) if pointer.rewritten else adopted)
         if not scans:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
             return self.spark.range(0).select(*nulls).limit(0)
-        return stack(*[scan.select(*columns.names, *extra) for scan in scans])
+        return stack(*scans)
 
     def has(self, table: Table) -> bool:
         """Tell whether a table exists."""
-        return self._content(table) is not None
+        return self._pointer(table) is not None
 
     def read(self, table: Table) -> DataFrame:
         """Read a table. One that has a declared schema reads as empty until it is written."""
-        content = self._content(table)
-        if content is not None:
-            return self._scan(content)
-        if table.schema is None:
+        if not self.has(table) and table.schema is None:
             raise KeyError(f"table {table.name} has not been written")
-        return self._scan(_Content(StructType.fromDDL(table.schema).jsonValue()))
+        return self._scan(table, self._pointer(table) or _Pointer(StructType.fromDDL(table.schema).jsonValue(), 1))
 
     def missing_from(self, table: Table, rows: DataFrame) -> DataFrame:
         """Return those of ``rows`` whose key the table does not hold."""
@@ -115,113 +112,120 @@ class Snapshot:
             known = pruned_to(known, rows, table.key)
         return rows.join(known, list(table.key), "left_anti")
 
-    def note(self, table: Table, name: str) -> int | None:
-        """Return a number that a job has recorded with a table."""
-        content = self._content(table)
-        return content.notes.get(name) if content else None
+    def note(self, table: Table, name: str) -> int | str | None:
+        """Return a value that a job has recorded with a table."""
+        return self._pointer(table).notes.get(name) if self.has(table) else None
 
     def appended_since(self, earlier: "Snapshot", table: Table) -> DataFrame | None:
         """Read only the rows appended after ``earlier``; None if older rows changed as well."""
-        now, then = self._content(table), earlier._content(table)
-        known = set(then.paths if then else [])
-        if now is None or not known.issubset(now.paths):
+        now, then = self._pointer(table), earlier._pointer(table)
+        if now is None or then is None:
+            return now and self._scan(table, now)
+        known = set(then.folders)
+        if not known.issubset(now.folders) or (now.origin, now.rewritten) != (then.origin, then.rewritten):
             return None
-        return self._scan(replace(now, paths=[path for path in now.paths if path not in known]))
+        return self._scan(table, replace(now, origin=None, folders=sorted(set(now.folders) - known)))
 
 
 class Transaction(Snapshot):
     """Changes that become visible together. It reads the snapshot it began with, plus these."""
 
     def __init__(self, warehouse: "Warehouse", base: Snapshot):
-        super().__init__(base.spark, base.number, dict(base._contents))
-        self._warehouse = warehouse
-        self._committed = base._contents
+        super().__init__(warehouse, base.number, dict(base.states))
+        self._drafts: dict[str, _Pointer] = {}
+
+    def _pointer(self, table: Table) -> _Pointer | None:
+        return self._drafts.get(table.name) or super()._pointer(table)
+
+    def _change(self, table: Table, **fields) -> None:
+        self._drafts[table.name] = replace(self._pointer(table), **fields)
+        if self._drafts[table.name] == super()._pointer(table):
+            del self._drafts[table.name]
+
+    def _partition(self, table: Table) -> Column:
+        return table.partition(self._pointer(table).buckets)
 
     def commit(self) -> None:
         """Publish the changes made so far, if there are any. The transaction can go on."""
-        changed = {name: now for name, now in self._contents.items() if now != self._committed.get(name)}
-        if changed:
-            self._warehouse._publish(changed, expected=self._committed)
-            self._committed = dict(self._contents)
-
-    def _set(self, table: Table, schema: StructType, paths: list[str]) -> None:
-        content = self._content(table) or _Content(schema.jsonValue())
-        self._contents[table.name] = replace(content, schema=_widened(content.schema, schema), paths=paths)
+        if self._drafts:
+            self.states |= self._warehouse._publish(self._drafts, expected=self.states)
+            self._drafts = {}
 
     def create(self, table: Table, schema: StructType | None = None, origin: str | None = None) -> None:
         """Create a table unless it exists: empty, or over the Parquet at ``origin``, left in place."""
         if not self.has(table):
             columns = (schema or StructType.fromDDL(table.schema)).jsonValue()
-            self._contents[table.name] = _Content(columns, [origin] if origin else [], origin=origin)
+            self._drafts[table.name] = _Pointer(columns, setting(self.spark, BUCKETS), origin=origin)
 
-    def record(self, table: Table, name: str, value: int | None) -> None:
-        """Record a number with a table, such as the last id handed out."""
-        content = self._content(table)
-        self._contents[table.name] = replace(content, notes={**content.notes, name: value})
+    def record(self, table: Table, name: str, value: int | str | None) -> None:
+        """Record a value with a table, such as the last id handed out."""
+        self._change(table, notes={**self._pointer(table).notes, name: value})
 
-    def append(self, table: Table, rows: DataFrame, is_arranged: bool = False) -> DataFrame:
-        """Add rows and return them as written. Older rows read any new column as null."""
+    def append(self, table: Table, rows: DataFrame, is_grouped: bool = False) -> DataFrame:
+        """Add rows and return them as written. Older rows read any new column as null.
+
+        Rows are shuffled to their partitions, a hot one to many tasks, unless they are grouped already.
+        """
         self.create(table, schema=None if table.schema else rows.schema)
-        path = self._warehouse.write_files(table, rows if is_arranged else table.arrange(rows))
-        written = self.spark.read.schema(rows.schema).parquet(path)
-        added = [] if written.isEmpty() else [path]
-        self._set(table, rows.schema, self._content(table).paths + added)
-        return written
+        placed = rows.withColumn(_PARTITION, self._partition(table))
+        if table.is_partitioned:
+            placed = placed if is_grouped else placed.hint("rebalance", _PARTITION)
+            placed = placed.sortWithinPartitions(_PARTITION, *table.key)
+        added, pointer = self._warehouse.write_files(table, placed), self._pointer(table)
+        self._change(table, schema=_widened(pointer.schema, rows.schema), folders=pointer.folders + added)
+        return self._scan(table, _Pointer(rows.schema.jsonValue(), pointer.buckets, added))
 
     def append_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key the table lacks, and return them as written."""
         return self.append(table, self.missing_from(table, rows))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and return them as written."""
-        self._set(table, rows.schema, [self._warehouse.write_files(table, table.arrange(rows))])
-        return self.read(table)
-
-    def rewrite(
-        self,
-        table: Table,
-        affected: Callable[[DataFrame], DataFrame],
-        change: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        """Rewrite only the files that hold an ``affected`` row, passing their rows to ``change``.
+        """Make ``rows`` the whole content of a table, and return them as written.
 
-        ``affected`` selects among the stored rows, which have their file's metadata in ``_file``.
+        This is also when a table gets more buckets, if the session asks for more.
         """
-        self.create(table)
-        content, touched = self._content(table), set()
-        if content.paths:
-            located = affected(self._scan(content, F.col("_metadata").alias("_file")))
-            touched = {_plain_path(uri) for (uri,) in located.select("_file.file_path").distinct().collect()}
-        if touched:
-            # A folder with a touched file is listed by its other files from now on.
-            broken_up = {folder for file in touched for folder in _ancestors(file)} & set(content.paths)
-            files = set(map(_plain_path, self._scan(replace(content, paths=list(broken_up))).inputFiles()))
-            if not touched <= files:
-                raise RuntimeError(f"{min(touched - files)} is not among the files of {table.name}")
-            kept = (set(content.paths) - broken_up) | (files - touched)
-            self._contents[table.name] = replace(content, paths=sorted(kept))
-        self.append(table, change(self._scan(replace(content, paths=sorted(touched)))))
-
-    def upsert(self, table: Table, rows: DataFrame, dropping: DataFrame | None = None) -> None:
-        """Replace or add ``rows`` by the table's key, and drop the other keys in ``dropping``.
-
-        Both frames are read several times, so they should be materialized.
+        if self.has(table):
+            buckets = max(self._pointer(table).buckets, setting(self.spark, BUCKETS))
+            self._change(table, buckets=buckets, folders=[], origin=None, rewritten=[])
+        self.append(table, rows)
+        return self.read(table)
+
+    def _detach(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        pointer = self._pointer(table)
+        taken = {folder for folder in pointer.folders if _partition_of(folder) in partitions}
+        rewritten = sorted({*pointer.rewritten, *partitions}) if pointer.origin else []
+        self._change(table, folders=[name for name in pointer.folders if name not in taken], rewritten=rewritten)
+        own = self._scan(table, replace(pointer, folders=sorted(taken), origin=None))
+        if rewritten == pointer.rewritten:
+            return own
+        return stack(own, self._scan(table, replace(pointer, folders=[])).where(self._partition(table).isin(rewritten)))
+
+    def take_partitions(self, table: Table, touched: DataFrame) -> DataFrame:
+        """Remove the partitions that the rows ``touched`` belong to, and return their rows to be appended anew."""
+        self.create(table, schema=None if table.schema else touched.schema)
+        return self._detach(table, {name for (name,) in touched.select(self._partition(table)).distinct().collect()})
+
+    def swap(self, table: Table, outgoing: DataFrame, incoming: DataFrame) -> None:
+        """Remove the stored rows ``outgoing`` and add ``incoming``. Only partitions that lose a row are rewritten.
+
+        ``outgoing`` is read twice, so it should be materialized.
         """
-        self.create(table, schema=None if table.schema else rows.schema)
-        keys = rows.select(*table.key)
-        if dropping is not None:
-            keys = keys.unionByName(dropping.select(*table.key))
+        if self.has(table):
+            staying = self.take_partitions(table, outgoing).join(outgoing, list(table.key), "left_anti")
+            incoming = stack(incoming, staying)
+        self.append(table, incoming)
 
-        def merged(stored: DataFrame) -> DataFrame:
-            return stack(stored.join(keys, list(table.key), "left_anti"), rows)
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Replace or add materialized ``rows`` by key, in a table whose partitions follow from its key."""
+        self.swap(table, rows, rows)
 
-        if keys.isEmpty():
-            return
-        whole = self.read(table)
-        if is_small(whole):
-            self.overwrite(table, merged(whole))
-        else:
-            self.rewrite(table, lambda stored: matching(stored, keys, table.key), merged)
+    def consolidate(self, table: Table, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have spread over more than ``max_folders`` folders."""
+        names = sorted(map(_partition_of, self._pointer(table).folders)) if self.has(table) else []
+        scattered = {name for name, later in zip(names, names[max_folders:]) if name == later}
+        if scattered:
+            rows = self._detach(table, scattered)
+            self.append(table, rows if table.is_partitioned else rows.hint("rebalance"))
 
 
 class Warehouse:
@@ -231,6 +235,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.folder = Folder(spark, folder).path
         self._commits = Folder(spark, f"{self.folder}/_commits")
+        self._pointers: dict[str, _Pointer] = {}
 
     def set_up(self) -> "Warehouse":
         """Create whichever of the registry, the history and the points does not exist yet."""
@@ -242,8 +247,7 @@ class Warehouse:
     def snapshot(self, number: int | None = None) -> Snapshot:
         """Return the tables as of a commit, by default the latest. Commit 0 has no tables."""
         number = self._last_commit() if number is None else number
-        listed = json.loads(self._commits.read_text(f"{number}.json")) if number else {}
-        return Snapshot(self.spark, number, {name: _Content(**listed[name]) for name in listed})
+        return Snapshot(self, number, json.loads(self._commits.read_text(f"{number}.json")) if number else {})
 
     def read(self, table: Table) -> DataFrame:
         """Read the latest state of a table. Later commits don't affect the returned frame."""
@@ -256,18 +260,34 @@ class Warehouse:
         yield tx
         tx.commit()
 
-    def consolidate(self, table: Table, below_bytes: int = 8 << 20) -> None:
-        """Merge and sort the small files that many small commits have left in a table."""
-        is_fragment = F.col("_file.file_size") < below_bytes
-        with self.transaction() as tx:
-            if tx.has(table):
-                tx.rewrite(table, lambda rows: rows.where(is_fragment), lambda rows: rows.hint("rebalance"))
+    def write_files(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows to new partition folders that no pointer lists yet, and return their names."""
+        name = uuid.uuid4().hex
+        rows.write.partitionBy(_PARTITION).parquet(path := f"{self.folder}/{table.name}/{name}")
+        return [f"{name}/{child}" for child in Folder(self.spark, path).names() if child.startswith(_PARTITION)]
+
+    def expired_folders(self, keep_commits: int = 1, after_commit: int = 0) -> list[str]:
+        """List the partition folders that only states before the last ``keep_commits`` need.
+
+        Deleting them expires those states and cannot harm a running writer. Pass the last commit
+        expired earlier as ``after_commit`` to leave out what was listed then.
+        """
+
+        def folders(numbers: range) -> set[str]:
+            states = {entry for number in numbers for entry in self.snapshot(number).states.items()}
+            return {f"{name}/{folder}" for name, state in states for folder in self._pointer(state).folders}
+
+        if keep_commits < 1:
+            raise ValueError("the latest commit must be kept")
+        commits = range(1, self._last_commit() + 1)
+        expired = folders(commits[after_commit:-keep_commits]) - folders(commits[-keep_commits:])
+        return [f"{self.folder}/{folder}" for folder in sorted(expired)]
 
-    def write_files(self, table: Table, rows: DataFrame) -> str:
-        """Write rows to a new folder that no commit lists yet, and return its path."""
-        path = f"{self.folder}/{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return path
+    def _pointer(self, state: str | None) -> _Pointer | None:
+        known = self._pointers
+        if state is not None and state not in known:
+            known[state] = _Pointer(**json.loads(self._commits.read_text(state)))
+        return known.get(state)
 
     def _last_commit(self) -> int:
         """Find the last of the consecutive commit numbers without listing them all."""
@@ -280,14 +300,19 @@ class Warehouse:
             free *= 2
         return bisect_left(range(1, free), True, key=is_free)
 
-    def _publish(self, changed: dict[str, _Content], expected: dict[str, _Content]) -> None:
-        """Commit on top of whatever other writers have done to other tables."""
+    def _publish(self, changed: dict[str, _Pointer], expected: dict[str, str]) -> dict[str, str]:
+        """Commit on top of whatever other writers have done to other tables, and return the new states."""
+        states = {name: f"pointer-{uuid.uuid4().hex}.json" for name in changed}
+        for name, pointer in changed.items():
+            self._commits.write(states[name], json.dumps(asdict(pointer)).encode())
         with _PUBLISHING:
             published = False
             while not published:
                 latest = self.snapshot()
                 for name in changed:
-                    if latest._contents.get(name) != expected.get(name):
+                    if latest.states.get(name) != expected.get(name):
                         raise ConcurrentWrite(f"table {name} was changed by another writer")
-                listed = {name: asdict(entry) for name, entry in (latest._contents | changed).items()}
-                published = self._commits.publish(f"{latest.number + 1}.json", json.dumps(listed).encode())
+                commit = json.dumps(latest.states | states).encode()
+                published = self._commits.publish(f"{latest.number + 1}.json", commit)
+        self._pointers = {states[name]: pointer for name, pointer in changed.items()}
+        return states

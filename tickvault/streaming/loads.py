@@ -5,6 +5,8 @@ What has been seen is therefore looked up in sorted tables, committed with each
 being held in a state store that could never forget anything.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from tickvault.jobs import ingestion
 from tickvault.jobs.points import take_points
 from tickvault.operators import versioning
 from tickvault.scaling.keyed import pruned_to
-from tickvault.scaling.scratch import materialize
+from tickvault.scaling.scratch import materialize, measured
 from tickvault.sources.tables import CHANGE_LOG, FETCH_MARKS, LIVE_ASSETS, REJECTED_CHANGES
 from tickvault.sources.warehouse import Transaction
 from tickvault.streaming.runner import Route
@@ -26,9 +28,9 @@ def follow_points(
     """Append a feed of points, each key once. ``feed_seq`` records the delivery that wrote it."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        take_points(tx, batch.withColumn("feed_seq", F.col("seq")), or_now(batch_time))
+        take_points(tx, batch, or_now(batch_time), keeps_seq=True)
 
-    return route.start("points", route.read("new_points", schema), apply)
+    return route.start("points", route.read("new_points", schema), apply, loads_points=True)
 
 
 def follow_payloads(route: Route, batch_time: Instant | None = None) -> StreamingQuery:
@@ -44,13 +46,14 @@ def follow_payloads(route: Route, batch_time: Instant | None = None) -> Streamin
         tx.upsert(FETCH_MARKS, materialize(versioning.fetch_marks(screened)))
         ingestion.store_charts(tx, inspected, or_now(batch_time))
 
-    return route.start("payloads", route.read("payloads"), apply)
+    return route.start("payloads", route.read("payloads"), apply, loads_points=True)
 
 
 def follow_asset_changes(route: Route, batch_time: Instant | None = None) -> StreamingQuery:
     """Keep the history ``assets_live``, in which late changes take their place in time.
 
-    All changes are logged, since a late one can give effect to another that had none so far.
+    All changes are logged, since a late one can give effect to another that had none so far. A
+    batch reads the log and the history only from its earliest new change on.
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
@@ -58,12 +61,17 @@ def follow_asset_changes(route: Route, batch_time: Instant | None = None) -> Str
         unknown = changes.where(~versioning.is_known_op())
         tx.append_missing(REJECTED_CHANGES, unknown.withColumn("reason", F.lit(versioning.INVALID)))
 
-        log = pruned_to(tx.read(CHANGE_LOG), batch, ["asset_id"])
-        history = pruned_to(tx.read(LIVE_ASSETS), batch, ["asset_id"])
-        arrived = tx.append(
-            CHANGE_LOG, changes.where(versioning.is_known_op()).join(log, "seq", "left_anti")
+        unlogged = tx.missing_from(replace(CHANGE_LOG, key=("seq",)), changes.where(versioning.is_known_op()))
+        arrived, (earliest,) = measured(unlogged, F.min(F.unix_micros("effective_at")))
+        if earliest is None:
+            return
+        since = F.timestamp_micros(F.lit(earliest))
+        log = pruned_to(tx.read(CHANGE_LOG).where(F.col("effective_at") >= since), arrived, ["asset_id"])
+        history = tx.read(LIVE_ASSETS).where(F.isnull("valid_to") | (F.col("valid_to") >= since))
+        revised, replaced = versioning.revise_history(
+            arrived, log.unionByName(arrived), pruned_to(history, arrived, ["asset_id"])
         )
-        revised, superseded = versioning.revise_history(arrived, log.unionByName(arrived), history)
-        tx.upsert(LIVE_ASSETS, materialize(revised), dropping=materialize(superseded))
+        tx.append(CHANGE_LOG, arrived)
+        tx.swap(LIVE_ASSETS, materialize(replaced), revised)
 
     return route.start("asset_changes", route.read("asset_changes"), apply)

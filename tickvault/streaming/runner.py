@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickvault.jobs.deliveries import hand_over_points
 from tickvault.scaling.scratch import materialize, scratch_scope
 from tickvault.sources.landing import Landing
 from tickvault.sources.warehouse import ConcurrentWrite, Transaction, Warehouse
@@ -41,18 +42,25 @@ class Route:
         rows: DataFrame,
         apply: ApplyBatch,
         output_mode: str = "append",
+        loads_points: bool = False,
     ) -> StreamingQuery:
         """Start or resume the stream ``name``, passing each batch of ``rows`` to ``apply``.
 
         Spark repeats a batch if the stream stopped between the warehouse's commit and its own, so
         applying a batch twice must change nothing.
         """
+
+        def take(batch: DataFrame, _: int) -> None:
+            self._commit(batch, apply)
+            if loads_points:
+                hand_over_points(self.warehouse, self.landing)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.warehouse.folder}/_streams/{name}")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: self._commit(batch, apply))
+            .foreachBatch(take)
             .start()
         )
 

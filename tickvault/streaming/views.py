@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickvault.jobs.deliveries import hand_over_points
 from tickvault.jobs.reports import as_trend_rows
 from tickvault.operators import payloads, points, series
-from tickvault.operators.lookups import label_points
+from tickvault.operators.lookups import label_handovers, label_points_from
 from tickvault.operators.registry import with_registration
 from tickvault.operators.trends import series_summaries
 from tickvault.scaling.keyed import first_per_key, matching, pruned_to
@@ -18,6 +19,9 @@ from tickvault.sources import tables
 from tickvault.sources.warehouse import Transaction
 from tickvault.streaming.runner import Route
 
+# The state of the history that the stored handovers were computed from.
+_BASIS = "assets_state"
+
 
 def _fold_into(
     tx: Transaction, table: tables.Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
@@ -29,15 +33,19 @@ def _fold_into(
 
 
 def follow_trends(route: Route) -> StreamingQuery:
-    """Keep ``trends_live`` current as loaded points land.
+    """Keep ``trends_live`` current as points are loaded.
 
-    The state is one summary of fixed size per series, which a point of any age can update.
+    It follows the feed ``timeseries``. Once it has been started, every load hands its new points over
+    to that feed. The state is one summary of fixed size per series, which a point of any age can
+    update. A later retraction is not taken back; ``refresh_trends`` is the job for that.
     """
 
     def apply(tx: Transaction, summaries: DataFrame) -> None:
         tx.upsert(tables.LIVE_TRENDS, as_trend_rows(summaries))
 
-    return route.start("trends", series_summaries(route.read("timeseries")), apply, "update")
+    loaded = route.read("timeseries")
+    hand_over_points(route.warehouse, route.landing)
+    return route.start("trends", series_summaries(loaded), apply, "update")
 
 
 def follow_daily_bars(route: Route) -> StreamingQuery:
@@ -67,12 +75,19 @@ def follow_quotes(route: Route) -> StreamingQuery:
 
 
 def follow_labelled_points(route: Route) -> StreamingQuery:
-    """Append each delivered point to ``labelled_points`` with its asset's version at that time."""
+    """Append each delivered point to ``labelled_points`` with its asset's version at that time.
+
+    The history is flattened once per state of ``assets``, into ``label_handovers``, not once per batch.
+    """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         unseen = tx.missing_from(tables.LABELLED_POINTS, batch.where(points.has_time()))
-        assets = pruned_to(tx.read(tables.ASSETS), batch, ["asset_id"])
-        labelled = label_points(unseen.dropDuplicates(["seq"]), assets, row_id="seq")
+        state = tx.states.get(tables.ASSETS.name, "none")
+        if tx.note(tables.LABEL_HANDOVERS, _BASIS) != state:
+            tx.overwrite(tables.LABEL_HANDOVERS, label_handovers(tx.read(tables.ASSETS)))
+            tx.record(tables.LABEL_HANDOVERS, _BASIS, state)
+        turns = pruned_to(tx.read(tables.LABEL_HANDOVERS), batch, ["asset_id"])
+        labelled = label_points_from(unseen.dropDuplicates(["seq"]), turns, row_id="seq")
         tx.append(tables.LABELLED_POINTS, with_registration(labelled, tx.read(tables.DATASOURCES)))
 
     return route.start("labelled_points", route.read("new_points"), apply)
