@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
+from tests.helpers import values
 from tickvault import cli
 from tickvault.plans import assets_sql, changes_sql, trends_sql
 
@@ -42,6 +43,15 @@ def test_reading_one_asset_or_series(run, folder, awkward_dir):
     assert_matches_sql(found.selectExpr("b_avg_close AS avg_close"), expected, awkward_dir)
 
 
+def test_a_deleted_asset_shows_its_tombstone_on_request(run, folder, awkward_dir):
+    (deleted, *_) = run_sql(f"FROM ({assets_sql.CURRENT_VERSIONS}) WHERE is_deleted AND asset_id > 'a'", awkward_dir)[1]
+    asset_id = deleted["asset_id"]
+    assert run("asset", folder, asset_id).isEmpty()
+    assert values(run("asset", folder, asset_id, "--tombstone"), "seq") == [deleted["seq"]]
+    assert values(run("query", "current_version", awkward_dir, "--asset-id", asset_id), "seq") == [deleted["seq"]]
+    assert json.loads(*values(run("call-tool", "get_asset", folder, asset_id), "body"))["isDeleted"]
+
+
 def test_a_query_takes_its_parameters_as_options(run, awkward_dir):
     found = run("query", "list_assets", awkward_dir, "--instrument-class", "crypto")
     assert_matches_sql(found, f"{assets_sql.ASSET_LIST} AND instrument_class = 'crypto'", awkward_dir)

@@ -36,6 +36,7 @@ STATEMENTS = {
     ingestion.parse_market_snapshots: ingestion_sql.SNAPSHOT_RECORDS,
     ingestion.parse_market_charts: ingestion_sql.CHART_POINTS,
     ingestion.payload_rejects: ingestion_sql.REJECTS,
+    ingestion.update_warehouse: ingestion_sql.UPDATE_REPORT,
     providers.register_sources: providers_sql.REGISTRY_AFTERWARDS,
     providers.list_sources: providers_sql.SOURCE_LIST,
     providers.get_source: providers_sql.REQUESTED_SOURCES,
@@ -70,6 +71,7 @@ STATEMENTS = {
     points.price_as_of: points_sql.PROBED_PRICES,
     points.points_with_asset_version: points_sql.LABELLED_POINTS,
     points.daily_bars: points_sql.DAILY_BARS,
+    points.consolidated_prices: points_sql.CONSOLIDATED_PRICES,
     points.series_gaps: points_sql.SERIES_GAPS,
     points.suspect_ticks: points_sql.SPIKES,
     points.orphan_series: points_sql.ORPHAN_SERIES,
@@ -84,6 +86,7 @@ STATEMENTS = {
     trends.compare_assets_aligned: trends_sql.ALIGNED_COMPARISONS,
     trends.top_movers: trends_sql.TOP_MOVERS,
     trends.market_breadth: trends_sql.MARKET_BREADTH,
+    trends.market_index: trends_sql.MARKET_INDEX,
     forecasts.forecast: forecasts_sql.FORECASTS,
     forecasts.forecast_recent: forecasts_sql.RECENT_FORECASTS,
     forecasts.forecast_backtest: forecasts_sql.BACKTEST,
@@ -91,6 +94,7 @@ STATEMENTS = {
     forecasts.asset_overview: forecasts_sql.OVERVIEW,
     exports.export_assets_json: exports_sql.EXPORTED_ASSETS,
     exports.export_timeseries_json: exports_sql.EXPORTED_POINTS,
+    exports.export_listings: exports_sql.LISTINGS,
     streams.stream_ingest_run: streams_sql.INGESTION_EFFECTS,
     streams.stream_append_points: streams_sql.APPENDED_POINTS,
     streams.stream_asset_history: streams_sql.HISTORY_FROM_CHANGES,

@@ -3,12 +3,13 @@
 import json
 import math
 from collections import defaultdict
-from itertools import chain
+from itertools import batched, chain
 
 import pytest
 
 from tests.compare import run_sql
 from tests.helpers import rows_of, values
+from tickvault.functions.documents import FORECAST_NOTE
 from tickvault.operators import responses
 from tickvault.plans import assets_sql, exports, forecasts_sql, points_sql, trends_sql
 from tickvault.sources.dataset import read_table, read_tables
@@ -67,6 +68,8 @@ def test_the_pages_of_a_long_range_add_up_to_the_whole(spark, awkward_dir, answe
         assert len(joined[request_id]) == 7 * page
         joined[request_id] += strict_json(body)
     assert joined == {key: body for key, (status, body) in answered["range"].items() if status == 200}
+    counts = dict(values(paged, "request_id", "page_count"))
+    assert counts == {key: max(1, math.ceil(len(joined[key]) / 7)) for key in answered["range"]}
 
 
 def test_comparison_responses(awkward_dir, answered):
@@ -106,3 +109,50 @@ def test_responses_about_whole_series(awkward_dir, answered, kind, rows, column,
             assert body[key] == pytest.approx(request[column])
         else:
             assert (status, body) == (404, {"detail": error})
+
+
+def test_a_forecast_comes_with_its_caveat(answered):
+    assert {body["note"] for status, body in answered["forecast"].values() if status == 200} == {FORECAST_NOTE}
+
+
+@pytest.fixture(scope="module")
+def tool_answers(spark, awkward_dir):
+    by_tool = defaultdict(lambda: defaultdict(list))
+    for row in sorted(rows_of(exports.export_tool_responses(spark, awkward_dir, 7)), key=lambda row: row["page"]):
+        by_tool[row["tool"]][row["asset_id"], row["data_source_id"]].append(row | {"body": strict_json(row["body"])})
+    return by_tool
+
+
+def test_an_assistant_sees_tombstones_but_no_record_ids(awkward_dir, tool_answers):
+    current = {row["asset_id"]: row for row in run_sql(assets_sql.CURRENT_VERSIONS, awkward_dir)[1]}
+    asked = {(row["asset_id"], None) for row in run_sql("FROM probes", awkward_dir)[1]}
+    assert set(tool_answers["get_asset"]) == asked
+    for (asset_id, _), (answer,) in tool_answers["get_asset"].items():
+        body = answer["body"]
+        if version := current.get(asset_id):
+            assert (len(body), body["isDeleted"], answer["document_count"]) == (10, version["is_deleted"], 1)
+            assert body["validFrom"] == answer["first_time_text"] == version["valid_from"].isoformat()
+        else:
+            assert body == {"error": "Asset not found"} == {"error": answer["error"]}
+
+
+def test_an_assistant_gets_whole_series_in_full_pages_and_their_trends(awkward_dir, tool_answers):
+    def by_series(sql):
+        found = defaultdict(list)
+        for row in run_sql(sql, awkward_dir)[1]:
+            found[row["asset_id"], row["data_source_id"]].append(row)
+        return found
+
+    series, trends = by_series(f"FROM ({points_sql.NUMBERED_SERIES}) ORDER BY pos"), by_series(trends_sql.TRENDS)
+    for key in by_series("FROM series_requests"):
+        pages, (trend,) = tool_answers["fetch_time_series"][key], tool_answers["summarize_trend"][key]
+        wanted = [[(p["ts"].isoformat(), as_written(p["close"])) for p in some] for some in batched(series[key], 7)]
+        assert [[(p["timestamp"], p["close"]) for p in page["body"]] for page in pages] == (wanted or [[]])
+        for page in pages:
+            first = next((point["timestamp"] for point in page["body"] if "_id" not in point), None)
+            assert (page["page_count"], page["document_count"]) == (len(pages), len(page["body"]))
+            assert (page["first_time_text"], page["error"]) == (first, None)
+        if trends[key]:
+            assert (trend["body"]["direction"], trend["error"]) == (trends[key][0]["direction"], None)
+        else:
+            assert (trend["body"], trend["document_count"]) == ({"error": "Not enough data"}, 0)

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickvault import schemas
 from tickvault.functions.times import or_now
 from tickvault.jobs import assets as asset_jobs
-from tickvault.jobs import exports, ingestion, reports
+from tickvault.jobs import exports, imports, ingestion, reports
 from tickvault.jobs import points as point_jobs
-from tickvault.operators import comparisons, lookups
+from tickvault.jobs.deliveries import hand_over_points, new_deliveries
+from tickvault.jobs.update import update_warehouse
+from tickvault.operators import comparisons, lookups, tool_calls
 from tickvault.operators.series import between, of_series
 from tickvault.plans.catalog import QUERIES
 from tickvault.session import build_session
@@ -63,10 +65,17 @@ def ingest(landing: Landing, warehouse: Warehouse, batch_time: str | None = None
     return ingestion.run_ingestion(landing, warehouse, or_now(batch_time))
 
 
+@command
+def update(landing: Landing, warehouse: Warehouse, batch_time: str | None = None) -> DataFrame:
+    """Apply the new deliveries of all feeds in one commit."""
+    return update_warehouse(landing, warehouse, or_now(batch_time))
+
+
 @command
 def apply_changes(landing: Landing, warehouse: Warehouse, batch_time: str | None = None) -> DataFrame:
     """Merge the landed upserts and deletes into the version history."""
-    return asset_jobs.apply_changes(warehouse, landing.read("asset_changes"), or_now(batch_time))
+    with new_deliveries(landing, warehouse, "asset_changes") as (changes,):
+        return asset_jobs.apply_changes(warehouse, changes, or_now(batch_time))
 
 
 @command
@@ -74,14 +83,17 @@ def append_points(
     landing: Landing, warehouse: Warehouse, batch_time: str | None = None, schema: str | None = None
 ) -> DataFrame:
     """Append the landed points. Give the feed's schema if it has further measures."""
-    batch = landing.read("new_points", schema)
-    return point_jobs.append_points(warehouse, batch, or_now(batch_time))
+    with new_deliveries(landing, warehouse, "new_points", schema=schema) as (batch,):
+        appended = point_jobs.append_points(warehouse, batch, or_now(batch_time))
+    hand_over_points(warehouse, landing)
+    return appended
 
 
 @command
-def retract_points(landing: Landing, warehouse: Warehouse) -> None:
+def retract_points(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Hide the points that the landed retractions name."""
-    point_jobs.retract_points(warehouse, landing.read("retractions"))
+    with new_deliveries(landing, warehouse, "retractions") as (retractions,):
+        return point_jobs.retract_points(warehouse, retractions)
 
 
 @command
@@ -112,10 +124,24 @@ def assets(warehouse: Warehouse, instrument_class: str | None = None) -> DataFra
 
 
 @command
-def asset(warehouse: Warehouse, asset_id: str, as_of: str | None = None) -> DataFrame:
-    """Show one instrument, now or at an ISO 8601 instant, unless it is deleted."""
-    history = warehouse.read(ASSETS)
-    return lookups.live_assets(history.where(history.asset_id == asset_id), as_of)
+def asset(warehouse: Warehouse, asset_id: str, as_of: str | None = None, tombstone: bool = False) -> DataFrame:
+    """Show one instrument, now or at an ISO 8601 instant; if it is deleted, only with --tombstone."""
+    history = of_series(warehouse.read(ASSETS), asset_id)
+    version = lookups.versions_as_of(history, as_of) if as_of else lookups.current_versions(history)
+    return version if tombstone else version.where(~version.is_deleted)
+
+
+@command
+def call_tool(
+    tool: Literal[*tool_calls.TOOLS],
+    warehouse: Warehouse,
+    asset_id: str,
+    data_source_id: str | None = None,
+    page_size: int = 100,
+) -> DataFrame:
+    """Answer one tool call with the JSON documents that an assistant gets."""
+    call = warehouse.spark.createDataFrame([(tool, asset_id, data_source_id)], schemas.TOOL_CALLS)
+    return tool_calls.tool_responses(call, warehouse.read(ASSETS), warehouse.read(TIMESERIES), page_size)
 
 
 @command
@@ -154,9 +180,25 @@ def table(warehouse: Warehouse, name: Literal[*BY_NAME], commit: int | None = No
 
 
 @command
-def consolidate(warehouse: Warehouse, name: Literal[*BY_NAME]) -> None:
-    """Merge the many small files that a stream leaves in a table."""
-    warehouse.consolidate(BY_NAME[name])
+def consolidate(warehouse: Warehouse, name: Literal[*BY_NAME], max_folders: int = 4) -> None:
+    """Rewrite the partitions of a table that many small appends have scattered."""
+    with warehouse.transaction() as tx:
+        tx.consolidate(BY_NAME[name], max_folders)
+
+
+@command
+def expired(warehouse: Warehouse, keep_commits: int = 100, after_commit: int = 0) -> None:
+    """Print the folders that only older commits need. Deleting them expires those states."""
+    for folder in warehouse.expired_folders(keep_commits, after_commit):
+        print(folder)
+
+
+@command
+def export_listings(warehouse: Warehouse, folder: str, instrument_class: str | None = None) -> None:
+    """Write the listings of providers and of available instruments, optionally of one class."""
+    tables = warehouse.snapshot()
+    exports.export_asset_listings(tables.read(ASSETS), folder, instrument_class)
+    exports.export_source_listings(tables.read(DATASOURCES), folder)
 
 
 @command
@@ -169,6 +211,8 @@ def export(what: Literal[*EXPORTS], warehouse: Warehouse, folder: str) -> None:
 COMMANDS |= {
     "trend": reports.publish_trends,
     "forecast": reports.publish_forecasts,
+    "daily-prices": reports.publish_daily_prices,
+    "import-dump": imports.import_dump,
     "predict-direction": reports.publish_directions,
     "refresh-trends": reports.refresh_trends,
     "repair-history": asset_jobs.repair_history,

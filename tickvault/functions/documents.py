@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.numbers import finite
 from tickvault.functions.times import iso_text
+from tickvault.schemas import FEED_SEQ
 
 # The declared schemas with which the documents are read back.
 ASSET_DOCUMENT = (
@@ -24,7 +25,10 @@ POINT_DOCUMENT = (
 )
 SOURCE_DOCUMENT = "dataSourceId string, name string, type string, baseUrl string, registeredAt string"
 
-_POINT_HEAD = ("point_id", "asset_id", "data_source_id", "ts", "ingested_at", "is_deleted")
+# The caveat that consumers get with every forecast.
+FORECAST_NOTE = "Simple linear trend forecast, not investment advice."
+
+_NOT_MEASURES = ("point_id", "asset_id", "data_source_id", "ts", "ingested_at", "is_deleted", FEED_SEQ)
 
 
 def _document(**fields: Column) -> Column:
@@ -53,7 +57,7 @@ def point_document(point: Column, types: Mapping[str, str]) -> Column:
     measures = {
         name: finite(point[name]) if kind in ("double", "float") else point[name]
         for name, kind in types.items()
-        if name not in _POINT_HEAD
+        if name not in _NOT_MEASURES
     }
     return _document(
         _id=point["point_id"].cast("string"),
@@ -102,6 +106,7 @@ def forecast_document(asset_id: Column, data_source_id: Column, forecast: Column
         pointsUsed=forecast["points_used"],
         lastClose=finite(forecast["last_close"]),
         predictedNextClose=finite(forecast["predicted_next_close"]),
+        note=F.lit(FORECAST_NOTE),
     )
 
 

@@ -2,14 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions import documents
+from tickvault.operators.lookups import available_assets
 from tickvault.operators.series import visible
 from tickvault.scaling.keyed import stack
 from tickvault.sources.json_lines import read_documents, write_documents
 
+# The keys of an entry in each listing, for web callers and for assistant tools.
+ASSET_LISTINGS = {"assets": ("assetId", "symbol", "instrumentClass"), "tool_assets": ("assetId", "symbol")}
+SOURCE_LISTINGS = {
+    "sources": ("dataSourceId", "name"),
+    "tool_sources": ("dataSourceId", "name", "type", "baseUrl", "registeredAt"),
+}
+
 
 def export_assets(assets: DataFrame, folder: str) -> DataFrame:
     """Export every version, tombstones included, and return the documents as read back."""
@@ -30,6 +38,26 @@ def export_sources(datasources: DataFrame, folder: str) -> DataFrame:
     return read_documents(datasources.sparkSession, folder, documents.SOURCE_DOCUMENT)
 
 
+def _export_listings(rows: DataFrame, document: Column, listings: dict, schema: str, folder: str) -> DataFrame:
+    written = []
+    for name, keys in listings.items():
+        write_documents(rows, F.struct(*[document[key].alias(key) for key in keys]), f"{folder}/{name}")
+        written.append(read_documents(rows.sparkSession, f"{folder}/{name}", schema).withColumn("listing", F.lit(name)))
+    return stack(*written)
+
+
+def export_asset_listings(assets: DataFrame, folder: str, instrument_class: str | None = None) -> DataFrame:
+    """Export the available instruments, or those of one class, to a subfolder per listing; read them back."""
+    listed, document = available_assets(assets, instrument_class), documents.asset_document(F.struct(*assets.columns))
+    return _export_listings(listed, document, ASSET_LISTINGS, documents.ASSET_DOCUMENT, folder)
+
+
+def export_source_listings(datasources: DataFrame, folder: str) -> DataFrame:
+    """Export the registered providers to a subfolder per listing, and read them back."""
+    document = documents.source_document(F.struct(*datasources.columns))
+    return _export_listings(datasources, document, SOURCE_LISTINGS, documents.SOURCE_DOCUMENT, folder)
+
+
 def export_responses(answers: Sequence[DataFrame], folder: str) -> DataFrame:
     """Export responses of any kinds to one folder, a line for each, and return them as read back."""
     answered = stack(*answers)

@@ -1,8 +1,8 @@
 """Answer read requests in bulk with the JSON bodies and status codes that a web service would send.
 
-Every function returns ``request_kind``, ``request_id``, ``page``, ``status`` and ``body``. Each
-request gets at least one row. Only a range can get more: it comes whole, in numbered pages, so that
-no row has to hold a series of any length.
+Responses have ``request_kind``, ``request_id``, ``page``, ``page_count``, ``status`` and ``body``.
+Each request gets at least one row. Only a range can get more: it comes whole, in pages numbered from
+0, so that no row has to hold a series of any length.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,8 @@ from tickvault.operators.forecasts import forecasts
 from tickvault.operators.lookups import probe_versions
 from tickvault.operators.ranges import points_in_ranges, with_bounds
 from tickvault.operators.trends import trends
-from tickvault.scaling.keyed import look_up, pruned_to
+from tickvault.scaling.keyed import look_up, pruned_to, stack
+from tickvault.scaling.scratch import materialize
 from tickvault.schemas import SERIES
 
 # The error messages that callers know.
@@ -31,11 +32,13 @@ NO_FORECAST = "Not enough data to forecast"
 BAD_BOUND = "fromDate and toDate must be ISO 8601 dates or times"
 
 
-def _response(kind: str, request_id: str, page: Column, status: Column, body: Column) -> list[Column]:
+def _response(kind: str, request_id: str, status: Column, body: Column, is_paged: bool = False) -> list[Column]:
+    page, page_count = (F.zeroifnull("page"), F.coalesce("page_count", F.lit(1))) if is_paged else (0, 1)
     return [
         F.lit(kind).alias("request_kind"),
         F.col(request_id).alias("request_id"),
-        page.cast("bigint").alias("page"),
+        F.lit(page).cast("bigint").alias("page"),
+        F.lit(page_count).cast("bigint").alias("page_count"),
         status.alias("status"),
         body.alias("body"),
     ]
@@ -51,27 +54,41 @@ def asset_responses(probes: DataFrame, assets: DataFrame) -> DataFrame:
     document = documents.asset_document(F.col("version").withField("asset_id", F.col("asset_id")))
     status = F.when(is_live, HTTPStatus.OK.value).otherwise(HTTPStatus.NOT_FOUND.value)
     body = F.when(is_live, to_document(document)).otherwise(_error(ASSET_NOT_FOUND))
-    return probe_versions(probes, assets).select(_response("asset", "probe_id", F.lit(0), status, body))
+    return probe_versions(probes, assets).select(_response("asset", "probe_id", status, body))
+
+
+def paged(points: DataFrame, keys: Sequence[str], document: Column, page_size: int) -> DataFrame:
+    """Gather points, numbered by ``pos`` within ``keys``, into a JSON array ``body`` per ``page``.
+
+    Each page also has the ``page_count`` of its keys, its ``document_count`` and its ``first_time``.
+    """
+    if page_size < 1:
+        raise ValueError("a page must hold at least one point")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", to_document(document).alias("point"))))["point"]
+    pages = materialize(
+        points.groupBy(*keys, floor_div(F.col("pos"), page_size).alias("page")).agg(
+            F.count("*").alias("document_count"),
+            F.min("ts").alias("first_time"),
+            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("body"),
+        )
+    )
+    return look_up(pages, pages.groupBy(*keys).agg(F.count("*").alias("page_count")), keys)
 
 
 def range_responses(requests: DataFrame, points: DataFrame, page_size: int = 1000) -> DataFrame:
     """Answer each range request with arrays of up to ``page_size`` points, oldest first."""
-    point = to_document(documents.point_document(F.struct(*points.columns), dict(points.dtypes)))
-    in_order = F.sort_array(F.collect_list(F.struct("pos", point.alias("point"))))["point"]
-    pages = (
-        points_in_ranges(requests, points)
-        .groupBy("request_id", floor_div(F.col("pos"), page_size).alias("page"))
-        .agg(F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("points"))
-    )
-    is_rejected, is_empty = F.col("reason").isNotNull(), F.col("points").isNull()
+    document = documents.point_document(F.struct(*points.columns), dict(points.dtypes))
+    pages = paged(points_in_ranges(requests, points), ["request_id"], document, page_size)
+    unanswered = with_bounds(requests).join(pages.where("page = 0"), "request_id", "left_anti")
+    is_rejected, is_empty = F.isnotnull("reason"), F.isnull("body")
     status = (
         F.when(is_rejected, HTTPStatus.BAD_REQUEST.value)
         .when(is_empty, HTTPStatus.NOT_FOUND.value)
         .otherwise(HTTPStatus.OK.value)
     )
-    body = F.when(is_rejected, _error(BAD_BOUND)).otherwise(F.coalesce("points", _error(NO_POINTS_FOUND)))
-    answered = with_bounds(requests).join(pages, "request_id", "left")
-    return answered.select(_response("range", "request_id", F.zeroifnull("page"), status, body))
+    body = F.when(is_rejected, _error(BAD_BOUND)).otherwise(F.coalesce("body", _error(NO_POINTS_FOUND)))
+    answered = stack(pages, unanswered.select("request_id", "reason"))
+    return answered.select(_response("range", "request_id", status, body, is_paged=True))
 
 
 def comparison_responses(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -83,7 +100,7 @@ def comparison_responses(pairs: DataFrame, points: DataFrame) -> DataFrame:
         for side in SIDES
     ]
     status, body = F.lit(HTTPStatus.OK.value), to_document(F.struct(*sides))
-    return paired_trends(pairs, points).select(_response("comparison", "pair_id", F.lit(0), status, body))
+    return paired_trends(pairs, points).select(_response("comparison", "pair_id", status, body))
 
 
 def _found_or_not(
@@ -92,7 +109,7 @@ def _found_or_not(
     """Answer each request with the ``document`` of the row that has its keys, or with an error."""
     answered = look_up(requests, rows.select(*keys, to_document(document).alias("body")), keys)
     status = F.when(F.isnull("body"), HTTPStatus.NOT_FOUND.value).otherwise(HTTPStatus.OK.value)
-    return answered.select(_response(kind, "request_id", F.lit(0), status, F.coalesce("body", _error(error))))
+    return answered.select(_response(kind, "request_id", status, F.coalesce("body", _error(error))))
 
 
 def source_responses(requests: DataFrame, datasources: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from tickvault.functions.times import Instant
 from tickvault.functions.versions import attribute_count, current_price, market_cap
 from tickvault.jobs.answers import answer_probes
 from tickvault.operators import history, lineage, lookups, universe
+from tickvault.operators.series import of_series
 from tickvault.schemas import TRACKED_TEXT
 from tickvault.sources.dataset import read_table, read_tables, scratch_warehouse
 from tickvault.sources.tables import ASSETS
@@ -22,17 +23,17 @@ def list_assets(spark: SparkSession, data_dir: str, instrument_class: str | None
     return listed.select("asset_id", "symbol", "instrument_class")
 
 
-def current_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the current version of every asset, tombstones included."""
-    versions = lookups.current_versions(read_table(spark, data_dir, "assets"))
+def current_version(spark: SparkSession, data_dir: str, asset_id: str | None = None) -> DataFrame:
+    """Give the current version of every asset, or of one, tombstones included."""
+    versions = lookups.current_versions(of_series(read_table(spark, data_dir, "assets"), asset_id))
     return versions.select(*_details(), "is_deleted")
 
 
 def version_as_of(
-    spark: SparkSession, data_dir: str, as_of: Instant = "2024-05-01T00:00:00Z"
+    spark: SparkSession, data_dir: str, as_of: Instant = "2024-05-01T00:00:00Z", asset_id: str | None = None
 ) -> DataFrame:
-    """Show every asset as it was at one instant, tombstones included."""
-    versions = lookups.versions_as_of(read_table(spark, data_dir, "assets"), as_of)
+    """Show every asset, or one, as it was at one instant, tombstones included."""
+    versions = lookups.versions_as_of(of_series(read_table(spark, data_dir, "assets"), asset_id), as_of)
     return versions.select(*_details(), "valid_to", "is_deleted")
 
 

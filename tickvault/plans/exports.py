@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.versions import attribute_count, current_price
 from tickvault.jobs import exports
-from tickvault.operators import responses
+from tickvault.operators import responses, tool_calls
+from tickvault.scaling.keyed import stack
 from tickvault.scaling.scratch import scratch_folder
+from tickvault.schemas import SERIES
 from tickvault.sources.dataset import read_table, read_tables
 
 
@@ -45,13 +47,46 @@ def export_timeseries_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_listings(spark: SparkSession, data_dir: str, instrument_class: str | None = "crypto") -> DataFrame:
+    """Export the listings of providers and of available instruments: all of these, and those of one class."""
+    assets, sources = read_tables(spark, data_dir, "assets", "datasources")
+    listings = [exports.export_source_listings(sources, scratch_folder(spark, "sources"))]
+    for only in dict.fromkeys(["", instrument_class or ""]):
+        written = exports.export_asset_listings(assets, scratch_folder(spark, "assets"), only)
+        listings.append(written.withColumn("class_filter", F.lit(only)))
+    return stack(*listings).select(
+        "listing",
+        "class_filter",
+        F.coalesce("assetId", "dataSourceId").alias("entry_id"),
+        "symbol",
+        F.col("instrumentClass").alias("instrument_class"),
+        "name",
+        F.col("type").alias("source_type"),
+        F.col("baseUrl").alias("base_url"),
+        F.col("registeredAt").alias("registered_at_text"),
+        F.array_join("keys", ",").alias("key_names"),
+    )
+
+
+def export_tool_responses(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Answer an assistant's calls for each probed asset and for each requested series and its trend."""
+    probes, requests, assets, points = read_tables(spark, data_dir, "probes", "series_requests", "assets", "timeseries")
+    about_series = F.explode(F.lit([tool_calls.FETCH_SERIES, tool_calls.SUMMARIZE_TREND]))
+    calls = stack(
+        probes.select(F.lit(tool_calls.GET_ASSET).alias("tool"), "asset_id"),
+        requests.select(about_series.alias("tool"), *SERIES),
+    )
+    answers = tool_calls.tool_responses(calls, assets, points, page_size)
+    return exports.export_responses([answers], scratch_folder(spark, "responses"))
+
+
+def export_responses(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
     """Answer all asset, range and comparison requests with a status and a JSON body."""
     probes, requests, pairs = read_tables(spark, data_dir, "probes", "series_requests", "pairs")
     assets, points = read_tables(spark, data_dir, "assets", "timeseries")
     answers = [
         responses.asset_responses(probes, assets),
-        responses.range_responses(requests, points),
+        responses.range_responses(requests, points, page_size),
         responses.comparison_responses(pairs, points),
     ]
     return exports.export_responses(answers, scratch_folder(spark, "responses"))

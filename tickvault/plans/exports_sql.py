@@ -22,3 +22,19 @@ SELECT point_id, asset_id, data_source_id, {_iso("ts")} AS ts_text,
        {finite("volume")} AS volume, 8 AS key_count
 FROM timeseries WHERE NOT is_deleted
 """
+
+LISTINGS = f"""
+SELECT listing, class_filter, asset_id AS entry_id, symbol,
+       if(listing = 'assets', instrument_class, NULL) AS instrument_class, NULL::VARCHAR AS name,
+       NULL::VARCHAR AS source_type, NULL::VARCHAR AS base_url, NULL::VARCHAR AS registered_at_text,
+       if(listing = 'assets', 'assetId,instrumentClass,symbol', 'assetId,symbol') AS key_names
+FROM assets, (VALUES ('assets'), ('tool_assets')) l(listing), (VALUES (''), ('crypto')) f(class_filter)
+WHERE valid_to IS NULL AND NOT is_deleted AND class_filter IN ('', assets.instrument_class)
+UNION ALL
+SELECT 'sources', NULL, data_source_id, NULL, NULL, name, NULL, NULL, NULL, 'dataSourceId,name'
+FROM datasources
+UNION ALL
+SELECT 'tool_sources', NULL, data_source_id, NULL, NULL, name, source_type, base_url,
+       {_iso("registered_at")}, 'baseUrl,dataSourceId,name,registeredAt,type'
+FROM datasources
+"""

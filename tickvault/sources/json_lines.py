@@ -12,9 +12,9 @@ def write_documents(rows: DataFrame, document: Column, folder: str) -> None:
 
 
 def read_documents(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read documents with a declared schema. ``key_count`` tells a written null from a lost key."""
+    """Read documents with a declared schema. Their sorted ``keys`` tell a written null from a lost key."""
     parsed = spark.read.text(folder).select(
         F.from_json("value", schema, {"mode": "FAILFAST"}).alias("document"),
-        F.array_size(F.json_object_keys("value")).alias("key_count"),
+        F.sort_array(F.json_object_keys("value")).alias("keys"),
     )
-    return parsed.select("document.*", "key_count")
+    return parsed.select("document.*", "keys", F.array_size("keys").alias("key_count"))
