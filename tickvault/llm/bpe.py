@@ -32,7 +32,8 @@ _PIECES = regex.compile(PIECE)
 _MAX_REMEMBERED_PAIRS = 1 << 19
 
 
-def _read_ranks(rank_file: bytes) -> dict[bytes, int]:
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Parse lines of a base64 token and its rank."""
     lines = [line.split() for line in rank_file.splitlines() if line.strip()]
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
@@ -112,13 +113,13 @@ class Encoder:
 
 @functools.lru_cache(maxsize=1)
 def _cached_encoder(rank_file: bytes) -> WordCache:
-    return WordCache(functools.partial(map, Encoder(_read_ranks(rank_file)).encode))
+    return WordCache(functools.partial(map, Encoder(read_ranks(rank_file)).encode))
 
 
 @functools.lru_cache(maxsize=1)
 def _tokens_by_id(rank_file: bytes) -> pa.Array:
     """The bytes of each id, with a null in the gaps and after the last."""
-    tokens = {rank: token for token, rank in _read_ranks(rank_file).items()}
+    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
     return pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
 
 

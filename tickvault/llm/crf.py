@@ -55,7 +55,7 @@ class ChainModel:
         return normalizer - evidence @ states - moves.ravel() @ taken, gradient
 
 
-def fit_chains(features: np.ndarray, lengths: np.ndarray, states: np.ndarray, penalty: float = 1.0) -> ChainModel:
+def fit_chains(features: np.ndarray, lengths: np.ndarray, states: np.ndarray, penalty: float = 0.1) -> ChainModel:
     """Maximize the conditional likelihood of ``states``, less an L2 ``penalty``."""
 
     def unpack(point: np.ndarray) -> ChainModel:

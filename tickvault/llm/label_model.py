@@ -11,7 +11,7 @@ import numpy as np
 
 from tickvault.llm.optimize import sigmoid
 
-_ROUNDS = 40
+_ROUNDS = 100
 # Imagined documents in each cell, as (silent, fires): voters are presumed to fire on positives.
 _PSEUDO_COUNTS = np.array([[1.0, 0.02], [0.5, 0.5]])
 
@@ -59,9 +59,9 @@ class LabelModel:
         return sigmoid(evidence + np.log(self.prior / (1 - self.prior)))
 
 
-def _most_likely(votes: np.ndarray, mass: np.ndarray, learns_structure: bool) -> LabelModel:
+def _most_likely(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     counts, voters = _pair_counts(votes, mass), np.arange(votes.shape[1])
-    parents = _strongest_forest(_dependence(counts), np.log(mass.sum() + 1) if learns_structure else np.inf)
+    parents = _strongest_forest(_dependence(counts), np.log(mass.sum() + 1))
     alone = counts[voters, voters].sum(axis=2) + _PSEUDO_COUNTS
     alone = alone / alone.sum(axis=2, keepdims=True)
     given_parent = np.where(parents[:, None, None, None] < 0, 0, counts[voters, parents]) + alone[:, :, None]
@@ -78,8 +78,8 @@ def fit_label_model(votes: np.ndarray, documents: np.ndarray, labels: np.ndarray
     is_known = ~np.isnan(labels)
     boost = max(1.0, documents[~is_known].sum() / max(1, documents[is_known].sum()))
     weights, belief = documents * np.where(is_known, boost, 1.0), 1 - 0.4 ** votes.sum(axis=1)
-    for turn in range(_ROUNDS):
+    for _ in range(_ROUNDS):
         belief = np.where(is_known, labels, belief)
-        model = _most_likely(votes, weights[:, None] * np.c_[1 - belief, belief], turn >= _ROUNDS // 4)
+        model = _most_likely(votes, weights[:, None] * np.c_[1 - belief, belief])
         belief = model.posterior(votes)
     return model

@@ -27,6 +27,7 @@ RUN_LINES = 16
 _LOWER, _UPPER, _DIGIT, _SPACE, _PUNCTUATION, _EMPHASIS, _SYMBOL = _CLASSES = range(7)
 _WORD_TRAITS = 4
 _LINE_FEATURES = 2 * (len(_CLASSES) - 1 + _WORD_TRAITS) + 3
+_TRUST = _LINE_FEATURES - 3
 _RUNS_PER_CHAIN = 3
 _RESULT = pa.struct([("score", pa.float64()), ("line_scores", pa.list_(pa.float32()))])
 
@@ -103,7 +104,8 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, sample_size: int = 4
     """Fit the field to ``labels`` of ``doc_id`` and ``label``, where 1 is good.
 
     Lines take their document's label. Runs from different documents are spliced into chains, or
-    the field would never see quality change. The sample is at most ``sample_size`` runs of
+    the field would never see quality change; every other run is cut down to its longest line, so
+    that a lone line can overrule its neighbours. The sample is at most ``sample_size`` runs of
     ``RUN_LINES`` lines, from as many documents. Without labels, every line gets one half.
     """
     texts = labelled_texts(documents, labels, sample_size)
@@ -111,8 +113,9 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, sample_size: int = 4
     runs = cut.select("doc_id", "label", F.posexplode("runs").alias("place", "run"))
     sample = draw(runs, sample_size, *runs.columns).collect()
 
-    own = np.frombuffer(b"".join(row.run for row in sample), np.float32).reshape(-1, _LINE_FEATURES)
-    lines = np.array([len(row.run) // (own.itemsize * _LINE_FEATURES) for row in sample], np.int64)
+    parts = [np.frombuffer(row.run, np.float32).reshape(-1, _LINE_FEATURES) for row in sample]
+    parts[::2] = [part[[part[:, _TRUST].argmax()]] for part in parts[::2]]
+    own, lines = np.vstack([np.empty((0, _LINE_FEATURES)), *parts]), np.fromiter(map(len, parts), np.int64)
     states = np.repeat(np.array([row.label for row in sample], np.int64), lines)
     lengths = np.bincount(np.arange(len(sample)) // _RUNS_PER_CHAIN, lines).astype(np.int64)
     return fit_chains(_with_neighbours(own, lengths), lengths, states)
