@@ -40,10 +40,11 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<ul><li class=ad>x<li>y</ul><p class=cookie-notice>x<div>z</div><p hidden>x", ["y", "z"]),
         ("<header>x</header><article><header>head</header><form>x</form></article>", ["head"]),
         ("<form><nav>x</nav><div id=content>wrapped</div></form>", ["wrapped"]),
+        ("<div class=sidebar-left><aside><article>x</aside><article>y<p class=ad>x</article>x", ["y"]),
         ("<div class='has-sidebar loaded'>kept</div><a href='", ["kept"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000 + "<a " * 50_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks_outside_the_furniture(page, blocks):
     assert [line.text for line in text_lines(page) if line.region != Region.FURNITURE] == blocks

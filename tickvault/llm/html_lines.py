@@ -43,7 +43,7 @@ _RAW_ENDS = {
 # Elements that an open element of the same family ends, unless one of the parents lies between.
 _FAMILIES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
 # Elements, and words in a class, id or role, that mark page furniture or the main text.
-_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice
@@ -80,9 +80,9 @@ def _declared(tag: str, attributes: str) -> Region:
 
 
 class _Scanner:
-    def __init__(self, page_is_form: bool):
+    def __init__(self, unwraps: bool):
         self.lines: list[Line] = []
-        self._page_is_form = page_is_form
+        self._unwraps = unwraps
         # Each open element with its region and its nearest block.
         self._open = [("", Region.UNMARKED, "body")]
         self._depths: Counter[str] = Counter()
@@ -108,8 +108,11 @@ class _Scanner:
             self._parts.append(" ")
         if tag not in _VOID and not (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             _, outer, block = self._open[-1]
-            is_furniture = tag == "header" and outer == Region.UNMARKED or tag == "form" and not self._page_is_form
-            region = Region.FURNITURE if is_furniture else max(outer, _declared(tag, attributes))
+            is_furniture, declared = tag == "header" and outer == Region.UNMARKED, _declared(tag, attributes)
+            region = Region.FURNITURE if is_furniture else max(outer, declared)
+            if self._unwraps and (tag == "article" or declared == Region.MAIN):
+                if not any(self._depths[name] for name in ("aside", "footer", "header", "nav")):
+                    region, self._unwraps = min(declared, Region.ARTICLE), False
             self._open.append((tag, region, tag if tag in _BLOCKS else block))
             self._depths[tag] += 1
         if tag in _BLOCKS:
@@ -127,8 +130,8 @@ class _Scanner:
             self.end_block()
 
 
-def _scan(page: str, page_is_form: bool) -> list[Line]:
-    scanner, at = _Scanner(page_is_form), 0
+def _scan(page: str, unwraps: bool) -> list[Line]:
+    scanner, at = _Scanner(unwraps), int(page.startswith("\N{BYTE ORDER MARK}"))
     while markup := _MARKUP.search(page, at):
         if markup.start() > at:
             scanner.text(page[at : markup.start()])
@@ -147,12 +150,8 @@ def _scan(page: str, page_is_form: bool) -> list[Line]:
 def text_lines(page: str) -> list[Line]:
     """Return a page's blocks in order, with references decoded and white space turned into single spaces.
 
-    Scripts, styles, comments and the title give no block. Forms are furniture, unless the whole
-    page is wrapped in one.
+    Scripts, styles, comments and the title give no block. A page that is all furniture may just be
+    wrapped in a form, or in an element named for its sidebar; its first article is then taken out.
     """
-    lines = _scan(page.removeprefix("﻿"), page_is_form=False)
-    if all(line.region == Region.FURNITURE for line in lines):
-        wrapped = _scan(page, page_is_form=True)
-        if any(line.region in (Region.MAIN, Region.ARTICLE) for line in wrapped):
-            return wrapped
-    return lines
+    lines = _scan(page, unwraps=False)
+    return _scan(page, unwraps=True) if all(line.region == Region.FURNITURE for line in lines) else lines
