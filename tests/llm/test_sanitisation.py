@@ -42,11 +42,12 @@ def found_slowly(text):
 def mentions_in(spark, texts):
     rows = frame(spark, "id int, text string", list(enumerate(texts)))
     found = rows.select("id", personal_data.mentions(F.col("text"))).collect()
-    return [list(map(tuple, mentions)) for _, mentions in sorted(found)]
+    return [[tuple(one) for one in mentions if one.kind in KINDS] for _, mentions in sorted(found)]
 
 
 def test_mentions_in_random_jumbles(spark):
-    fragments = [*"a@.-_+ (1\n", "😀", "é", "a@b.c", "x.y", "10.0.0.1", ".256", "0255", "+1 (555) 010-9999", "+12345678"]
+    fragments = [*"a@.-_+ (1\n", "😀", "é", "a@b.c", "x.y", "10.0.0.1", ".256", "0255"]
+    fragments += ["+1 (555) 010-9999", "+12345678"]
     fragments += ["4111111111111111", "4111 1111-1111 1111", "4111111111111112", "6011000990139424009", "٤"]
     draw = random.Random(0)
     texts = ["a@b.c_d@e.f", *("".join(draw.choices(fragments, k=draw.randrange(14))) for _ in range(3000))]
@@ -73,9 +74,12 @@ def revealing_slowly(texts, policy):
     def discloses(entity, term):
         met = together[entity, term]
         mutual = math.log(len(met) * len(texts) / count[entity] / count[term])
-        return len(set(met)) >= policy.min_texts and mutual >= policy.max_disclosure * math.log(len(texts) / count[entity])
+        information = math.log(len(texts) / count[entity])
+        return len(set(met)) >= policy.min_texts and mutual >= policy.max_disclosure * information
 
-    return {text: {term for entity in entities[text] for term in terms[text] if discloses(entity, term)} for text in texts}
+    return {
+        text: {term for entity in entities[text] for term in terms[text] if discloses(entity, term)} for text in texts
+    }
 
 
 @pytest.fixture(scope="module")
@@ -115,5 +119,13 @@ def test_texts_are_masked_and_generalised_and_others_left_alone(spark, letters):
     assert len(cleaned) == len(letters) and clean <= Counter((row["doc_id"], row["text"]) for row in cleaned)
 
 
+def test_numbers_that_run_into_each_other_are_masked_too(spark):
+    texts = ["4111111111111111 5555-5555-5555-4444 1990 1991 1992 1993", "+1 (555) 010-9999 10.20.30.40"]
+    assert values(sanitisation.sanitise(documents(spark, texts)), "doc_id", "text") == [
+        (0, "[NUMBER] [NUMBER] 1990 1991 1992 1993"),
+        (1, "[NUMBER] [IP]"),
+    ]
+
+
 def test_no_documents(spark):
     assert values(sanitisation.sanitise(documents(spark, [])), "text") == []

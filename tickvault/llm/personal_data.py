@@ -4,6 +4,7 @@ All of it is column expressions. Offsets are code points, and ends are exclusive
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -51,6 +52,13 @@ KINDS = {
     "card": Kind("[0-9]", r"[0-9](?:[\x20-]?[0-9]){15,}+", _digits, _is_card),
     "phone": Kind(r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", _digits, lambda digits: F.length(digits).between(8, 15)),
 }
+# A card or phone number that runs on into other digits makes a match above too long to pass its
+# check. These tighter patterns find the usual spellings there too.
+NUMBER = "number"
+_RUN_ON = (
+    KINDS["card"]._replace(pattern=r"(?<![0-9])(?:[0-9]{16,19}|[3-6][0-9]{3}(?:[\x20-][0-9]{4}){3})(?![0-9])"),
+    KINDS["phone"]._replace(pattern=r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?(?:[\x20.-]?[0-9]{3,4}){2}(?![0-9])"),
+)
 
 
 def _mentions_of(text: Column, name: str, kind: Kind) -> Column:
@@ -66,34 +74,48 @@ def mentions(text: Column) -> Column:
     """An array of ``kind``, ``start``, ``end`` and canonical ``value``, by kind and then by start.
 
     Matches of one kind never overlap, and one that fails its check is dropped without a retry.
+    Those of kind ``number`` come last, and mostly repeat a card or phone number found before.
     """
 
     def find(whole: Column) -> Column:
-        found = F.concat(*[_mentions_of(whole, name, kind) for name, kind in KINDS.items()])
+        kinds = [*KINDS.items(), *[(NUMBER, kind) for kind in _RUN_ON]]
+        found = F.concat(*[_mentions_of(whole, name, kind) for name, kind in kinds])
         return F.when(whole.rlike("[0-9@]"), found).otherwise(F.array())
 
     return let(text, find)
 
 
+def _from_left_to_right(spans: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """Pass on the spans by start, the longer first and ties as given, and the offset reached before each."""
+
+    def order(one: Column, other: Column) -> Column:
+        later = one["start"] - other["start"]
+        return F.when(later == 0, other["end"] - one["end"]).otherwise(later)
+
+    def with_reach(ordered: Column) -> Column:
+        return let(running(F.array_prepend(ordered["end"], 0), F.greatest), lambda reached: use(ordered, reached))
+
+    return let(F.array_sort(spans, order), with_reach)
+
+
+def outermost(spans: Column) -> Column:
+    """Drop the spans that lie within another, and sort the rest by start. Of equal ones the first stays."""
+    return _from_left_to_right(spans, lambda ordered, reached: F.filter(ordered, lambda s, i: s["end"] > reached[i]))
+
+
 def replace_spans(text: Column, spans: Column) -> Column:
-    """Put each span's ``replacement`` for its characters. One within an earlier span adds nothing."""
+    """Put each span's ``replacement`` for its characters. One within another adds nothing."""
 
     def rewrite(letters: Column, ordered: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             return F.array_join(F.slice(letters, start + 1, F.greatest(end - start, F.lit(0))), "")
 
         def piece(span: Column, i: Column) -> Column:
-            replaced = F.concat(between(reached[i], span["start"]), span["replacement"])
-            return F.when(reached[i + 1] > reached[i], replaced)
+            return F.when(span["end"] > reached[i], F.concat(between(reached[i], span["start"]), span["replacement"]))
 
         rest = between(F.element_at(reached, -1), F.size(letters))
         return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
 
-    def in_order(ordered: Column) -> Column:
-        ends = running(F.array_prepend(ordered["end"], 0), F.greatest)
-        return let(ends, lambda reached: let(F.split(text, ""), lambda letters: rewrite(letters, ordered, reached)))
-
-    def earlier_then_longer(one: Column, other: Column) -> Column:
-        return F.when(one["start"] == other["start"], other["end"] - one["end"]).otherwise(one["start"] - other["start"])
-
-    return F.when(F.size(spans) > 0, let(F.array_sort(spans, earlier_then_longer), in_order)).otherwise(text)
+    # An array of letters is cut in constant time; a UTF-8 string is walked from its start for each cut.
+    replaced = let(F.split(text, ""), lambda letters: _from_left_to_right(spans, partial(rewrite, letters)))
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.barriers import computed_once
-from tickvault.llm.columns import content_key, let, matches, running, whole_text
-from tickvault.llm.personal_data import mentions, replace_spans
+from tickvault.llm.columns import content_key, let, matches, whole_text
+from tickvault.llm.personal_data import KINDS, NUMBER, mentions, outermost, replace_spans
 from tickvault.scaling.keyed import look_up, pruned_to
 from tickvault.scaling.scratch import materialize
 
@@ -118,23 +118,19 @@ def _term_spans(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataF
 
 
 def _all_spans(found: Column, terms: Column) -> Column:
-    """The mentions as spans, then those terms that do not lie within a mention, by start."""
+    """The mentions of the four kinds as spans, then the numbers and terms that these don't cover."""
 
     def as_span(one: Column) -> Column:
-        return one.dropFields("value").withField("replacement", F.concat(F.lit("["), F.upper(one["kind"]), F.lit("]")))
+        return one.dropFields("value").withField("replacement", F.format_string("[%s]", F.upper(one["kind"])))
 
-    def sort_key(span: Column) -> Column:
-        return F.struct(span["start"].alias("start"), (span["kind"] == "term").alias("is_term"), span.alias("span"))
+    def of_kinds(spans: Column, *kinds: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
-    def uncovered(ordered: Column) -> Column:
-        ends = running(F.array_prepend(ordered["end"], 0), F.greatest)
-        return let(ends, lambda reached: F.filter(ordered, lambda s, i: (s["kind"] == "term") & (s["end"] > reached[i])))
+    def combine(spans: Column) -> Column:
+        added = let(outermost(spans), lambda outer: F.concat(of_kinds(outer, NUMBER), of_kinds(outer, "term")))
+        return F.concat(of_kinds(spans, *KINDS), added)
 
-    def combine(base: Column) -> Column:
-        ordered = F.sort_array(F.transform(F.concat(base, terms), sort_key))["span"]
-        return F.when(F.isnull(terms), base).otherwise(F.concat(base, let(ordered, uncovered)))
-
-    return let(F.transform(found, as_span), combine)
+    return let(F.concat(F.transform(found, as_span), F.coalesce(terms, F.expr(_NO_SPANS))), combine)
 
 
 def _with_spans(rows: DataFrame, policy: Policy) -> DataFrame:
@@ -156,7 +152,7 @@ def _with_spans(rows: DataFrame, policy: Policy) -> DataFrame:
 def find_spans(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Return each ``doc_id`` with its ``spans`` of ``kind``, ``start``, ``end`` and ``replacement``.
 
-    Personal data comes first, by kind and start, and then the spans of kind ``term``. A null or
+    Personal data comes first, by kind and start, then run-on numbers and then terms. A null or
     empty text has none. Repeated rows each get a row; they count as documents but as one text. A
     term exactly at the threshold is sanitised. Other columns are ignored, and no documents give no rows.
     """
