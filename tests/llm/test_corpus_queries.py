@@ -41,14 +41,16 @@ def test_personal_data_digests(spark, sample_dir, texts):
 
 def test_every_text_comes_back_and_is_packed_with_little_padding(spark, sample_dir, texts):
     encoded = values(queries.bpe_round_trip(spark, sample_dir), "doc_id", "decoded_sha256", "n_tokens")
-    assert [row[:2] for row in encoded] == [(key, hashlib.sha256(texts[key].encode()).hexdigest()) for key in sorted(texts)]
+    digests = {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in texts.items()}
+    assert [row[:2] for row in encoded] == sorted(digests.items())
     pieces = rows_of(queries.packed_pieces(spark, sample_dir))
     assert {(row["doc_id"], row["doc_tokens"] - 1) for row in pieces} == {(row[0], row[2]) for row in encoded}
     assert sum(row["length"] for row in pieces) > 0.99 * 1024 * len({row["sequence_id"] for row in pieces})
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "folds", "fold"), [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 3, 1)]
+    ("query", "column", "folds", "fold"),
+    [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 3, 1)],
 )
 def test_held_out_accuracy(spark, sample_dir, query, column, folds, fold):
     labels = {row["doc_id"]: row[column] for row in table(sample_dir, "labels")}
@@ -74,7 +76,8 @@ def test_page_texts_are_the_articles(spark, sample_dir):
     def article(page):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
 
-    expected = [(row["page_id"], row["url"], text := article(row["html"]), len(text)) for row in table(sample_dir, "pages")]
+    pages = table(sample_dir, "pages")
+    expected = [(page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in pages]
     assert values(queries.page_texts(spark, sample_dir), "page_id", "url", "text", "n_chars") == sorted(expected)
 
 
@@ -121,4 +124,5 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_clean_documents(spark, sam
 
 
 def test_every_stage_takes_an_empty_table(spark, sample_dir):
-    assert all(result.isEmpty() for result in run_stages(spark, read_table(spark, sample_dir, "documents").limit(0), sample_dir))
+    nothing = read_table(spark, sample_dir, "documents").limit(0)
+    assert all(result.isEmpty() for result in run_stages(spark, nothing, sample_dir))

@@ -37,7 +37,8 @@ def test_clusters_chains_copies_and_odd_rows(spark, threshold, tile_size):
     draw, spread = np.random.default_rng(0), np.geomspace(3, 0.2, 40)
     crowd = draw.normal(size=40) * spread + draw.normal(size=(150, 40)) * 0.17
     chain = [np.r_[math.cos(0.15 * step), math.sin(0.15 * step), np.zeros(38)] for step in range(20)]
-    vectors = [*crowd, *chain, *draw.normal(size=(200, 40)) * spread, *[crowd[0]] * 20, crowd[1] * 1e200, crowd[2] * 1e-200]
+    vectors = [*crowd, *chain, *draw.normal(size=(200, 40)) * spread, *[crowd[0]] * 20]
+    vectors += [crowd[1] * 1e200, crowd[2] * 1e-200]
     rows = [(int(vec_id), vector.tolist(), 1) for vec_id, vector in zip(draw.permutation(len(vectors)), vectors)]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0], [1.0, 0.01], [3.0]] * 2
     rows += [(1000 + place, vector, 1) for place, vector in enumerate(odd)]
@@ -49,7 +50,8 @@ def test_clusters_chains_copies_and_odd_rows(spark, threshold, tile_size):
 
 def test_a_cosine_exactly_at_the_threshold_links(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [3.0, 4.0], 1), (3, [3.0, -4.000001], 1)]
-    assert values(link_embeddings(frame(spark, SCHEMA, rows), 0.6), "vec_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
+    found = link_embeddings(frame(spark, SCHEMA, rows), 0.6)
+    assert values(found, "vec_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
 
 
 def test_the_first_axis_is_that_of_the_greatest_variance(spark):

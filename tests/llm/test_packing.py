@@ -56,7 +56,8 @@ def test_odd_rows_are_cut_whole_and_packed_without_gaps(spark, name):
 
 
 def test_a_hot_length_is_placed_alike_under_any_partitioning(spark):
-    pieces = spark.range(3000).selectExpr("id % 2900 AS id", "if(id % 3 = 0, 5, id % 31 + 1) AS length", "'mine' AS rank")
+    length = "if(id % 3 = 0, 5, id % 31 + 1) AS length"
+    pieces = spark.range(3000).selectExpr("id % 2900 AS id", length, "'mine' AS rank")
 
     def placement(partitions):
         with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):

@@ -44,9 +44,8 @@ def test_unseen_findings_are_told_apart_by_context_path_and_dictionary(spark, fo
     scan = secret_scan.scan_secrets(documents(spark, rows), forest)
     assert not re.search("Python|Arrow|Pandas|UDF|hashpartitioning", plan_text(scan))
     found = values(scan, "doc_id", "start", "end", "is_secret")
-    assert [(text[start:end], is_secret) for (_, text, _), (_, start, end, is_secret) in zip(rows, found, strict=True)] == [
-        case(seed)[2:] for seed, *_ in rows
-    ]
+    for (seed, text, _), (_, start, end, is_secret) in zip(rows, found, strict=True):
+        assert (text[start:end], is_secret) == case(seed)[2:]
 
 
 def test_odd_rows_are_scanned_whole(spark, forest):

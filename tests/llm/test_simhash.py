@@ -72,8 +72,9 @@ def grouped():
     rows = odd_rows(40_000) + list(enumerate(texts)) + [(None, long), (None, prose(2))]
     prints = [printed_slowly(text) for _, text in rows]
     roots = components(len(rows), near_pairs(prints))
-    ids = [[doc_id for (doc_id, _), other in zip(rows, roots) if other == root and doc_id is not None] for root in roots]
-    return rows, prints, roots, [min(group, default=None) for group in ids]
+    named = [(doc_id, root) for (doc_id, _), root in zip(rows, roots) if doc_id is not None]
+    leaders = [min((doc_id for doc_id, other in named if other == root), default=None) for root in roots]
+    return rows, prints, roots, leaders
 
 
 def test_groups_of_odd_rows(spark, grouped):

@@ -8,10 +8,10 @@ with any partner. Tiles follow the first coordinate, so those too far apart alon
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +21,16 @@ from tickvault.scaling.keyed import look_up
 from tickvault.scaling.scratch import materialize
 from tickvault.scaling.shipping import ship_library
 
+# The axes are a square matrix that the driver computes and broadcasts, up to this width.
+MAX_AXES = 4096
+
 _STEP_DIMENSIONS = 16
 _BLOCK_ROWS = 256
 # The first coordinate, from -1 to 1, is counted in strips of one over this.
 _STRIPS_PER_UNIT = 128
 # Bounds are trusted only this far, so that rounding in the rotation loses no pair.
 _SLACK = 1e-9
+_LINKED = "key decimal(38), anchor decimal(38), links bigint"
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -56,7 +60,7 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def principal_axes(vectors: DataFrame) -> np.ndarray:
     """Return, as columns, the principal axes of all unit ``vector`` values of the most frequent ``width``."""
     width = vectors.agg(F.mode("width", deterministic=True)).first()[0]
-    if width is None:
+    if width is None or width > MAX_AXES:
         return np.eye(1)
     cells = vectors.where(F.col("width") == width).select("vector").mapInArrow(_moments, "cell bigint, value double")
     sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"].to_numpy()
@@ -64,7 +68,7 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]))[1][:, ::-1].copy()
 
 
-def _strip(axes, vector: str) -> Column:
+def _strip(axes: Broadcast, vector: str) -> Column:
     def locate(vectors: pa.Array) -> pa.Array:
         widths, first = vectors.value_lengths().to_numpy(), np.zeros(len(vectors))
         for width in np.unique(widths):
@@ -158,11 +162,10 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.98, tile_size: i
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     )
     axes = embeddings.sparkSession.sparkContext.broadcast(principal_axes(distinct))
-    compare = partial(_compare_tiles, threshold=threshold)
     found = materialize(
         _tile_pairs(distinct.withColumn("strip", _strip(axes, "vector")), threshold, tile_size)
         .groupBy("label", "width", "low", "high")
-        .applyInArrow(lambda pair: compare(pair, axes.value), "key decimal(38), anchor decimal(38), links bigint")
+        .applyInArrow(lambda pair: _compare_tiles(pair, axes.value, threshold), _LINKED)
     )
 
     linked = look_up(distinct.select("key", "copies", "first_id"), found.groupBy("key").sum("links"), "key")

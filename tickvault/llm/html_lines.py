@@ -40,8 +40,15 @@ _RAW_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
     for tag in "iframe noembed noframes noscript script style textarea title".split()
 }
-# Elements that an open element of the same family ends, unless one of the parents lies between.
-_FAMILIES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
+# The blocks that a start tag ends if they were left open. Any block ends an open paragraph.
+_ENDED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("tr", "td", "th"),
+}
 # Elements, and words in a class, id or role, that mark page furniture or the main text.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
@@ -102,7 +109,7 @@ class _Scanner:
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
-            while (block := self._open[-1][2]) == "p" or block in _FAMILIES.get(tag, ()):
+            while (block := self._open[-1][2]) == "p" or block in _ENDED_BY.get(tag, ()):
                 self.end(block)
         if tag == "br":
             self._parts.append(" ")

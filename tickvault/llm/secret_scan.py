@@ -24,6 +24,7 @@ CANDIDATE = (
     r"""|(?<![\w+/-])(?:(?=[\w+/-]{16})|(?<==)(?=[\w+/-]{8}))(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++={0,2}"""
 )
 CONTEXT_CHARS = 48
+_EVIDENCE = ("path", "value", "before", "after")
 
 # Words that identifiers and placeholders are made of. Random keys hold few of them.
 DICTIONARY = """
@@ -56,14 +57,15 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
 
     Add a boolean ``is_secret`` to some of these rows to train a forest on them.
     """
-    found = documents.select("doc_id", F.col(path).alias("path"), F.inline(let(whole_text("text"), lambda text: matches(text, CANDIDATE))))
+    candidates = let(whole_text("text"), lambda text: matches(text, CANDIDATE))
+    found = documents.select("doc_id", F.col(path).alias("path"), F.inline(candidates))
     before = F.substring_index(F.right("before", F.lit(CONTEXT_CHARS)), "\n", -1)
     after = F.substring_index(F.left("after", F.lit(CONTEXT_CHARS)), "\n", 1)
     return found.withColumns({"before": before, "after": after})
 
 
 def _features() -> Column:
-    value, before, after, path = (whole_text(F.col(name).cast("string")) for name in ("value", "before", "after", "path"))
+    path, value, before, after = (whole_text(F.col(name).cast("string")) for name in _EVIDENCE)
 
     def share(count: Column) -> Column:
         return count / F.greatest(F.length(value), F.lit(1))
@@ -121,12 +123,13 @@ class Forest:
 
 
 def fit_forest(findings: DataFrame, sample_size: int = 20_000, trees: int = 30, depth: int = 8) -> Forest:
-    """Train on at most ``sample_size`` distinct findings of ``path``, ``value``, ``before``, ``after`` and ``is_secret``.
+    """Train on at most ``sample_size`` distinct findings.
 
-    Findings without a verdict are ignored, and other nulls are empty. With no findings at all there
-    is no ground to dismiss a candidate, and each gets the score 1.
+    They have ``path``, ``value``, ``before``, ``after`` and ``is_secret``. Those without a verdict are
+    ignored, and other nulls are empty. With no findings at all there is no ground to dismiss a
+    candidate, and each gets the score 1.
     """
-    columns = ["path", "value", "before", "after", "is_secret"]
+    columns = [*_EVIDENCE, "is_secret"]
     sample = draw(findings.select(*columns).where(F.isnotnull("is_secret")).distinct(), sample_size, *columns)
     sample = materialize(sample.select(_features().alias("features"), F.col("is_secret").cast("double").alias("label")))
     if sample.isEmpty():

@@ -54,7 +54,8 @@ def _features(terms: list[str], patterns: list[str], texts: pa.Array) -> pa.Arra
 
 
 def _log_odds(features: pa.Array, weights: np.ndarray) -> np.ndarray:
-    return np.bincount(features.value_parent_indices().to_numpy(), weights[features.flatten().to_numpy()], len(features))
+    owner, feature = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
+    return np.bincount(owner, weights[feature], len(features))
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,7 @@ def _fit_weights(features: pa.Array, targets: np.ndarray, penalties: np.ndarray)
     owner, feature = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = np.bincount(owner, weights[feature], len(targets))
+        log_odds = _log_odds(features, weights)
         loss = (np.logaddexp(0, log_odds) - targets * log_odds).sum() + penalties @ weights**2 / 2
         return loss, np.bincount(feature, (sigmoid(log_odds) - targets)[owner], len(weights)) + penalties * weights
 
