@@ -32,7 +32,10 @@ def test_a_dump_is_loaded_whole_in_the_order_of_its_ids_and_only_once(spark, tmp
     dump = write_dump(
         tmp_path / "dump",
         datasources=[SOURCE, "", "[]"],
-        assets=[with_id("1", VERSION, attributes={"currentPrice": 0.1, "x": None}), with_id("2", VERSION, validTo="soon")],
+        assets=[
+            with_id("1", VERSION, attributes={"currentPrice": 0.1, "x": None}),
+            with_id("2", VERSION, validTo="soon"),
+        ],
         timeseries=[
             with_id("FF", POINT, close=3, high=4.5),
             with_id("0a", POINT, close=1e-300, isDeleted=True),
@@ -50,7 +53,8 @@ def test_a_dump_is_loaded_whole_in_the_order_of_its_ids_and_only_once(spark, tmp
     ]
     assert values(warehouse.read(tables.ASSETS), "attributes") == [[("currentPrice", 0.1), ("x", None)]]
     listed = values(inventory(warehouse.snapshot()).where("row_no = 1"), "table_name", "label", "event_time")
-    assert [(label, time.isoformat()) for _, label, time in listed] == [('two\n"lines"', NOON), ("Feed", NOON), (None, NOON)]
+    assert [label for _, label, _ in listed] == ['two\n"lines"', "Feed", None]
+    assert {time.isoformat() for *_, time in listed} == {NOON}
     assert values(warehouse.read(tables.REJECTED_DOCUMENTS), "table_name", "reason") == [
         ("assets", "bad_validTo"),
         ("datasources", "not_a_document"),

@@ -110,11 +110,13 @@ def test_a_folder_still_being_delivered_waits_for_its_marker(tmp_path, landing):
 @pytest.mark.parametrize("is_stream", [False, True])
 def test_bodies_of_25_megabytes_are_loaded(tmp_path, landing, warehouse, is_stream):
     filler = "x" * 25_000_000
-    bodies = {"a": {"prices": [[0, 2.5]], "notes": filler}, None: [{"id": "a", "symbol": "a", "name": "A", "x": filler}]}
+    record = {"id": "a", "symbol": "a", "name": "A", "notes": filler}
+    bodies = {"a": {"prices": [[0, 2.5]], "notes": filler}, None: [record]}
     head = {"data_source_id": "feed", "fetched_at": "2024-01-06T00:00:00Z"}
     (folder := tmp_path / "landing/payloads").mkdir(parents=True)
     for seq, (asset, body) in enumerate(bodies.items()):
-        (folder / f"{seq}.jsonl").write_text(json.dumps(head | {"seq": seq, "asset_id": asset, "payload": json.dumps(body)}))
+        line = head | {"seq": seq, "asset_id": asset, "payload": json.dumps(body)}
+        (folder / f"{seq}.jsonl").write_text(json.dumps(line))
     if is_stream:
         loads.follow_payloads(Route(landing, warehouse)).awaitTermination()
     else:

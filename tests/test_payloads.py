@@ -102,7 +102,12 @@ def test_a_fraction_too_fine_for_a_double_is_still_a_fraction(spark):
 
 @pytest.mark.parametrize(
     "member",
-    ['"x": ' + "[" * 1000 + "]" * 1000, '"x": ' + '{"]":[' * 50_000 + "]}" * 50_000, '"x": ' + "9" * 5000, f'"{"k" * 50_001}": 1'],
+    [
+        '"x": ' + "[" * 1000 + "]" * 1000,
+        '"x": ' + '{"]":[' * 50_000 + "]}" * 50_000,
+        '"x": ' + "9" * 5000,
+        f'"{"k" * 50_001}": 1',
+    ],
     ids=["deep", "very deep", "long number", "long key"],
 )
 def test_an_ignored_field_beyond_the_limits_of_the_parser_voids_no_body(spark, member):

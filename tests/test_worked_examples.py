@@ -252,7 +252,11 @@ EXPECTED = {
     ),
     "asset_overview": (
         "asset_id data_source_id symbol source_name point_count pct_change predicted_next_close",
-        [("a", "p", "A2", "Feed", 5, 80, 20), ("a", "q", "A2", None, 3, None, None), ("b", "p", "B", "Feed", 3, -50, None)],
+        [
+            ("a", "p", "A2", "Feed", 5, 80, 20),
+            ("a", "q", "A2", None, 3, None, None),
+            ("b", "p", "B", "Feed", 3, -50, None),
+        ],
     ),
     "ingest_and_report": (
         "asset_id data_source_id point_count points_added pct_change predicted_next_close",

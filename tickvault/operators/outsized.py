@@ -59,9 +59,10 @@ def _number(value: object) -> float | None:
 
 def _whole_number(value: object) -> float | None:
     try:
-        return float(value) if isinstance(value, _Number) and Decimal(value) == Decimal(value).to_integral_value() else None
+        is_whole = isinstance(value, _Number) and Decimal(value) == Decimal(value).to_integral_value()
     except InvalidOperation:
         return None
+    return float(value) if is_whole else None
 
 
 def _second(entry: object) -> float | None:
