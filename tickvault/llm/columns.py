@@ -65,3 +65,8 @@ def content_key(*values: Column | str) -> Column:
     """
     high, low = F.xxhash64(*values), F.pmod(F.xxhash64(F.lit(1), *values), F.lit(10**18))
     return high.cast("decimal(19, 0)") * F.lit(10**18) + low
+
+
+def uniform(*values: Column | str) -> Column:
+    """A hash as a number from 0 up to 1, which unlike a random one is the same when a task is repeated."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 12) / float(1 << 52)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickvault.llm.columns import whole_text
+from tickvault.llm.columns import uniform, whole_text
 from tickvault.llm.tasks import map_slices, strings
 from tickvault.llm.token_ids import ID, WordCache, id_count, share_vocabulary
 from tickvault.scaling.scratch import materialize
@@ -162,9 +162,8 @@ def place_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     place. Other columns, which must be sortable, are kept; those of the two new names are replaced.
     Any other length, null included, raises ``ValueError``. No pieces give no rows.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("piece"), 12) / float(1 << 52)
     wrapped = pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("piece"))
-    stored = materialize(wrapped.withColumn("draw", draw))
+    stored = materialize(wrapped.withColumn("draw", uniform("piece")))
     valid_length = F.when(F.col("length").between(1, max_tokens), F.col("length"))
     histogram = dict(stored.groupBy(valid_length).count().collect())
     if None in histogram:

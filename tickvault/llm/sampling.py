@@ -3,10 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.llm.columns import uniform
+from tickvault.scaling.scratch import measured
+from tickvault.session import is_small
+
 
 def draw(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """Return the ``size`` rows whose ``keys`` hash lowest, whatever the partitioning."""
-    return rows.orderBy(F.xxhash64(*keys)).limit(size)
+    """Return the ``size`` rows whose distinct ``keys`` hash lowest, whatever the partitioning.
+
+    A plain limit would send that many rows from every partition to one task. So a large frame is
+    counted first, and only about twice the sample is low enough to be sent.
+    """
+    if not is_small(rows):
+        rows, (count,) = measured(rows, F.count("*"))
+        rows = rows.where(uniform(*keys) * count <= 2 * size + 100)
+    return rows.orderBy(uniform(*keys)).limit(size)
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
