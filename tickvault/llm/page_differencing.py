@@ -8,24 +8,27 @@ knowledge of the site, but errs in two ways, which the markup corrects where it
   furniture, or lie outside the part that a page marks as its article.
 * Two articles can share a paragraph. Shared prose stays if it lies inside a marked article.
 
-Only hashes of lines are sorted and compared. The text itself is shuffled once at most.
+Only hashes of lines are sorted and compared. The text itself is shuffled once, compressed.
 """
 
 from collections.abc import Sequence
+from itertools import repeat
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tickvault.llm.columns import content_key
 from tickvault.llm.html_lines import Line, Region, text_lines
 from tickvault.llm.tasks import map_texts, strings
 from tickvault.llm.urls import host_of, path_of
-from tickvault.scaling.keyed import look_up
-from tickvault.scaling.scratch import materialize
+from tickvault.scaling.scratch import materialize, measured
 from tickvault.scaling.timeline import Timeline, following, previous
+from tickvault.session import shuffle_partitions
 
 # A neighbour with this share of a page's candidate text is a copy of it and shows nothing of the template.
 COPY_SHARE = 0.9
@@ -33,7 +36,9 @@ COPY_SHARE = 0.9
 _PROSE_TAGS = frozenset("article blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # What is compared of a line: its hash, and its length if it may be main text.
 _OUTLINE = np.dtype([("hash", "<u8"), ("size", "<u4")])
-_CANDIDATES = pa.list_(pa.struct([("place", pa.int32()), ("is_protected", pa.bool_()), ("text", pa.string())]))
+# The first character of a packed line says whether differencing may delete it.
+_PROTECTED, _OPEN = "+", "?"
+_MIN_SLICE_PAGES = 64
 
 
 def _common_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -77,13 +82,24 @@ def _outline(page: str) -> bytes:
     return np.array(list(zip(hashes, sizes)), _OUTLINE).tobytes()
 
 
-def _candidates(page: str) -> list[tuple[int, bool, str]]:
+def _packed_lines(page: str) -> bytes:
+    """Compress a page's lines, leaving empty those that cannot be main text."""
+
+    def marked(line: Line) -> str:
+        return (_PROTECTED if line.region != Region.UNMARKED and line.tag in _PROSE_TAGS else _OPEN) + line.text
+
     lines = text_lines(page)
-    return [
-        (place, line.region != Region.UNMARKED and line.tag in _PROSE_TAGS, line.text)
-        for place, (line, is_candidate) in enumerate(zip(lines, _may_be_main(lines)))
-        if is_candidate
-    ]
+    kept = (marked(line) if is_candidate else "" for line, is_candidate in zip(lines, _may_be_main(lines)))
+    return zstandard.compress("\n".join(kept).encode())
+
+
+def _without_template(packed: bytes, shared: np.ndarray | None) -> str:
+    lines = zip(zstandard.decompress(packed).decode().split("\n"), repeat(False) if shared is None else shared)
+    return " ".join(line[1:] for line, is_shared in lines if line and not (is_shared and line[0] == _OPEN))
+
+
+def _main_texts(packed: pa.Array, shared: pa.Array) -> pa.Array:
+    return pa.array(map(_without_template, strings(packed), strings(shared)), pa.string())
 
 
 def _template(own: tuple[str, bytes], *neighbours: tuple[str, bytes]) -> np.ndarray | None:
@@ -116,18 +132,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
     hosted = located.where(F.isnotnull("host"))
     outlines = hosted.select(*keys, map_texts(_outline, pa.binary(), "html").alias("outline"))
-    outlines = materialize(outlines.distinct()).where(F.octet_length("outline") > 0)
-
-    page = F.struct("path", "outline")
-    paired = Timeline.of(outlines, keys[:1], keys[1:]).scan(before=previous(page), after=following(page)).rows
-    templates = paired.select(*keys, F.arrow_udf(_templates, "array<boolean>")(page, "before", "after").alias("shared"))
-
-    parsed = located.select("page_id", "url", *keys, map_texts(_candidates, _CANDIDATES, "html").alias("lines"))
-    shared = F.coalesce("shared", F.array())
-    kept = F.filter("lines", lambda line: line["is_protected"] | ~F.get(shared, line["place"]).eqNullSafe(True))
-    return look_up(parsed, materialize(templates), keys).select(
+    outlines, (count,) = measured(outlines.distinct(), F.count("*"))
+    outlines = outlines.where(F.octet_length("outline") > 0)
+
+    fair_share = max(_MIN_SLICE_PAGES, count // (4 * shuffle_partitions(pages.sparkSession)))
+    by_url, page = Timeline.of(outlines, keys[:1], keys[1:], min_slice_rows=fair_share), F.struct("path", "outline")
+    shared = F.arrow_udf(_templates, "array<boolean>")(page, "before", "after").alias("shared")
+    key = content_key(*keys).alias("key")
+    templates = materialize(by_url.scan(before=previous(page), after=following(page)).rows.select(key, shared))
+
+    parsed = located.select("page_id", "url", key, map_texts(_packed_lines, pa.binary(), "html").alias("lines"))
+    # There is a template for every page, so they are never broadcast.
+    return parsed.join(templates.hint("merge"), "key", "left").select(
         "page_id",
         "url",
-        F.array_join(kept["text"], " ").alias("text"),
-        F.size(F.array_remove(shared, False)).alias("n_shared_lines"),
+        F.arrow_udf(_main_texts, "string")("lines", "shared").alias("text"),
+        F.zeroifnull(F.array_size(F.array_remove("shared", False))).alias("n_shared_lines"),
     )
