@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickvault.functions.times import Instant
 from tickvault.operators import history, versioning
 from tickvault.scaling.keyed import highest, pruned_to
-from tickvault.scaling.scratch import materialize, measured
-from tickvault.scaling.timeline import numbered
+from tickvault.scaling.numbering import numbered
+from tickvault.scaling.scratch import materialize
 from tickvault.schemas import OWN_SEQS, VERSION_COLUMNS
 from tickvault.sources.tables import ASSETS, REBUILT_ASSETS, REJECTED_CHANGES, REPAIRED_ASSETS, SEEN_CHANGES
 from tickvault.sources.warehouse import Transaction, Warehouse
@@ -24,8 +24,8 @@ def with_own_seqs(tx: Transaction, rows: DataFrame, order: Sequence[str], name:
     if last_seq is None:
         own = tx.read(ASSETS).where(F.col("seq").between(OWN_SEQS[0], OWN_SEQS[-1]))
         last_seq = highest(own, "seq") or OWN_SEQS[0]
-    written, (count,) = measured(numbered(rows, order, name, last_seq), F.count("*"))
-    tx.record(ASSETS, _LAST_SEQ, last_seq + count)
+    written, last_seq = numbered(rows, order, name, last_seq)
+    tx.record(ASSETS, _LAST_SEQ, last_seq)
     return written
 
 

@@ -9,8 +9,8 @@ from tickvault.functions.times import Instant
 from tickvault.operators import points
 from tickvault.operators.series import visible
 from tickvault.scaling.keyed import highest, matching, may_broadcast
-from tickvault.scaling.scratch import materialize, measured, observed
-from tickvault.scaling.timeline import numbered
+from tickvault.scaling.numbering import numbered
+from tickvault.scaling.scratch import materialize, measured
 from tickvault.schemas import FEED_SEQ, POINT_KEY
 from tickvault.sources.tables import REJECTED_POINTS, TIMESERIES
 from tickvault.sources.warehouse import Transaction, Warehouse
@@ -22,10 +22,10 @@ def append_numbered(tx: Transaction, rows: DataFrame, order: Sequence[str], drop
     """Append points under the next ids, by their rank in ``order``, and return them as written."""
     last_id = tx.note(TIMESERIES, _LAST_ID)
     if last_id is None:
-        last_id = highest(tx.read(TIMESERIES), "point_id") or 0
-    counted, fetch_count = observed(numbered(rows, order, "point_id", last_id).drop(*dropping), F.count("*"))
-    written = tx.append(TIMESERIES, counted)
-    tx.record(TIMESERIES, _LAST_ID, last_id + (fetch_count()[0] or 0))
+        last_id = max(0, highest(tx.read(TIMESERIES), "point_id") or 0)
+    rows, last_id = numbered(rows, order, "point_id", last_id)
+    written = tx.append(TIMESERIES, rows.drop(*dropping))
+    tx.record(TIMESERIES, _LAST_ID, last_id)
     return written
 
 

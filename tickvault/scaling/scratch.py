@@ -4,7 +4,7 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -67,17 +67,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def observed(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, Callable[[], list]]:
-    """Compute aggregates along with the next write of ``rows``, and return a function to fetch them after it."""
-    observation, names = Observation(), [f"metric_{place}" for place in range(len(metrics))]
-    watched = rows.observe(observation, *[metric.alias(name) for metric, name in zip(metrics, names)])
-    return watched, lambda: list(map(observation.get.get, names))
-
-
 def measured(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, list]:
-    """Materialize ``rows``, and return them with aggregates that cost no job of their own."""
-    watched, fetch = observed(rows, *metrics)
-    return materialize(watched), fetch()
+    """Materialize ``rows``, and return them with aggregates that ride along and cost no job of their own."""
+    observation, names = Observation(), [f"metric_{place}" for place in range(len(metrics))]
+    written = materialize(rows.observe(observation, *[metric.alias(name) for metric, name in zip(metrics, names)]))
+    return written, list(map(observation.get.get, names))
 
 
 def reusable(rows: DataFrame) -> DataFrame:

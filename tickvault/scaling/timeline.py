@@ -8,7 +8,6 @@ corrects the results with a total carried over from the other slices. The answer
 either way. However many scans follow, the source is read twice besides the sample.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickvault.functions.barriers import computed_once
-from tickvault.scaling.scratch import materialize, measured, reusable
+from tickvault.scaling.scratch import materialize, measured
 from tickvault.session import MIN_SLICE_ROWS, is_small, setting, shuffle_partitions
 
 # However large the input, it has about this many cuts at most, which bounds what is broadcast.
@@ -109,7 +108,7 @@ def position() -> Fold:
 def _choose_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int
 ) -> tuple[DataFrame, int] | None:
-    """Return sorted ``_cuts`` for each hot key and a limit on their number; None if no key is hot.
+    """Return sorted ``_cuts`` for each hot key and the most that a key has; None if no key is hot.
 
     The sample only decides how even the slices are. Any cuts give the right answer as long as all
     tasks see the same ones, which is why they are written down.
@@ -121,8 +120,7 @@ def _choose_cuts(
 
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     fair_share = max(stride, total / slices)
-    largest = total if total <= fair_share else sample.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if largest <= fair_share:
+    if total <= fair_share:
         return None
 
     # Thinned to `stride` rows per slice, the sample has a bounded size and can be ranked per key.
@@ -130,7 +128,8 @@ def _choose_cuts(
     ranked = sample.sample(stride / fair_share, seed=1).withColumn("rank", rank)
     chosen = ranked.where(F.pmod("rank", F.lit(stride)) == 0)
     cuts = chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("place")).alias("_cuts"))
-    return materialize(cuts), 2 * math.ceil(largest / fair_share)
+    cuts, (most_cuts,) = measured(cuts, F.max(F.size("_cuts")))
+    return (cuts, most_cuts) if most_cuts else None
 
 
 def _with_slice(
@@ -224,13 +223,3 @@ class Timeline:
         across = Window.partitionBy(*self._keys).orderBy(_SLICE)
         inherited = [fold.over(F.col(name), across).alias(name) for name, fold in folds.items()]
         return totals.select(*self._keys, _SLICE, F.struct(*inherited).alias("_inherited"))
-
-
-def numbered(rows: DataFrame, order: Sequence[str], name: str, after: int) -> DataFrame:
-    """Number all rows consecutively above ``after`` by their rank in ``order``, whatever their partitioning.
-
-    The whole frame is one key, so it is ranked in slices, with offsets, as soon as it outgrows a task.
-    """
-    whole = reusable(rows).withColumn("_whole", F.lit(0))
-    ranked = Timeline.of(whole, ["_whole"], order).scan(_rank=position()).rows
-    return ranked.withColumn(name, F.col("_rank") + (after + 1)).drop("_whole", "_rank")
