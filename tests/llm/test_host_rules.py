@@ -49,6 +49,11 @@ def test_a_host_is_condemned_for_many_failures_but_not_for_a_few(spark):
     assert set(values(kept, "host", "kept", "row")) == {("mine",) * 3}
 
 
+def test_hosts_that_all_fail_alike_are_not_condemned(spark):
+    rows = [(seed, prose(seed, 80 if seed < 6 else 5), f"site{seed % 3}.example") for seed in range(30)]
+    assert values(host_rules.keep_passing(documents(spark, rows)), "doc_id") == list(range(6))
+
+
 def test_no_documents(spark):
     assert host_rules.apply_rules(documents(spark, [])).count() == 0
 

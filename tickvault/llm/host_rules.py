@@ -32,13 +32,16 @@ _PRIOR_DOCUMENTS = (4.0, 200.0)
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the rules. The first two reject a document; all four count against its host."""
+    """Limits of the rules. The first two reject a document; all four count against its host.
+
+    A host must pass at least ``min_relative_pass_rate`` times as often as the average host does.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_symbols_per_100_words: int = 10
     max_dup_lines_per_100_words: int = 3
-    max_host_failure_rate: float = 0.5
+    min_relative_pass_rate: float = 0.5
 
     def failures(self) -> dict[str, Column]:
         """One condition on the counts for each rule, true where it fails."""
@@ -108,7 +111,8 @@ def host_verdicts(counted: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
     mean, weight = _beta_prior(hosts)
     rate = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
-    return hosts.withColumns({"host_failure_rate": rate, "host_kept": rate <= rules.max_host_failure_rate})
+    is_kept = 1 - rate >= rules.min_relative_pass_rate * (1 - mean)
+    return hosts.withColumns({"host_failure_rate": rate, "host_kept": is_kept})
 
 
 def _judge(documents: DataFrame, carried: Column, origin: str, rules: Rules) -> DataFrame:
