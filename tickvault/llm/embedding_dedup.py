@@ -8,6 +8,7 @@ with any partner. Tiles follow the first coordinate, so those too far apart alon
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,13 @@ from tickvault.scaling.keyed import look_up
 from tickvault.scaling.scratch import materialize
 from tickvault.scaling.shipping import ship_library
 
-# The axes are a square matrix that the driver computes and broadcasts, up to this width.
+# The axes are a square matrix that is collected and broadcast, up to this width.
 MAX_AXES = 4096
 
 _STEP_DIMENSIONS = 16
-_BLOCK_ROWS = 256
+_BLOCK_ROWS, _BLOCK_COLUMNS = 256, 2048
+# A vector is sent once per tile in reach, so tiles grow with their label, up to this many numbers each.
+_TILES_PER_LABEL, _MAX_TILE_NUMBERS = 16, 1 << 21
 # The first coordinate, from -1 to 1, is counted in strips of one over this.
 _STRIPS_PER_UNIT = 128
 # Bounds are trusted only this far, so that rounding in the rotation loses no pair.
@@ -78,11 +81,11 @@ def _strip(axes: Broadcast, vector: str) -> Column:
     return F.arrow_udf(locate, "int")(vector)
 
 
-def _tile_pairs(placed: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _tile_pairs(placed: DataFrame, threshold: float, min_tile_size: int) -> DataFrame:
     """Repeat each vector for every pair of tiles, ``low`` and ``high``, in which it may find a partner.
 
     Strips are laid end to end, and a hash spreads the vectors of each over its stretch. So tiles
-    have about ``tile_size`` vectors even if one label or one strip holds most of the table.
+    keep their size even if one label or one strip holds most of the table.
     """
     reach = math.ceil(math.sqrt(2 - 2 * threshold + _SLACK) * _STRIPS_PER_UNIT) + 1
     along = Window.partitionBy("label", "width").orderBy("strip")
@@ -91,10 +94,11 @@ def _tile_pairs(placed: DataFrame, threshold: float, tile_size: int) -> DataFram
         return F.zeroifnull(F.sum("count").over(along.rangeBetween(Window.unboundedPreceding, strips_ahead)))
 
     def tile(place: Column) -> Column:
-        return F.floor(place / tile_size)
+        return F.floor(place / F.col("tile_size"))
 
     keys = ["label", "width", "strip"]
-    strips = placed.groupBy(*keys).count()
+    grown = F.least(up_to(Window.unboundedFollowing) / _TILES_PER_LABEL, _MAX_TILE_NUMBERS / F.col("width"))
+    strips = placed.groupBy(*keys).count().withColumn("tile_size", F.greatest(grown, F.lit(min_tile_size)))
     strips = strips.withColumns({"before": up_to(-1), "first": tile(up_to(-reach - 1)), "last": tile(up_to(reach) - 1)})
     own = tile(F.col("before") + F.pmod(F.xxhash64("key"), "count")).alias("tile")
     paired = look_up(placed, strips, keys).select("*", own, F.explode(F.sequence("first", "last")).alias("other"))
@@ -102,8 +106,13 @@ def _tile_pairs(placed: DataFrame, threshold: float, tile_size: int) -> DataFram
     return paired.select("label", "width", low, high, "tile", "key", "copies", "vector")
 
 
+def _blocks(places: np.ndarray, size: int) -> list[np.ndarray]:
+    return [places[start : start + size] for start in range(0, len(places), size)]
+
+
 def _survivors(turned: np.ndarray, rest: np.ndarray, rows: np.ndarray, columns: np.ndarray, threshold: float):
     """Narrow a block to the rows and columns that may still reach the threshold with each other."""
+    columns = columns[columns > rows[0]]
     sums = np.where(rows[:, None] < columns, 0.0, -np.inf)
     for start in range(0, turned.shape[1], _STEP_DIMENSIONS):
         stop = min(start + _STEP_DIMENSIONS, turned.shape[1])
@@ -126,9 +135,8 @@ def _compare_tiles(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
     rest = np.c_[np.sqrt(np.cumsum(turned[:, ::-1] ** 2, axis=1)[:, ::-1]), np.zeros(len(raw))]
 
     links, roots = np.zeros(len(raw), np.int64), np.arange(len(raw))
-    for start in range(0, len(lower), _BLOCK_ROWS):
-        block = lower[start : start + _BLOCK_ROWS]
-        rows, columns = _survivors(turned, rest, block, upper[upper > block[0]], threshold)
+    for block in product(_blocks(lower, _BLOCK_ROWS), _blocks(upper, _BLOCK_COLUMNS)):
+        rows, columns = _survivors(turned, rest, *block, threshold)
         cosines = raw[rows] @ raw[columns].T / np.sqrt(np.outer(squares[rows], squares[columns]))
         is_link = (cosines >= threshold) & (rows[:, None] < columns)
         links[rows] += is_link @ copies[columns]
@@ -138,7 +146,7 @@ def _compare_tiles(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Tab
     return pa.table({"key": pair["key"], "anchor": pair["key"].take(roots), "links": links}).filter(links > 0)
 
 
-def link_embeddings(embeddings: DataFrame, threshold: float = 0.98, tile_size: int = 2048) -> DataFrame:
+def link_embeddings(embeddings: DataFrame, threshold: float = 0.98, min_tile_size: int = 2048) -> DataFrame:
     """Link rows of ``vec_id``, ``embedding`` and ``label`` whose labels are equal and cosines reach ``threshold``.
 
     Returns each row's ``n_links`` to other rows, the smallest id that it reaches as ``component_id``,
@@ -163,7 +171,7 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.98, tile_size: i
     )
     axes = embeddings.sparkSession.sparkContext.broadcast(principal_axes(distinct))
     found = materialize(
-        _tile_pairs(distinct.withColumn("strip", _strip(axes, "vector")), threshold, tile_size)
+        _tile_pairs(distinct.withColumn("strip", _strip(axes, "vector")), threshold, min_tile_size)
         .groupBy("label", "width", "low", "high")
         .applyInArrow(lambda pair: _compare_tiles(pair, axes.value, threshold), _LINKED)
     )
