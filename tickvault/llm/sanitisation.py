@@ -44,7 +44,7 @@ class Policy:
     """
 
     max_disclosure: float = 0.95
-    min_texts: int = 3
+    min_texts: int = 2
     broader: Callable[[Column], Column] = leading_characters
 
 
