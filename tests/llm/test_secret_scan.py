@@ -35,8 +35,8 @@ def corpus(seeds):
 
 @pytest.fixture(scope="module")
 def forest(spark):
-    reviewed = secret_scan.find_candidates(documents(spark, corpus(range(500))))
-    return secret_scan.fit_forest(reviewed.selectExpr("*", "if(doc_id > 0, doc_id % 5 IN (0, 2), NULL) AS is_secret"))
+    labelled = secret_scan.find_candidates(documents(spark, corpus(range(500))))
+    return secret_scan.fit_forest(labelled.selectExpr("*", "if(doc_id > 0, doc_id % 5 IN (0, 2), NULL) AS is_secret"))
 
 
 def test_unseen_findings_are_told_apart_by_context_path_and_dictionary(spark, forest):

@@ -36,9 +36,9 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """Given two columns of linked nodes, return each ``node`` with the smallest ``root`` it reaches.
 
-    Roots themselves get no row. In a round, a node's smallest link skips one step ahead and its
+    Roots themselves get no row. In each pass, a node's smallest link skips one step ahead and its
     other links move to that smallest neighbour (Liu and Tarjan, 2019), so a chain takes a
-    logarithmic number of rounds. No node's links meet in one task, and each round is written out.
+    logarithmic number of passes. No node's links meet in one task, and each pass is written out.
     """
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     edges = _downward(links.toDF("node", "root"), node, root)

@@ -11,7 +11,7 @@ import numpy as np
 
 from tickvault.llm.optimize import sigmoid
 
-_ROUNDS = 100
+_ITERATIONS = 100
 # Imagined documents in each cell, as (silent, fires): voters are presumed to fire on positives.
 _PSEUDO_COUNTS = np.array([[1.0, 0.02], [0.5, 0.5]])
 
@@ -78,7 +78,7 @@ def fit_label_model(votes: np.ndarray, documents: np.ndarray, labels: np.ndarray
     is_known = ~np.isnan(labels)
     boost = max(1.0, documents[~is_known].sum() / max(1, documents[is_known].sum()))
     weights, belief = documents * np.where(is_known, boost, 1.0), 1 - 0.4 ** votes.sum(axis=1)
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         belief = np.where(is_known, labels, belief)
         model = _most_likely(votes, weights[:, None] * np.c_[1 - belief, belief])
         belief = model.posterior(votes)
