@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm import host_rules, packing, sanitisation, simhash, toxicity
 from tickvault.llm.corpus import TOXICITY, read_table
-from tickvault.scaling.scratch import materialize
+from tickvault.scaling.scratch import scratch_folder, scratch_scope
 from tickvault.session import build_session, configure
 
 
@@ -61,8 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's ``documents``. If none is left, the result has no rows."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
-    for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in cleaning:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return last(spark, docs, sf_dir)
 
 
