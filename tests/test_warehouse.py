@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import Outage, frame, settings, values
+from tests.helpers import FailingWarehouse, Outage, frame, settings, values
 from tickvault.scaling import scratch
 from tickvault.session import BUCKETS
 from tickvault.sources.tables import ASSETS, Table
@@ -39,6 +39,14 @@ def test_tables_change_together_or_not_at_all(spark, warehouse):
     assert warehouse.snapshot().table_names == []
 
 
+def test_a_failed_side_write_stops_the_commit(spark, warehouse):
+    rows = frame(spark, LEFT.schema, [(1, "a")])
+    with pytest.raises(Outage), FailingWarehouse(warehouse, RIGHT).transaction() as tx:
+        tx.meanwhile(tx.append, RIGHT, rows)
+        tx.append(LEFT, rows)
+    assert warehouse.snapshot().table_names == []
+
+
 def test_earlier_states_stay_readable(spark, warehouse):
     for k in range(5):
         append(warehouse, LEFT, (k, "old"))

@@ -26,18 +26,18 @@ def answer_probes(warehouse: Warehouse, probes: DataFrame) -> DataFrame:
         looked_up = materialize(probe_versions(probes, tx.read(ASSETS)))
         misses = looked_up.where(state != "live").select(*probes.columns, state.alias("reason"))
         answers = looked_up.where(state == "live").select("probe_id", "asset_id", "version.*")
-        tx.overwrite(ASSET_MISSES, misses)
+        tx.meanwhile(tx.overwrite, ASSET_MISSES, misses)
         return tx.overwrite(ASSET_ANSWERS, answers)
 
 
 def answer_ranges(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Write and return the points of each request; list rejected and fruitless requests apart."""
     with warehouse.transaction() as tx:
-        answers = tx.overwrite(RANGE_ANSWERS, points_in_ranges(requests, tx.read(TIMESERIES)))
         checked = with_bounds(requests).select(*requests.columns, "reason")
         is_rejected = F.col("reason").isNotNull()
         accepted = checked.where(~is_rejected).drop("reason")
-        tx.overwrite(REJECTED_REQUESTS, checked.where(is_rejected))
+        tx.meanwhile(tx.overwrite, REJECTED_REQUESTS, checked.where(is_rejected))
+        answers = tx.overwrite(RANGE_ANSWERS, points_in_ranges(requests, tx.read(TIMESERIES)))
         answered = answers.where(F.col("pos") == 0)
         tx.overwrite(RANGE_MISSES, accepted.join(answered, "request_id", "left_anti"))
     return answers

@@ -33,8 +33,8 @@ def accept_changes(tx: Transaction, changes: DataFrame, assets: DataFrame, batch
     """Mark changes as taken, quarantine the late ones and unknown ops, and return the others."""
     unseen = versioning.distinct_changes(tx.missing_from(SEEN_CHANGES, changes), batch_time)
     screened, is_refused = materialize(versioning.screen_changes(unseen, assets)), F.isnotnull("reason")
-    tx.append(SEEN_CHANGES, screened.select("seq"))
-    tx.append_missing(REJECTED_CHANGES, screened.where(is_refused))
+    tx.meanwhile(tx.append, SEEN_CHANGES, screened.select("seq"))
+    tx.meanwhile(tx.append_missing, REJECTED_CHANGES, screened.where(is_refused))
     return screened.where(~is_refused)
 
 

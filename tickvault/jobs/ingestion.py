@@ -1,8 +1,8 @@
 """Load landed provider responses: register the providers, version the assets, append the points.
 
-Each stage commits its table, its rejects and the list of payloads it has taken in one step. A run
-that stopped is therefore finished by starting it again, and a run over a growing landing folder
-opens only the new deliveries.
+Providers and versions are committed first and the points after them, each time with their rejects and
+the list of payloads taken. A run that stopped is therefore finished by starting it again, and a run
+over a growing landing folder opens only the new deliveries.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +37,8 @@ def inspect_unseen(tx: Transaction, payloads: DataFrame) -> DataFrame:
 
 def _account_for(tx: Transaction, inspected: DataFrame, *further_rejects: DataFrame) -> None:
     """Mark payloads as taken, by the first row that each has, and quarantine what was refused."""
-    tx.append(SEEN_PAYLOADS, inspected.where(F.col("pos") <= 0).select("seq"))
-    tx.append(REJECTED_PAYLOADS, stack(parsing.rejects(inspected), *further_rejects))
+    tx.meanwhile(tx.append, SEEN_PAYLOADS, inspected.where(F.col("pos") <= 0).select("seq"))
+    tx.meanwhile(tx.append, REJECTED_PAYLOADS, stack(parsing.rejects(inspected), *further_rejects))
 
 
 def accept_records(
@@ -67,20 +67,19 @@ def store_snapshots(tx: Transaction, inspected: DataFrame, marks: DataFrame | No
 
 def store_charts(tx: Transaction, inspected: DataFrame, batch_time: Instant) -> DataFrame:
     """Append the chart points that the warehouse lacks, and return them."""
-    appended = store_points(tx, parsing.chart_points(inspected), batch_time, _ARRIVAL)
     _account_for(tx, inspected.where(~parsing.is_snapshot()))
-    return appended
+    return store_points(tx, parsing.chart_points(inspected), batch_time, _ARRIVAL)
 
 
-def store_sources(tx: Transaction, registrations: DataFrame) -> DataFrame:
-    """Append the providers that the registry lacks, and return them."""
-    return tx.append(DATASOURCES, registry.new_sources(registrations, tx.read(DATASOURCES)))
+def store_sources(tx: Transaction, registrations: DataFrame) -> None:
+    """Append the providers that the registry lacks."""
+    tx.meanwhile(tx.append, DATASOURCES, registry.new_sources(registrations, tx.read(DATASOURCES)))
 
 
 def register_sources(warehouse: Warehouse, registrations: DataFrame) -> DataFrame:
     """Add the providers that the registry lacks, and return them. No stored entry changes."""
     with warehouse.transaction() as tx:
-        return store_sources(tx, registrations)
+        return tx.append(DATASOURCES, registry.new_sources(registrations, tx.read(DATASOURCES)))
 
 
 def ingest_snapshots(warehouse: Warehouse, payloads: DataFrame) -> None:
@@ -128,8 +127,8 @@ def run_ingestion(landing: Landing, warehouse: Warehouse, batch_time: Instant) -
     """Run all three stages over the new deliveries in a landing folder, and return the :func:`load_report`."""
     before = warehouse.set_up().snapshot()
     with new_deliveries(landing, warehouse, "source_registrations", "payloads") as (registrations, payloads):
-        register_sources(warehouse, registrations)
         with warehouse.transaction() as tx:
+            store_sources(tx, registrations)
             inspected = inspect_unseen(tx, payloads)
             store_snapshots(tx, inspected)
             tx.commit()

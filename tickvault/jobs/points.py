@@ -41,10 +41,10 @@ def store_points(
 
 def take_points(tx: Transaction, batch: DataFrame, batch_time: Instant, keeps_seq: bool = False) -> DataFrame:
     """Store a batch of a point feed and quarantine its rows without a time."""
-    written = store_points(tx, batch, batch_time, ["seq"], keeps_seq)
+    points.check_measures(batch)
     untimed = batch.where(~points.has_time()).dropDuplicates(["seq"])
-    tx.append_missing(REJECTED_POINTS, untimed.withColumn("reason", F.lit("no_time")))
-    return written
+    tx.meanwhile(tx.append_missing, REJECTED_POINTS, untimed.withColumn("reason", F.lit("no_time")))
+    return store_points(tx, batch, batch_time, ["seq"], keeps_seq)
 
 
 def append_points(warehouse: Warehouse, batch: DataFrame, batch_time: Instant) -> DataFrame:

@@ -44,7 +44,6 @@ def points_to_append(
     batch: DataFrame, stored: DataFrame, batch_time: Instant, arrival: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """Return the :func:`first_writes` as points loaded at ``batch_time``, with all their columns."""
-    check_measures(batch)
     fresh = first_writes(batch, stored, arrival)
     return fresh.withColumns({"ingested_at": instant(batch_time), "is_deleted": F.lit(False)})
 

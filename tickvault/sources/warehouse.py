@@ -10,10 +10,13 @@ import json
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import asdict, dataclass, field, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -130,9 +133,11 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes that become visible together. It reads the snapshot it began with, plus these."""
 
-    def __init__(self, warehouse: "Warehouse", base: Snapshot):
+    def __init__(self, warehouse: "Warehouse", base: Snapshot, background: ThreadPoolExecutor):
         super().__init__(warehouse, base.number, dict(base.states))
         self._drafts: dict[str, _Pointer] = {}
+        self._background = background
+        self._pending: list[Future] = []
 
     def _pointer(self, table: Table) -> _Pointer | None:
         return self._drafts.get(table.name) or super()._pointer(table)
@@ -145,8 +150,15 @@ class Transaction(Snapshot):
     def _partition(self, table: Table) -> Column:
         return table.partition(self._pointer(table).buckets)
 
+    def meanwhile(self, write: Callable[[Table, DataFrame], DataFrame], table: Table, rows: DataFrame) -> None:
+        """Run a write beside the main work, which must leave that table alone until the next commit."""
+        in_thread = inheritable_thread_target(self.spark)(write)
+        self._pending.append(self._background.submit(copy_context().run, in_thread, table, rows))
+
     def commit(self) -> None:
         """Publish the changes made so far, if there are any. The transaction can go on."""
+        while self._pending:
+            self._pending.pop(0).result()
         if self._drafts:
             self.states |= self._warehouse._publish(self._drafts, expected=self.states)
             self._drafts = {}
@@ -256,9 +268,10 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes of a ``with`` block when it ends, or none of them if it raises."""
-        tx = Transaction(self, self.snapshot())
-        yield tx
-        tx.commit()
+        with ThreadPoolExecutor(max_workers=1) as background:
+            tx = Transaction(self, self.snapshot(), background)
+            yield tx
+            tx.commit()
 
     def write_files(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to new partition folders that no pointer lists yet, and return their names."""

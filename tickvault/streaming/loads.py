@@ -43,7 +43,7 @@ def follow_payloads(route: Route, batch_time: Instant | None = None) -> Streamin
     def apply(tx: Transaction, batch: DataFrame) -> None:
         inspected = ingestion.inspect_unseen(tx, batch)
         screened = ingestion.store_snapshots(tx, inspected, tx.read(FETCH_MARKS))
-        tx.upsert(FETCH_MARKS, materialize(versioning.fetch_marks(screened)))
+        tx.meanwhile(tx.upsert, FETCH_MARKS, materialize(versioning.fetch_marks(screened)))
         ingestion.store_charts(tx, inspected, or_now(batch_time))
 
     return route.start("payloads", route.read("payloads"), apply, loads_points=True)
@@ -59,7 +59,7 @@ def follow_asset_changes(route: Route, batch_time: Instant | None = None) -> Str
     def apply(tx: Transaction, batch: DataFrame) -> None:
         changes = versioning.distinct_changes(batch, or_now(batch_time))
         unknown = changes.where(~versioning.is_known_op())
-        tx.append_missing(REJECTED_CHANGES, unknown.withColumn("reason", F.lit(versioning.INVALID)))
+        tx.meanwhile(tx.append_missing, REJECTED_CHANGES, unknown.withColumn("reason", F.lit(versioning.INVALID)))
 
         unlogged = tx.missing_from(replace(CHANGE_LOG, key=("seq",)), changes.where(versioning.is_known_op()))
         arrived, (earliest,) = measured(unlogged, F.min(F.unix_micros("effective_at")))
@@ -71,7 +71,7 @@ def follow_asset_changes(route: Route, batch_time: Instant | None = None) -> Str
         revised, replaced = versioning.revise_history(
             arrived, log.unionByName(arrived), pruned_to(history, arrived, ["asset_id"])
         )
-        tx.append(CHANGE_LOG, arrived)
+        tx.meanwhile(tx.append, CHANGE_LOG, arrived)
         tx.swap(LIVE_ASSETS, materialize(replaced), revised)
 
     return route.start("asset_changes", route.read("asset_changes"), apply)

@@ -66,7 +66,7 @@ def follow_quotes(route: Route) -> StreamingQuery:
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         unseen = tx.missing_from(tables.SEEN_QUOTE_PAYLOADS, batch)
-        tx.append(tables.SEEN_QUOTE_PAYLOADS, unseen.select("seq").distinct())
+        tx.meanwhile(tx.append, tables.SEEN_QUOTE_PAYLOADS, unseen.select("seq").distinct())
         records = payloads.snapshot_records(payloads.inspect_payloads(unseen))
         quotes = materialize(payloads.newest_quotes(payloads.records_as_quotes(records)))
         _fold_into(tx, tables.LIVE_QUOTES, quotes, payloads.newest_quotes)
