@@ -115,9 +115,12 @@ def host_verdicts(counted: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return hosts.withColumns({"host_failure_rate": rate, "host_kept": is_kept})
 
 
-def _judge(documents: DataFrame, carried: Column, origin: str, rules: Rules) -> DataFrame:
-    measured = documents.select(carried, host_of(origin).alias("host"), text_counts("text").alias("counts"))
-    counted = materialize(measured.select("*", "counts.*").drop("counts"))
+def _counted(documents: DataFrame, carried: Column, origin: str) -> DataFrame:
+    rows = documents.select(carried, host_of(origin).alias("host"), text_counts("text").alias("counts"))
+    return rows.select("*", "counts.*").drop("counts")
+
+
+def _judged(counted: DataFrame, rules: Rules) -> DataFrame:
     verdicts = host_verdicts(counted, rules).select("host", "host_failure_rate", "host_kept")
     failures = rules.failures()
     base_failed = failures["short"] | failures["repetitive"]
@@ -133,10 +136,13 @@ def apply_rules(documents: DataFrame, origin: str = "source", rules: Rules = Rul
     row, other columns are ignored, and no documents give no rows. Texts are read once, whole, and
     are not shuffled.
     """
-    judged = _judge(documents, F.col("doc_id"), origin, rules)
+    judged = _judged(materialize(_counted(documents, F.col("doc_id"), origin)), rules)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "host", "host_failure_rate")
 
 
 def keep_passing(documents: DataFrame, origin: str = "source", rules: Rules = Rules()) -> DataFrame:
-    """Return the rows that :func:`apply_rules` keeps, with all their columns."""
-    return _judge(documents, F.struct("*").alias("row"), origin, rules).where("kept").select("row.*")
+    """Return the rows that :func:`apply_rules` keeps, with all their columns.
+
+    Texts are counted twice, for the hosts and for themselves, which spares a copy of the corpus.
+    """
+    return _judged(_counted(documents, F.struct("*").alias("row"), origin), rules).where("kept").select("row.*")
