@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +57,7 @@ def predict_direction(points: DataFrame, split: Instant) -> tuple[DataFrame, flo
     One logistic regression serves all series. An example is only trained on if its outcome, too,
     is dated before the split. Returns the predictions and the share of rises in training.
     """
-    examples = materialize(_direction_examples(points)).withColumns(
-        {"features": array_to_vector(F.col("features")), "label": F.col("went_up").cast("double")}
-    )
+    examples = materialize(_direction_examples(points)).withColumn("label", F.col("went_up").cast("double"))
     split_date = utc_date(instant(split))
     training = examples.where(F.col("next_date") < split_date)
     scored = examples.where(F.col("trade_date") >= split_date)
@@ -69,8 +67,11 @@ def predict_direction(points: DataFrame, split: Instant) -> tuple[DataFrame, flo
         base_rate = 0.5 if base_rate is None else base_rate
         p_up = F.lit(base_rate)
     else:
-        scored = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).transform(scored)
-        p_up = vector_to_array(F.col("probability"))[1]
+        learner = LogisticRegression(regParam=1e-3, tol=1e-4)
+        model = learner.fit(training.withColumn("features", array_to_vector(F.col("features"))))
+        # The model refers to its session, which cannot be sent to executors once it has observed a metric.
+        terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
+        p_up = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return scored.select(*SERIES, "trade_date", "went_up", p_up.alias("p_up")), base_rate
 
 
