@@ -110,7 +110,8 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, sample_size: int = 4
     """
     texts = labelled_texts(documents, labels, sample_size)
     cut = texts.select("doc_id", "label", map_slices(_runs, pa.list_(pa.binary()), whole_text("text")).alias("runs"))
-    runs = cut.select("doc_id", "label", F.posexplode("runs").alias("place", "run"))
+    # An inner explode implies a filter, which Spark would move before the join and so run on all documents.
+    runs = cut.select("doc_id", "label", F.posexplode_outer("runs").alias("place", "run")).dropna()
     sample = draw(runs, sample_size, *runs.columns).collect()
 
     parts = [np.frombuffer(row.run, np.float32).reshape(-1, _LINE_FEATURES) for row in sample]
