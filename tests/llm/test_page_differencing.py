@@ -42,9 +42,10 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<form><nav>x</nav><div id=content>wrapped</div></form>", ["wrapped"]),
         ("<div class=sidebar-left><aside><article>x</aside><article>y<p class=ad>x</article>x", ["y"]),
         ("<div class='has-sidebar loaded'>kept</div><a href='", ["kept"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000 + "<a " * 50_000, ["deep"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks_outside_the_furniture(page, blocks):
     assert [line.text for line in text_lines(page) if line.region != Region.FURNITURE] == blocks

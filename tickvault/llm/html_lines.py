@@ -66,6 +66,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are beyond Unicode already, and thousands would make Python refuse the number.
+_NUMBERED = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -99,7 +101,7 @@ class _Scanner:
 
     def text(self, data: str) -> None:
         if self._open[-1][1] == self._home[1]:
-            self._parts.append(html.unescape(data))
+            self._parts.append(html.unescape(_NUMBERED.sub(r"&#\1", data) if "&#" in data else data))
             self._is_link &= self._depths["a"] > 0 or not any(map(str.isalnum, self._parts[-1]))
 
     def end_block(self) -> None:
