@@ -43,6 +43,30 @@ def test_the_gradient_equals_finite_differences(chains):
     assert (np.array(nudged) - loss) / 1e-6 == pytest.approx(gradient, abs=1e-4)
 
 
+def test_a_long_chain_with_strong_evidence_equals_stepping_through_it():
+    draw = np.random.default_rng(1)
+    model, evidence = as_model(draw.normal(size=6) * 3), draw.normal(size=3000) * draw.choice([1, 30], 3000)
+    steps, emissions = np.exp(model.moves), np.c_[np.ones(3000), np.exp(evidence)]
+
+    def messages(steps, emissions):
+        message = np.ones(2)
+        for emission in emissions:
+            yield (message := message / message.sum())
+            message = (message * emission) @ steps
+
+    beliefs = emissions * list(messages(steps, emissions)) * list(messages(steps.T, emissions[::-1]))[::-1]
+    assert model.smoothed(evidence, np.array([3000])) == pytest.approx(beliefs[:, 1] / beliefs.sum(axis=1))
+
+
+def test_very_many_lines_are_judged_alike_across_blocks(spark):
+    blank = line_quality.fit_line_model(documents(spark, []), frame(spark, "doc_id bigint, label int", []))
+    model = ChainModel(np.random.default_rng(2).normal(size=len(blank.weights)) / 4, np.eye(2))
+    verse = "One line.\nTWO!! 22\n| three | 3 |\n"
+    scored = line_quality.score_documents(documents(spark, [verse * 40, verse * 40_000]), model)
+    (_, short), (_, long) = values(scored, "doc_id", "line_scores")
+    assert np.allclose(long, short[:60] + short[60:63] * 39_960 + short[60:], atol=1e-6) and np.ptp(short) > 0.01
+
+
 def junk(seed):
     text = prose(seed)
     return [text.replace(" ", " | "), text.upper().replace(" ", "!! "), "buy " * 60 + "\nnow " * 3][seed % 3]

@@ -12,14 +12,21 @@ from tickvault.llm.optimize import minimize, sigmoid
 
 
 def _incoming(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """The forward pass: the log odds of state 1 that each position gets from all earlier ones."""
-    incoming, ends = np.zeros(len(evidence)), np.cumsum(lengths)
-    at = ends - lengths
-    while (goes_on := at + 1 < ends).any():
-        at, ends = at[goes_on] + 1, ends[goes_on]
-        before = incoming[at - 1] + evidence[at - 1]
-        incoming[at] = np.logaddexp(moves[0, 1], before + moves[1, 1]) - np.logaddexp(moves[0, 0], before + moves[1, 0])
-    return incoming
+    """The forward pass: the log odds of state 1 that each position gets from all earlier ones.
+
+    ``paths[i, a, b]`` weighs all ways from state a, ``reach`` positions back, to state b at i. The
+    reach doubles with each pass, so a chain of a million positions takes twenty.
+    """
+    place = np.arange(len(evidence)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    paths, at, reach = np.zeros((len(evidence), 2, 2)), np.flatnonzero(place), 1
+    paths[at] = moves
+    paths[at, 1] += evidence[at - 1, None]
+    while len(at := at[place[at] > reach]):
+        earlier, later = paths[at - reach], paths[at]
+        both = np.logaddexp(earlier[:, :, :1] + later[:, :1], earlier[:, :, 1:] + later[:, 1:])
+        paths[at], reach = both - both[:, :1, :1], 2 * reach
+    arriving = np.logaddexp(paths[:, 0], paths[:, 1])
+    return arriving[:, 1] - arriving[:, 0]
 
 
 def _forward_backward(evidence: np.ndarray, lengths: np.ndarray, moves: np.ndarray):
@@ -35,7 +42,10 @@ class ChainModel:
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of state 1 at each position, given its whole chain."""
-        evidence = features @ self.weights
+        return self.smoothed(features @ self.weights, lengths)
+
+    def smoothed(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The marginals, given what each position's features score."""
         return sigmoid(evidence + sum(_forward_backward(evidence, lengths, self.moves)))
 
     def loss(self, features: np.ndarray, lengths: np.ndarray, states: np.ndarray) -> tuple[float, np.ndarray]:

@@ -29,6 +29,7 @@ _WORD_TRAITS = 4
 _LINE_FEATURES = 2 * (len(_CLASSES) - 1 + _WORD_TRAITS) + 3
 _TRUST = _LINE_FEATURES - 3
 _RUNS_PER_CHAIN = 3
+_LINES_AT_ONCE = 1 << 15
 _RESULT = pa.struct([("score", pa.float64()), ("line_scores", pa.list_(pa.float32()))])
 
 
@@ -69,21 +70,27 @@ def _word_traits(line: str) -> tuple[float, ...]:
     )
 
 
-def _own_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the features and the size of each non-blank line, and each text's number of such lines."""
+def _lines(texts: pa.Array) -> tuple[list[str], list[bool], np.ndarray]:
+    """Return the non-blank lines, whether each repeats one of its text, and each text's number of them."""
     lines, is_repeat, counts = [], [], []
     for text in strings(texts):
         own, first_place = [line for line in text.split("\n") if line.strip()], {}
         is_repeat += [first_place.setdefault(line, place) != place for place, line in enumerate(own)]
         lines += own
         counts.append(len(own))
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    traits = np.array([_word_traits(line) for line in lines]).reshape(-1, _WORD_TRAITS)
+    return lines, is_repeat, np.array(counts, np.int64)
+
+
+def _sizes(lines: list[str]) -> np.ndarray:
+    return np.fromiter(map(len, lines), np.int64, len(lines))
+
+
+def _own_features(lines: list[str], is_repeat: list[bool]) -> np.ndarray:
+    sizes, traits = _sizes(lines), np.array([_word_traits(line) for line in lines]).reshape(-1, _WORD_TRAITS)
     shape = np.hstack([2 * np.sqrt(_class_shares(lines, sizes)[:, _UPPER:]), traits])
     # Shares of a short line are mostly chance, so they come again scaled by how far they can be trusted.
     trust = sizes / (sizes + 80)
-    features = np.column_stack([shape, shape * trust[:, None], trust, is_repeat, np.ones(len(lines))])
-    return features.astype(np.float32), sizes, np.array(counts, np.int64)
+    return np.column_stack([shape, shape * trust[:, None], trust, is_repeat, np.ones(len(lines))]).astype(np.float32)
 
 
 def _with_neighbours(own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -94,8 +101,8 @@ def _with_neighbours(own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _runs(texts: pa.Array) -> pa.Array:
-    features, _, counts = _own_features(texts)
-    per_text = np.split(features, np.cumsum(counts)[:-1])
+    lines, is_repeat, counts = _lines(texts)
+    per_text = np.split(_own_features(lines, is_repeat), np.cumsum(counts)[:-1])
     runs = [[own[at : at + RUN_LINES].tobytes() for at in range(0, len(own), RUN_LINES)] for own in per_text]
     return pa.array(runs, pa.list_(pa.binary()))
 
@@ -122,9 +129,19 @@ def fit_line_model(documents: DataFrame, labels: DataFrame, sample_size: int = 4
     return fit_chains(_with_neighbours(own, lengths), lengths, states)
 
 
+def _evidence(model: ChainModel, lines: list[str], is_repeat: list[bool], counts: np.ndarray) -> np.ndarray:
+    """Score each line together with its neighbours, holding the features of only a block of lines at a time."""
+    scores = np.empty((len(lines), 3))
+    for start in range(0, len(lines), _LINES_AT_ONCE):
+        block = slice(start, start + _LINES_AT_ONCE)
+        scores[block] = _own_features(lines[block], is_repeat[block]) @ model.weights.reshape(3, -1).T
+    # A line has three scores: for itself, as the line before and as the line after.
+    return _with_neighbours(scores, counts).reshape(-1, 3, 3).trace(axis1=1, axis2=2)
+
+
 def _score(model: ChainModel, texts: pa.Array) -> pa.Array:
-    own, sizes, counts = _own_features(texts)
-    good = model.marginals(_with_neighbours(own, counts), counts)
+    lines, is_repeat, counts = _lines(texts)
+    good, sizes = model.smoothed(_evidence(model, lines, is_repeat, counts), counts), _sizes(lines)
     owner = np.repeat(np.arange(len(texts)), counts)
     scores = np.bincount(owner, good * sizes, len(texts)) / np.bincount(owner, sizes, len(texts)).clip(min=1)
     lines = pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), good.astype(np.float32))
