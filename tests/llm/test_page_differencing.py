@@ -68,6 +68,15 @@ def test_an_unmarked_template_is_found_by_differencing_alone(spark, at_both_size
     ]
 
 
+def test_a_page_under_many_urls_is_compared_with_another_page(spark):
+    def page(number, session=0):
+        return f"<!--{session}--><div>Welcome</div><div>{story(number)}</div><div>All rights reserved</div>"
+
+    copies = [(session, f"https://a.example/1?session={session}", page(1, session)) for session in range(10, 60)]
+    found = extracted(spark, [*copies, (2, "https://a.example/2", page(2))])
+    assert found == [(2, story(2)), *[(session, story(1)) for session in range(10, 60)]]
+
+
 def test_markup_removes_changing_furniture_and_protects_shared_prose(spark):
     def page(number):
         return (

@@ -8,7 +8,8 @@ knowledge of the site, but errs in two ways, which the markup corrects where it
   furniture, or lie outside the part that a page marks as its article.
 * Two articles can share a paragraph. Shared prose stays if it lies inside a marked article.
 
-Only hashes of lines are sorted and compared. The text itself is shuffled once, compressed.
+Only hashes of lines are sorted and compared, once for all copies of a page. The text itself is
+shuffled once, compressed.
 """
 
 from collections.abc import Sequence
@@ -38,7 +39,10 @@ _PROSE_TAGS = frozenset("article blockquote caption dd dt figcaption h1 h2 h3 h4
 _OUTLINE = np.dtype([("hash", "<u8"), ("size", "<u4")])
 # The first character of a packed line says whether differencing may delete it.
 _PROTECTED, _OPEN = "+", "?"
+_PARSED = pa.struct([("outline", pa.binary()), ("lines", pa.binary())])
 _MIN_SLICE_PAGES = 64
+# The copies of a page fetch their shared lines in at most this many tasks.
+_MAX_SALTS = 1 << 16
 
 
 def _common_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -75,22 +79,27 @@ def _may_be_main(lines: Sequence[Line]) -> list[bool]:
     return [least <= line.region < Region.FURNITURE and (line.region > 0 or not line.is_link) for line in lines]
 
 
-def _outline(page: str) -> bytes:
-    lines = text_lines(page)
-    sizes = [len(line.text) * is_candidate for line, is_candidate in zip(lines, _may_be_main(lines))]
+def _hashed(lines: Sequence[Line], candidates: Sequence[bool]) -> bytes:
+    sizes = [len(line.text) * is_candidate for line, is_candidate in zip(lines, candidates)]
     hashes = [xxh64_intdigest(f"{line.tag}>{line.text}".encode()) for line in lines]
     return np.array(list(zip(hashes, sizes)), _OUTLINE).tobytes()
 
 
-def _packed_lines(page: str) -> bytes:
-    """Compress a page's lines, leaving empty those that cannot be main text."""
+def _outline(page: str) -> bytes:
+    lines = text_lines(page)
+    return _hashed(lines, _may_be_main(lines))
+
+
+def _outline_and_lines(page: str) -> tuple[bytes, bytes]:
+    """Add to a page's outline its compressed lines, leaving empty those that cannot be main text."""
 
     def marked(line: Line) -> str:
         return (_PROTECTED if line.region != Region.UNMARKED and line.tag in _PROSE_TAGS else _OPEN) + line.text
 
     lines = text_lines(page)
-    kept = (marked(line) if is_candidate else "" for line, is_candidate in zip(lines, _may_be_main(lines)))
-    return zstandard.compress("\n".join(kept).encode())
+    candidates = _may_be_main(lines)
+    kept = (marked(line) if is_candidate else "" for line, is_candidate in zip(lines, candidates))
+    return _hashed(lines, candidates), zstandard.compress("\n".join(kept).encode())
 
 
 def _without_template(packed: bytes, shared: np.ndarray | None) -> str:
@@ -118,32 +127,44 @@ def _templates(own: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
     return pa.array(map(_template, *pages), pa.list_(pa.bool_()))
 
 
+def _shared_lines(located: DataFrame) -> DataFrame:
+    """Mark the ``shared`` lines of each distinct page of a host, once for each ``salt`` among its copies."""
+    outlines = (
+        located.where(F.isnotnull("host"))
+        .select("host", "path", "salt", map_texts(_outline, pa.binary(), "html").alias("outline"))
+        .groupBy("host", "outline")
+        .agg(F.min("path").alias("path"), F.collect_set("salt").alias("salts"))
+    )
+    outlines, (count,) = measured(outlines, F.count("*"))
+    outlines = outlines.where(F.octet_length("outline") > 0).withColumn("key", content_key("host", "outline"))
+
+    fair_share = max(_MIN_SLICE_PAGES, count // (4 * shuffle_partitions(located.sparkSession)))
+    by_url = Timeline.of(outlines, ["host"], ["path", "key"], min_slice_rows=fair_share)
+    page = F.struct("path", "outline")
+    shared = F.arrow_udf(_templates, "array<boolean>")(page, "before", "after").alias("shared")
+    marked = materialize(by_url.scan(before=previous(page), after=following(page)).rows.select("key", "salts", shared))
+    return marked.select("key", F.explode("salts").alias("salt"), "shared")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Given ``page_id``, ``url`` and ``html``, return the first two, the main ``text`` and ``n_shared_lines``.
 
-    Blocks are joined by one space. Null or empty HTML gives an empty text. A page without a host, or
-    whose neighbours are missing or copies of it, is cleaned by its markup alone. Of two equally near
-    neighbours the earlier counts. Repeated rows each get a row and are not each other's neighbours.
-    Other columns are ignored, and no pages give no rows. A hot host is sorted in slices.
+    Blocks are joined by one space, and pages of any length are read whole. Null or empty HTML gives
+    an empty text. Pages of a host with the same lines, repeated rows too, each get a row but stand
+    as one page at their first path, so they are never each other's neighbours. A page without a
+    host, or whose neighbours are missing or near copies of it, is cleaned by its markup alone. Of
+    two equally near neighbours the earlier counts. Other columns are ignored, and no pages give no
+    rows. A hot host is sorted in slices, and the copies of a hot page are salted.
     """
-    keys = ["host", "path", "digest"]
+    salt = F.pmod(F.hash("page_id", "url"), F.lit(min(_MAX_SALTS, shuffle_partitions(pages.sparkSession))))
     located = pages.select("page_id", "url", "html").withColumns(
-        {"host": host_of("url"), "path": path_of("url"), "digest": F.xxhash64("html")}
+        {"host": host_of("url"), "path": path_of("url"), "salt": salt}
     )
-    hosted = located.where(F.isnotnull("host"))
-    outlines = hosted.select(*keys, map_texts(_outline, pa.binary(), "html").alias("outline"))
-    outlines, (count,) = measured(outlines.distinct(), F.count("*"))
-    outlines = outlines.where(F.octet_length("outline") > 0)
-
-    fair_share = max(_MIN_SLICE_PAGES, count // (4 * shuffle_partitions(pages.sparkSession)))
-    by_url, page = Timeline.of(outlines, keys[:1], keys[1:], min_slice_rows=fair_share), F.struct("path", "outline")
-    shared = F.arrow_udf(_templates, "array<boolean>")(page, "before", "after").alias("shared")
-    key = content_key(*keys).alias("key")
-    templates = materialize(by_url.scan(before=previous(page), after=following(page)).rows.select(key, shared))
-
-    parsed = located.select("page_id", "url", key, map_texts(_packed_lines, pa.binary(), "html").alias("lines"))
-    # There is a template for every page, so they are never broadcast.
-    return parsed.join(templates.hint("merge"), "key", "left").select(
+    parsed = located.withColumn("page", map_texts(_outline_and_lines, _PARSED, "html")).select(
+        "page_id", "url", content_key("host", "page.outline").alias("key"), "salt", "page.lines"
+    )
+    # There are shared lines for every page, so they are never broadcast.
+    return parsed.join(_shared_lines(located).hint("merge"), ["key", "salt"], "left").select(
         "page_id",
         "url",
         F.arrow_udf(_main_texts, "string")("lines", "shared").alias("text"),
