@@ -127,5 +127,21 @@ def test_numbers_that_run_into_each_other_are_masked_too(spark):
     ]
 
 
+@pytest.mark.parametrize(("everywhere", "alone"), [(False, "She takes Zorbex."), (True, "She takes medicine.")])
+def test_a_listed_name_is_masked_and_what_reveals_it_is_generalised(spark, everywhere, alone):
+    texts = ["He has Grey  fever and takes Zorbex.", "She has GREY FEVER and takes Zorbex.", "She takes Zorbex."]
+    others = [f"He or she has grey feverfew and takes medicine. {prose(seed, 5)}" for seed in range(30)] + [None]
+    broader = sanitisation.from_taxonomy({"Zorbex": "medicine"})
+    policy = sanitisation.Policy(0.8, broader=broader, protected=("grey fever", "a.(b"), everywhere=everywhere)
+    cleaned = values(sanitisation.sanitise(documents(spark, texts + others), policy), "doc_id", "text")
+    masked = ["He has [NAME] and takes medicine.", "She has [NAME] and takes medicine."]
+    assert cleaned == list(enumerate([*masked, alone, *others]))
+
+
+def test_a_blank_name_is_refused(spark):
+    with pytest.raises(ValueError, match="blank"):
+        personal_data.mentions(F.col("text"), ["jo", " "])
+
+
 def test_no_documents(spark):
     assert values(sanitisation.sanitise(documents(spark, [])), "text") == []

@@ -3,7 +3,8 @@
 All of it is column expressions. Offsets are code points, and ends are exclusive.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -59,6 +60,18 @@ _RUN_ON = (
     KINDS["card"]._replace(pattern=r"(?<![0-9])(?:[0-9]{16,19}|[3-6][0-9]{3}(?:[\x20-][0-9]{4}){3})(?![0-9])"),
     KINDS["phone"]._replace(pattern=r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?(?:[\x20.-]?[0-9]{3,4}){2}(?![0-9])"),
 )
+# The kind of the names that a caller lists, and what may not stand next to one.
+NAME = "name"
+WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+
+
+def _any_of(names: Collection[str]) -> Kind:
+    """Match whole words and phrases, the longest first, in any case and with any white space between words."""
+    phrases = sorted({r"\s++".join(map(re.escape, name.split())) for name in names}, key=lambda one: (-len(one), one))
+    if not all(phrases):
+        raise ValueError("a protected name must not be blank")
+    pattern = rf"(?iu)(?<!{WORD_CHARACTER})(?:{'|'.join(phrases)})(?!{WORD_CHARACTER})"
+    return Kind(r"\S", pattern, lambda value: F.lower(F.regexp_replace(value, r"\s+", " ")), lambda _: F.lit(True))
 
 
 def _mentions_of(text: Column, name: str, kind: Kind) -> Column:
@@ -70,17 +83,19 @@ def _mentions_of(text: Column, name: str, kind: Kind) -> Column:
     return F.when(text.rlike(kind.hint), found).otherwise(F.array())
 
 
-def mentions(text: Column) -> Column:
+def mentions(text: Column, names: Collection[str] = ()) -> Column:
     """An array of ``kind``, ``start``, ``end`` and canonical ``value``, by kind and then by start.
 
     Matches of one kind never overlap, and one that fails its check is dropped without a retry.
-    Those of kind ``number`` come last, and mostly repeat a card or phone number found before.
+    Those of kind ``number`` follow the four kinds, and mostly repeat a card or phone number found
+    before. Mentions of ``names`` come last.
     """
 
     def find(whole: Column) -> Column:
         kinds = [*KINDS.items(), *[(NUMBER, kind) for kind in _RUN_ON]]
         found = F.concat(*[_mentions_of(whole, name, kind) for name, kind in kinds])
-        return F.when(whole.rlike("[0-9@]"), found).otherwise(F.array())
+        found = F.when(whole.rlike("[0-9@]"), found).otherwise(F.array())
+        return F.concat(found, _mentions_of(whole, NAME, _any_of(names))) if names else found
 
     return let(text, find)
 

@@ -5,13 +5,14 @@ entity in ``n`` of ``N`` documents carries ``log(N / n)`` of information, and a
 much of that as their pointwise mutual information. Where the share reaches a threshold, the term is
 replaced by a broader one that stays below it, or else removed.
 
-The protected entities are the values that :mod:`tickvault.llm.personal_data` finds. Terms are
-sanitised in the documents that mention the entity, so a document without personal data never
-changes and is never shuffled. All counts cover the whole corpus.
+The protected entities are the values that :mod:`tickvault.llm.personal_data` finds, and any names
+that a :class:`Policy` lists. By default, terms are sanitised in the documents that mention the
+entity, so a document without personal data never changes and is never shuffled. All counts cover
+the whole corpus.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.barriers import computed_once
 from tickvault.llm.columns import content_key, let, matches, whole_text
-from tickvault.llm.personal_data import KINDS, NUMBER, mentions, outermost, replace_spans
-from tickvault.scaling.keyed import look_up, pruned_to
+from tickvault.llm.personal_data import KINDS, NAME, NUMBER, WORD_CHARACTER, mentions, outermost, replace_spans
+from tickvault.scaling.keyed import look_up, matching, pruned_to
 from tickvault.scaling.scratch import materialize
 
-TERM = r"[\p{L}\p{M}\p{N}]+"
+TERM = f"{WORD_CHARACTER}+"
 REMOVED = "[REDACTED]"
 
+_ADDED_KINDS = (NUMBER, NAME, "term")
 _NO_SPANS = "CAST(array() AS array<struct<kind: string, start: int, end: int, replacement: string>>)"
 
 
@@ -34,6 +36,17 @@ def leading_characters(term: Column) -> Column:
     return F.when(F.length(term) > 3, F.concat(F.substring(term, 1, 3), F.lit("*")))
 
 
+def from_taxonomy(parents: Mapping[str, str]) -> Callable[[Column], Column]:
+    """Generalise a term to its parent in a small taxonomy, such as ``insulin`` to ``medicine``. Others have none."""
+    pairs = {term.lower(): parent.lower() for term, parent in parents.items()}
+
+    def broader(term: Column) -> Column:
+        terms, broader_terms = (F.lit(list(side)).cast("array<string>") for side in (pairs, pairs.values()))
+        return F.try_element_at(F.map_from_arrays(terms, broader_terms), term)
+
+    return broader
+
+
 @dataclass(frozen=True)
 class Policy:
     """When a term gives an entity away, and what replaces it.
@@ -41,11 +54,16 @@ class Policy:
     ``max_disclosure`` is the share of an entity's information from which a term is sanitised. The
     two must meet in ``min_texts`` different texts: after one meeting, every rare word would seem to
     name the entity. ``broader`` maps a lower-case term to a more general one, or to null.
+
+    ``protected`` lists further entities by name, such as people or diagnoses. With ``everywhere``, a
+    revealing term is sanitised even in documents that lack its entity, which shuffles all texts.
     """
 
     max_disclosure: float = 0.95
     min_texts: int = 2
     broader: Callable[[Column], Column] = leading_characters
+    protected: tuple[str, ...] = ()
+    everywhere: bool = False
 
 
 def _vocabulary(text: Column, policy: Policy) -> Column:
@@ -76,13 +94,13 @@ def _protected(texts: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _revealing_terms(corpus: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
-    """Return the ``key`` of each text with each ``term`` of it that discloses one of its entities."""
+    """Return the ``key`` of each text with each ``term`` of it that must be sanitised there."""
     protected = materialize(_protected(texts, policy))
     terms = F.explode_outer(_vocabulary(F.col("text"), policy)).alias("term")
     used = materialize(texts.join(protected, "key", "left_semi").select("key", "copies", terms))
     candidates = materialize(used.groupBy("term").count().where(F.col("count") >= policy.min_texts))
-    everywhere = pruned_to(corpus.select(terms), candidates, ["term"])
-    frequencies = materialize(everywhere.groupBy("term").agg(F.count("*").alias("with_term")))
+    all_uses = pruned_to(corpus.select(terms), candidates, ["term"])
+    frequencies = materialize(all_uses.groupBy("term").agg(F.count("*").alias("with_term")))
 
     total = math.log(max(1, corpus.count()))
 
@@ -99,18 +117,21 @@ def _revealing_terms(corpus: DataFrame, texts: DataFrame, policy: Policy) -> Dat
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
         .where((F.col("texts") >= policy.min_texts) & discloses("together"))
     )
+    if policy.everywhere:
+        return materialize(matching(texts.select("key", terms), materialize(revealing.select("term")), ["term"]))
     return materialize(look_up(pairs, revealing, ["circle", "term"], "left_semi").select("key", "term").distinct())
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Locate the revealing terms, and gather those of each text as ``terms``."""
+    too_narrow = revealing.select("key", F.col("term").alias("broader"), F.lit(True).alias("also_reveals"))
     occurrences = (
         texts.join(revealing.select("key").distinct(), "key")
         .select("key", F.inline(matches(F.col("text"), TERM)))
         .select("key", "start", "end", F.lower("value").alias("term"))
         .join(revealing, ["key", "term"], "left_semi")
         .withColumn("broader", policy.broader(F.col("term")))
-        .join(revealing.toDF("key", "broader").withColumn("also_reveals", F.lit(True)), ["key", "broader"], "left")
+        .join(too_narrow, ["key", "broader"], "left")
     )
     replacement = F.coalesce(F.when(F.isnull("also_reveals"), F.col("broader")), F.lit(REMOVED))
     span = F.struct(F.lit("term").alias("kind"), "start", "end", replacement.alias("replacement"))
@@ -118,7 +139,7 @@ def _term_spans(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataF
 
 
 def _all_spans(found: Column, terms: Column) -> Column:
-    """The mentions of the four kinds as spans, then the numbers and terms that these don't cover."""
+    """The mentions of the four kinds as spans, then the numbers, names and terms that these don't cover."""
 
     def as_span(one: Column) -> Column:
         return one.dropFields("value").withField("replacement", F.format_string("[%s]", F.upper(one["kind"])))
@@ -127,7 +148,7 @@ def _all_spans(found: Column, terms: Column) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
     def combine(spans: Column) -> Column:
-        added = let(outermost(spans), lambda outer: F.concat(of_kinds(outer, NUMBER), of_kinds(outer, "term")))
+        added = let(outermost(spans), lambda outer: F.concat(*[of_kinds(outer, kind) for kind in _ADDED_KINDS]))
         return F.concat(of_kinds(spans, *KINDS), added)
 
     return let(F.concat(F.transform(found, as_span), F.coalesce(terms, F.expr(_NO_SPANS))), combine)
@@ -136,8 +157,10 @@ def _all_spans(found: Column, terms: Column) -> Column:
 def _with_spans(rows: DataFrame, policy: Policy) -> DataFrame:
     """Return each of ``rows`` as a struct ``row``, with its ``spans``."""
     text = whole_text("row.text")
-    scanned = rows.select(F.struct("*").alias("row")).select("row", computed_once(mentions=mentions(text)))
-    personal = materialize(scanned.where(F.size("mentions") > 0).withColumn("key", content_key(text)))
+    found = computed_once(mentions=mentions(text, policy.protected))
+    scanned = rows.select(F.struct("*").alias("row")).select("row", found)
+    may_change = F.lit(True) if policy.everywhere else F.size("mentions") > 0
+    personal = materialize(scanned.where(may_change).withColumn("key", content_key(text)))
     texts = materialize(
         personal.groupBy("key").agg(
             F.count("*").alias("copies"), F.any_value(text).alias("text"), F.any_value("mentions").alias("mentions")
@@ -145,16 +168,17 @@ def _with_spans(rows: DataFrame, policy: Policy) -> DataFrame:
     )
     revealing = _revealing_terms(rows.select(whole_text("text").alias("text")), texts, policy)
     marked = look_up(personal, materialize(_term_spans(texts, revealing, policy)), "key")
-    untouched = scanned.where(F.size("mentions") == 0).select("row", F.expr(_NO_SPANS).alias("spans"))
+    untouched = scanned.where(~may_change).select("row", F.expr(_NO_SPANS).alias("spans"))
     return untouched.union(marked.select("row", _all_spans(F.col("mentions"), F.col("terms"))))
 
 
 def find_spans(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Return each ``doc_id`` with its ``spans`` of ``kind``, ``start``, ``end`` and ``replacement``.
 
-    Personal data comes first, by kind and start, then run-on numbers and then terms. A null or
-    empty text has none. Repeated rows each get a row; they count as documents but as one text. A
-    term exactly at the threshold is sanitised. Other columns are ignored, and no documents give no rows.
+    Personal data comes first, by kind and start, then run-on numbers, protected names and terms. A
+    null or empty text has none, and a long one is read whole. Repeated rows and null ids each get a
+    row; copies count as documents but as one text. A term exactly at the threshold is sanitised.
+    Other columns are ignored, and no documents give no rows.
     """
     return _with_spans(documents.select("doc_id", "text"), policy).select("row.doc_id", "spans")
 
