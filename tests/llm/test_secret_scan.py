@@ -7,7 +7,7 @@ import string
 import pytest
 
 from tests.helpers import frame, rows_of, values
-from tests.llm.support import documents, odd_rows, plan_text, prose
+from tests.llm.support import documents, odd_rows, ordered, plan_text, prose
 from tickvault.llm import secret_scan
 
 FINDINGS = "path string, value string, before string, after string, is_secret boolean"
@@ -57,6 +57,17 @@ def test_odd_rows_are_scanned_whole(spark, forest):
     assert rows_of(secret_scan.scan_secrets(documents(spark, []), forest)) == []
 
 
+def test_secrets_are_masked_and_false_alarms_stay(spark, forest):
+    rows, odd = corpus(range(1000, 1020)), odd_rows(9)
+    given = documents(spark, [*rows, *odd, (1, f"{case(0)[1]}\n{case(1)[1]}\n{case(5)[1]}", "src/app.py")])
+    redacted = secret_scan.redact_secrets(given, forest)
+    assert redacted.columns == given.columns
+    assert not re.search("Python|Arrow|Pandas|UDF|hashpartitioning", plan_text(redacted))
+    expected = [(seed, text.replace(case(seed)[2], "[SECRET]") if case(seed)[3] else text) for seed, text, _ in rows]
+    several = (1, f'token = "[SECRET]"\n{case(1)[1]}\ntoken = "[SECRET]"')
+    assert values(redacted, "doc_id", "text") == ordered([*expected, *odd, several])
+
+
 @pytest.mark.parametrize(("findings", "score"), [([], 1), ([(None, None, None, None, False)], 0)])
 def test_training_without_findings_or_without_secrets(spark, findings, score):
     forest = secret_scan.fit_forest(frame(spark, FINDINGS, findings))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickvault.functions.barriers import computed_once
 from tickvault.llm.columns import let, matches, whole_text
+from tickvault.llm.personal_data import replace_spans
 from tickvault.llm.sampling import draw
 from tickvault.scaling.scratch import materialize, scratch_folder
 
@@ -24,6 +25,7 @@ CANDIDATE = (
     r"""|(?<![\w+/-])(?:(?=[\w+/-]{16})|(?<==)(?=[\w+/-]{8}))(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z]))[\w+/-]++={0,2}"""
 )
 CONTEXT_CHARS = 48
+MASK = "[SECRET]"
 _EVIDENCE = ("path", "value", "before", "after")
 
 # Words that identifiers and placeholders are made of. Random keys hold few of them.
@@ -52,20 +54,29 @@ _PATHS = (
 )
 
 
+def _candidates(text: Column) -> Column:
+    """The matches of the pattern, with what stands before and after each on its line."""
+
+    def trimmed(match: Column) -> Column:
+        before = F.substring_index(F.right(match["before"], F.lit(CONTEXT_CHARS)), "\n", -1)
+        after = F.substring_index(F.left(match["after"], F.lit(CONTEXT_CHARS)), "\n", 1)
+        place = [match[name].alias(name) for name in ("value", "start", "end")]
+        return F.struct(*place, before.alias("before"), after.alias("after"))
+
+    return F.transform(matches(text, CANDIDATE), trimmed)
+
+
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """Return one row per candidate: ``doc_id``, ``path``, ``start``, ``end``, ``value``, ``before`` and ``after``.
 
     Add a boolean ``is_secret`` to some of these rows to train a forest on them.
     """
-    candidates = let(whole_text("text"), lambda text: matches(text, CANDIDATE))
-    found = documents.select("doc_id", F.col(path).alias("path"), F.inline(candidates))
-    before = F.substring_index(F.right("before", F.lit(CONTEXT_CHARS)), "\n", -1)
-    after = F.substring_index(F.left("after", F.lit(CONTEXT_CHARS)), "\n", 1)
-    return found.withColumns({"before": before, "after": after})
+    return documents.select("doc_id", F.col(path).alias("path"), F.inline(let(whole_text("text"), _candidates)))
 
 
-def _features() -> Column:
-    path, value, before, after = (whole_text(F.col(name).cast("string")) for name in _EVIDENCE)
+def _features(**given: Column) -> Column:
+    """Describe a finding by its columns, or by the values ``given`` in their place."""
+    path, value, before, after = (whole_text(given.get(name, F.col(name)).cast("string")) for name in _EVIDENCE)
 
     def share(count: Column) -> Column:
         return count / F.greatest(F.length(value), F.lit(1))
@@ -165,3 +176,21 @@ def scan_secrets(documents: DataFrame, forest: Forest, path: str = "source", thr
     ignored, and no documents give no rows.
     """
     return score_findings(find_candidates(documents, path), forest, threshold)
+
+
+def redact_secrets(documents: DataFrame, forest: Forest, path: str = "source", threshold: float = 0.5) -> DataFrame:
+    """Return all rows and columns, with the secrets of :func:`scan_secrets` masked. A null text stays null.
+
+    Each text is scanned, judged and rewritten where it lies, without a shuffle.
+    """
+
+    def is_secret(candidate: Column) -> Column:
+        evidence = {name: candidate[name] for name in ("value", "before", "after")}
+        return forest.probability(_features(path=F.col(path), **evidence)) >= threshold
+
+    def rewrite(text: Column) -> Column:
+        secrets = F.filter(_candidates(text), is_secret)
+        spans = F.transform(secrets, lambda secret: secret.withField("replacement", F.lit(MASK)))
+        return let(spans, lambda found: replace_spans(text, found))
+
+    return documents.withColumn("text", let(F.make_valid_utf8("text"), rewrite))
