@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import frame, values
-from tests.llm.support import documents, odd_rows, ordered, plan_text
+from tests.llm.support import documents, odd_rows, ordered, plan_text, prose
 from tickvault.llm import bpe
 from tickvault.llm.token_ids import WordCache
 
@@ -37,6 +37,21 @@ def test_any_texts_word_by_word(pair, texts):
     assert WordCache(lambda words: map(encoder.encode, words)).encode(batch).to_pylist() == list(map(expected, texts))
 
 
+def test_a_full_cache_keeps_its_bound_and_its_frequent_words(pair):
+    (encoder, expected), asked = pair, []
+
+    def encode_words(words):
+        asked.extend(words)
+        return map(encoder.encode, words)
+
+    cache = WordCache(encode_words, max_bytes=2000)
+    for seed in range(20):
+        texts = [prose(seed) + " often" * 9, ""]
+        assert cache.encode(pa.array(texts)).to_pylist() == list(map(expected, texts)) and cache.size <= 2000
+    assert asked.count(" often") == 1
+    assert cache.encode(pa.array(["x" * 5000])).to_pylist() == [expected("x" * 5000)] and cache.size <= 2000
+
+
 @pytest.mark.parametrize("unit", ["a", " ", "=", "ab", "0", "日本", "-=", "therein"])
 def test_long_pieces_that_force_backtracking(pair, unit):
     encoder, expected = pair

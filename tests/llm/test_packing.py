@@ -3,8 +3,11 @@
 import os
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
 
+import hypothesis
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import frame, rows_of, settings, values
 from tests.llm.support import documents, odd_rows, ordered, prose
+from tests.llm.test_bpe import FRAGMENTS
 from tickvault.llm import packing
 
 
@@ -28,6 +32,22 @@ def test_the_histogram_plan_equals_shortest_pack_first_piece_by_piece(lengths):
     assert sorted(placed) == sorted(lengths)
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    content = Path(os.environ["TOKENIZER_DIR"], packing.DEFAULT_TOKENIZER).read_bytes()
+    tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.encode_special_tokens = True
+    return packing.text_encoder(content), tokenizer
+
+
+@hypothesis.settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs"])).map("".join)))
+def test_words_encoded_together_give_the_ids_of_whole_texts(encoders, texts):
+    encode, tokenizer = encoders
+    expected = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 @pytest.mark.parametrize("name", [packing.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_odd_rows_are_cut_whole_and_packed_without_gaps(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)

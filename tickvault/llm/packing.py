@@ -10,7 +10,7 @@ import heapq
 import json
 import math
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickvault.llm.columns import uniform, whole_text
 from tickvault.llm.tasks import map_slices, strings
@@ -84,29 +85,55 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
-    for batch in batched(words, _WORDS_PER_CALL):
-        encoding = tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(batch) + 1)) * ID.itemsize).tolist()
-        yield from (ids[start:end] for start, end in zip(bounds, bounds[1:]))
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _phrases(words: list[str]) -> Iterator[str]:
+    """String words together wherever the tokenizer is sure to cut them apart again."""
+    phrase: list[str] = []
+    for word in words:
+        if phrase and (len(phrase) == _WORDS_PER_CALL or word[0] != " " or phrase[-1][-1].isspace()):
+            yield "".join(phrase)
+            phrase = []
+        phrase.append(word)
+    yield "".join(phrase)
+
+
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: list[str]) -> pa.Array:
+    """Encode many words per call. The sizes of their tokens tell where each ends, more cheaply than offsets."""
+    ids = np.fromiter(chain.from_iterable(_ids(tokenizer, phrase) for phrase in _phrases(words)), ID)
+    word_ends = np.cumsum([0, *map(len, map(str.encode, words))])
+    bounds = np.searchsorted(np.cumsum(token_bytes[ids]), word_ends, "right").astype(np.int32) * ID.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+
+
+def _is_plain_byte_level(layout: dict) -> bool:
+    """Tell whether a tokenizer cuts texts before spaces, and spells each byte as one character of a token."""
+    model, byte_level = layout["model"], {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    return (
+        byte_level.items() <= (layout["pre_tokenizer"] or {}).items()
+        and layout["normalizer"] is None
+        and all(token["special"] for token in layout["added_tokens"])
+        and "merges" in model
+        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
+    )
 
 
 @functools.lru_cache(maxsize=1)
-def _text_encoder(tokenizer_file: bytes) -> Callable[[pa.Array], pa.Array]:
+def text_encoder(tokenizer_file: bytes) -> Callable[[pa.Array], pa.Array]:
+    """Return a function from texts to their ids, given the content of a ``tokenizers`` JSON file."""
     tokenizer, layout = Tokenizer.from_buffer(tokenizer_file), json.loads(tokenizer_file)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    splits_at_words = (
-        byte_level.items() <= (layout["pre_tokenizer"] or {}).items()
-        and layout["normalizer"] is None
-        and all(token["special"] for token in layout["added_tokens"])
-    )
-    if splits_at_words:
-        return WordCache(functools.partial(_encode_words, tokenizer)).encode
-    return lambda texts: pa.array(_encode_words(tokenizer, strings(texts).tolist()), pa.binary())
+    if not _is_plain_byte_level(layout):
+        return lambda texts: pa.array([np.array(_ids(tokenizer, text), ID).tobytes() for text in strings(texts)])
+    vocabulary = layout["model"]["vocab"]
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return WordCache(functools.partial(_encode_words, tokenizer, token_bytes)).encode
 
 
 def cut_pieces(
@@ -122,7 +149,7 @@ def cut_pieces(
     separator, step = np.array(separator_id, ID).tobytes(), max_tokens * ID.itemsize
 
     def cut(texts: pa.Array) -> pa.Array:
-        ended = (ids + separator for ids in strings(_text_encoder(tokenizer.value)(texts)))
+        ended = (ids + separator for ids in strings(text_encoder(tokenizer.value)(texts)))
         pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended]
         return pa.array(pieces, pa.list_(pa.binary()))
 

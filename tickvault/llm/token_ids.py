@@ -20,9 +20,8 @@ from tickvault.llm.tasks import strings
 ID = np.dtype("<u4")
 MAX_VOCABULARY_BYTES = 64 << 20
 
-# What a worker's cache may hold, and what an entry costs besides its text and ids.
-_CACHE_BYTES = 128 << 20
-_ENTRY_BYTES = 130
+# What a worker's cache may hold. It is scanned once per batch, so a larger one would not pay.
+CACHE_BYTES = 24 << 20
 
 
 def share_vocabulary(path: str | None, default_name: str) -> Broadcast:
@@ -63,24 +62,42 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordCache:
-    """Encode texts word by word, for tokenizers in which a space after a word always begins a new piece."""
+    """Encode texts word by word, for tokenizers in which a space after a word always begins a new piece.
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
-        self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+    Known words and their ids stay in Arrow arrays, so only new ones become Python objects. Beyond
+    ``max_bytes``, the half that has been used most is kept.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes] | pa.Array], max_bytes: int = CACHE_BYTES):
+        self._encode_words, self._max_bytes = encode_words, max_bytes
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int64)
+
+    @property
+    def size(self) -> int:
+        """The bytes that the known words and their ids take."""
+        return self._words.nbytes + self._ids.nbytes
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return the ids of each text."""
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
         words, bounds = _words(texts)
-        coded, known = words.dictionary_encode(), self._known
-        distinct = strings(coded.dictionary)
-        ids = list(map(known.get, distinct))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        unknown = distinct[missing].tolist()
-        for place, word, found in zip(missing, unknown, self._encode_words(unknown)):
-            ids[place] = known[word] = found
-            self._size += _ENTRY_BYTES + len(word) + len(found)
-        return joined(pa.array(ids, pa.binary()).take(coded.indices), bounds)
+        coded = words.dictionary_encode()
+        entries, indices = self._entries(coded.dictionary), coded.indices.to_numpy()
+        self._uses[entries] += np.bincount(indices)
+        encoded = joined(self._ids.take(entries).take(indices), bounds)
+        while self.size > self._max_bytes:
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] // 2
+        return encoded
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Return the place of each of the ``distinct`` words in the cache, having added the new ones."""
+        asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.array(self._encode_words(strings(new).tolist()), pa.binary())
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, ids])
+        self._uses = np.r_[self._uses, np.zeros(len(new), np.int64)]
+        return entries
