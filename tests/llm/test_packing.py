@@ -88,6 +88,13 @@ def test_a_hot_length_is_placed_alike_under_any_partitioning(spark):
     assert first == placement(7) and len({row[:2] for row in first}) == 3000
 
 
+def test_a_sequence_at_a_power_of_two_may_stay_unpadded(spark):
+    schema = "sequence_id bigint, offset bigint, doc_id bigint, length bigint, ids binary"
+    placed = frame(spark, schema, [(length, 0, length, length, b"\1\0\0\0" * length) for length in (3, 4, 6, 8)])
+    sequences = values(packing.assemble_sequences(placed, 8, pads_powers_of_two=False), "n_tokens", "ids")
+    assert [(n_tokens, len(ids) // 4) for n_tokens, ids in sequences] == [(3, 8), (4, 4), (6, 8), (8, 8)]
+
+
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_a_piece_that_cannot_fit_is_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 8"):

@@ -216,11 +216,16 @@ def pack_documents(
     return place_pieces(cut_pieces(documents, max_tokens, tokenizer_path, separator_id), max_tokens)
 
 
-def assemble_sequences(placed: DataFrame, max_tokens: int = 1024, padding_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    placed: DataFrame, max_tokens: int = 1024, padding_id: int = 0, pads_powers_of_two: bool = True
+) -> DataFrame:
     """Join packed pieces to one row per sequence, with its padded ``ids`` and its ``n_tokens``.
 
-    ``doc_ids`` and ``lengths`` list the pieces in order, for attention masks.
+    ``doc_ids`` and ``lengths`` list the pieces in order, for attention masks. Turn off
+    ``pads_powers_of_two`` for a trainer that takes sequences of 512, 256, ... tokens as they are.
     """
+    is_padded = F.lit(pads_powers_of_two) | (F.bit_count("n_tokens") > 1)
+    padded_tokens = F.when(is_padded, max_tokens).otherwise(F.col("n_tokens").cast("int"))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda front, piece: F.concat(front, piece))
     padding = F.lit(np.array(padding_id, ID).tobytes())
@@ -232,6 +237,6 @@ def assemble_sequences(placed: DataFrame, max_tokens: int = 1024, padding_id: in
             "n_tokens",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
-            F.rpad(ids, max_tokens * ID.itemsize, padding).alias("ids"),
+            F.rpad(ids, padded_tokens * ID.itemsize, padding).alias("ids"),
         )
     )
