@@ -5,6 +5,9 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. All but
 the last return the columns that they were given. Results are written to the shared checkpoint folder
 between stages, so a lost executor never repeats an earlier one.
+
+In every stage, a null text counts as an empty one, texts of any length are read whole, a row with a
+null id is a row like any other, extra columns may have any name, and no rows give no rows.
 """
 
 import argparse
@@ -19,30 +22,49 @@ from tickvault.session import build_session, configure
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, null and empty ones too, and all those of failing sources."""
+    """Drop short and repetitive documents, null and empty ones too, and all those of failing sources.
+
+    A document or source exactly at a limit stays. A document without a source is judged alone, and
+    repeated rows each count and stay or go together.
+    """
     configure(spark)
     return host_rules.keep_passing(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier finds toxic, once it has learned from ``docs`` and the corpus's training labels."""
+    """Drop what a classifier finds toxic, once it has learned from ``docs`` and the corpus's training labels.
+
+    A score of exactly one half goes. An empty text scores as one without any hit, null labels are
+    ignored, and repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(docs, TOXICITY.training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies, near copies and repeated rows."""
+    """Keep one row, that with the smallest id, of each group of copies, near copies and repeated rows.
+
+    Texts without words form one group. A null id comes last, and a hash of the row settles equal ids.
+    """
     configure(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that give it away. Every row stays, and ``n_chars`` is recounted."""
+    """Mask personal data and the terms that give it away. Every row stays, and ``n_chars`` is recounted.
+
+    Null and empty texts stay as they are. Repeated rows are masked alike, and a term exactly at the
+    threshold is sanitised.
+    """
     configure(spark)
     return sanitisation.sanitise(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of all documents with their token ids, a checksum, and their places in sequences."""
+    """Return the pieces of all documents with their token ids, a checksum, and their places in sequences.
+
+    An empty text is one piece, the separator. Repeated rows are each packed, pieces of equal length
+    are ordered by a hash, and columns other than the id and the text are ignored.
+    """
     configure(spark)
     placed = packing.pack_documents(docs, max_tokens=1024).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
@@ -74,8 +96,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--pad-all", action="store_true", help="also pad sequences whose length is a power of two")
     arguments = parser.parse_args()
-    packing.assemble_sequences(run(build_session(), arguments.corpus)).write.parquet(arguments.output)
+    placed = run(build_session(), arguments.corpus)
+    packing.assemble_sequences(placed, pads_powers_of_two=arguments.pad_all).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
