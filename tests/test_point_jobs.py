@@ -7,6 +7,7 @@ from tickvault import schemas
 from tickvault.jobs import answers, reports
 from tickvault.jobs import points as jobs
 from tickvault.operators.series import visible
+from tickvault.operators.trends import trends
 from tickvault.sources import tables
 from tickvault.sources.dataset import adopt
 from tickvault.sources.warehouse import Warehouse
@@ -136,6 +137,30 @@ def test_the_trend_table_follows_backfills_and_retractions(filled, at_both_sizes
     assert refreshed() == [("a", 6, -50), ("b", 3, 33.3333)]
 
 
+def test_only_a_compaction_makes_a_refresh_compute_all_trends(filled, monkeypatch, at_both_sizes):
+    publish, full_runs = reports.publish_trends, []
+    publish(filled)
+    monkeypatch.setattr(reports, "publish_trends", lambda warehouse: full_runs.append(1) or publish(warehouse))
+
+    def refreshed():
+        columns = ("asset_id", "point_count", "min_close", "avg_close", "pct_change")
+        found = values(reports.refresh_trends(filled), *columns)
+        assert found == values(trends(filled.read(tables.TIMESERIES)), *columns)
+        return [row[:2] for row in found]
+
+    append(filled, (1, "a", 1, 10), (2, "c", 1, 1), (3, "c", 2, 2))
+    retract(filled, "b", 2)
+    assert refreshed() == [("a", 6), ("b", 4), ("c", 2)]
+    append(filled, (4, "a", 7, 0.5), (5, "a", 8, 3), (6, "b", 7, 1))
+    gone = [(1, "a", "feed", day(7)), (2, "c", "feed", day(1)), (3, "c", "feed", day(2))]
+    jobs.retract_points(filled, frame(filled.spark, schemas.RETRACTIONS, gone))
+    with filled.transaction() as tx:
+        tx.consolidate(tables.TIMESERIES)
+    assert refreshed() == [("a", 7), ("b", 5)] and not full_runs
+    jobs.compact_points(filled)
+    assert refreshed() == [("a", 6), ("b", 4)] and full_runs
+
+
 def test_renewing_one_series_keeps_the_other_forecasts(filled):
     assert values(reports.publish_forecasts(filled), "predicted_next_close") == [6, 11]
     retract(filled, "a", 2)

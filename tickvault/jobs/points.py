@@ -12,10 +12,12 @@ from tickvault.scaling.keyed import highest, matching, may_broadcast
 from tickvault.scaling.numbering import numbered
 from tickvault.scaling.scratch import materialize, measured
 from tickvault.schemas import FEED_SEQ, POINT_KEY
-from tickvault.sources.tables import REJECTED_POINTS, TIMESERIES
-from tickvault.sources.warehouse import Transaction, Warehouse
+from tickvault.sources.tables import REJECTED_POINTS, RETRACTED_POINTS, TIMESERIES
+from tickvault.sources.warehouse import Snapshot, Transaction, Warehouse
 
 _LAST_ID = "last_point_id"
+# The highest id that the table held before its first load.
+_ADOPTED_ID = "last_adopted_point_id"
 
 
 def append_numbered(tx: Transaction, rows: DataFrame, order: Sequence[str], dropping: Sequence[str]) -> DataFrame:
@@ -23,6 +25,8 @@ def append_numbered(tx: Transaction, rows: DataFrame, order: Sequence[str], drop
     last_id = tx.note(TIMESERIES, _LAST_ID)
     if last_id is None:
         last_id = max(0, highest(tx.read(TIMESERIES), "point_id") or 0)
+        tx.create(TIMESERIES)
+        tx.record(TIMESERIES, _ADOPTED_ID, last_id)
     rows, last_id = numbered(rows, order, "point_id", last_id)
     written = tx.append(TIMESERIES, rows.drop(*dropping))
     tx.record(TIMESERIES, _LAST_ID, last_id)
@@ -54,13 +58,15 @@ def append_points(warehouse: Warehouse, batch: DataFrame, batch_time: Instant) -
 
 
 def store_retractions(tx: Transaction, retractions: DataFrame) -> DataFrame:
-    """Hide the visible points that ``retractions`` name, and return their ids and keys.
+    """Hide the visible points that ``retractions`` name, log them, and return their ids and keys.
 
     No point changes its partition, so the touched partitions are rewritten with a local sort only,
     unless the ids are too many to broadcast.
     """
     matched = matching(visible(tx.read(TIMESERIES)), retractions, POINT_KEY)
     hidden, (count,) = measured(matched.select("point_id", *POINT_KEY), F.count("*"))
+    if count:
+        tx.meanwhile(tx.append, RETRACTED_POINTS, hidden)
     flags, are_few = hidden.select("point_id", F.lit(True).alias("_hidden")), may_broadcast(tx.spark, count)
     rows = tx.take_partitions(TIMESERIES, hidden).join(F.broadcast(flags) if are_few else flags, "point_id", "left")
     marked = rows.withColumn("is_deleted", F.col("is_deleted") | F.isnotnull("_hidden")).drop("_hidden")
@@ -74,6 +80,23 @@ def retract_points(warehouse: Warehouse, retractions: DataFrame) -> DataFrame:
         return store_retractions(tx, retractions)
 
 
+def changes_between(earlier: Snapshot, now: Snapshot) -> tuple[DataFrame, DataFrame] | None:
+    """Return the points loaded and the keys retracted after ``earlier``; None if that may not be all.
+
+    Where partitions have been rewritten since, the loaded points are told by their ids, which only rise.
+    """
+    if not now.has(TIMESERIES) or now.has_lost_rows_since(earlier, TIMESERIES):
+        return None
+    stored, loaded = now.read(TIMESERIES), now.appended_since(earlier, TIMESERIES)
+    if loaded is None:
+        last_id = earlier.note(TIMESERIES, _LAST_ID) or now.note(TIMESERIES, _ADOPTED_ID)
+        if last_id is None and now.note(TIMESERIES, _LAST_ID):
+            return None
+        loaded = stored.where(F.col("point_id") > F.lit(last_id))
+    retracted = now.appended_since(earlier, RETRACTED_POINTS) if now.has(RETRACTED_POINTS) else stored.limit(0)
+    return None if retracted is None else (loaded, retracted.select(*POINT_KEY))
+
+
 def compact_points(warehouse: Warehouse) -> DataFrame:
     """Rewrite the point table as one sorted set of files without double writes.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickvault.functions.summaries import MIN_TREND_POINTS, has_trend, trend_figures
 from tickvault.functions.times import Instant
 from tickvault.jobs.ingestion import ingest_charts
+from tickvault.jobs.points import changes_between
 from tickvault.operators import consolidation, forecasts, models, trends
 from tickvault.operators.series import of_series
 from tickvault.scaling.keyed import matching
@@ -63,22 +64,31 @@ def publish_trends(
     return of_series(read_trends(warehouse.snapshot()), *series)
 
 
+def _follow_points(tx: Transaction, loaded: DataFrame, retracted: DataFrame) -> None:
+    if not loaded.isEmpty():
+        stored = matching(tx.read(TRENDS), loaded, SERIES).select(*SERIES, "summary")
+        merged = trends.combine_summaries(stored.unionByName(trends.series_summaries(loaded)))
+        tx.upsert(TRENDS, materialize(as_trend_rows(merged)))
+        tx.record(TRENDS, _BASIS, tx.number)
+    if not retracted.isEmpty():
+        shrunk = materialize(retracted.select(*SERIES).distinct())
+        tx.swap(TRENDS, shrunk, as_trend_rows(trends.series_summaries(matching(tx.read(TIMESERIES), shrunk, SERIES))))
+        tx.record(TRENDS, _BASIS, tx.number)
+
+
 def refresh_trends(warehouse: Warehouse) -> DataFrame:
     """Bring the trend table up to date with the points, and return it.
 
-    If points were only appended since it was computed, only those are read: their summaries are
-    merged into the stored ones, which is exact for backfills too. After a retraction or a
-    compaction the table is computed afresh.
+    The summaries of the points loaded since it was computed are merged into the stored ones, which
+    is exact for backfills too. A minimum cannot be taken back, so the series that had a retraction
+    are summarized again. Only after a compaction is the whole table computed afresh.
     """
     with warehouse.transaction() as tx:
         basis = tx.note(TRENDS, _BASIS)
-        added = None if basis is None else tx.appended_since(warehouse.snapshot(basis), TIMESERIES)
-        if added is not None and not added.isEmpty():
-            stored = matching(tx.read(TRENDS), added, SERIES).select(*SERIES, "summary")
-            merged = trends.combine_summaries(stored.unionByName(trends.series_summaries(added)))
-            tx.upsert(TRENDS, materialize(as_trend_rows(merged)))
-            tx.record(TRENDS, _BASIS, tx.number)
-    return publish_trends(warehouse) if added is None else read_trends(warehouse.snapshot())
+        changes = None if basis is None else changes_between(warehouse.snapshot(basis), tx)
+        if changes:
+            _follow_points(tx, *changes)
+    return read_trends(warehouse.snapshot()) if changes else publish_trends(warehouse)
 
 
 def publish_forecasts(

@@ -59,6 +59,9 @@ ASSETS = _history("assets")
 TIMESERIES = Table("timeseries", (*POINT_KEY, "point_id"), schemas.TIMESERIES, _month_of("ts"))
 CORE_TABLES = (DATASOURCES, ASSETS, TIMESERIES)
 
+# The points that retractions have hidden, so that reports can follow without reading all points.
+RETRACTED_POINTS = _log("retracted_points", "point_id")
+
 # Other takes on the history, written beside `assets`.
 REBUILT_ASSETS = _history("assets_rebuilt")
 REPAIRED_ASSETS = _history("assets_repaired")

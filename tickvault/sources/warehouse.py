@@ -40,7 +40,8 @@ class _Pointer:
     """One state of a table.
 
     ``folders`` are relative to the table's own. ``origin`` is the outside path that it started
-    from, if any; that still serves the partitions which have not been ``rewritten``.
+    from, if any; that still serves the partitions which have not been ``rewritten``. The
+    ``edition`` rises whenever rows are removed.
     """
 
     schema: dict
@@ -49,6 +50,7 @@ class _Pointer:
     notes: dict[str, int | str | None] = field(default_factory=dict)
     origin: str | None = None
     rewritten: list[str] = field(default_factory=list)
+    edition: int = 0
 
 
 def _partition_of(folder: str) -> str:
@@ -119,6 +121,10 @@ class Snapshot:
         """Return a value that a job has recorded with a table."""
         return self._pointer(table).notes.get(name) if self.has(table) else None
 
+    def has_lost_rows_since(self, earlier: "Snapshot", table: Table) -> bool:
+        """Tell whether a table was overwritten, or had rows swapped out, after ``earlier``."""
+        return earlier.has(table) and self._pointer(table).edition != earlier._pointer(table).edition
+
     def appended_since(self, earlier: "Snapshot", table: Table) -> DataFrame | None:
         """Read only the rows appended after ``earlier``; None if older rows changed as well."""
         now, then = self._pointer(table), earlier._pointer(table)
@@ -147,6 +153,10 @@ class Transaction(Snapshot):
         if self._drafts[table.name] == super()._pointer(table):
             del self._drafts[table.name]
 
+    def _new_edition(self, table: Table, unless_still: _Pointer) -> None:
+        if self._pointer(table) != unless_still:
+            self._change(table, edition=unless_still.edition + 1)
+
     def _partition(self, table: Table) -> Column:
         return table.partition(self._pointer(table).buckets)
 
@@ -196,9 +206,10 @@ class Transaction(Snapshot):
 
         This is also when a table gets more buckets, if the session asks for more.
         """
-        if self.has(table):
-            buckets = max(self._pointer(table).buckets, setting(self.spark, BUCKETS))
+        if before := self._pointer(table):
+            buckets = max(before.buckets, setting(self.spark, BUCKETS))
             self._change(table, buckets=buckets, folders=[], origin=None, rewritten=[])
+            self._new_edition(table, unless_still=before)
         self.append(table, rows)
         return self.read(table)
 
@@ -222,8 +233,9 @@ class Transaction(Snapshot):
 
         ``outgoing`` is read twice, so it should be materialized.
         """
-        if self.has(table):
+        if before := self._pointer(table):
             staying = self.take_partitions(table, outgoing).join(outgoing, list(table.key), "left_anti")
+            self._new_edition(table, unless_still=before)
             incoming = stack(incoming, staying)
         self.append(table, incoming)
 
