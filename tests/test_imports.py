@@ -70,3 +70,27 @@ def test_a_dump_is_loaded_whole_in_the_order_of_its_ids_and_only_once(spark, tmp
     assert warehouse.snapshot().number == commit
     with pytest.raises(ValueError, match="empty warehouse"):
         import_dump(write_dump(tmp_path / "other", datasources=[SOURCE]), warehouse)
+
+
+def test_documents_beyond_the_limits_of_the_parser_are_loaded_whole(tmp_path, warehouse):
+    def with_member(document, member):
+        return f"{json.dumps(document)[:-1]}, {member}}}"
+
+    description, key, deep = "é" + "d" * 20_000_000, "k" * 50_001, "[" * 5000 + "]" * 5000
+    dump = write_dump(
+        tmp_path / "dump",
+        datasources=[with_member(SOURCE, f'"notes": {deep}')],
+        assets=[with_id("1", VERSION, description=description, attributes={key: 0.1, "x": None})],
+        timeseries=[
+            with_member(with_id("1", POINT, high=2), f'"close": 1.5{"0" * 1001}'),
+            with_id("2", POINT, close=7),
+            with_member(with_id("3", POINT), f'"close": {deep}'),
+            with_member(with_id("4", POINT), f'"notes": {deep[1:]}'),
+        ],
+    )
+    import_dump(dump, warehouse)
+    assert values(warehouse.read(tables.DATASOURCES), "name") == ["Feed"]
+    ((loaded_description, attributes),) = values(warehouse.read(tables.ASSETS), "description", "attributes")
+    assert (loaded_description == description, dict(attributes) == {key: 0.1, "x": None}) == (True, True)
+    assert values(warehouse.read(tables.TIMESERIES), "point_id", "close", "high") == [(1, 1.5, 2), (2, 7, None)]
+    assert values(warehouse.read(tables.REJECTED_DOCUMENTS), "reason") == ["bad_close", "not_a_document"]

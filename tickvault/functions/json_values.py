@@ -24,6 +24,14 @@ def unseal(sealed: Column, text: Column) -> Column:
     return F.when(intact, member(sealed, "$[0]"))
 
 
+def may_be_outsized(text: Column) -> Column:
+    """Tell whether a refused text could have met a limit of the parser, rather than be invalid."""
+    is_long, has_long_number = F.length(text) > 16_000, text.rlike("(?<![0-9])[0-9]{300}")
+    is_deep = F.regexp_count(text, F.lit(r"[\[{]")) > 990
+    ends = F.concat(*[F.substring(F.btrim(text, F.lit(" \t\r\n")), at, 1) for at in (1, -1)])
+    return ends.rlike(r'\[]|\{}|""|[-0-9][0-9]') & (is_long | is_deep | has_long_number)
+
+
 def member(value: Column, path: str) -> Column:
     """Return the JSON value at ``path``: SQL null if absent, a JSON null if written as one."""
     return F.try_variant_get(value, path, "variant")

@@ -9,7 +9,6 @@ from tickvault.jobs.points import append_numbered
 from tickvault.operators import dumps
 from tickvault.operators.points import check_measures
 from tickvault.scaling.keyed import stack
-from tickvault.scaling.scratch import measured
 from tickvault.scaling.timeline import Timeline, position
 from tickvault.schemas import POINT_KEY
 from tickvault.sources.tables import ASSETS, CORE_TABLES, DATASOURCES, REJECTED_DOCUMENTS, TIMESERIES, Table
@@ -29,10 +28,9 @@ def import_dump(dump_folder: str, warehouse: Warehouse) -> None:
     """
     documents, checksums = {}, []
     for table, fields in _FIELDS.items():
-        parsed = dumps.read_documents(warehouse.spark.read.text(f"{dump_folder}/{table.name}"), fields)
-        checksum = F.sum(F.col("digest").cast("decimal(28, 0)")).cast("string")
-        documents[table], (total,) = measured(parsed, checksum)
-        checksums.append(total or "0")
+        lines = warehouse.spark.read.text(f"{dump_folder}/{table.name}")
+        documents[table], checksum = dumps.read_documents(lines, fields)
+        checksums.append(checksum)
 
     def readable(table: Table) -> DataFrame:
         return documents[table].where(F.isnull("reason"))

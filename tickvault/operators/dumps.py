@@ -6,16 +6,24 @@ Documents have the keys that the exports write, except that ``_id`` is ``{"$oid"
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tickvault.functions import json_values as js
 from tickvault.functions.barriers import computed_once
 from tickvault.functions.times import parse_instant
+from tickvault.operators.outsized import abridge
+from tickvault.scaling.scratch import materialize, measured
+from tickvault.scaling.shipping import ship_library
 
 # A dump whose points have more extra measures than this is taken to be something else.
 MAX_MEASURES = 200
 
+_NOT_A_DOCUMENT = "not_a_document"
+_ABRIDGED = pa.struct([("json", pa.string()), ("set_aside", pa.map_(pa.string(), pa.string()))])
+
 
 class Field(NamedTuple):
     """A column, the document ``key`` it comes from, and how to read that; a wrong type reads as null."""
@@ -88,15 +96,10 @@ POINT_FIELDS = (
 )
 
 
-def read_documents(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Turn each non-blank line, in ``value``, into a ``row`` struct and a map of its ``other`` keys.
-
-    One that is no JSON object, lacks a required key or has a value of the wrong type gets a
-    ``reason`` and its ``raw_text`` instead. Nothing is coerced or repaired.
-    """
+def _typed(lines: DataFrame, fields: Sequence[Field], json_text: Column, *carried: str) -> DataFrame:
     line, members = F.col("value"), F.col("members")
-    sealed = lines.where(F.trim(line) != "").select(line, computed_once(sealed=js.parse_sealed(line)))
-    parsed = sealed.select(line, computed_once(members=_members(js.unseal(F.col("sealed"), line))))
+    sealed = lines.select("*", computed_once(sealed=js.parse_sealed(json_text)))
+    parsed = sealed.select(line, *carried, computed_once(members=_members(js.unseal(F.col("sealed"), json_text))))
     values = {field: F.try_element_at(members, F.lit(field.key)) for field in fields}
     row = F.struct(*[field.read(value).alias(field.column) for field, value in values.items()])
 
@@ -104,7 +107,7 @@ def read_documents(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         is_expected = F.lit(field.is_required) | ~js.is_absent(values[field])
         return F.when(F.col("row")[field.column].isNull() & is_expected, f"bad_{field.key}")
 
-    reason = F.coalesce(F.when(members.isNull(), "not_a_document"), *map(fault, fields))
+    reason = F.coalesce(F.when(members.isNull(), _NOT_A_DOCUMENT), *map(fault, fields))
     others = F.map_filter(members, lambda key, _: ~key.isin([field.key for field in fields]))
     return parsed.select("*", computed_once(row=row)).select(
         "row",
@@ -112,7 +115,53 @@ def read_documents(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         reason.alias("reason"),
         F.when(reason.isNotNull(), line).alias("raw_text"),
         F.xxhash64(line).alias("digest"),
+        *carried,
+    )
+
+
+def _abridged(lines: pa.Array) -> pa.Array:
+    return pa.array(map(abridge, lines.to_pylist()), _ABRIDGED)
+
+
+def _second_reading(refused: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Read abridged copies of the refused lines by the same rules, and put their long strings back."""
+
+    def whole(text: Column) -> Column:
+        return F.coalesce(F.try_element_at("set_aside", text), text)
+
+    def with_whole_keys(figures: Column) -> Column:
+        return F.transform_keys(figures, lambda key, _: whole(key))
+
+    ship_library(refused.sparkSession)
+    short = F.arrow_udf(_abridged, from_arrow_type(_ABRIDGED))(F.make_valid_utf8("raw_text"))
+    lines = refused.select(F.col("raw_text").alias("value"), short.alias("short")).select("value", "short.*")
+    row, restorers = F.col("row"), {_text: whole, _figures: with_whole_keys}
+    for field in fields:
+        if field.read in restorers:
+            row = row.withField(field.column, restorers[field.read](F.col("row")[field.column]))
+    typed = _typed(lines, fields, F.col("json"), "set_aside")
+    return typed.withColumns({"row": row, "other": with_whole_keys(F.col("other"))}).drop("set_aside")
+
+
+def read_documents(lines: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, str]:
+    """Turn each non-blank line, in ``value``, into a ``row`` struct and a map of its ``other`` keys.
+
+    One that is no JSON object, lacks a required key or has a value of the wrong type gets a
+    ``reason`` and its ``raw_text`` instead. Nothing is coerced or repaired, and neither depth nor the
+    length of a string or number is a fault. Returns the materialized documents and a checksum of
+    the lines that does not depend on their order.
+    """
+    line = F.col("value")
+    is_doubtful = F.col("reason").eqNullSafe(_NOT_A_DOCUMENT) & js.may_be_outsized(F.col("raw_text"))
+    documents, (checksum, doubtful) = measured(
+        _typed(lines.where(F.trim(line) != ""), fields, line),
+        F.sum(F.col("digest").cast("decimal(28, 0)")).cast("string"),
+        F.count(F.when(is_doubtful, True)),
     )
+    if doubtful:
+        reread = materialize(_second_reading(documents.where(is_doubtful), fields))
+        documents = documents.where(~is_doubtful).unionByName(reread)
+    return documents, checksum or "0"
 
 
 def extra_measures(documents: DataFrame) -> list[str]:

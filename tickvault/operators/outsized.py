@@ -1,10 +1,11 @@
-"""A second reading for the rare bodies that exceed a limit of Spark's JSON parser.
+"""A second reading for the rare bodies and dumped documents that exceed a limit of Spark's JSON parser.
 
 That parser refuses nesting 1,000 deep, numbers of 1,000 digits, keys of 50,000 characters, and very
 large strings and values. JSON has no such limits, and an ignored field must not void a body. This is
 the only Python that ingestion runs on executors, and only when such a body turns up.
 """
 
+import hashlib
 import json
 import re
 from collections.abc import Iterator, Sequence
@@ -12,6 +13,7 @@ from decimal import Decimal, InvalidOperation
 
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
 _LEVELS_AT_ONCE = 100
+_MAX_INLINE_CHARS = 4096
 
 
 class _Number(str):
@@ -105,3 +107,31 @@ def read_elements(text: str, is_snapshot: bool, names: Sequence[str], figures: S
             epoch_ms = _whole_number(item[0]) if isinstance(item, list) and len(item) == 2 else None
             point = {"epoch_ms": epoch_ms, "close": _second(item), "volume": _second(next(volumes, None))}
             yield {"pos": pos, "point": point, "raw_text": _as_json(item)}
+
+
+def abridge(text: str) -> tuple[str | None, list[tuple[str, str]]]:
+    """Rewrite JSON within the parser's limits, for a reader of an object's members and of theirs.
+
+    Arrays and deeper objects are emptied, numbers become doubles, and long strings give way to
+    stand-ins. Returns the new text, None if the old one is invalid, and each stand-in with its string.
+    """
+    # No text contains its own hash, so a stand-in cannot be mistaken for one of its strings.
+    mark, set_aside = hashlib.sha256(text.encode()).hexdigest(), []
+
+    def shorten(value: object, depth: int) -> str:
+        if isinstance(value, dict):
+            members = value.items() if depth < 2 else ()
+            return f"{{{','.join(shorten(key, depth) + ':' + shorten(item, depth + 1) for key, item in members)}}}"
+        if isinstance(value, list):
+            return "[]"
+        if isinstance(value, _Number):
+            return repr(float(value)).replace("inf", "1e999")
+        if isinstance(value, str) and len(value) > _MAX_INLINE_CHARS:
+            set_aside.append((f"{mark}-{len(set_aside)}", _text(value)))
+            return json.dumps(set_aside[-1][0])
+        return json.dumps(value)
+
+    try:
+        return shorten(_parse(text), 0), set_aside
+    except ValueError:
+        return None, []

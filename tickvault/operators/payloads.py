@@ -112,16 +112,6 @@ def first_reading(payloads: DataFrame) -> DataFrame:
     return _judged(typed, F.coalesce("bad_body", F.to_json(item)))
 
 
-def _may_be_outsized() -> Column:
-    """Tell whether a refused body could have met a limit of the parser, rather than be invalid."""
-    text = F.col("raw_text")
-    is_long, has_long_number = F.length(text) > 16_000, text.rlike("(?<![0-9])[0-9]{300}")
-    is_deep = F.regexp_count(text, F.lit(r"[\[{]")) > 990
-    ends = F.concat(*[F.substring(F.btrim(text, F.lit(" \t\r\n")), at, 1) for at in (1, -1)])
-    is_closed = ends.rlike(r'\[]|\{}|""|[-0-9][0-9]')
-    return F.col("reason").eqNullSafe("invalid_json") & is_closed & (is_long | is_deep | has_long_number)
-
-
 def _second_reading(refused: DataFrame) -> DataFrame:
     kinds = dict(refused.withColumnRenamed("reason", "fault").dtypes)
     columns = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in kinds.items()))
@@ -144,7 +134,7 @@ def inspect_payloads(payloads: DataFrame) -> DataFrame:
     ``pos`` -1 for a body without elements. A bad body or element has a ``reason`` and its
     ``raw_text``. Copies of a payload count once. Valid JSON is read whatever its size or depth.
     """
-    is_doubtful = _may_be_outsized()
+    is_doubtful = F.col("reason").eqNullSafe("invalid_json") & js.may_be_outsized(F.col("raw_text"))
     inspected, (doubtful,) = measured(first_reading(payloads), F.count(F.when(is_doubtful, True)))
     if not doubtful:
         return inspected
