@@ -77,6 +77,22 @@ def test_a_page_under_many_urls_is_compared_with_another_page(spark):
     assert found == [(2, story(2)), *[(session, story(1)) for session in range(10, 60)]]
 
 
+def test_near_copies_are_compared_with_a_page_beside_their_run(spark, at_both_sizes):
+    def page(page_id, host, section, number):
+        body = f"<div>Welcome to {section}</div><div>{story(number)}</div><div>{page_id}</div><div>© {section}</div>"
+        return page_id, f"https://{host}.example/{section}/{number}?visit={page_id}", body
+
+    opening = [page(page_id, "a", "news", 1) for page_id in range(100, 105)]
+    closing = [page(page_id, "a", "sport", 4) for page_id in range(200, 400)]
+    alone = [page(page_id, "b", "news", 5) for page_id in range(500, 503)]
+    assert extracted(spark, [*opening, page(2, "a", "news", 2), page(3, "a", "sport", 3), *closing, *alone]) == [
+        *[(number, f"{story(number)} {number}") for number in (2, 3)],
+        *[(page_id, f"{story(1)} {page_id}") for page_id, *_ in opening],
+        *[(page_id, f"{story(4)} {page_id}") for page_id, *_ in closing],
+        *[(page_id, f"Welcome to news {story(5)} {page_id} © news") for page_id, *_ in alone],
+    ]
+
+
 def test_markup_removes_changing_furniture_and_protects_shared_prose(spark):
     def page(number):
         return (

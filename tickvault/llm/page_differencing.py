@@ -19,16 +19,18 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
 
 from tickvault.llm.columns import content_key
 from tickvault.llm.html_lines import Line, Region, text_lines
 from tickvault.llm.tasks import map_texts, strings
 from tickvault.llm.urls import host_of, path_of
+from tickvault.scaling.keyed import look_up, pruned_to
 from tickvault.scaling.scratch import materialize, measured
-from tickvault.scaling.timeline import Timeline, following, previous
+from tickvault.scaling.timeline import Timeline, following, last_before, previous
 from tickvault.session import shuffle_partitions
 
 # A neighbour with this share of a page's candidate text is a copy of it and shows nothing of the template.
@@ -40,6 +42,8 @@ _OUTLINE = np.dtype([("hash", "<u8"), ("size", "<u4")])
 # The first character of a packed line says whether differencing may delete it.
 _PROTECTED, _OPEN = "+", "?"
 _PARSED = pa.struct([("outline", pa.binary()), ("lines", pa.binary())])
+_COMPARED = pa.struct([("place", pa.int32()), ("shared", pa.list_(pa.bool_()))])
+_URL_ORDER = ("path", "key")
 _MIN_SLICE_PAGES = 64
 # The copies of a page fetch their shared lines in at most this many tasks.
 _MAX_SALTS = 1 << 16
@@ -111,20 +115,44 @@ def _main_texts(packed: pa.Array, shared: pa.Array) -> pa.Array:
     return pa.array(map(_without_template, strings(packed), strings(shared)), pa.string())
 
 
-def _template(own: tuple[str, bytes], *neighbours: tuple[str, bytes]) -> np.ndarray | None:
-    """Mark the lines that a page shares with the nearest of its neighbours that is not a copy of it."""
+def _template(own: tuple[str, bytes], *others: tuple[str, bytes]) -> tuple[int | None, np.ndarray | None]:
+    """Return the place among ``others`` of the nearest page that is not a copy, and the lines shared with it."""
     ours = np.frombuffer(own[1], _OUTLINE)
-    present = [page for page in neighbours if page[1]]
-    for _, outline in sorted(present, key=lambda page: -len(commonprefix([own[0], page[0]]))):
-        shared = aligned(ours["hash"], np.frombuffer(outline, _OUTLINE)["hash"])
+    present = [(-len(commonprefix([own[0], path])), place) for place, (path, outline) in enumerate(others) if outline]
+    for _, place in sorted(present):
+        shared = aligned(ours["hash"], np.frombuffer(others[place][1], _OUTLINE)["hash"])
         if ours["size"][shared].sum() < COPY_SHARE * ours["size"].sum():
-            return shared
-    return None
+            return place, shared
+    return None, None
 
 
-def _templates(own: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-    pages = [zip(*map(strings, side.flatten())) for side in (own, before, after)]
-    return pa.array(map(_template, *pages), pa.list_(pa.bool_()))
+def _compared(own: Column | str, *others: str) -> Column:
+    """Apply :func:`_template` to columns of a ``path`` and an ``outline`` each."""
+
+    def compare(*sides: pa.Array) -> pa.Array:
+        return pa.array(map(_template, *[zip(*map(strings, side.flatten())) for side in sides]), _COMPARED)
+
+    return F.arrow_udf(compare, from_arrow_type(_COMPARED))(own, *others)
+
+
+def _past_near_copies(marked: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Compare the pages inside a run of near copies with the page before that run, or else the one after.
+
+    That page is the ``partner`` of the run's edge. Only keys are sorted to pass it along.
+    """
+    by_url = Timeline.of(marked.drop("shared"), ["host"], _URL_ORDER)
+    inside = by_url.scan(earlier=last_before(F.col("partner"))).rows.where("is_inside")
+    edges = marked.where(F.isnotnull("partner"))
+    firsts = edges.groupBy("host").agg(F.min_by("partner", F.struct(*_URL_ORDER)).alias("later"))
+    partner = F.coalesce("earlier", "later").alias("partner")
+    pairs = materialize(look_up(inside, firsts, "host", "inner").select("key", "salts", partner))
+
+    def with_page(rows: DataFrame, key: str, name: str) -> DataFrame:
+        pages = outlines.select(F.col("key").alias(key), F.struct("path", "outline").alias(name))
+        return look_up(rows, pruned_to(pages, pairs, [key]), key, "inner")
+
+    both = with_page(with_page(pairs, "key", "own"), "partner", "other")
+    return materialize(both.select("key", "salts", _compared("own", "other")["shared"].alias("shared")))
 
 
 def _shared_lines(located: DataFrame) -> DataFrame:
@@ -139,11 +167,19 @@ def _shared_lines(located: DataFrame) -> DataFrame:
     outlines = outlines.where(F.octet_length("outline") > 0).withColumn("key", content_key("host", "outline"))
 
     fair_share = max(_MIN_SLICE_PAGES, count // (4 * shuffle_partitions(located.sparkSession)))
-    by_url = Timeline.of(outlines, ["host"], ["path", "key"], min_slice_rows=fair_share)
-    page = F.struct("path", "outline")
-    shared = F.arrow_udf(_templates, "array<boolean>")(page, "before", "after").alias("shared")
-    marked = materialize(by_url.scan(before=previous(page), after=following(page)).rows.select("key", "salts", shared))
-    return marked.select("key", F.explode("salts").alias("salt"), "shared")
+    by_url = Timeline.of(outlines, ["host"], _URL_ORDER, min_slice_rows=fair_share)
+    page, key = F.struct("path", "outline"), F.col("key")
+    beside = by_url.scan(before=previous(page), after=following(page), left=previous(key), right=following(key)).rows
+    partner = F.array("left", "right")[F.col("found.place")]
+    is_inside = partner.isNull() & F.coalesce("left", "right").isNotNull()
+    marked = beside.withColumn("found", _compared(page, "before", "after")).select(
+        "host", *_URL_ORDER, "salts", "found.shared", partner.alias("partner"), is_inside.alias("is_inside")
+    )
+    marked, (inside,) = measured(marked, F.count(F.when(F.col("is_inside"), True)))
+    settled = marked.where(F.isnotnull("partner")).select("key", "salts", "shared")
+    if inside:
+        settled = settled.union(_past_near_copies(marked, outlines))
+    return settled.select("key", F.explode("salts").alias("salt"), "shared")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -151,10 +187,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by one space, and pages of any length are read whole. Null or empty HTML gives
     an empty text. Pages of a host with the same lines, repeated rows too, each get a row but stand
-    as one page at their first path, so they are never each other's neighbours. A page without a
-    host, or whose neighbours are missing or near copies of it, is cleaned by its markup alone. Of
-    two equally near neighbours the earlier counts. Other columns are ignored, and no pages give no
-    rows. A hot host is sorted in slices, and the copies of a hot page are salted.
+    as one page at their first path, so they are never each other's neighbours. Near copies that
+    sort together are compared with a page beside their run. A page without a host, or without
+    another page to be compared with, is cleaned by its markup alone. Of two equally near neighbours
+    the earlier counts. Other columns are ignored, and no pages give no rows. A hot host is sorted in
+    slices, and the copies of a hot page are salted.
     """
     salt = F.pmod(F.hash("page_id", "url"), F.lit(min(_MAX_SALTS, shuffle_partitions(pages.sparkSession))))
     located = pages.select("page_id", "url", "html").withColumns(
