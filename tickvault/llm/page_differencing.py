@@ -135,12 +135,12 @@ def _compared(own: Column | str, *others: str) -> Column:
     return F.arrow_udf(compare, from_arrow_type(_COMPARED))(own, *others)
 
 
-def _past_near_copies(marked: DataFrame, outlines: DataFrame) -> DataFrame:
+def _past_near_copies(marked: DataFrame, outlines: DataFrame, slice_pages: int) -> DataFrame:
     """Compare the pages inside a run of near copies with the page before that run, or else the one after.
 
     That page is the ``partner`` of the run's edge. Only keys are sorted to pass it along.
     """
-    by_url = Timeline.of(marked.drop("shared"), ["host"], _URL_ORDER)
+    by_url = Timeline.of(marked.drop("shared"), ["host"], _URL_ORDER, min_slice_rows=slice_pages)
     inside = by_url.scan(earlier=last_before(F.col("partner"))).rows.where("is_inside")
     edges = marked.where(F.isnotnull("partner"))
     firsts = edges.groupBy("host").agg(F.min_by("partner", F.struct(*_URL_ORDER)).alias("later"))
@@ -178,7 +178,7 @@ def _shared_lines(located: DataFrame) -> DataFrame:
     marked, (inside,) = measured(marked, F.count(F.when(F.col("is_inside"), True)))
     settled = marked.where(F.isnotnull("partner")).select("key", "salts", "shared")
     if inside:
-        settled = settled.union(_past_near_copies(marked, outlines))
+        settled = settled.union(_past_near_copies(marked, outlines, fair_share))
     return settled.select("key", F.explode("salts").alias("salt"), "shared")
 
 
