@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, settings, values
+from tests.helpers import day, frame, settings, values
 from tickvault import schemas
 from tickvault.operators import payloads, ranges, series, trends
+from tickvault.operators.points import ignored_corrections
 from tickvault.plans.catalog import QUERIES
 from tickvault.scaling import keyed
 from tickvault.session import MAX_BROADCAST_BYTES
@@ -111,6 +112,30 @@ def test_a_batch_too_large_to_broadcast_still_narrows_a_table_to_its_days(spark,
         assert values(keyed.matching(stored, batch, ["ts"]), "id") == values(batch, "id")
 
 
+def test_a_batch_with_too_many_days_to_broadcast_still_narrows_a_table(spark, as_if_large):
+    stored = spark.range(20_000).select("id", F.timestamp_seconds(F.col("id") * 86_400).alias("ts"))
+    batch, wanted = stored.where("id % 10 = 0"), range(0, 20_000, 10)
+    with settings(spark, {MAX_BROADCAST_BYTES: "6000"}):
+        remaining = values(keyed.pruned_to(stored, batch, ["ts"]), "id")
+        assert set(wanted) <= set(remaining) and len(remaining) < 1.1 * len(wanted)
+        assert values(keyed.matching(stored, batch, ["ts"]), "id") == [*wanted]
+
+
+def test_corrections_are_found_in_one_shuffle(spark, awkward_dir, plan_of):
+    with settings(spark, NO_BROADCAST):
+        assert plan_of(QUERIES["ignored_corrections"](spark, awkward_dir)).count("Exchange") == 1
+
+
+def test_the_corrections_of_a_hot_key_are_sliced(spark, as_if_large, plan_of):
+    stored = [(8, "a", "p", day(1), day(2), False, 1.0), (7, "a", "p", day(1), day(2), True, 0.0)]
+    offers = [(seq, asset, "p", day(1), float(seq % 2)) for seq, asset in enumerate(["a", "b", None] * 100)]
+    found = ignored_corrections(frame(spark, schemas.NEW_POINTS, offers * 2), frame(spark, schemas.TIMESERIES, stored))
+    assert "_slice" in plan_of(found)
+    assert values(found, "seq", "kept_from", "kept_is_retracted", "kept_close") == sorted(
+        [(seq, "stored", True, 0) for seq in range(3, 300, 6)] + [(seq, "batch", False, 1) for seq in range(4, 300, 6)]
+    )
+
+
 def test_the_hot_partition_of_a_lookup_is_split(spark, as_if_large, plan_of):
     rows = spark.range(0, 90_000, 1, 8).withColumn("k", F.when(F.rand(0) < 0.5, 0).otherwise(F.col("id")))
     low_thresholds = {

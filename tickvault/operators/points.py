@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickvault.functions.numbers import finite
 from tickvault.functions.times import Instant, instant
 from tickvault.scaling.keyed import first_per_key, look_up, pruned_to
+from tickvault.scaling.timeline import Timeline, first_before
 from tickvault.schemas import FEED_SEQ, POINT_KEY
 
 # Columns that the warehouse fills in, which a feed must not send as measures.
@@ -62,31 +63,31 @@ def compact(points: DataFrame) -> DataFrame:
 
 
 def ignored_corrections(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """List the incoming points that lose to an earlier write although their values differ."""
+    """List the incoming points that lose to an earlier write although their values differ.
+
+    The stored and the incoming writes of each key are sorted into one timeline, so a row is shuffled once.
+    """
     values = [finite(F.col(name)).alias(name) for name in ("close", "volume")]
-    offers = batch.where(has_time()).select("seq", *POINT_KEY, *values)
+    offers = batch.dropna(subset=list(POINT_KEY))
 
     def writes(rows: DataFrame, is_new: bool, number: str, is_retracted: Column) -> DataFrame:
-        write = F.struct(
+        return rows.select(
+            *POINT_KEY,
             F.lit(is_new).alias("is_new"),
             F.col(number).alias("number"),
             is_retracted.alias("is_retracted"),
             *values,
         )
-        return rows.select(*POINT_KEY, write.alias("write"))
 
-    kept = (
-        writes(pruned_to(stored, offers, POINT_KEY), False, "point_id", F.col("is_deleted"))
-        .unionByName(writes(offers, True, "seq", F.lit(False)))
-        .groupBy(*POINT_KEY)
-        .agg(F.min("write").alias("kept"))
-    )
+    earlier = writes(pruned_to(stored, offers, POINT_KEY), False, "point_id", F.col("is_deleted"))
+    order = ("is_new", "number", "is_retracted", "close", "volume")
+    timeline = Timeline.of(earlier.unionByName(writes(offers, True, "seq", F.lit(False))), POINT_KEY, order)
     differs = F.struct("close", "volume") != F.struct("kept.close", "kept.volume")
     return (
-        look_up(offers, kept, POINT_KEY, "inner")
-        .where(differs)
+        timeline.scan(kept=first_before(F.struct(*order)))
+        .rows.where(F.col("is_new") & F.isnotnull("kept") & differs)
         .select(
-            "seq",
+            F.col("number").alias("seq"),
             *POINT_KEY,
             F.when(F.col("kept.is_new"), "batch").otherwise("stored").alias("kept_from"),
             F.col("kept.is_retracted").alias("kept_is_retracted"),

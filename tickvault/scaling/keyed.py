@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions.times import epoch_day
-from tickvault.scaling.scratch import measured
+from tickvault.scaling.scratch import materialize, measured
 from tickvault.session import MAX_BROADCAST_BYTES, is_small, setting
 
 # What an entry costs in a broadcast hash table: a key besides its text, and a 64-bit hash.
 _BYTES_PER_KEY = 64
 _BYTES_PER_HASH = 48
+# A Bloom filter has rows of so many 64-bit words. With the most bits per key it lets about one in a
+# thousand other keys pass, and with the fewest a third.
+_WORDS_PER_BLOCK = 8
+_FEWEST_BITS_PER_KEY, _MOST_BITS_PER_KEY = 4, 16
 
 
 def look_up(
@@ -70,14 +74,38 @@ def may_broadcast(spark: SparkSession, numbers: int, text_bytes: int = 0) -> boo
     return numbers * _BYTES_PER_HASH + text_bytes <= setting(spark, MAX_BROADCAST_BYTES)
 
 
+def _sieved(stored: DataFrame, batch: DataFrame, keys: Sequence[str], key_count: int) -> DataFrame:
+    """Filter ``stored`` by a Bloom filter of a batch's keys, if a useful one is within the broadcast limit.
+
+    A key's hash picks one row of the filter and sets one bit in each of its words. ``key_count``
+    only sizes the filter: a row whose key is in the batch always passes.
+    """
+    block_bits = 64 * _WORDS_PER_BLOCK
+    most_blocks = setting(stored.sparkSession, MAX_BROADCAST_BYTES) // (_BYTES_PER_HASH + block_bits // 8)
+    blocks = min(most_blocks, key_count * _MOST_BITS_PER_KEY // block_bits + 1)
+    if blocks * block_bits <= key_count * _FEWEST_BITS_PER_KEY:
+        return stored
+    mark, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    block = F.pmod(F.xxhash64(mark), F.lit(blocks))
+    bits = {
+        f"_word_{word}": F.call_function("shiftleft", one, F.shiftright(mark, 6 * word).bitwiseAND(63).cast("int"))
+        for word in range(_WORDS_PER_BLOCK)
+    }
+    sieve = batch.groupBy(block.alias("_block")).agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()])
+    are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()]
+    return stored.join(F.broadcast(materialize(sieve)), [block == F.col("_block"), *are_set], "left_semi")
+
+
 def _near(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Filter ``stored`` by the hashes of a batch's keys, with times cut to days, if they are few."""
-    types = dict(batch.dtypes)
+    """Filter ``stored`` by the hashes of a batch's keys, with times cut to days, if they are few; else sieve it."""
+    spark, types = stored.sparkSession, dict(batch.dtypes)
     mark = F.xxhash64(*[epoch_day(F.col(key)) if types[key] == "timestamp" else key for key in keys])
-    marks, (count,) = measured(batch.select(mark.alias("_mark")).distinct(), F.count("*"))
-    if not may_broadcast(stored.sparkSession, count):
-        return stored
-    return stored.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi")
+    mark_count, key_count = batch.agg(*map(F.approx_count_distinct, (mark, F.xxhash64(*keys)))).first()
+    if may_broadcast(spark, mark_count):
+        marks, (count,) = measured(batch.select(mark.alias("_mark")).distinct(), F.count("*"))
+        if may_broadcast(spark, count):
+            return stored.join(F.broadcast(marks), mark == F.col("_mark"), "left_semi")
+    return _sieved(stored, batch, keys, key_count)
 
 
 def _narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
@@ -106,8 +134,8 @@ def pruned_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
 
     One job measures the batch. The range of each key column is pushed to the scan, where it skips
     row groups. The rest is filtered by a broadcast of the keys if they prove small, or else of
-    their coarser hashes if those do. Other rows can remain, so this narrows the input of a join
-    and does not replace it. Key columns must have the same types on both sides.
+    their coarser hashes if those do, or else of a Bloom filter. Other rows can remain, so this narrows
+    the input of a join and does not replace it. Key columns must have the same types on both sides.
     """
     return _narrow(stored, batch, keys)[0]
 
