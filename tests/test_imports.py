@@ -3,11 +3,14 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import day, frame, values
+from tests.helpers import day, frame, rows_of, values
 from tickvault import schemas
+from tickvault.functions import json_values
 from tickvault.jobs.imports import import_dump, inventory
 from tickvault.jobs.points import append_points
+from tickvault.operators import dumps
 from tickvault.sources import tables
 
 NOON = "2024-01-01T12:00:00.000001+00:00"
@@ -94,3 +97,41 @@ def test_documents_beyond_the_limits_of_the_parser_are_loaded_whole(tmp_path, wa
     assert (loaded_description == description, dict(attributes) == {key: 0.1, "x": None}) == (True, True)
     assert values(warehouse.read(tables.TIMESERIES), "point_id", "close", "high") == [(1, 1.5, 2), (2, 7, None)]
     assert values(warehouse.read(tables.REJECTED_DOCUMENTS), "reason") == ["bad_close", "not_a_document"]
+
+
+def read_lines(spark, lines, fields):
+    return dumps.read_documents(frame(spark, "value string", [(line,) for line in lines]), fields)[0]
+
+
+def test_well_typed_documents_do_without_the_slow_parser(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "parse_sealed", lambda text: F.raise_error(text).cast("variant"))
+    point = with_id("Ab", POINT, assetId='é "a"', close=-1.5e-7, volume=None)
+    lines = [json.dumps(point), json.dumps(point, sort_keys=True, separators=("\t,", " :"))]
+    points = read_lines(spark, lines, dumps.POINT_FIELDS)
+    assert values(points, "row.asset_id", "row.close", "reason") == [('é "a"', -1.5e-7, None)] * 2
+
+    figures = [None, {}, {"x": None, "currentPrice": 2}]
+    lines = [json.dumps(with_id(str(place), VERSION, attributes=one)) for place, one in enumerate(figures)]
+    versions = values(read_lines(spark, lines, dumps.VERSION_FIELDS), "row.object_id", "row.attributes", "reason")
+    assert [row[1:] for row in versions] == [(None, None), ([], None), ([("currentPrice", 2), ("x", None)], None)]
+
+
+@pytest.mark.parametrize(
+    ("fields", "document", "keys"),
+    [
+        (dumps.POINT_FIELDS, POINT, ["_id", "assetId", "timestamp", "isDeleted", "close"]),
+        (dumps.VERSION_FIELDS, VERSION, ["description", "attributes", "validTo"]),
+    ],
+)
+def test_an_unknown_key_does_not_change_how_a_document_is_read(spark, fields, document, keys):
+    odd = r"""
+        null true 1 -0.0 01 1. 1e999 9007199254740993 0.1234567890123456789 NaN "NaN" "1" "" 'a' "\ud800" "\x" [] {}
+        {"b":1,"a":2,"b":null} {"a":"1"} {"a":1,} {"$oid":null} {"$oid":1} "2024-01-01T00:00:00-18:01" 1}{"a":1
+    """.split()
+    bodies = [f'{json.dumps(with_id("1", document))[1:-1]}, "{key}": {value}' for key in keys for value in odd]
+
+    def outcomes(first_member):
+        read = read_lines(spark, [f"{{{first_member}{body}}}" for body in bodies], fields)
+        return sorted(map(repr, rows_of(read.select("row", "reason"))))
+
+    assert outcomes("") == outcomes('"notes": [], ')

@@ -4,9 +4,33 @@
 whole array for one odd element. Here every value keeps its JSON type and is checked on its own.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns of the JSON values that ``from_json`` and VARIANT read alike: no very long number or negative zero.
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+NUMBER = r"(?!-[0.]++[^1-9])-?+(?:0|[1-9][0-9]{0,29}+)(?:\.[0-9]{1,30}+)?+(?:[eE][+-]?+[0-9]{1,3}+)?+"
+_SPACE = r"[ \t\r\n]*+"
+# A text up to this length has no string or key that is too long for a parser.
+_SAFE_LENGTH = 16_000
+
+
+def object_pattern(members: Mapping[str, str]) -> str:
+    """Return the pattern of an object from those of its keys and their values, in any order or null."""
+    one = "|".join(f"{key}{_SPACE}:{_SPACE}(?:{value}|null)" for key, value in members.items())
+    return rf'\{{{_SPACE}(?:(?:{one}){_SPACE}(?:,{_SPACE}(?=")|(?=\}})))*+\}}'
+
+
+def parse_matching(text: Column, pattern: str, schema: str) -> Column:
+    """Parse a text that fits ``pattern``, several times faster than through VARIANT; any other gives null.
+
+    The pattern must admit only JSON of the schema's types, which leaves ``from_json`` nothing to coerce.
+    """
+    fits = (F.octet_length(text) <= _SAFE_LENGTH) & text.rlike(rf"\A{_SPACE}{pattern}{_SPACE}\z")
+    return F.when(fits, F.from_json(text, schema))
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse ``[text, seal]``, where the seal is a hash of the text; see :func:`unseal`.
@@ -26,7 +50,7 @@ def unseal(sealed: Column, text: Column) -> Column:
 
 def may_be_outsized(text: Column) -> Column:
     """Tell whether a refused text could have met a limit of the parser, rather than be invalid."""
-    is_long, has_long_number = F.length(text) > 16_000, text.rlike("(?<![0-9])[0-9]{300}")
+    is_long, has_long_number = F.length(text) > _SAFE_LENGTH, text.rlike("(?<![0-9])[0-9]{300}")
     is_deep = F.regexp_count(text, F.lit(r"[\[{]")) > 990
     ends = F.concat(*[F.substring(F.btrim(text, F.lit(" \t\r\n")), at, 1) for at in (1, -1)])
     return ends.rlike(r'\[]|\{}|""|[-0-9][0-9]') & (is_long | is_deep | has_long_number)

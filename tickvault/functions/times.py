@@ -78,7 +78,8 @@ def parse_instant(text: Column) -> Column:
     )
     offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
     as_if_utc = F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
-    parsed = F.when(has_offset, as_if_utc - offset).otherwise(as_if_utc)
+    # The cast is quicker than taking the text apart, but knows no offsets beyond 18 hours.
+    parsed = F.when(has_offset, F.coalesce(text.try_cast("timestamp"), as_if_utc - offset)).otherwise(as_if_utc)
     return F.when(text.rlike(_ISO_INSTANT), parsed)
 
 

@@ -3,6 +3,7 @@
 Documents have the keys that the exports write, except that ``_id`` is ``{"$oid": "<24 hex digits>"}``.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tickvault.functions import json_values as js
-from tickvault.functions.barriers import computed_once
 from tickvault.functions.times import parse_instant
 from tickvault.operators.outsized import abridge
 from tickvault.scaling.scratch import materialize, measured
@@ -25,12 +25,25 @@ _NOT_A_DOCUMENT = "not_a_document"
 _ABRIDGED = pa.struct([("json", pa.string()), ("set_aside", pa.map_(pa.string(), pa.string()))])
 
 
+class Kind(NamedTuple):
+    """A type of JSON value: the ``pattern`` of its text, its ``schema``, and how to ``read`` that from a VARIANT.
+
+    ``finish`` turns it into the value of a column. A wrong type or form ends as null.
+    """
+
+    pattern: str
+    schema: str
+    read: Callable[[Column], Column] = lambda value: value
+    finish: Callable[[Column], Column] = lambda value: value
+    is_absent: Callable[[Column], Column] = F.isnull
+
+
 class Field(NamedTuple):
-    """A column, the document ``key`` it comes from, and how to read that; a wrong type reads as null."""
+    """A column, and the ``key`` and ``kind`` of the document's member that it comes from."""
 
     column: str
     key: str
-    read: Callable[[Column], Column]
+    kind: Kind
     is_required: bool = False
 
 
@@ -46,13 +59,12 @@ def _flag(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
-def _time(value: Column) -> Column:
-    return F.transform(F.array(_text(value)), parse_instant)[0]
+def _object_id(value: Column) -> Column:
+    return F.struct(js.text_at(value, "$['$oid']").alias("$oid"))
 
 
-def _object_id(value: Column) -> Column:
-    digits = F.lower(js.text_at(value, "$['$oid']"))
-    return F.when(digits.rlike(r"\A[0-9a-f]{24}\z"), digits)
+def _digits(object_id: Column) -> Column:
+    return F.when(object_id["$oid"].rlike(r"\A[0-9a-fA-F]{24}\z"), F.lower(object_id["$oid"]))
 
 
 def _members(value: Column) -> Column:
@@ -64,58 +76,72 @@ def _figures(value: Column) -> Column:
     return F.when(is_numeric, F.transform_values(_members(value), lambda _, one: _number(one)))
 
 
+_TEXT = Kind(js.STRING, "string", _text)
+_TIME = Kind(js.STRING, "string", _text, parse_instant)
+_NUMBER = Kind(js.NUMBER, "double", _number)
+_FLAG = Kind("true|false", "boolean", _flag)
+_OBJECT_ID = Kind(js.object_pattern({r'"\$oid"': js.STRING}), "struct<`$oid`: string>", _object_id, _digits)
+_FIGURES = Kind(js.object_pattern({js.STRING: js.NUMBER}), "variant", finish=_figures, is_absent=js.is_absent)
+
 SOURCE_FIELDS = (
-    Field("data_source_id", "dataSourceId", _text, True),
-    Field("name", "name", _text, True),
-    Field("source_type", "type", _text),
-    Field("base_url", "baseUrl", _text),
-    Field("registered_at", "registeredAt", _time, True),
+    Field("data_source_id", "dataSourceId", _TEXT, True),
+    Field("name", "name", _TEXT, True),
+    Field("source_type", "type", _TEXT),
+    Field("base_url", "baseUrl", _TEXT),
+    Field("registered_at", "registeredAt", _TIME, True),
 )
 VERSION_FIELDS = (
-    Field("object_id", "_id", _object_id, True),
-    Field("asset_id", "assetId", _text, True),
-    Field("symbol", "symbol", _text),
-    Field("instrument_class", "instrumentClass", _text),
-    Field("description", "description", _text),
-    Field("region", "regionOfOrigin", _text),
-    Field("attributes", "attributes", _figures),
-    Field("source_id", "sourceId", _text),
-    Field("valid_from", "validFrom", _time, True),
-    Field("valid_to", "validTo", _time),
-    Field("is_deleted", "isDeleted", _flag, True),
+    Field("object_id", "_id", _OBJECT_ID, True),
+    Field("asset_id", "assetId", _TEXT, True),
+    Field("symbol", "symbol", _TEXT),
+    Field("instrument_class", "instrumentClass", _TEXT),
+    Field("description", "description", _TEXT),
+    Field("region", "regionOfOrigin", _TEXT),
+    Field("attributes", "attributes", _FIGURES),
+    Field("source_id", "sourceId", _TEXT),
+    Field("valid_from", "validFrom", _TIME, True),
+    Field("valid_to", "validTo", _TIME),
+    Field("is_deleted", "isDeleted", _FLAG, True),
 )
 POINT_FIELDS = (
-    Field("object_id", "_id", _object_id, True),
-    Field("asset_id", "assetId", _text, True),
-    Field("data_source_id", "dataSourceId", _text, True),
-    Field("ts", "timestamp", _time, True),
-    Field("ingested_at", "ingestedAt", _time, True),
-    Field("is_deleted", "isDeleted", _flag, True),
-    Field("close", "close", _number),
-    Field("volume", "volume", _number),
+    Field("object_id", "_id", _OBJECT_ID, True),
+    Field("asset_id", "assetId", _TEXT, True),
+    Field("data_source_id", "dataSourceId", _TEXT, True),
+    Field("ts", "timestamp", _TIME, True),
+    Field("ingested_at", "ingestedAt", _TIME, True),
+    Field("is_deleted", "isDeleted", _FLAG, True),
+    Field("close", "close", _NUMBER),
+    Field("volume", "volume", _NUMBER),
 )
 
 
 def _typed(lines: DataFrame, fields: Sequence[Field], json_text: Column, *carried: str) -> DataFrame:
-    line, members = F.col("value"), F.col("members")
-    sealed = lines.select("*", computed_once(sealed=js.parse_sealed(json_text)))
-    parsed = sealed.select(line, *carried, computed_once(members=_members(js.unseal(F.col("sealed"), json_text))))
+    """Parse each line once: as ``plain`` if it has only known keys of the right types, else into its ``members``."""
+    line, plain, members = F.col("value"), F.col("plain"), F.col("members")
+    pattern = js.object_pattern({f'"{re.escape(field.key)}"': field.kind.pattern for field in fields})
+    schema = ", ".join(f"`{field.key}` {field.kind.schema}" for field in fields)
     values = {field: F.try_element_at(members, F.lit(field.key)) for field in fields}
-    row = F.struct(*[field.read(value).alias(field.column) for field, value in values.items()])
+    found = {field: f"found_{field.column}" for field in fields}
+    parsed = (
+        lines.withColumn("plain", js.parse_matching(json_text, pattern, schema))
+        .withColumn("sealed", F.when(plain.isNull(), js.parse_sealed(json_text)))
+        .withColumn("members", _members(js.unseal(F.col("sealed"), json_text)))
+        .withColumns({found[field]: F.coalesce(plain[field.key], field.kind.read(values[field])) for field in fields})
+    )
 
     def fault(field: Field) -> Column:
-        is_expected = F.lit(field.is_required) | ~js.is_absent(values[field])
+        is_absent = field.kind.is_absent(F.col(found[field])) & js.is_absent(values[field])
+        is_expected = F.lit(field.is_required) | ~is_absent
         return F.when(F.col("row")[field.column].isNull() & is_expected, f"bad_{field.key}")
 
-    reason = F.coalesce(F.when(members.isNull(), _NOT_A_DOCUMENT), *map(fault, fields))
+    row = F.struct(*[field.kind.finish(F.col(found[field])).alias(field.column) for field in fields])
     others = F.map_filter(members, lambda key, _: ~key.isin([field.key for field in fields]))
-    return parsed.select("*", computed_once(row=row)).select(
-        "row",
-        F.transform_values(others, lambda _, one: _number(one)).alias("other"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), line).alias("raw_text"),
-        F.xxhash64(line).alias("digest"),
-        *carried,
+    reason = F.coalesce(F.when(plain.isNull() & members.isNull(), _NOT_A_DOCUMENT), *map(fault, fields))
+    return (
+        parsed.withColumns({"row": row, "other": F.transform_values(others, lambda _, one: _number(one))})
+        .withColumn("reason", reason)
+        .withColumns({"raw_text": F.when(F.isnotnull("reason"), line), "digest": F.xxhash64(line)})
+        .select("row", "other", "reason", "raw_text", "digest", *carried)
     )
 
 
@@ -135,16 +161,16 @@ def _second_reading(refused: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ship_library(refused.sparkSession)
     short = F.arrow_udf(_abridged, from_arrow_type(_ABRIDGED))(F.make_valid_utf8("raw_text"))
     lines = refused.select(F.col("raw_text").alias("value"), short.alias("short")).select("value", "short.*")
-    row, restorers = F.col("row"), {_text: whole, _figures: with_whole_keys}
+    row, restorers = F.col("row"), {_TEXT: whole, _FIGURES: with_whole_keys}
     for field in fields:
-        if field.read in restorers:
-            row = row.withField(field.column, restorers[field.read](F.col("row")[field.column]))
+        if field.kind in restorers:
+            row = row.withField(field.column, restorers[field.kind](F.col("row")[field.column]))
     typed = _typed(lines, fields, F.col("json"), "set_aside")
     return typed.withColumns({"row": row, "other": with_whole_keys(F.col("other"))}).drop("set_aside")
 
 
 def read_documents(lines: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, str]:
-    """Turn each non-blank line, in ``value``, into a ``row`` struct and a map of its ``other`` keys.
+    """Turn each non-blank line, in ``value``, into a ``row`` struct and a map of its ``other`` keys, if any.
 
     One that is no JSON object, lacks a required key or has a value of the wrong type gets a
     ``reason`` and its ``raw_text`` instead. Nothing is coerced or repaired, and neither depth nor the
